@@ -50,8 +50,10 @@ def stage_records(records: DataFrame, layout: ExportLayout, tables: Tables) -> D
     drafts = _resolve_names(_read_cells(records, layout), layout, tables)
 
     state = F.col("state")
-    broken = F.when(state == FILLED, column_reasons(loaded_fields(layout))).when(
-        state == MALFORMED, reasons({WHOLE_ROW: F.lit(MALFORMED)})
+    broken = (
+        F.when(F.col("is_foreign"), None)
+        .when(state == FILLED, column_reasons(loaded_fields(layout)))
+        .when(state == MALFORMED, reasons({WHOLE_ROW: F.lit(MALFORMED)}))
     )
     judged = compute_once(drafts, {"reasons": broken})
     if table.unique_fields:
@@ -61,9 +63,14 @@ def stage_records(records: DataFrame, layout: ExportLayout, tables: Tables) -> D
         judged = add_reasons(judged, repeats, "source_id", "duplicate")
 
     is_rejected = F.size("reasons") > 0
-    outcome = F.when(is_rejected, REJECTED).when(state == FILLED, ACCEPTED).otherwise(state)
+    outcome = (
+        F.when(F.col("is_foreign"), SKIPPED)
+        .when(state == BLANK, BLANK)
+        .when(is_rejected, REJECTED)
+        .otherwise(ACCEPTED)
+    )
     raw = {name: F.when(is_rejected, F.col(name)) for name in ("header_line", "record_text")}
-    return judged.withColumns({"outcome": outcome, **raw}).drop("state")
+    return judged.withColumns({"outcome": outcome, **raw}).drop("is_foreign")
 
 
 def accepted_values(staged: DataFrame, layout: ExportLayout, *kept: Column | str) -> DataFrame:
@@ -80,12 +87,8 @@ def rejected_records(staged: DataFrame) -> DataFrame:
 def _read_cells(records: DataFrame, layout: ExportLayout) -> DataFrame:
     """The records with one cleaned column per target; a foreign key still holds a name."""
     read = with_cells(records.where(F.col("export_kind") == layout.kind))
-    state = F.col("state")
-    if layout.foreign_headers:
-        state = F.when(has_header(*layout.foreign_headers), SKIPPED).otherwise(state)
-    texts = read.withColumns(
-        {"state": state, **{column.target: cell(column.header) for column in layout.columns}}
-    )
+    cells = {column.target: cell(column.header) for column in layout.columns}
+    texts = read.withColumns({**cells, "is_foreign": has_header(*layout.foreign_headers)})
     values = {column.target: _value(column, layout.table[column.target]) for column in layout.columns}
     constants = {name: F.lit(value) for name, value in layout.constants.items()}
     changed = {name: value for name, value in values.items() if value is not None}

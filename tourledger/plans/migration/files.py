@@ -90,13 +90,13 @@ def _judge_files(
     is_chosen = F.col("export_kind").isin([layout.kind for layout in layouts])
     verdicts = union_all(
         [
-            *(rows.select("file_name", "source_id", "outcome") for rows in staged),
+            *(rows.select("file_name", "source_id", "state", "outcome") for rows in staged),
             records.where(~is_chosen).select("file_name", "source_id"),
         ]
     )
     is_bad = ~F.col("outcome").isin(BLANK, ACCEPTED).eqNullSafe(True)
     counts = verdicts.groupBy("file_name").agg(
-        F.count_if(F.col("outcome") == BLANK).alias("blank"),
+        F.count_if(F.col("state") == BLANK).alias("blank"),
         F.count_if(is_bad).alias("bad"),
         F.min(F.when(is_bad, F.col("source_id"))).alias("first_bad"),
     )

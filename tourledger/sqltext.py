@@ -2,13 +2,18 @@
 
 Each states in plain DuckDB SQL what the job of the same name returns, with no thought for scale.
 They document the jobs, and the tests compare both. A file may start with ``-- uses: a, b`` to read
-the results of other files as tables.
+the results of other files as tables, or one of three tables that are made from the data model:
+``column_rules``, ``export_columns`` and ``account_columns``.
 """
 
 import re
+from collections.abc import Iterable, Mapping
 from functools import cache
 from pathlib import Path
 
+from tourledger.model.exports import LAYOUTS
+from tourledger.model.tables import CORPORATE_ACCOUNTS, REQUEST_TABLES, SERVICE_TABLES, STORE_TABLES
+
 
 @cache
 def sql_files() -> dict[str, Path]:
@@ -28,7 +33,7 @@ def expand_sql(statement: str) -> str:
     def visit(text: str) -> None:
         for line in re.findall(r"^-- uses: (.+)$", text, re.MULTILINE):
             for name in re.findall(r"\w+", line):
-                part = sql_files()[name].read_text(encoding="utf-8")
+                part = _model_tables().get(name) or sql_files()[name].read_text(encoding="utf-8")
                 visit(part)
                 used.setdefault(name, part)
 
@@ -37,3 +42,58 @@ def expand_sql(statement: str) -> str:
         return statement
     tables = ",\n".join(f"{name} AS MATERIALIZED (\n{text})" for name, text in used.items())
     return f"WITH {tables}\nSELECT * FROM (\n{statement})"
+
+
+@cache
+def _model_tables() -> dict[str, str]:
+    rules = (
+        {
+            "target": table.booking_type or table.name,
+            "column_name": field.name,
+            "kind": field.kind.value,
+            "required": field.required,
+            "default_value": field.default,
+            "max_length": field.max_length,
+            "listed": field.values,
+            "parent_table": field.parent,
+            "is_key": field.name == table.key,
+            "takes_requests": table in REQUEST_TABLES and field in table.writable,
+        }
+        for table in (*STORE_TABLES, *SERVICE_TABLES)
+        for field in table.fields
+    )
+    headers = (
+        {
+            "export_kind": layout.kind,
+            "header_name": column.header,
+            "target": layout.table.booking_type or layout.table.name,
+            "column_name": column.target,
+            "cleaning": column.cleaning and column.cleaning.name,
+        }
+        for layout in LAYOUTS.values()
+        for column in layout.columns
+    )
+    accounts = (
+        {"account_group": group, "account_name": name}
+        for group, names in CORPORATE_ACCOUNTS.items()
+        for name in names
+    )
+    return {
+        "column_rules": _values(rules),
+        "export_columns": _values(headers),
+        "account_columns": _values(accounts),
+    }
+
+
+def _values(rows: Iterable[Mapping[str, object]]) -> str:
+    rows = list(rows)
+    lines = ",\n".join(f"({', '.join(map(_literal, row.values()))})" for row in rows)
+    return f"SELECT * FROM (VALUES {lines}) AS declared ({', '.join(rows[0])})\n"
+
+
+def _literal(value: object) -> str:
+    if isinstance(value, tuple):
+        return f"[{', '.join(map(_literal, value))}]"
+    if isinstance(value, str):
+        return "'" + value.replace("'", "''") + "'"
+    return "NULL" if value is None else str(value)
