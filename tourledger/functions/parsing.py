@@ -8,8 +8,6 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tourledger.functions.text import matches, strip
-
 YEAR = r"(?!0000)\d{4}"
 
 # Accepted date formats, each with the shape of its texts. Two-digit years are ambiguous and left out.
@@ -20,6 +18,7 @@ DATE_FORMATS = {
     "ddMMMyyyy": rf"\d\d[A-Za-z]{{3}}{YEAR}",
 }
 
+_PADDING = r"\p{IsWhite_Space}*+"
 _CLOCK_24 = r"(?:[01]?\d|2[0-3]):[0-5]\d(?::[0-5]\d)?"
 _CLOCK_12 = r"(?:0?[1-9]|1[0-2]):[0-5]\d ?[AaPp][Mm]"
 _DECIMAL = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
@@ -27,24 +26,22 @@ _DECIMAL = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
 
 def parse_date(text: Column, formats: Mapping[str, str] = DATE_FORMATS) -> Column:
     """The day that the text starts with; a time after a space or ``T`` is dropped."""
-    stripped = strip(text)
     attempts = []
     for date_format, shape in formats.items():
         # The shape picks the format, because a failed parse costs a Java exception per row.
-        day = rf"\A({shape})(?:[ T]|\z)"
-        parsed = F.try_to_date(F.regexp_extract(stripped, day, 1), date_format)
-        attempts.append(F.when(stripped.rlike(day), parsed))
+        day = rf"\A{_PADDING}({shape})(?:[ T]|{_PADDING}\z)"
+        parsed = F.try_to_date(F.regexp_extract(text, day, 1), date_format)
+        attempts.append(F.when(text.rlike(day), parsed))
     return F.coalesce(*attempts)
 
 
 def parse_time(text: Column) -> Column:
     """A time on the 24-hour or 12-hour clock, as ``HH:mm:ss``."""
-    stripped = strip(text)
-    hour = F.substring_index(stripped, ":", 1)
-    after_hour = F.regexp_extract(stripped, r":[\d:]+", 0)
-    afternoon = F.when(stripped.rlike("[Pp]"), 12).otherwise(0)
-    hour_of_day = F.when(matches(stripped, _CLOCK_24), hour).when(
-        matches(stripped, _CLOCK_12), (hour.try_cast("int") % 12 + afternoon).cast("string")
+    hour = F.regexp_extract(text, r"\d+", 0)
+    after_hour = F.regexp_extract(text, r":[\d:]+", 0)
+    afternoon = F.when(text.rlike("[Pp]"), 12).otherwise(0)
+    hour_of_day = F.when(text.rlike(_padded(_CLOCK_24)), hour).when(
+        text.rlike(_padded(_CLOCK_12)), (hour.try_cast("int") % 12 + afternoon).cast("string")
     )
     return F.rpad(F.concat(F.lpad(hour_of_day, 2, "0"), after_hour), 8, ":00")
 
@@ -54,14 +51,12 @@ def money_text(text: Column) -> Column:
 
     It stays text, so that an amount too large for its column can be told from an unreadable one.
     """
-    number = strip(F.replace(F.replace(text, F.lit("$")), F.lit(",")))
-    return F.when(matches(number, _DECIMAL), number)
+    return _unpadded(F.replace(F.replace(text, F.lit("$")), F.lit(",")), _DECIMAL)
 
 
 def int_text(text: Column) -> Column:
     """The stripped text if it is a whole number of any size."""
-    number = strip(text)
-    return F.when(matches(number, r"[+-]?\d++"), number)
+    return _unpadded(text, r"[+-]?\d++")
 
 
 def to_decimal(number: Column, sql_type: str) -> Column:
@@ -80,3 +75,11 @@ def parse_money(text: Column) -> Column:
 def parse_flag(text: Column) -> Column:
     """True for ``true`` in any case; everything else, null included, is false."""
     return F.lower(text).eqNullSafe("true")
+
+
+def _padded(shape: str) -> str:
+    return rf"\A{_PADDING}({shape}){_PADDING}\z"
+
+
+def _unpadded(text: Column, shape: str) -> Column:
+    return F.nullif(F.regexp_extract(text, _padded(shape), 1), F.lit(""))

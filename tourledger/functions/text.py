@@ -2,6 +2,7 @@
 
 import re
 import unicodedata
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -50,7 +51,7 @@ def fold(text: Column | str) -> Column:
     The key is an ordinary string, so joins and aggregations on it stay hash-based. A Unicode
     collation would also equate a space with a no-break space, and white space has to count.
     """
-    caseless = F.regexp_replace(F.lower(F.upper(text)), _ACCENT, "")
+    caseless = F.lower(F.regexp_replace(F.upper(text), _ACCENT, ""))
     plain = F.translate(caseless, "".join(_PLAIN_LETTERS), "".join(_PLAIN_LETTERS.values()))
     return F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(plain)
 
@@ -75,3 +76,8 @@ def mask_card_number(number: Column | str) -> Column:
 def sql_string(value: str) -> str:
     """A Python string as a Spark SQL literal."""
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def string_array(values: Iterable[str]) -> Column:
+    """A constant array of strings, sent to Spark in one call where ``lit`` makes one per value."""
+    return F.expr(f"CAST(array({', '.join(map(sql_string, values))}) AS array<string>)")

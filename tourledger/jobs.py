@@ -71,6 +71,7 @@ JOBS_BY_AREA = {
         duplicates.find_duplicate_bookings,
         duplicates.overlapping_stays,
         duplicates.traveler_identity_clusters,
+        integrity.check_stored_rows,
         integrity.check_restricted_deletes,
         integrity.check_booking_consistency,
         integrity.computed_columns,

@@ -1,7 +1,8 @@
 """From raw export records to their cells.
 
 Each record is read by its own header line, so files that reorder, omit or add columns are handled
-in one scan, with no shuffle and no listing of files.
+together. Many records share a header line, so each distinct one is parsed and searched only once,
+and a record merely picks its fields by position.
 """
 
 from collections.abc import Mapping, Sequence
@@ -10,58 +11,53 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tourledger.functions.delimited import csv_fields, header_names
-from tourledger.functions.text import sql_string
+from tourledger.functions.text import string_array
 from tourledger.model.exports import NULL_MARKERS
 from tourledger.operators.frames import compute_once
+from tourledger.sources.files import materialize
 
 MALFORMED, BLANK, FILLED = "malformed", "blank", "filled"
 
 
-def with_cells(records: DataFrame, null_markers: Sequence[str] = NULL_MARKERS) -> DataFrame:
-    """Add ``headers``, the raw ``fields``, the ``cells`` and the record's ``state``.
+def with_cells(records: DataFrame, wanted: Sequence[str] = (), **facts: Column) -> DataFrame:
+    """Add ``headers``, the ``fields`` as written, the ``cells`` under the wanted headers and ``state``.
 
-    Cells are the fields with empty texts and null markers turned to null. Among equal headers the
-    first counts. A record is malformed if either line is no valid CSV record or it has more fields
-    than headers, blank if it has no cell, and otherwise filled.
+    A record is malformed if either line is no valid CSV record or it has more fields than headers,
+    blank if it has no cell, and otherwise filled. Among equal headers only the first names a cell,
+    and the others are null. ``facts`` are further columns that depend on ``headers`` alone.
     """
-    headers, fields, text = F.col("headers"), F.col("fields"), F.col("record_text")
-    split = compute_once(
-        records, {"headers": header_names(F.col("header_line")), "fields": csv_fields(text)}
-    )
-    values = F.transform(fields, lambda field: F.when(~field.isin("", *null_markers), field))
-    unshadowed = F.transform(values, lambda value, at: F.when(_is_first_header(at), value))
-    has_equal_headers = F.size(F.array_distinct(headers)) < F.size(headers)
-    read = compute_once(split, {"cells": F.when(has_equal_headers, unshadowed).otherwise(values)})
-
-    is_invalid = headers.isNull() | (text.isNotNull() & fields.isNull())
+    described = records.join(materialize(_header_table(records, wanted, facts)), "header_line", "left")
+    fields, text = F.col("fields"), F.col("record_text")
+    is_invalid = F.isnull("_width") | (text.isNotNull() & fields.isNull())
     state = (
-        F.when(is_invalid | (F.size(fields) > F.size(headers)), MALFORMED)
-        .when(F.array_max("cells").isNull(), BLANK)
-        .otherwise(FILLED)
+        F.when(is_invalid | (F.size(fields) > F.col("_width")), MALFORMED)
+        .when(F.exists("_named", lambda at: cell_text(F.get(fields, at)).isNotNull()), FILLED)
+        .otherwise(BLANK)
     )
-    return read.withColumn("state", state)
+    cells = F.transform("_wanted", lambda at: cell_text(F.get(fields, at)))
+    split = compute_once(described, {"fields": csv_fields(text)})
+    return split.withColumns({"state": state, "cells": cells}).drop("_width", "_named", "_wanted")
 
 
-def filled_records(records: DataFrame) -> DataFrame:
-    """The records that are neither blank nor malformed, with their cells."""
-    return with_cells(records).where(F.col("state") == FILLED)
+def filled_records(records: DataFrame, wanted: Sequence[str] = ()) -> DataFrame:
+    """The result of ``with_cells`` for the records that are neither blank nor malformed."""
+    return with_cells(records, wanted).where(F.col("state") == FILLED)
 
 
-def cell(header: str) -> Column:
-    """The cell under a header; null if the record's file has no such header."""
-    return F.expr(f"get(cells, int(array_position(headers, {sql_string(header)})) - 1)")
+def cell_text(field: Column, null_markers: Sequence[str] = NULL_MARKERS) -> Column:
+    """A field as a cell: null if it is empty or exactly a null marker."""
+    return F.when(~field.isin("", *null_markers), field)
 
 
 def has_header(*headers: str) -> Column:
-    """Whether the record's file has any of the headers."""
-    wanted = ", ".join(map(sql_string, headers))
-    return F.expr(f"arrays_overlap(headers, array({wanted})) IS TRUE")
+    """Whether ``headers`` holds any of the given ones."""
+    return F.arrays_overlap("headers", string_array(headers)).eqNullSafe(True)
 
 
 def map_columns(records: DataFrame, columns: Mapping[str, str], *kept: str) -> DataFrame:
     """The filled records as a table of text: ``kept`` columns, then one per name and header."""
-    named = (cell(header).alias(name) for name, header in columns.items())
-    return filled_records(records).select(*kept, *named)
+    named = (f"cells[{at}] AS {name}" for at, name in enumerate(columns))
+    return filled_records(records, list(columns.values())).selectExpr(*kept, *named)
 
 
 def cell_rows(records: DataFrame) -> DataFrame:
@@ -69,19 +65,12 @@ def cell_rows(records: DataFrame) -> DataFrame:
 
     Besides the record's ids it has ``header_name``, ``field_text`` as written and ``cell_text``.
     """
-    at = F.col("_at")
+    pairs = F.inline(F.arrays_zip("headers", "fields")).alias("header_name", "field_text")
     return (
         filled_records(records)
-        .select("*", F.posexplode("headers").alias("_at", "header_name"))
-        .where(_is_first_header(at))
-        .select(
-            "source_id",
-            "file_name",
-            "export_kind",
-            "header_name",
-            F.get("fields", at).alias("field_text"),
-            F.get("cells", at).alias("cell_text"),
-        )
+        .select("source_id", "file_name", "export_kind", pairs)
+        .where("header_name IS NOT NULL")
+        .withColumn("cell_text", cell_text(F.col("field_text")))
     )
 
 
@@ -95,9 +84,23 @@ def export_files(records: DataFrame) -> DataFrame:
         F.min_by("header_line", "first_id").alias("header_line"),
         F.sum("records").alias("records"),
     )
-    headers = F.coalesce(header_names(F.col("header_line")), F.array().cast("array<string>"))
+    headers = F.coalesce(header_names(F.col("header_line")), string_array([]))
     return compute_once(files, {"headers": headers}).drop("header_line")
 
 
-def _is_first_header(at: Column) -> Column:
-    return F.array_position("headers", F.get("headers", at)) == at + 1
+def _header_table(records: DataFrame, wanted: Sequence[str], facts: Mapping[str, Column]) -> DataFrame:
+    """Each distinct header line with the positions of all its headers and of the wanted ones."""
+
+    def position(header: Column) -> Column:
+        return F.array_position("headers", header).cast("int") - 1
+
+    lines = records.select("header_line").distinct()
+    return lines.withColumn("headers", header_names(F.col("header_line"))).withColumns(
+        {
+            "headers": F.transform("headers", lambda name, at: F.when(position(name) == at, name)),
+            "_width": F.array_size("headers"),
+            "_named": F.transform(F.array_distinct("headers"), position),
+            "_wanted": F.transform(string_array(wanted), position),
+            **facts,
+        }
+    )

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tourledger.functions.rules import broken_rule
-from tourledger.functions.text import fold, sql_string
+from tourledger.functions.text import fold, string_array
 from tourledger.model.fields import Field, Kind, Table
 from tourledger.model.tables import OPTIONAL_TABLES, STORE_TABLES, TABLES
 from tourledger.operators.frames import union_all
@@ -21,8 +21,7 @@ WHOLE_ROW = "*"
 
 def reasons(rules: Mapping[str, Column]) -> Column:
     """An array of ``(column_name, rule)`` holding the rules, by column, that are not null."""
-    names = F.expr(f"array({', '.join(map(sql_string, rules))})")
-    pairs = F.arrays_zip(names, F.array(*rules.values()))
+    pairs = F.arrays_zip(string_array(rules), F.array(*rules.values()))
     named = pairs.cast("array<struct<column_name:string,rule:string>>")
     return F.filter(named, lambda pair: pair["rule"].isNotNull())
 
@@ -33,7 +32,7 @@ def column_reasons(fields: Iterable[Field]) -> Column:
     return reasons({name: rule for name, rule in rules.items() if rule is not None})
 
 
-def check_columns(rows: DataFrame, table: Table, row_key: Sequence[str]) -> DataFrame:
+def check_columns(rows: DataFrame, table: Table, row_key: Sequence[Column | str]) -> DataFrame:
     """One row per value that is missing, too long, not listed or out of range."""
     given = set(rows.columns)
     return rows.select(*row_key, F.inline(column_reasons(f for f in table.fields if f.name in given)))

@@ -18,13 +18,14 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def compute_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
-    """Add costly columns so that each is evaluated once per row.
+    """Add costly columns in a step of their own, so that each is evaluated once per row.
 
-    After ``withColumns``, the optimizer copies an expression into every filter that mentions its
-    column. It does not push filters through a generator, so the columns are produced by one.
+    After ``withColumns``, Spark copies an expression into every filter that mentions its column,
+    and fuses many long expressions into one Java method too large for the JIT compiler. It does
+    neither across a generator over a higher-order function.
     """
     values = F.struct(*(column.alias(name) for name, column in columns.items()))
-    return rows.select("*", F.inline(F.array(values)))
+    return rows.select("*", F.inline(F.filter(F.array(values), lambda _: F.lit(True))))
 
 
 def constant_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

@@ -70,15 +70,21 @@ def with_texts(requests: DataFrame, table: Table) -> DataFrame:
     return once.selectExpr("*", *(f"{_text_sql(f)} AS {f.name}" for f in table.writable))
 
 
-def typed_values(table: Table) -> dict[str, Column]:
-    """The columns of ``with_texts`` as stored values, null where that is impossible."""
-    return {
+def with_values(texts: DataFrame, table: Table, **further: Column) -> DataFrame:
+    """Turn the columns of ``with_texts`` into stored values, null where that is impossible.
+
+    ``further`` columns are computed from the texts in the same step.
+    """
+    typed = {
         field.name: stored_value(F.col(field.name), field)
         if field.values
         else from_payload(F.col(field.name), field.kind)
         for field in table.writable
         if field.values or field.kind is not Kind.TEXT
     }
+    values = F.struct(*(value.alias(name) for name, value in typed.items()))
+    computed = compute_once(texts, {"typed": values, **further})
+    return computed.drop(*typed).select("*", "typed.*").drop("typed")
 
 
 def screen_requests(requests: DataFrame, table: Table, tables: Tables) -> DataFrame:
@@ -89,8 +95,8 @@ def screen_requests(requests: DataFrame, table: Table, tables: Tables) -> DataFr
     ``named`` lists the columns in the payload, which tells a null from an omission.
     """
     texts = with_texts(requests, table).withColumn("named", F.map_keys("sent"))
-    judged = compute_once(texts, {"reasons": _broken_rules(table)})
-    typed = judged.withColumns({**typed_values(table), "is_sound": F.size("reasons") == 0})
+    judged = with_values(texts, table, reasons=_broken_rules(table))
+    typed = judged.withColumn("is_sound", F.size("reasons") == 0)
 
     links = {f.name: from_payload(F.col("sent")[f.name], f.kind) for f in table.foreign_keys}
     linked = with_payload(requests).withColumns(links)

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from tourledger.functions.parsing import int_text, money_text, parse_date, parse_flag, parse_time
 from tourledger.functions.text import clean_email, clean_name
-from tourledger.model.exports import Cleaning, ExportColumn, ExportLayout
+from tourledger.model.exports import Cleaning, ExportLayout
 from tourledger.model.fields import Field, Kind
 from tourledger.model.tables import CLIENTS, EXPORT_RECORDS, TRAVELERS
-from tourledger.operators.cells import BLANK, FILLED, MALFORMED, cell, has_header, with_cells
+from tourledger.operators.cells import BLANK, FILLED, MALFORMED, has_header, with_cells
 from tourledger.operators.constraints import (
     WHOLE_ROW,
     add_reasons,
@@ -86,24 +86,26 @@ def rejected_records(staged: DataFrame) -> DataFrame:
 
 def _read_cells(records: DataFrame, layout: ExportLayout) -> DataFrame:
     """The records with one cleaned column per target; a foreign key still holds a name."""
-    read = with_cells(records.where(F.col("export_kind") == layout.kind))
-    cells = {column.target: cell(column.header) for column in layout.columns}
-    texts = read.withColumns({**cells, "is_foreign": has_header(*layout.foreign_headers)})
-    values = {column.target: _value(column, layout.table[column.target]) for column in layout.columns}
-    constants = {name: F.lit(value) for name, value in layout.constants.items()}
-    changed = {name: value for name, value in values.items() if value is not None}
-    return texts.withColumns({**changed, **constants}).drop("headers", "fields", "cells")
-
-
-def _value(column: ExportColumn, field: Field) -> Column | None:
-    """The value that a cell gives its column; ``None`` where it is copied as it is."""
-    read = _CLEANERS.get(column.cleaning) or CELL_READERS.get(field.kind)
-    if read is None and field.default is None:
-        return None
-    text = F.col(column.target)
-    if field.default is not None:
-        text = F.when(has_header(column.header), text).otherwise(field.default)
-    return read(text) if read else text
+    facts = {"is_foreign": has_header(*layout.foreign_headers)}
+    values = {name: F.lit(value) for name, value in layout.constants.items()}
+    copied = []
+    for at, column in enumerate(layout.columns):
+        field = layout.table[column.target]
+        read = _CLEANERS.get(column.cleaning) or CELL_READERS.get(field.kind)
+        if read is None and field.default is None:
+            copied.append(f"cells[{at}] AS {field.name}")
+            continue
+        text = F.col("cells")[at]
+        if field.default is not None:
+            facts[f"has_{field.name}"] = has_header(column.header)
+            text = F.when(F.col(f"has_{field.name}"), text).otherwise(field.default)
+        values[field.name] = read(text) if read else text
+
+    own = records.where(F.col("export_kind") == layout.kind)
+    split = with_cells(own, [column.header for column in layout.columns], **facts)
+    return compute_once(split, values).selectExpr(
+        *EXPORT_RECORDS.columns, "state", "is_foreign", *copied, *values
+    )
 
 
 def _resolve_names(drafts: DataFrame, layout: ExportLayout, tables: Tables) -> DataFrame:

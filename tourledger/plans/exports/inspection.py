@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from tourledger.model.exports import HOTEL_HEADERS, LAYOUTS
 from tourledger.model.fields import Kind
-from tourledger.operators.cells import cell_rows, export_files, filled_records, has_header
-from tourledger.operators.frames import constant_table, union_all
+from tourledger.operators.cells import cell_rows, cell_text, export_files, filled_records, has_header
+from tourledger.operators.frames import compute_once, constant_table, union_all
 from tourledger.operators.sequences import first_value, over_groups, position
 from tourledger.operators.staging import CELL_READERS
 from tourledger.sources.export_folder import export_records, read_export_folder
@@ -112,11 +112,11 @@ def export_parse_losses(
     is_lost = F.coalesce(
         *(F.when(value_type == kind.value, CELL_READERS[kind](text).isNull()) for kind in kinds)
     )
+    cells = cell_rows(_records(spark, source, exports)).where(text.isNotNull())
+    typed_cells = cells.join(F.broadcast(typed), ["export_kind", "header_name"])
     return (
-        cell_rows(_records(spark, source, exports))
-        .where(text.isNotNull())
-        .join(F.broadcast(typed), ["export_kind", "header_name"])
-        .where(is_lost)
+        compute_once(typed_cells, {"is_lost": is_lost})
+        .where("is_lost")
         .groupBy("export_kind", "header_name", "cell_text", "value_type")
         .agg(
             F.count("*").alias("cells"),
@@ -134,8 +134,11 @@ def repeated_export_records(
     Records are the same if their non-null cells are, so column order, quoting and the spelling of
     a null do not matter. Only a SHA-256 digest of the cells is shuffled.
     """
-    pairs = F.filter(F.arrays_zip("headers", "cells"), lambda pair: pair["cells"].isNotNull())
-    digest = F.unhex(F.sha2(F.to_json(F.sort_array(pairs)), 256)).alias("digest")
+    cells = F.filter(
+        F.arrays_zip("headers", "fields"),
+        lambda pair: pair["headers"].isNotNull() & cell_text(pair["fields"]).isNotNull(),
+    )
+    digest = F.unhex(F.sha2(F.to_json(F.sort_array(cells)), 256)).alias("digest")
     records = filled_records(_records(spark, source, exports))
     numbered = over_groups(
         materialize(records.select("source_id", "export_kind", "file_name", digest)),

@@ -7,9 +7,9 @@ one, and propose the right row.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tourledger.functions.text import clean_name, fold, strip
+from tourledger.functions.text import clean_name, fold, string_array, strip
 from tourledger.model.exports import NAME_HEADERS
-from tourledger.operators.cells import cell, filled_records, map_columns
+from tourledger.operators.cells import filled_records, map_columns
 from tourledger.operators.frames import union_all
 from tourledger.operators.fuzzy import near_matches
 from tourledger.operators.lookups import (
@@ -32,12 +32,9 @@ _NAME = ["entity", "name_text"]
 
 def _exported_names(records: DataFrame) -> DataFrame:
     """Each distinct client and traveler name in the exports with its number of ``cells``."""
-    mentions = [
-        F.struct(F.lit(entity).alias("entity"), cell(header).alias("name_text"))
-        for entity, headers in NAME_HEADERS.items()
-        for header in headers
-    ]
-    names = filled_records(records).select(F.inline(F.array(*mentions))).where("name_text IS NOT NULL")
+    entities = {header: entity for entity, headers in NAME_HEADERS.items() for header in headers}
+    mentions = F.inline(F.arrays_zip(string_array(entities.values()), "cells")).alias(*_NAME)
+    names = filled_records(records, list(entities)).select(mentions).where("name_text IS NOT NULL")
     return names.groupBy(*_NAME).agg(F.count("*").alias("cells"))
 
 

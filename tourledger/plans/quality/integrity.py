@@ -4,12 +4,46 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tourledger.functions.derived import TABLES_WITH_GENERATED_COLUMNS, generated_columns
+from tourledger.model.tables import SERVICE_TABLES, SERVICES
 from tourledger.operators.bookings import BOOKING_KEY, bookings
-from tourledger.operators.constraints import check_deletes, parent_keys
+from tourledger.operators.constraints import check_columns, check_deletes, check_unique, foreign_key_values, parent_keys, stored_tables
 from tourledger.operators.frames import union_all
 from tourledger.sources.store import Source, open_tables, rows_of
 
 
+def check_stored_rows(spark: SparkSession, source: Source) -> DataFrame:
+    """Every stored value that breaks a rule of its table, for a store that was filled unchecked.
+
+    ``rule`` is required, length, value_list, orphaned or duplicate. Of the rows that share an email
+    or invoice number, all but the one with the lowest key are duplicates.
+    """
+    tables = open_tables(spark, source)
+    declared = [*(table for table in stored_tables(tables) if table is not SERVICES), *SERVICE_TABLES]
+    row = ["table_name", "booking_type", "record_id"]
+    findings, links, keys = [], [], []
+    for table in declared:
+        place = [
+            F.lit(table.name).alias("table_name"),
+            F.lit(table.booking_type).cast("string").alias("booking_type"),
+            F.col(table.key).alias("record_id"),
+        ]
+        rows = rows_of(tables, table)
+        findings.append(check_columns(rows, table, place))
+        keys.append(rows.select(*place, F.lit(table.key).alias("column_name")))
+        if table.foreign_keys:
+            links.append(foreign_key_values(rows, table, *place))
+        if table.unique_fields:
+            repeats = check_unique(rows, table.unique_fields, [table.key])
+            findings.append(repeats.select(*place, "column_name", F.lit("duplicate").alias("rule")))
+
+    parents = parent_keys(tables, (field.parent for table in declared for field in table.foreign_keys))
+    orphans = union_all(links).join(parents, ["parent_table", "parent_id"], "left_anti")
+    reused = union_all(keys).groupBy(*row, "column_name").count().where("count > 1")
+    for rule, found in {"orphaned": orphans, "duplicate": reused}.items():
+        findings.append(found.select(*row, "column_name", F.lit(rule).alias("rule")))
+    return union_all(findings)
+
+
 def check_restricted_deletes(spark: SparkSession, source: Source) -> DataFrame:
     """What blocks a purge of former clients, their travelers and inactive users.
 

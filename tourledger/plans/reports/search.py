@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tourledger.functions.text import fold
 from tourledger.operators.bookings import bookings
-from tourledger.operators.cells import cell, filled_records
+from tourledger.operators.cells import filled_records
 from tourledger.operators.filters import filter_by
 from tourledger.operators.frames import union_all
 from tourledger.operators.lookups import client_names, traveler_names
@@ -45,11 +45,10 @@ def find_by_reference(spark: SparkSession, source: Source) -> DataFrame:
     confirmations and record locators in the exports. ``find_codes`` takes any other list.
     """
     tables = open_tables(spark, source)
-    exported = F.explode(F.array(*map(cell, _CODE_HEADERS)))
     quoted = [
         tables["passenger_credits"].select("mco_ticket_number"),
         tables["service_bookings"].select("invoice_reference"),
-        filled_records(tables["export_records"]).select(exported),
+        filled_records(tables["export_records"], _CODE_HEADERS).select(F.explode("cells")),
     ]
     return find_codes(tables, union_all(codes.toDF("code") for codes in quoted))
 

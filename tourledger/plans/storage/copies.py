@@ -1,6 +1,5 @@
 """Setting up a store: empty, or as a verified copy of another."""
 
-from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,16 +12,15 @@ from tourledger.sources.files import new_folder
 from tourledger.sources.store import Location, Source, Store, open_tables
 
 
-def create_store(
-    spark: SparkSession, folder: Location, tables: Sequence[Table] = (*STORE_TABLES, *OPTIONAL_TABLES)
-) -> Store:
+def create_store(spark: SparkSession, folder: Location) -> Store:
     """Create the tables that a folder lacks, empty and with their declared columns and types."""
     store = Store(spark, folder)
 
     def create(table: Table) -> None:
         store.append(table.name, constant_table(spark, [], table.schema), "created")
 
-    concurrently(spark, [partial(create, table) for table in tables if table.name not in store])
+    missing = [table for table in (*STORE_TABLES, *OPTIONAL_TABLES) if table.name not in store]
+    concurrently(spark, [partial(create, table) for table in missing])
     return store
 
 

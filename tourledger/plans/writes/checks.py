@@ -9,7 +9,7 @@ from tourledger.functions.text import fold
 from tourledger.model.fields import Kind
 from tourledger.model.tables import REQUEST_TABLES
 from tourledger.operators.constraints import WHOLE_ROW, parent_keys, unique_values
-from tourledger.operators.frames import constant_table, union_all
+from tourledger.operators.frames import compute_once, constant_table, union_all
 from tourledger.operators.lookups import lookup
 from tourledger.operators.requests import (
     INSERT,
@@ -78,9 +78,10 @@ def check_types_and_bounds(spark: SparkSession, source: Source) -> DataFrame:
         F.when(F.length(text) > F.col("max_length"), "length"),
         *(F.when(kind == typed.value, payload_type_rule(text, typed)) for typed in PAYLOAD_FORMS),
     )
+    values = sent_values(_requests(spark, source), writable_columns(spark))
     return (
-        sent_values(_requests(spark, source), writable_columns(spark))
-        .select(*_PLACE, rule.alias("rule"), F.length(text).alias("value_length"))
+        compute_once(values, {"rule": rule})
+        .select(*_PLACE, "rule", F.length(text).alias("value_length"))
         .where("rule IS NOT NULL")
         .distinct()
     )

@@ -13,7 +13,7 @@ from tourledger.operators.changes import inserted_rows, number_requests, with_ne
 from tourledger.operators.conform import apply_generated
 from tourledger.operators.constraints import add_reasons, check_unique
 from tourledger.operators.frames import concurrently, union_all
-from tourledger.operators.requests import INSERT, REQUEST_ORDER, requests_for, typed_values, with_texts
+from tourledger.operators.requests import INSERT, REQUEST_ORDER, requests_for, with_texts, with_values
 from tourledger.plans.writes.batch import WriteBatch
 from tourledger.sources.files import materialize
 from tourledger.sources.store import Location, Source, Store, StoreSource, open_store, open_tables
@@ -29,7 +29,7 @@ def conform_inserts_with_defaults(
     """
     table = TABLES[table_name]
     inserts = requests_for(open_tables(spark, source)["write_requests"], [table], INSERT)
-    typed = with_texts(inserts, table).where("sent IS NOT NULL").withColumns(typed_values(table))
+    typed = with_values(with_texts(inserts, table).where("sent IS NOT NULL"), table)
     return inserted_rows(typed, table, now).selectExpr("request_id", *table.columns)
 
 

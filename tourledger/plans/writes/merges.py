@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tourledger.clock import NOW
-from tourledger.model.tables import AUDIT_LOG, INVOICES, STAYS
+from tourledger.model.tables import AUDIT_LOG, INVOICES, STAYS, TABLES
 from tourledger.operators.changes import (
     apply_changes,
     audit_entries,
@@ -36,7 +36,14 @@ def apply_updates(batch: WriteBatch, now: datetime) -> DataFrame:
 
 
 def merge_requests(batch: WriteBatch, now: datetime) -> DataFrame:
-    """Apply a batch of inserts, updates and deletes in request order; return the new snapshot."""
+    """Apply a batch of inserts, updates and deletes in request order; return the new snapshot.
+
+    This suits bookings and credits. Rows that others point to, or that have a unique column beside
+    their key, cannot be judged one key at a time.
+    """
+    parents = {field.parent for each in TABLES.values() for field in each.foreign_keys}
+    if batch.table.unique_fields or batch.table.name in parents:
+        raise ValueError(f"merging into {batch.table.name} could break its constraints")
     table, stored, screened = batch.table, batch.stored_rows(), batch.screen()
     is_valid, is_insert = F.size("reasons") == 0, F.col("change_kind") == INSERT
     inserts = with_new_keys(screened.where(is_valid & is_insert), batch.last_key())

@@ -12,6 +12,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JIT compiler skips larger methods, and wide tables easily produce them.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording a call site per expression makes plans over wide tables slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

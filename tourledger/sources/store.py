@@ -105,8 +105,8 @@ class Store:
     def upsert(self, name: str, rows: DataFrame, label: str) -> DataFrame:
         """Add rows that take the place of earlier ones with their key.
 
-        Only these rows are written; readers merge. ``replace`` a table with its own rows now and
-        then to keep reading cheap.
+        Only these rows are written; readers merge. ``compact`` the table now and then to keep
+        reading cheap.
         """
         if IS_REMOVED not in rows.columns:
             rows = rows.withColumn(IS_REMOVED, F.lit(False))
@@ -118,6 +118,10 @@ class Store:
         """Write a new snapshot that supersedes everything before it, and return it as written."""
         return self._write(name, rows, "replace", label or uuid.uuid4().hex, partition_by)
 
+    def compact(self, name: str, key: Sequence[str] = ()) -> None:
+        """Rewrite a table as one snapshot, so that readers need not merge its batches."""
+        self.replace(name, self.read(name, key))
+
     def _write(
         self, name: str, rows: DataFrame, mode: str, label: str, partition_by: Sequence[str] = ()
     ) -> DataFrame:

@@ -40,7 +40,11 @@ def stream_audit_hourly(spark: SparkSession, source: StoreSource, **options) ->
     )
 
     def write(touched: DataFrame, label: str) -> None:
-        feed.store.upsert(HOURLY_CHANGES, touched.hint("rebalance"), label)
+        if feed.store.has_batch(HOURLY_CHANGES, label):
+            # A replayed batch is not written again, but the state advances only if it is read.
+            touched.write.format("noop").mode("append").save()
+        else:
+            feed.store.upsert(HOURLY_CHANGES, touched.hint("rebalance"), label)
 
     feed.run_into(HOURLY_CHANGES, counts, write, "update")
     return feed.store.read(HOURLY_CHANGES, ["hour_start", "table_name"])
