@@ -89,7 +89,8 @@ def _parser() -> argparse.ArgumentParser:
     for area, jobs in {**JOBS_BY_AREA, "tools": (create_store, sql)}.items():
         for job in jobs:
             about = inspect.getdoc(job)
-            command = commands.add_parser(job.__name__, help=about.splitlines()[0], description=about)
+            summary = about.splitlines()[0].replace("%", "%%")
+            command = commands.add_parser(job.__name__, help=summary, description=about)
             command.set_defaults(job=job)
             for parameter in _parameters(job, area):
                 _add_option(command, parameter)

@@ -34,8 +34,7 @@ def copy_store(spark: SparkSession, source: Source, *, output: Location | None =
     copy = Store(spark, output or new_folder(spark, "output"))
 
     def copied(table: Table) -> DataFrame:
-        typed = (f"CAST({field.name} AS {field.sql_type}) AS {field.name}" for field in table.fields)
-        copy.append(table.name, tables[table.name].selectExpr(*typed), "copy")
+        copy.append(table.name, tables[table.name].selectExpr(*table.columns), "copy")
         return column_profile(copy[table.name], table)
 
     return union_all(concurrently(spark, [partial(copied, t) for t in stored_tables(tables)]))

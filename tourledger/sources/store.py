@@ -127,6 +127,8 @@ class Store:
     ) -> DataFrame:
         if not label.replace("-", "").replace("_", "").isalnum():
             raise ValueError(f"a batch label holds letters, digits, - and _ only, not {label!r}")
+        if name in TABLES:
+            rows = _in_declared_types(rows, TABLES[name])
         batches = self._batches(name)
         path = next((batch.path for batch in batches if batch.label == label), None)
         if path is None:
@@ -156,6 +158,13 @@ class Store:
         return reader.parquet(*(batch.path for batch in batches))
 
 
+def _in_declared_types(rows: DataFrame, table: Table) -> DataFrame:
+    """One batch with a column of another type would make the whole table unreadable."""
+    declared = {field.name: field.sql_type for field in table.fields}
+    differing = [name for name, given in rows.dtypes if declared.get(name, given) != given]
+    return rows.withColumns({name: F.col(name).cast(declared[name]) for name in differing})
+
+
 def _latest(versions: DataFrame, key: Sequence[str]) -> DataFrame:
     """Each key's row from its newest batch. A batch holds a key once, so groups are small."""
     batch_number = F.regexp_extract("_metadata.file_path", r"/(\d+)\.[^/]+/[^/]+$", 1)
