@@ -154,3 +154,13 @@ def assert_matches_sql(frame, folder, sql):
     found, wanted = counted(actual), counted(expected)
     assert found == wanted, f"extra {list(found - wanted)[:3]}, missing {list(wanted - found)[:3]}"
     return actual.num_rows
+
+
+def edit_distance(first, second):
+    """The least number of insertions, deletions and replacements between two texts."""
+    costs = list(range(len(second) + 1))
+    for row, a in enumerate(first, 1):
+        above, costs = costs, [row]
+        for column, b in enumerate(second, 1):
+            costs.append(min(above[column] + 1, costs[-1] + 1, above[column - 1] + (a != b)))
+    return costs[-1]

@@ -56,6 +56,12 @@ def test_a_strict_load_writes_nothing_if_one_record_is_bad(spark, store_of, outp
     assert loads.load_air_bookings(spark, clean, strict=True).count() == 1
 
 
+def test_a_held_back_file_can_be_loaded_on_request(spark, store_of, output):
+    source = store_of(**PARTIES, export_records=export("air", f"{AIR_HEADER},Net Rate", GOOD_TICKET))
+    assert loads.load_air_bookings(spark, source, output=output).isEmpty()
+    assert loads.load_air_bookings(spark, source, output=output, trust_kind=True).count() == 1
+
+
 def test_an_absent_header_gives_the_default_but_an_empty_cell_stays_null(spark, store_of):
     files = [
         *export("travelers", "Client ID,FIRSTNAME,LASTNAME,GENDER", "Owls,\tbo ,li,f"),

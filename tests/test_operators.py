@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.support import moment, plan_of, rows, values
+from tests.support import edit_distance, moment, plan_of, rows, values
 from tourledger.operators import graphs, sequences
 from tourledger.operators.filters import filter_by
 from tourledger.operators.frames import compute_once, constant_table
@@ -18,15 +18,6 @@ from tourledger.operators.intervals import merge_sessions
 from tourledger.operators.lookups import lookup, name_index
 
 
-def edit_distance(first, second):
-    costs = list(range(len(second) + 1))
-    for row, a in enumerate(first, 1):
-        above, costs = costs, [row]
-        for column, b in enumerate(second, 1):
-            costs.append(min(above[column] + 1, costs[-1] + 1, above[column - 1] + (a != b)))
-    return costs[-1]
-
-
 def distances_from(origin, edges):
     onward = defaultdict(set)
     for source, target in edges:

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from tests.support import rows, values, write_table
 from tourledger import Store
 from tourledger.model.tables import INVOICES
-from tourledger.operators.frames import constant_table
-from tourledger.sources.files import materialize, shared_folder
+from tourledger.operators.frames import concurrently, constant_table
+from tourledger.sources.files import glob, materialize, scratch_scope, shared_folder
 from tourledger.sources.store import IS_REMOVED, content_label
 
 
@@ -32,6 +32,11 @@ def test_append_matches_columns_by_name_and_leaves_the_source_alone(spark, store
     assert Store(spark, store.folders[0])["invoices"].count() == 2
 
 
+def test_columns_are_written_in_their_declared_types(spark, store):
+    store.append("invoices", spark.sql("SELECT '3' AS invoice_id, 7 AS total_amount"), "loose")
+    assert rows(store["invoices"], "invoice_id", "total_amount") == [(1, 1), (2, 1), (3, 7)]
+
+
 def test_a_label_is_written_once_and_empty_input_adds_nothing(store, notes):
     store.append("invoices", notes((3, "new")), "same")
     assert rows(store.append("invoices", notes((4, "again")), "same")) == [(3, "new")]
@@ -93,6 +98,16 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert Path(shared_folder(spark)).name in Path(path).parts
 
 
+def test_a_scope_removes_its_own_intermediate_results_only(spark):
+    def written():
+        return materialize(spark.range(3, numPartitions=1)).inputFiles()[0]
+
+    outside = written()
+    with scratch_scope():
+        inside = [written(), *concurrently(spark, [written])]
+    assert [bool(glob(spark, path)) for path in (outside, *inside)] == [True, False, False]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -72,6 +72,15 @@ def test_a_batch_replayed_after_it_was_written_counts_once(spark, store_of, tmp_
     assert values(job(spark, source, output=output, arrivals=landing), "deletes") == [2]
 
 
+def test_a_stream_on_a_branch_does_not_take_older_batches_for_its_own(spark, store_of, tmp_path, output):
+    source = store_of(audit_log=[entry("air_bookings", "UPDATE", new={"ticket_status": "Voided"})])
+    audit.stream_cancellation_notices(spark, source, output=source)
+    later = entry("chauffeur_bookings", "UPDATE", new={"status": "Cancelled"}, log_id=2)
+    write_table(tmp_path / "landing" / "0.parquet", "audit_log", [later])
+    notices = audit.stream_cancellation_notices(spark, source, output=output, arrivals=tmp_path / "landing")
+    assert rows(notices, "booking_type", "client_email") == [("Air", None), ("Chauffeur", None)]
+
+
 def test_a_late_entry_joins_two_sessions(spark, store_of, tmp_path, output):
     source, landing = store_of(), tmp_path / "landing"
 

@@ -12,17 +12,19 @@ from tests.support import moment, records, request, rows, values
 from tourledger import Store
 from tourledger.clock import NOW
 from tourledger.errors import RejectedInput
-from tourledger.model.tables import CLIENTS, STAYS, TRAVELERS
+from tourledger.model.tables import CLIENTS, GREETERS, STAYS, TRAVELERS, VENDOR_WEBSITES
 from tourledger.operators.changes import audit_entries, snapshot_changes
+from tourledger.operators.frames import constant_table
 from tourledger.operators.sequences import HOT_GROUP_ROWS
 from tourledger.plans.writes.batch import QUARANTINE, WriteBatch
-from tourledger.plans.writes.inserts import assign_keys, checked_append_invoices
+from tourledger.plans.writes.inserts import assign_keys, checked_append_invoices, insert_rows
 from tourledger.plans.writes.merges import (
     apply_invoice_updates,
     audit_snapshot_changes,
     merge_hotel_requests,
     merge_requests,
 )
+from tourledger.sources.store import rows_of
 
 PARENTS = {"client_accounts": [{}], "travelers": [{}], "app_users": [{}]}
 BAD = object()
@@ -210,3 +212,30 @@ def test_new_keys_do_not_depend_on_how_the_work_is_split(spark, configure, store
     assert rows(assign_keys(spark, source), "request_id", "assigned_key") == [
         (number, 201 - number) for number in range(1, 201)
     ]
+
+
+def test_any_frame_can_be_inserted_under_the_tables_rules(spark, store_of, output):
+    stored = [{"booking_id": 4, "booking_type": "Greeter"}, {"booking_id": 70, "booking_type": "Other"}]
+    store = Store(spark, store_of(**PARENTS, service_bookings=stored), output)
+    nan = float("nan")
+    new = constant_table(
+        spark,
+        [(1.0, "fast track", 1e7, [1, None]), (nan, None, nan, None), (1.0, None, nan, None), (2.0, None, 0.0, None)],
+        "client_id double, greeter_type string, quoted_rate double, additional_travelers array<bigint>",
+    )
+    with pytest.raises(RejectedInput):
+        insert_rows(store, GREETERS, new)
+    assert values(insert_rows(store, GREETERS, new, strict=False), "outcome") == ["appended", "appended", "orphaned"]
+    assert rows(rows_of(store, GREETERS).where("booking_id > 4"), "booking_id", *new.columns, "created_at") == [
+        (5, 1, "Fast Track", 10_000_000, [1, None], NOW),
+        (6, 1, None, None, None, NOW),
+    ]
+
+
+def test_a_table_without_parents_takes_rows_too_but_no_unknown_columns(spark, store_of):
+    store = Store(spark, store_of(vendor_websites=[]))
+    new = constant_table(spark, [("Sky", "AIRLINE")], "vendor_name string, vendor_type string")
+    insert_rows(store, VENDOR_WEBSITES, new)
+    assert rows(store["vendor_websites"], "vendor_id", "vendor_type", "is_active") == [(1, "Airline", True)]
+    with pytest.raises(ValueError, match="colour"):
+        insert_rows(store, VENDOR_WEBSITES, new.withColumnRenamed("vendor_type", "colour"))

@@ -468,7 +468,7 @@ SERVICES = Table(
 
 def _service(booking_type: str, *required: str) -> Table:
     booking_id, kind, *common = _SERVICE_COMMON
-    kind = replace(kind, default=booking_type)
+    kind = replace(kind, values=(booking_type,), default=booking_type)
     fields = (booking_id, kind, *common, *_SERVICE_DETAILS[booking_type], *_BOOKING_ADMIN)
     return Table(SERVICES.name, fields, booking_type).requiring(*required)
 

@@ -1,6 +1,7 @@
 """Reading and judging write requests, whose values arrive as JSON text."""
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,34 @@ def requests_for(requests: DataFrame, tables: Sequence[Table], *change_kinds: st
     return requests.where(addressed & F.col("change_kind").isin(*change_kinds))
 
 
+def insert_requests(rows: DataFrame, table: Table, now: datetime) -> DataFrame:
+    """A frame with some of a table's columns as insert requests, in the frame's order.
+
+    NaN counts as null, and rows that are null throughout are left out.
+    """
+    if unknown := set(rows.columns) - set(table.columns):
+        raise ValueError(f"{table.name} has no columns {sorted(unknown)}")
+
+    def text(name: str, sql_type: str) -> Column:
+        if sql_type in ("float", "double"):
+            number = F.nanvl(name, F.lit(None))
+            digits = F.regexp_replace(number.try_cast("decimal(38,6)").cast("string"), r"\.?0+$", "")
+            return F.coalesce(digits, number.cast("string"))
+        return F.to_json(name) if sql_type.startswith("array") else F.col(name).cast("string")
+
+    texts = rows.select(*(text(*column).alias(column[0]) for column in rows.dtypes)).dropna("all")
+    key = F.col(table.key) if table.key in rows.columns else F.lit(None)
+    return texts.select(
+        F.monotonically_increasing_id().alias("request_id"),
+        F.lit(now).alias("requested_at"),
+        F.lit(None).cast("bigint").alias("user_id"),
+        F.lit(table.name).alias("table_name"),
+        F.lit(INSERT).alias("change_kind"),
+        key.cast("bigint").alias("record_id"),
+        F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("payload"),
+    )
+
+
 def with_payload(requests: DataFrame) -> DataFrame:
     """Add ``sent``, the payload as a map, which is null if the payload is unreadable."""
     return compute_once(requests, {"sent": payload_values("payload")})
@@ -98,6 +127,8 @@ def screen_requests(requests: DataFrame, table: Table, tables: Tables) -> DataFr
     judged = with_values(texts, table, reasons=_broken_rules(table))
     typed = judged.withColumn("is_sound", F.size("reasons") == 0)
 
+    if not table.foreign_keys:
+        return typed.drop("sent")
     links = {f.name: from_payload(F.col("sent")[f.name], f.kind) for f in table.foreign_keys}
     linked = with_payload(requests).withColumns(links)
     orphans = check_foreign_keys(linked, table, tables, ["request_id"])

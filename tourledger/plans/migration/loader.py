@@ -10,12 +10,14 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import astuple, dataclass
 from datetime import datetime
+from itertools import groupby
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tourledger.errors import RejectedInput
 from tourledger.model.exports import LAYOUTS, ExportLayout
+from tourledger.model.tables import CLIENTS, TRAVELERS
 from tourledger.operators.cells import BLANK
 from tourledger.operators.conform import conform, highest_key
 from tourledger.operators.frames import concurrently, constant_table
@@ -27,7 +29,7 @@ from tourledger.operators.staging import (
     rejected_records,
     stage_records,
 )
-from tourledger.sources.files import materialize
+from tourledger.sources.files import materialize, scratch_scope
 from tourledger.sources.store import Store, Tables, content_label
 
 log = logging.getLogger(__name__)
@@ -84,6 +86,17 @@ def deliveries(records: DataFrame, layouts: Sequence[ExportLayout]) -> list[Deli
     return [delivery(layout) for layout in layouts]
 
 
+def in_stages(delivered: Sequence[Delivery]) -> list[list[Delivery]]:
+    """The deliveries in groups that can run side by side, each after those it looks names up in."""
+
+    def depth(delivery: Delivery) -> int:
+        layout = delivery.layout
+        parents = {layout.table[column.target].parent for column in layout.columns}
+        return 2 if TRAVELERS.name in parents else 1 if CLIENTS.name in parents else 0
+
+    return [list(stage) for _, stage in groupby(sorted(delivered, key=depth), key=depth)]
+
+
 def prepare(tables: Tables, records: DataFrame, layout: ExportLayout) -> tuple[DataFrame, int]:
     """The staged records, written down for repeated reading, and the target's highest key."""
     staged, last_key = concurrently(
@@ -121,15 +134,7 @@ def report_of(delivery: Delivery, status: str, *counts: int, **fields) -> LoadRe
     return LoadReport(kind, list(LAYOUTS).index(kind) + 1, status, delivery.records, *counts, **fields)
 
 
-def refuse_rejections(report: LoadReport) -> None:
-    """Raise if a load rejected any record."""
-    if report.records_rejected:
-        raise RejectedInput(
-            f"{report.records_rejected} of {report.records_read} {report.export_kind} records "
-            "break a rule, so none was loaded"
-        )
-
-
+@scratch_scope()
 def run_load(
     store: Store, records: DataFrame, delivery: Delivery, strict: bool, now: datetime
 ) -> LoadReport:
@@ -139,8 +144,8 @@ def run_load(
         return LoadReport(*store.read_batch(LOAD_LOG, label).drop("logged_at").first())
 
     staged, last_key = prepare(store.without(label), records, layout)
-    if strict:
-        refuse_rejections(load_counts(staged, delivery))
+    if strict and (rejected := load_counts(staged, delivery).records_rejected):
+        raise RejectedInput(f"{rejected} of {delivery.records} {layout.kind} records break a rule")
     actions = [
         lambda: load_counts(staged, delivery),
         lambda: store.append(layout.table.name, new_rows(staged, delivery, last_key, now), label),

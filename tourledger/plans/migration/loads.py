@@ -5,6 +5,7 @@ reasons, logs its counts and returns the new rows as written. Names resolve by e
 highest id among namesakes. All take the options of ``load_export``.
 """
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,16 +27,22 @@ def load_export(
     exports: Location | None = None,
     output: Location | None = None,
     strict: bool = False,
+    trust_kind: bool = False,
     now: datetime = NOW,
 ) -> DataFrame:
     """Load one kind of export and return the new rows with all their columns.
 
     ``exports`` is a folder of CSV files; without it the source's ``export_records`` are loaded.
-    With ``strict``, one bad record raises ``RejectedInput`` and nothing is written.
+    With ``strict``, one bad record raises ``RejectedInput`` and nothing is written. With
+    ``trust_kind``, files are loaded even if their header suggests another kind of data; use it on a
+    folder of just the files that were held back.
     """
     store = open_store(spark, source, output)
     records = export_records(spark, store, exports)
     (delivery,) = deliveries(records, layouts_of([kind]))
+    if trust_kind:
+        trusting = replace(delivery.layout, foreign_headers=())
+        delivery = replace(delivery, layout=trusting, label=f"trusted-{delivery.label}")
     run_load(store, records, delivery, strict, now)
     table = delivery.layout.table
     return apply_generated(store.read_batch(table.name, delivery.label), table)

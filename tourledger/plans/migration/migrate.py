@@ -19,6 +19,7 @@ from tourledger.plans.migration.loader import (
     Delivery,
     LoadReport,
     deliveries,
+    in_stages,
     report_of,
     run_load,
     write_log,
@@ -80,7 +81,7 @@ def migrate_then_upcoming_bookings(
     records = export_records(spark, store, exports)
     layouts = layouts_of(["clients", "travelers", "air", "hotel_transient", "chauffeur"])
     delivered = deliveries(records, layouts)
-    for stage in _stages(delivered):
+    for stage in in_stages(delivered):
         concurrently(spark, [partial(run_load, store, records, each, False, now) for each in stage])
 
     tables = {table.name: store[table.name] for table in (CLIENTS, TRAVELERS)}
@@ -106,16 +107,5 @@ def migrate(
         write_log(store, report, now)
         return report
 
-    stages = ([partial(attempt, each) for each in stage] for stage in _stages(delivered))
+    stages = ([partial(attempt, each) for each in stage] for stage in in_stages(delivered))
     return [report for stage in stages for report in concurrently(store.spark, stage)]
-
-
-def _stages(delivered: Sequence[Delivery]) -> list[list[Delivery]]:
-    """The deliveries in groups that can run side by side, each after those it looks names up in."""
-
-    def depth(delivery: Delivery) -> int:
-        layout = delivery.layout
-        parents = {layout.table[column.target].parent for column in layout.columns}
-        return 2 if TRAVELERS.name in parents else 1 if CLIENTS.name in parents else 0
-
-    return [list(stage) for _, stage in groupby(sorted(delivered, key=depth), key=depth)]

@@ -15,13 +15,13 @@ from tourledger.sources.store import Location, Source, Store, open_tables
 def create_store(spark: SparkSession, folder: Location) -> Store:
     """Create the tables that a folder lacks, empty and with their declared columns and types."""
     store = Store(spark, folder)
+    concurrently(spark, [partial(_create, store, table) for table in STORE_TABLES + OPTIONAL_TABLES])
+    return store
 
-    def create(table: Table) -> None:
-        store.append(table.name, constant_table(spark, [], table.schema), "created")
 
-    missing = [table for table in (*STORE_TABLES, *OPTIONAL_TABLES) if table.name not in store]
-    concurrently(spark, [partial(create, table) for table in missing])
-    return store
+def _create(store: Store, table: Table) -> None:
+    if table.name not in store:
+        store.append(table.name, constant_table(store.spark, [], table.schema), "created")
 
 
 def copy_store(spark: SparkSession, source: Source, *, output: Location | None = None) -> DataFrame:
@@ -34,6 +34,7 @@ def copy_store(spark: SparkSession, source: Source, *, output: Location | None =
     copy = Store(spark, output or new_folder(spark, "output"))
 
     def copied(table: Table) -> DataFrame:
+        _create(copy, table)
         copy.append(table.name, tables[table.name].selectExpr(*table.columns), "copy")
         return column_profile(copy[table.name], table)
 

@@ -10,30 +10,33 @@ from tourledger.operators.conform import highest_key
 from tourledger.operators.frames import concurrently
 from tourledger.operators.requests import INSERT, refused_requests, requests_for, screen_requests
 from tourledger.sources.files import materialize
-from tourledger.sources.store import Store, content_label
+from tourledger.sources.store import Store, content_label, rows_of
 
 QUARANTINE = "quarantined_requests"
 
 
 class WriteBatch:
-    """The pending requests of some kinds for one table.
+    """The requests of some kinds for one table, by default those pending in the store.
 
     The batch is labelled by its content and is judged against the store without its own writes. A
     job that runs again on the same requests therefore reaches the same verdicts and applies
-    nothing twice.
+    nothing twice. Any other set of requests is a new batch, so it must not repeat applied ones.
     """
 
-    def __init__(self, store: Store, table: Table, *change_kinds: str):
+    def __init__(
+        self, store: Store, table: Table, *change_kinds: str, requests: DataFrame | None = None
+    ):
+        requests = store[WRITE_REQUESTS.name] if requests is None else requests
         self.store = store
         self.table = table
-        self.requests = requests_for(store[WRITE_REQUESTS.name], [table], *change_kinds)
-        content = self.requests.agg(content_label("request_id", "requested_at")).first()[0]
+        self.requests = requests_for(requests, [table], *change_kinds)
+        content = self.requests.agg(content_label("request_id", "record_id", "payload")).first()[0]
         self.label = "-".join([table.name, *change_kinds, content]).lower()
         self.before = store.without(self.label)
 
     def stored_rows(self) -> DataFrame:
         """The table before this batch."""
-        return self.before[self.table.name]
+        return rows_of(self.before, self.table)
 
     def screen(self) -> DataFrame:
         """Each request once, typed and with its reasons, written down for repeated reading."""

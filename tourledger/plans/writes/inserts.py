@@ -13,7 +13,7 @@ from tourledger.operators.changes import inserted_rows, number_requests, with_ne
 from tourledger.operators.conform import apply_generated
 from tourledger.operators.constraints import add_reasons, check_unique
 from tourledger.operators.frames import concurrently, union_all
-from tourledger.operators.requests import INSERT, REQUEST_ORDER, requests_for, with_texts, with_values
+from tourledger.operators.requests import INSERT, REQUEST_ORDER, insert_requests, requests_for, with_texts, with_values
 from tourledger.plans.writes.batch import WriteBatch
 from tourledger.sources.files import materialize
 from tourledger.sources.store import Location, Source, Store, StoreSource, open_store, open_tables
@@ -62,15 +62,14 @@ def assign_keys(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def checked_append(store: Store, table: Table, strict: bool = False, now: datetime = NOW) -> DataFrame:
-    """Append a table's pending inserts that break no constraint, and quarantine the others.
+def checked_append(batch: WriteBatch, strict: bool, now: datetime) -> DataFrame:
+    """Append the inserts of a batch that break no constraint, and quarantine the others.
 
     Returns each ``request_id`` with its ``outcome`` (unsound, orphaned, duplicate or appended) and
     the row as written. With ``strict``, one bad request raises ``RejectedInput`` and nothing is
     written.
     """
-    batch = WriteBatch(store, table, INSERT)
-    screened = batch.screen()
+    store, table, screened = batch.store, batch.table, batch.screen()
     valid = screened.where(F.size("reasons") == 0).withColumn(table.key, F.col("record_id"))
     unique = [table[table.key], *table.unique_fields]
     repeats = check_unique(valid, unique, REQUEST_ORDER, batch.stored_rows())
@@ -92,6 +91,19 @@ def checked_append(store: Store, table: Table, strict: bool = False, now: dateti
     return judged.select("request_id", outcome.alias("outcome")).join(written, "request_id", "left")
 
 
+def insert_rows(
+    store: Store, table: Table, rows: DataFrame, *, strict: bool = True, now: datetime = NOW
+) -> DataFrame:
+    """Insert any frame into any table as a database would, with the result of ``checked_append``.
+
+    Columns are matched by name and may be typed or text. Omitted ones take their defaults, rows
+    without a key get the next ones, and timestamps are set here. By default one bad row keeps all
+    out.
+    """
+    requests = materialize(insert_requests(rows, table, now))
+    return checked_append(WriteBatch(store, table, INSERT, requests=requests), strict, now)
+
+
 def checked_append_invoices(
     spark: SparkSession,
     source: StoreSource,
@@ -101,7 +113,7 @@ def checked_append_invoices(
     now: datetime = NOW,
 ) -> DataFrame:
     """Append new invoices under all constraints; no key or invoice number is ever stored twice."""
-    outcomes = checked_append(open_store(spark, source, output), INVOICES, strict, now)
+    outcomes = checked_append(WriteBatch(open_store(spark, source, output), INVOICES, INSERT), strict, now)
     return apply_generated(outcomes, INVOICES).select(
         "request_id",
         "outcome",

@@ -2,9 +2,14 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+_scratch_in_scope: ContextVar[list] = ContextVar("scratch_in_scope")
+
 
 def _located(spark: SparkSession, path: str):
     """The Hadoop file system that holds ``path``, and the path in its terms."""
@@ -41,11 +46,27 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute a result once, write it to the shared folder and read it back.
 
     This cuts the lineage, survives the loss of executors and gives the optimizer the real size.
-    The folder, made here under a fresh name, is removed when the application ends.
+    The folder, made here under a fresh name, is removed when the enclosing ``scratch_scope`` or
+    else the application ends.
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "scratch")
     rows.write.parquet(folder)
     file_system, path = _located(spark, folder)
     file_system.deleteOnExit(path)
+    _scratch_in_scope.get([]).append((file_system, path))
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """On leaving, remove what ``materialize`` wrote inside, so that a long run does not pile it up."""
+    made = []
+    token = _scratch_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _scratch_in_scope.reset(token)
+        for file_system, path in made:
+            file_system.delete(path, True)
+            file_system.cancelDeleteOnExit(path)

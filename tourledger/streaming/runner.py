@@ -11,8 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tourledger.model.fields import Table
 from tourledger.operators.frames import constant_table
+from tourledger.sources.files import scratch_scope
 from tourledger.sources.store import Location, StoreSource, open_store
 
+BatchHandler = Callable[[DataFrame, str], object]
+
 
 class Feed:
     """The rows of one table as they arrive, and the store that a streaming job writes to.
@@ -42,13 +45,20 @@ class Feed:
         self.rows = reader.parquet(f"{parent}{slash}{{{name}}}")
 
     def run(
-        self, name: str, stream: DataFrame, handle: Callable[[DataFrame, str], object], mode: str = "append"
+        self, name: str, stream: DataFrame, handle: BatchHandler, mode: str = "append"
     ) -> None:
         """Call ``handle`` with each micro-batch of a stream and the label to write it under."""
+
+        def handle_batch(batch: DataFrame, number: int) -> None:
+            # The query keeps its id across restarts, but a new checkpoint counts from 0 under another.
+            query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+            with scratch_scope():
+                handle(batch, f"{name}-{query_id}-{number}")
+
         query = (
             stream.writeStream.outputMode(mode)
             .option("checkpointLocation", f"{self.store.folder}/_checkpoints/{name}")
-            .foreachBatch(lambda batch, number: handle(batch, f"{name}-{number}"))
+            .foreachBatch(handle_batch)
             .trigger(**self._trigger)
             .start()
         )
@@ -58,7 +68,7 @@ class Feed:
             query.stop()
 
     def run_into(
-        self, table: str, stream: DataFrame, handle: Callable[[DataFrame, str], object], mode: str = "append"
+        self, table: str, stream: DataFrame, handle: BatchHandler, mode: str = "append"
     ) -> None:
         """``run`` a stream that keeps ``table``, which then exists even if nothing has arrived."""
         self.run(table, stream, handle, mode)
