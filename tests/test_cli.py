@@ -19,7 +19,9 @@ def source(spark, store_of):
 
 
 def test_a_report_takes_its_parameters_and_writes_its_result(spark, source, output):
-    assert main(["upcoming_bookings", source, "--today", "2025-07-20", "--days", "1", "--result", output]) == 0
+    assert main(
+        ["upcoming_bookings", source, "--today", "2025-07-20", "--days", "1", "--result", output]
+    ) == 0
     assert rows(spark.read.parquet(output), "client_name", "service_date") == [("Owls", day(50))]
 
 
@@ -30,7 +32,9 @@ def test_sql_runs_against_the_views(source, capsys):
 
 def test_refused_input_and_failed_steps_give_a_failing_status(spark, source):
     assert main(["load_clients", source, "--strict", "--output", source]) == 1
-    assert main(["migrate_all_exports", source, "--strict", "--kinds", "clients", "--output", source]) == 1
+    assert main(
+        ["migrate_all_exports", source, "--strict", "--kinds", "clients", "--output", source]
+    ) == 1
     assert main(["load_clients", source, "--output", source]) == 0
     assert values(Store(spark, source)["client_accounts"], "client_name") == ["Kites", "Owls"]
 

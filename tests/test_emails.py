@@ -14,25 +14,37 @@ def test_each_occasion_gets_the_newest_active_template_of_its_type(spark, store_
     source = store_of(
         email_templates=[
             template("Reminder", "outdated"),
-            template("Reminder", "{{ traveler_name }}: {{details}}{{typo}} $1\\", subject="{{service_date}}"),
+            template(
+                "Reminder",
+                "{{ traveler_name }}: {{details}}{{typo}} $1\\",
+                subject="{{service_date}}",
+            ),
             template("Reminder", "switched off", is_active=False),
             template("Confirmation", "{{client_name}}/{{client_name}}"),
             template("Invoice", "{{balance_due}} {{currency}}"),
             template("Commission", "{{commission}}"),
         ],
         client_accounts=[{"client_name": "Owls", "primary_email": "owls@example.test"}],
-        travelers=[person("Ana", "Fam", primary_email="ana@example.test"), person("Bo", "Li", primary_email="")],
+        travelers=[
+            person("Ana", "Fam", primary_email="ana@example.test"),
+            person("Bo", "Li", primary_email=""),
+        ],
         hotel_transient_bookings=[
             {"check_in_date": day(7), "hotel_name": "{{client_name}}"},
             {"check_in_date": day(8), "traveler_id": 2},
             {"check_in_date": day(1), "status": "Cancelled"},
             {"check_in_date": day(-1)},
         ],
-        service_bookings=[{"booking_type": "Group Hotel", "end_date": day(-1), "commission": Decimal(9)}],
+        service_bookings=[
+            {"booking_type": "Group Hotel", "end_date": day(-1), "commission": Decimal(9)}
+        ],
         invoices=[{"status": "Sent", "paid_amount": Decimal("0.25")}, {"status": "Draft"}],
     )
     messages = emails.render_email_templates(spark, source)
-    assert rows(messages, "template_id", "record_id", "recipient", "subject", "body", "missing_fields") == [
+    found = rows(
+        messages, "template_id", "record_id", "recipient", "subject", "body", "missing_fields"
+    )
+    assert found == [
         (2, 1, "ana@example.test", "2025-06-08", "FAM/ANA: {{client_name}} $1\\", "typo"),
         (4, 2, "owls@example.test", "", "Owls/Owls", ""),
         (5, 1, "owls@example.test", "", "0.75 USD", ""),

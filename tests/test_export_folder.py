@@ -29,7 +29,9 @@ def texts(frame):
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-def test_a_file_split_into_many_blocks_gives_its_records_in_order(spark, configure, folder_of, line_end):
+def test_a_file_split_into_many_blocks_gives_its_records_in_order(
+    spark, configure, folder_of, line_end
+):
     dice = random.Random(3)
     pieces = ["a", ",", '"', "\n", "\r\n", '\n"', "é🎸", "\n" * 40, "x\n" * 300]
     lines = [
@@ -44,7 +46,16 @@ def test_a_file_split_into_many_blocks_gives_its_records_in_order(spark, configu
 
 
 def test_a_broken_quote_spoils_only_its_own_record(spark, folder_of):
-    lines = ['1,a 5" nail', '2,"two\nlines"', '3,"cut off', "4,plain", '5,"quoted"', "", '6,"never closed', "7,x"]
+    lines = [
+        '1,a 5" nail',
+        '2,"two\nlines"',
+        '3,"cut off',
+        "4,plain",
+        '5,"quoted"',
+        "",
+        '6,"never closed',
+        "7,x",
+    ]
     folder = folder_of({"air.csv": "\n".join(["id,note", *lines]) + "\n"})
     assert texts(read_export_folder(spark, folder)) == lines
 
@@ -52,12 +63,16 @@ def test_a_broken_quote_spoils_only_its_own_record(spark, folder_of):
 def test_lines_after_a_quote_that_never_closes_are_not_gathered(spark, folder_of, monkeypatch):
     monkeypatch.setattr(export_folder, "_LONGEST_RECORD_LINES", 5)
     lines = ['0,"open', *(f"{number},x" for number in range(1, 20))]
-    assert texts(read_export_folder(spark, folder_of({"air.csv": "\n".join(["id,note", *lines])}))) == lines
+    assert texts(
+        read_export_folder(spark, folder_of({"air.csv": "\n".join(["id,note", *lines])}))
+    ) == lines
 
 
 def test_a_file_gets_its_kind_from_its_folder_its_name_or_the_caller(spark, folder_of):
     names = ["air/may 1+2.csv", "hotel_group-7.csv", "Crew List.csv", "airports.csv"]
-    folder = folder_of({**dict.fromkeys(names, "h\nv\n"), "credits.csv": "only a header", "other.csv": ""})
+    folder = folder_of(
+        {**dict.fromkeys(names, "h\nv\n"), "credits.csv": "only a header", "other.csv": ""}
+    )
     read = read_export_folder(spark, folder, kinds={"Crew List.csv": "travelers"})
     assert rows(read, "file_name", "export_kind") == [
         ("Crew List.csv", "travelers"),
@@ -70,7 +85,10 @@ def test_a_file_gets_its_kind_from_its_folder_its_name_or_the_caller(spark, fold
 
 def test_cells_stay_text_and_stay_under_their_own_headers(spark, folder_of):
     mark = "\N{ZERO WIDTH NO-BREAK SPACE}"
-    files = {"a.csv": f'{mark}"code",note\n007,"say ""hi"",\\"\nNA, \n', "b.csv": 'note,code,note\nNa,"",x\n'}
+    files = {
+        "a.csv": f'{mark}"code",note\n007,"say ""hi"",\\"\nNA, \n',
+        "b.csv": 'note,code,note\nNa,"",x\n',
+    }
     assert rows(export_folder_cells(spark, folder_of(files))) == [
         ("a.csv", "code", "007"),
         ("a.csv", "note", " "),

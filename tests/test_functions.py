@@ -19,14 +19,18 @@ def check(request, spark, configure):
     configure({"spark.sql.ansi.enabled": request.param})
 
     def run(function, expected):
-        texts = constant_table(spark, [(given,) for given in expected], "given string").repartition(1)
+        texts = constant_table(
+            spark, [(given,) for given in expected], "given string"
+        ).repartition(1)
         assert dict(texts.select("given", function(F.col("given"))).collect()) == expected
 
     return run
 
 
 def test_names_and_emails_are_stripped_of_unicode_white_space(check):
-    check(text.clean_name, {"\tana\xa0": "ANA", "\N{EM SPACE}zoë li\n": "ZOË LI", " ": "", None: None})
+    check(
+        text.clean_name, {"\tana\xa0": "ANA", "\N{EM SPACE}zoë li\n": "ZOË LI", " ": "", None: None}
+    )
     check(text.clean_email, {" Ana@Example.TEST": "ana@example.test"})
 
 
@@ -37,7 +41,9 @@ def test_folding_ignores_case_and_accents_but_not_white_space(check):
 
 
 def test_name_tokens_are_sorted_and_keep_repeats(check):
-    check(text.name_tokens, {"Fam,  ana/Ana": ["ANA", "ANA", "FAM"], "o'li-x": ["O'LI-X"], " ,": []})
+    check(
+        text.name_tokens, {"Fam,  ana/Ana": ["ANA", "ANA", "FAM"], "o'li-x": ["O'LI-X"], " ,": []}
+    )
 
 
 def test_card_numbers_show_their_last_four_digits_only_if_there_are_more(check):
@@ -47,8 +53,18 @@ def test_card_numbers_show_their_last_four_digits_only_if_there_are_more(check):
 
 def test_dates_are_read_in_four_formats(check):
     readable = ["2025-03-07", "3/7/2025", "03/07/2025 9:15pm", "MARCH 7, 2025", "\t07mar2025\xa0"]
-    unreadable = ["2/30/2025", "3/7/25", "2025-3-7", "2025-03-07x", "0000-01-01", "Smarch 7, 2025", None]
-    expected = dict.fromkeys([*readable, " 2025-03-07T23:59:00"], MARCH_7) | dict.fromkeys(unreadable)
+    unreadable = [
+        "2/30/2025",
+        "3/7/25",
+        "2025-3-7",
+        "2025-03-07x",
+        "0000-01-01",
+        "Smarch 7, 2025",
+        None,
+    ]
+    expected = dict.fromkeys(
+        [*readable, " 2025-03-07T23:59:00"], MARCH_7
+    ) | dict.fromkeys(unreadable)
     check(parsing.parse_date, expected)
 
 
@@ -60,9 +76,18 @@ def test_times_are_read_on_either_clock(check):
 
 
 def test_amounts_are_exact_and_halves_go_away_from_zero(check):
-    amounts = {"$1,234.50": "1234.50", "1e3": "1000", " -$.005 ": "-0.01", "0e50": "0", "1e-999999999": "0"}
+    amounts = {
+        "$1,234.50": "1234.50",
+        "1e3": "1000",
+        " -$.005 ": "-0.01",
+        "0e50": "0",
+        "1e-999999999": "0",
+    }
     lost = ["14%", "(5)", "$", "€5", "1 0", "99999999.995", "1e999999999", "Infinity", "1d"]
-    check(parsing.parse_money, {given: Decimal(v) for given, v in amounts.items()} | dict.fromkeys(lost))
+    check(
+        parsing.parse_money,
+        {given: Decimal(v) for given, v in amounts.items()} | dict.fromkeys(lost),
+    )
 
 
 def test_an_oversized_number_is_still_readable(check):
@@ -75,7 +100,11 @@ def test_only_the_word_true_is_true(check):
 
 
 def test_csv_fields_follow_the_standard_strictly(check):
-    valid = {"007, a\\,": ["007", " a\\", ""], '"a,\r\n""b""","",c': ['a,\r\n"b"', "", "c"], "": [""]}
+    valid = {
+        "007, a\\,": ["007", " a\\", ""],
+        '"a,\r\n""b""","",c': ['a,\r\n"b"', "", "c"],
+        "": [""],
+    }
     invalid = ['"open', 'st"ray', '"a"b', ' "a"', "a\nb", "a\r", '"a"\n', None]
     check(delimited.csv_fields, valid | dict.fromkeys(invalid))
     check(delimited.header_names, {delimited.BYTE_ORDER_MARK + '"a",b': ["a", "b"]})
@@ -86,15 +115,32 @@ def test_a_very_long_field_is_read_whole(check):
 
 
 def test_a_payload_is_exactly_one_json_object(check):
-    readable = {' {"a": "1", "b": null} ': {"a": "1", "b": None}, '{"a":[1,2]}': {"a": "[1,2]"}, "{}": {}}
-    unreadable = ['{"a":"1"', '{"a":"1"}x', "{},{}", "{'a':'1'}", '{"a":"1",}', "[{}]", "null", "", None]
+    readable = {
+        ' {"a": "1", "b": null} ': {"a": "1", "b": None},
+        '{"a":[1,2]}': {"a": "[1,2]"},
+        "{}": {},
+    }
+    unreadable = [
+        '{"a":"1"',
+        '{"a":"1"}x',
+        "{},{}",
+        "{'a':'1'}",
+        '{"a":"1",}',
+        "[{}]",
+        "null",
+        "",
+        None,
+    ]
     check(payloads.payload_values, readable | dict.fromkeys(unreadable))
 
 
 def test_id_lists_hold_whole_numbers_and_nulls(check):
     unusable = ["[1,]", "[01]", "[1.0]", '["1"]', "[[1]]", "[99999999999999999999]", "1"]
     check(payloads.id_list, {"[ ]": [], "[-1, null]": [-1, None]} | dict.fromkeys(unusable))
-    check(payloads.is_json, {'"x"': True, "null": True, "": False, "[1,]": False, "NaN": False, "1 2": False})
+    check(
+        payloads.is_json,
+        {'"x"': True, "null": True, "": False, "[1,]": False, "NaN": False, "1 2": False},
+    )
 
 
 @pytest.mark.parametrize(

@@ -32,21 +32,34 @@ def scores(frame):
     return [row[-1] for row in rows(frame)]
 
 
-@pytest.mark.parametrize(("job", "least"), [(late_payment_risk, 0.65), (stay_cancellation_risk, 0.68)])
+@pytest.mark.parametrize(
+    ("job", "least"), [(late_payment_risk, 0.65), (stay_cancellation_risk, 0.68)]
+)
 def test_risks_rank_held_out_rows_as_well_as_reported(spark, large, output, job, least):
     scored = [row[-2:] for row in rows(job(spark, large, output=output))]
     assert all(0 <= risk <= 1 for _, risk in scored)
-    yes, no = (np.array([risk for outcome, risk in scored if outcome is wanted]) for wanted in (True, False))
+    yes, no = (
+        np.array([risk for outcome, risk in scored if outcome is wanted])
+        for wanted in (True, False)
+    )
     area = (np.sign(yes[:, None] - no).mean() + 1) / 2
     assert area >= least
     assert quality_in(spark, output)["area_under_roc"] == pytest.approx(area, abs=0.002)
 
 
 def test_estimated_prices_beat_the_mean_price(spark, large, output):
-    tickets = rows(Store(spark, large)["air_bookings"].where("ticket_price > 0"), "departure_date", "ticket_price")
+    tickets = rows(
+        Store(spark, large)["air_bookings"].where("ticket_price > 0"),
+        "departure_date",
+        "ticket_price",
+    )
     mean = statistics.fmean(math.log(price) for departure, price in tickets if departure < CUTOFF)
-    estimated = rows(estimate_ticket_prices(spark, large, output=output), "ticket_price", "estimated_price")
-    priced = [(math.log(price), math.log(guess)) for price, guess in estimated if price and price > 0]
+    estimated = rows(
+        estimate_ticket_prices(spark, large, output=output), "ticket_price", "estimated_price"
+    )
+    priced = [
+        (math.log(price), math.log(guess)) for price, guess in estimated if price and price > 0
+    ]
     error = statistics.fmean(abs(price - guess) for price, guess in priced)
     assert error <= 0.75 * statistics.fmean(abs(price - mean) for price, _ in priced)
     assert quality_in(spark, output)["mean_log_error"] == pytest.approx(error)
@@ -56,7 +69,12 @@ def test_estimated_prices_beat_the_mean_price(spark, large, output):
     ("job", "table", "date_column", "outcomes"),
     [
         (late_payment_risk, "invoices", "due_date", {"status": "replace(status, 'Paid', 'Sent')"}),
-        (stay_cancellation_risk, "hotel_transient_bookings", "check_in_date", {"status": "'No-Show'"}),
+        (
+            stay_cancellation_risk,
+            "hotel_transient_bookings",
+            "check_in_date",
+            {"status": "'No-Show'"},
+        ),
         (estimate_ticket_prices, "air_bookings", "departure_date", {"ticket_price": "7"}),
     ],
 )
@@ -65,7 +83,10 @@ def test_scores_ignore_scored_outcomes_and_a_saved_model_repeats_them(
 ):
     expected = pytest.approx(scores(job(spark, sample, output=output)), rel=1e-6)
     altered = Store(spark, sample, tmp_path / "altered")
-    changes = {name: F.expr(f"if({date_column} >= '{CUTOFF}', {new}, {name})") for name, new in outcomes.items()}
+    changes = {
+        name: F.expr(f"if({date_column} >= '{CUTOFF}', {new}, {name})")
+        for name, new in outcomes.items()
+    }
     altered.replace(table, altered[table].withColumns(changes))
     assert scores(job(spark, altered)) == expected
     saved = values(Store(spark, output)[MODEL_QUALITY], "path")[0]
@@ -101,7 +122,9 @@ def test_the_name_matcher_accepts_the_slips_that_staff_accepted(spark, store_of,
         travelers=[person("Mariana", surname) for surname in surnames],
         export_records=export("other", "Clients,NAME", *typed),
     )
-    decisions = constant_table(spark, settled, "client_id bigint, name_text string, traveler_id bigint")
+    decisions = constant_table(
+        spark, settled, "client_id bigint, name_text string, traveler_id bigint"
+    )
     proposals = learn_name_matcher(spark, source, decisions=decisions, output=output)
     assert rows(proposals, "source_id", "traveler_id", "verdict") == [
         (1, 1, "accepted"),

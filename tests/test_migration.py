@@ -33,7 +33,14 @@ AIR_RECORDS = [
 def test_a_load_appends_quarantines_holds_back_and_logs(spark, store_of, output):
     source = store_of(**PARTIES, air_bookings=[{"air_id": 40}], export_records=AIR_RECORDS)
     loaded = loads.load_air_bookings(spark, source, output=output)
-    shown = ("air_id", "client_id", "traveler_id", "segment1_airline", "ticket_number", "booked_via")
+    shown = (
+        "air_id",
+        "client_id",
+        "traveler_id",
+        "segment1_airline",
+        "ticket_number",
+        "booked_via",
+    )
     assert rows(loaded, *shown) == [(key, 9, 2, " XQ", "007", "Sabre") for key in (41, 45)]
 
     store = Store(spark, source, output)
@@ -57,7 +64,9 @@ def test_a_strict_load_writes_nothing_if_one_record_is_bad(spark, store_of, outp
 
 
 def test_a_held_back_file_can_be_loaded_on_request(spark, store_of, output):
-    source = store_of(**PARTIES, export_records=export("air", f"{AIR_HEADER},Net Rate", GOOD_TICKET))
+    source = store_of(
+        **PARTIES, export_records=export("air", f"{AIR_HEADER},Net Rate", GOOD_TICKET)
+    )
     assert loads.load_air_bookings(spark, source, output=output).isEmpty()
     assert loads.load_air_bookings(spark, source, output=output, trust_kind=True).count() == 1
 
@@ -75,21 +84,33 @@ def test_an_absent_header_gives_the_default_but_an_empty_cell_stays_null(spark,
 
 
 def test_an_email_goes_to_its_first_valid_claimant(spark, store_of):
-    lines = ["A,,bo@example.test", "B,B, BÖ@example.test", "C,C,bo@example.test", "D,D,ana@example.test"]
+    lines = [
+        "A,,bo@example.test",
+        "B,B, BÖ@example.test",
+        "C,C,bo@example.test",
+        "D,D,ana@example.test",
+    ]
     source = store_of(
         app_users=[{"email": "Ána@example.test"}],
         export_records=export("users", "first_name,last_name,email", *lines),
     )
-    assert rows(loads.load_users(spark, source), "full_name", "email", "user_role", "is_active") == [
+    found = rows(loads.load_users(spark, source), "full_name", "email", "user_role", "is_active")
+    assert found == [
         ("B  B", "bö@example.test", "agent", True)
     ]
 
 
 def test_each_smaller_booking_type_numbers_its_own_rows(spark, store_of):
-    stored = [{"booking_id": 3, "booking_type": "Other"}, {"booking_id": 90, "booking_type": "Greeter"}]
+    stored = [
+        {"booking_id": 3, "booking_type": "Other"},
+        {"booking_id": 90, "booking_type": "Greeter"},
+    ]
     lines = export("other", "Clients,Details,Total Rate", "Owls,Boat,14%", "Owls,Yacht,1e9")
-    loaded = loads.load_other_bookings(spark, store_of(**PARTIES, service_bookings=stored, export_records=lines))
-    assert rows(loaded, "booking_id", "service_name", "description", "service_type", "quoted_rate") == [
+    loaded = loads.load_other_bookings(
+        spark, store_of(**PARTIES, service_bookings=stored, export_records=lines)
+    )
+    found = rows(loaded, "booking_id", "service_name", "description", "service_type", "quoted_rate")
+    assert found == [
         (4, "Boat", "Boat", "Other", None)
     ]
 
@@ -118,7 +139,9 @@ def test_csv_files_go_through_a_new_store_to_the_upcoming_list(spark, tmp_path,
 
 
 @pytest.mark.parametrize("stopped_before", ["app_users", QUARANTINE, LOAD_LOG])
-def test_a_restarted_migration_loads_nothing_twice(spark, store_of, output, fail_once, stopped_before):
+def test_a_restarted_migration_loads_nothing_twice(
+    spark, store_of, output, fail_once, stopped_before
+):
     users = export("users", "first_name,last_name,email", "A,A,a@example.test", "B,,b@example.test")
     source = store_of(**PARTIES, export_records=users + AIR_RECORDS)
     options = {"output": output, "kinds": ["air", "users"]}
@@ -126,7 +149,10 @@ def test_a_restarted_migration_loads_nothing_twice(spark, store_of, output, fail
 
     fail_once(stopped_before)
     migrate_all_exports(spark, source, **options)
-    assert rows(store[LOAD_LOG], "export_kind", "status") == [("air", "loaded"), ("users", "failed")]
+    assert rows(store[LOAD_LOG], "export_kind", "status") == [
+        ("air", "loaded"),
+        ("users", "failed"),
+    ]
 
     report = migrate_all_exports(spark, source, **options)
     assert rows(report) == [("air", 4, 6, 1, 1, 2, 2, 2), ("users", 1, 2, 0, 0, 1, 1, 1)]
@@ -186,9 +212,15 @@ def test_reloading_tickets_corrects_them_and_a_second_run_changes_nothing(spark,
     ]
     source = store_of(**PARTIES, air_bookings=stored, export_records=files)
     store = Store(spark, source, output)
-    for outcomes in (["inserted", "unchanged", "untouched", "updated"], ["unchanged"] * 3 + ["untouched"]):
+    for outcomes in (
+        ["inserted", "unchanged", "untouched", "updated"],
+        ["unchanged"] * 3 + ["untouched"],
+    ):
         assert values(upsert_air_exports(spark, source, output=output), "outcome") == outcomes
-        assert rows(store["air_bookings"], "air_id", "segment1_airline", "ticket_price", "updated_at") == [
+        found = rows(
+            store["air_bookings"], "air_id", "segment1_airline", "ticket_price", "updated_at"
+        )
+        assert found == [
             (1, "LATE", 5, NOW),
             (2, "KEPT", None, moment()),
             (3, None, None, moment()),

@@ -27,11 +27,15 @@ def test_suggestions_are_the_nearest_stored_names(spark, store_of):
 
     expected = []
     for entity, text in sorted(pair for pair in typed if pair[1] not in stored[pair[0]]):
-        distances = [edit_distance(text.strip().upper(), name.strip().upper()) for name in stored[entity]]
+        distances = [
+            edit_distance(text.strip().upper(), name.strip().upper()) for name in stored[entity]
+        ]
         least = min(distances)
         nearest = [key for key, distance in enumerate(distances, 1) if distance == least]
         if least <= 2:
-            expected.append((entity, text, nearest[-1], stored[entity][nearest[-1] - 1], least, len(nearest)))
+            expected.append(
+                (entity, text, nearest[-1], stored[entity][nearest[-1] - 1], least, len(nearest))
+            )
 
     source = store_of(
         client_accounts=[{"client_name": name} for name in clients],
@@ -45,7 +49,12 @@ def test_doubtful_free_text_names_are_written_down_for_staff(spark, store_of, ou
     typed = ['Owls,"fam,  ana"', "Owls,Bo Li", "Owls,Ána Fam", "Nobody,Ana Fam"]
     source = store_of(
         client_accounts=[{"client_name": "Owls"}],
-        travelers=[person("Ana", "Fam"), person("Bo", "Li"), person("Li", "Bo"), person("Ana", "Fam", 2)],
+        travelers=[
+            person("Ana", "Fam"),
+            person("Bo", "Li"),
+            person("Li", "Bo"),
+            person("Ana", "Fam", 2),
+        ],
         export_records=export("other", "Clients,NAME", *typed),
     )
     matches = match_free_text_travelers(spark, source, output=output)

@@ -33,13 +33,17 @@ def distances_from(origin, edges):
 def passes(monkeypatch):
     """A list that grows by one whenever a graph walk writes a pass."""
     written, materialize = [], graphs.materialize
-    monkeypatch.setattr(graphs, "materialize", lambda frame: written.append(1) or materialize(frame))
+    monkeypatch.setattr(
+        graphs, "materialize", lambda frame: written.append(1) or materialize(frame)
+    )
     return written
 
 
 @pytest.mark.parametrize("operator", [sequences.over_groups, sequences.over_large_groups])
 def test_sliced_windows_equal_plain_ones(spark, configure, operator):
-    configure({sequences.HOT_GROUP_ROWS: "10", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    configure(
+        {sequences.HOT_GROUP_ROWS: "10", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    )
     data = spark.range(3000).selectExpr(
         "CASE id % 3 WHEN 0 THEN NULL WHEN 1 THEN 7 ELSE id % 200 END AS owner",
         "if(id % 11 = 0, NULL, pmod(hash(id), 5)) AS day",
@@ -57,7 +61,13 @@ def test_sliced_windows_equal_plain_ones(spark, configure, operator):
         after=sequences.next_value(F.col("id")),
     )
     window = Window.partitionBy("owner").orderBy("day", "id")
-    plain = [F.row_number(), F.sum("id"), F.first("id"), F.expr("lag(rare) IGNORE NULLS"), F.lead("id")]
+    plain = [
+        F.row_number(),
+        F.sum("id"),
+        F.first("id"),
+        F.expr("lag(rare) IGNORE NULLS"),
+        F.lead("id"),
+    ]
     expected = data.select("*", *(function.over(window) for function in plain))
     assert rows(measured) == rows(expected)
     assert "_slice" in plan_of(measured)
@@ -79,8 +89,12 @@ def test_a_lookup_into_an_aggregate_has_its_hot_key_split(spark, configure):
             "spark.sql.shuffle.partitions": "32",
         }
     )
-    facts = spark.range(60_000).selectExpr("string(if(id % 3 = 0, 0, id % 1000)) AS name", "hash(id) AS v")
-    index = name_index(spark.range(2000).selectExpr("string(id % 1000) AS name", "id"), ["name"], "id")
+    facts = spark.range(60_000).selectExpr(
+        "string(if(id % 3 = 0, 0, id % 1000)) AS name", "hash(id) AS v"
+    )
+    index = name_index(
+        spark.range(2000).selectExpr("string(id % 1000) AS name", "id"), ["name"], "id"
+    )
     totals = lookup(facts, index, ["name"]).groupBy("name").agg(F.count("id"), F.max("v"))
     assert sum(row[1] for row in totals.collect()) == 60_000
     assert "skew=true" in plan_of(totals)
@@ -141,8 +155,12 @@ def test_shortest_paths_handle_forks_shortcuts_and_cycles(spark):
     edges = {(node, node + 1) for node in range(60)} | {(60, 55), (100, 30), (200, 201), (201, 200)}
     edges |= {(dice.randrange(60), dice.randrange(1, 60)) for _ in range(6)}
     origins = constant_table(spark, [(0,), (100,)], "origin bigint")
-    found = graphs.shortest_paths(constant_table(spark, edges, "source bigint, target bigint"), origins)
-    assert rows(found) == sorted((o, *path) for o in (0, 100) for path in distances_from(o, edges).items())
+    found = graphs.shortest_paths(
+        constant_table(spark, edges, "source bigint, target bigint"), origins
+    )
+    assert rows(found) == sorted(
+        (o, *path) for o in (0, 100) for path in distances_from(o, edges).items()
+    )
 
 
 def test_a_long_chain_is_walked_in_few_passes(spark, passes):
@@ -169,4 +187,6 @@ def test_sessions_can_be_merged_in_any_grouping(spark):
         return constant_table(spark, [(1, moment(m), moment(m), 1) for m in some], schema)
 
     assert rows(sessions(events(minutes))) == expected
-    assert rows(sessions(sessions(events(minutes[::2])).union(sessions(events(minutes[1::2]))))) == expected
+    assert rows(
+        sessions(sessions(events(minutes[::2])).union(sessions(events(minutes[1::2]))))
+    ) == expected

@@ -5,7 +5,7 @@ from collections import defaultdict
 
 import pytest
 
-from tests.support import day, person, plan_of, records, rows, run_sql, values
+from tests.support import day, person, plan_of, records, rows, run_sql
 from tourledger import Store
 from tourledger.operators.frames import constant_table
 from tourledger.plans.reports import access, clients, estimates, operations, search, travelers
@@ -18,11 +18,21 @@ def small(store_of):
     flights = [{"departure_date": day(offset), "agent_id": 1} for offset in (-1, 0, 30, 31)]
     return store_of(
         app_users=[
-            {"first_name": "Al", "middle_name": "M", "last_name": "Bee", "user_role": "admin", "is_active": True},
+            {
+                "first_name": "Al",
+                "middle_name": "M",
+                "last_name": "Bee",
+                "user_role": "admin",
+                "is_active": True,
+            },
             {"user_role": "client", "is_active": True, "clients_access_to": [2, None, 2]},
             {"user_role": "admin", "is_active": None, "clients_access_to": [1]},
         ],
-        client_accounts=[{"client_name": "Zed", "lead_agent_1": 1}, {"client_name": "ábe"}, {"client_name": "Idle"}],
+        client_accounts=[
+            {"client_name": "Zed", "lead_agent_1": 1},
+            {"client_name": "ábe"},
+            {"client_name": "Idle"},
+        ],
         travelers=[person("Ana", "Fam"), person("Bo", "Li")],
         air_bookings=flights,
         hotel_transient_bookings=[
@@ -30,7 +40,9 @@ def small(store_of):
             {"check_in_date": day(-1), "check_out_date": day(3)},
         ],
         chauffeur_bookings=[{"ride_date": day(40), "additional_travelers": [2, 2, 1]}],
-        service_bookings=[{"booking_type": "Group Hotel", "start_date": day(), "end_date": day(-2)}],
+        service_bookings=[
+            {"booking_type": "Group Hotel", "start_date": day(), "end_date": day(-2)}
+        ],
     )
 
 
@@ -87,7 +99,9 @@ def test_sql_users_get_tables_reports_and_the_search_function(spark, small):
         "SELECT full_name FROM travelers": [("FAM/ANA",), ("LI/BO",)],
         "SELECT number_of_nights FROM hotel_group_bookings": [(-2,)],
         "SELECT count(*) FROM upcoming_bookings JOIN client_summary ON name = client_name": [(3,)],
-        "SELECT type, id FROM client_bookings(2, DATE '2025-06-01', DATE '2025-06-01')": [("Hotel", 1)],
+        "SELECT type, id FROM client_bookings(2, DATE '2025-06-01', DATE '2025-06-01')": [
+            ("Hotel", 1)
+        ],
     }
     assert {statement: rows(spark.sql(statement)) for statement in expected} == expected
 
@@ -95,14 +109,19 @@ def test_sql_users_get_tables_reports_and_the_search_function(spark, small):
 def test_filters_and_column_choices_reach_the_scans(spark, sample):
     plan = plan_of(operations.upcoming_bookings(spark, sample))
     for column in ("departure_date", "check_in_date", "ride_date"):
-        assert f"GreaterThanOrEqual({column},2025-06-01), LessThanOrEqual({column},2025-07-01)" in plan
+        assert f"GreaterThanOrEqual({column},2025-06-01)" in plan
+        assert f"LessThanOrEqual({column},2025-07-01)" in plan
     assert "struct<cid:bigint,client_name:string>" in plan and "remarks" not in plan
-    assert plan_of(clients.client_bookings(spark, sample, 7, day(), day(9))).count("EqualTo(client_id,7)") == 3
+    assert plan_of(clients.client_bookings(spark, sample, 7, day(), day(9))).count(
+        "EqualTo(client_id,7)"
+    ) == 3
 
 
 def test_traveler_estimates_are_close_and_need_only_the_sketches(spark, sample, output):
     exact = defaultdict(list)
-    served = "-- uses: bookings\nFROM bookings WHERE NOT called_off AND service_date + traveler_id::INT IS NOT NULL"
+    served = """-- uses: bookings
+        SELECT * FROM bookings
+        WHERE NOT called_off AND service_date IS NOT NULL AND traveler_id IS NOT NULL"""
     for booking in run_sql(sample, expand_sql(served)).to_pylist():
         month = booking["service_date"].isoformat()[:7]
         for booking_type in (booking["booking_type"], "All"):
@@ -115,7 +134,9 @@ def test_traveler_estimates_are_close_and_need_only_the_sketches(spark, sample,
         assert [row[:2] for row in found] == sorted(exact)
         for booking_type, period, bookings, estimate in found:
             ids = exact[booking_type, period]
-            assert bookings == len(ids) and estimate == pytest.approx(len(set(ids)), rel=0.05, abs=2)
+            assert bookings == len(ids) and estimate == pytest.approx(
+                len(set(ids)), rel=0.05, abs=2
+            )
 
 
 def test_fare_percentiles_are_paid_prices_of_the_right_rank(spark, sample):
@@ -124,7 +145,9 @@ def test_fare_percentiles_are_paid_prices_of_the_right_rank(spark, sample):
         WHERE booking_type = 'Air' AND NOT called_off AND amount > 0 GROUP BY ALL"""
     groups = (tuple(row.values()) for row in run_sql(sample, expand_sql(fares)).to_pylist())
     exact = {(airline, cabin): prices for airline, cabin, prices in groups}
-    for airline, cabin, count, low, *quantiles, high in rows(estimates.approx_fare_percentiles(spark, sample)):
+    for airline, cabin, count, low, *quantiles, high in rows(
+        estimates.approx_fare_percentiles(spark, sample)
+    ):
         prices = exact.pop((airline, cabin))
         assert (count, low, high) == (len(prices), prices[0], prices[-1])
         for share, price in zip((0.5, 0.9, 0.99), quantiles, strict=True):

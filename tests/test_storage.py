@@ -39,8 +39,12 @@ def test_a_restarted_copy_has_every_row_once(spark, store_of, output, fail_once)
         assert records(Store(spark, output)[table.name]) == records(source[table.name])
 
 
-def test_clustered_bookings_are_ordered_within_months_and_searched_by_folder(spark, store_of, output):
-    flights = [{"client_id": n % 7, "departure_date": day(-n % 45), "remarks": "kept"} for n in range(90)]
+def test_clustered_bookings_are_ordered_within_months_and_searched_by_folder(
+    spark, store_of, output
+):
+    flights = [
+        {"client_id": n % 7, "departure_date": day(-n % 45), "remarks": "kept"} for n in range(90)
+    ]
     source = store_of(air_bookings=flights, service_bookings=[{"booking_type": "Other"}])
     assert rows(write_clustered_bookings(spark, source, output=output)) == [
         ("Air", "2025-06", 60, 7, day(), day(29)),
@@ -48,12 +52,19 @@ def test_clustered_bookings_are_ordered_within_months_and_searched_by_folder(spa
         ("Other", "none", 1, 1, None, None),
     ]
     for path in Path(output).rglob("*.parquet"):
-        order = [(row["client_id"], row["service_date"]) for row in pq.ParquetFile(path).read().to_pylist()]
+        order = [
+            (row["client_id"], row["service_date"])
+            for row in pq.ParquetFile(path).read().to_pylist()
+        ]
         assert order == sorted(order)
 
-    found = search_clustered_bookings(spark, output, start=day(31), end=date(2025, 7, 2), client_id=0)
+    found = search_clustered_bookings(
+        spark, output, start=day(31), end=date(2025, 7, 2), client_id=0
+    )
     assert rows(found, "booking_id", "remarks") == [(15, "kept")]
-    assert ">= 2025-07" in plan_of(found).partition("PartitionFilters")[2].partition("PushedFilters")[0]
+    assert ">= 2025-07" in plan_of(found).partition(
+        "PartitionFilters"
+    )[2].partition("PushedFilters")[0]
 
 
 def test_clustering_again_leaves_nothing_in_a_month_that_has_emptied(spark, store_of, output):
@@ -67,11 +78,17 @@ def test_encrypted_cards_open_with_their_key_and_no_other(spark, store_of, outpu
     source = store_of(client_accounts=CARDS)
     report = encrypt_card_columns(spark, source, key=KEY, output=output)
     assert rows(report, "decrypted_length", "round_trip_ok") == [(n, True) for n in (0, 9, 9, 200)]
-    assert len({base64.b64decode(text, validate=True) for text in values(report, "ciphertext")}) == 4
+    assert len(
+        {base64.b64decode(text, validate=True) for text in values(report, "ciphertext")}
+    ) == 4
 
     written = Store(spark, output)[CLIENTS.name]
-    assert records(decrypt_columns(written, CLIENTS, KEY)) == records(Store(spark, source)[CLIENTS.name])
-    assert values(decrypt_columns(written, CLIENTS, KEY[::-1]), "credit_card_1_number") == [None, None]
+    assert records(decrypt_columns(written, CLIENTS, KEY)) == records(
+        Store(spark, source)[CLIENTS.name]
+    )
+    assert values(
+        decrypt_columns(written, CLIENTS, KEY[::-1]), "credit_card_1_number"
+    ) == [None, None]
     moved = written.withColumn("cid", 3 - written["cid"])
     assert values(decrypt_columns(moved, CLIENTS, KEY), "credit_card_1_number") == [None, None]
 
@@ -85,7 +102,9 @@ def test_cards_are_not_kept_under_a_key_that_nobody_has(spark, store_of, output)
 
 
 def test_vendor_passwords_are_protected_in_the_same_way(spark, store_of):
-    vendors = Store(spark, store_of(vendor_websites=[{"login_password": "made up"}]))[VENDOR_WEBSITES.name]
+    vendors = Store(
+        spark, store_of(vendor_websites=[{"login_password": "made up"}])
+    )[VENDOR_WEBSITES.name]
     sealed = encrypt_columns(vendors, VENDOR_WEBSITES, KEY)
     assert values(sealed, "login_password") != ["made up"]
     assert values(decrypt_columns(sealed, VENDOR_WEBSITES, KEY), "login_password") == ["made up"]

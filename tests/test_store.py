@@ -47,7 +47,9 @@ def test_a_label_is_written_once_and_empty_input_adds_nothing(store, notes):
 def test_an_unfinished_batch_is_invisible_and_can_be_written_again(store, notes):
     write_table(f"{store.folder}/invoices/00000001.append.load.dead/part.parquet", "invoices", [{}])
     with pytest.raises(SparkRuntimeException):
-        failing = notes((9, "x")).repartition(1).withColumn("notes", F.raise_error("lost").cast("string"))
+        failing = (
+            notes((9, "x")).repartition(1).withColumn("notes", F.raise_error("lost").cast("string"))
+        )
         store.append("invoices", failing, "load")
     assert not store.has_batch("invoices", "load")
     store.append("invoices", notes((3, "new")), "load")

@@ -1,4 +1,4 @@
-"""Streaming jobs end in the same state however their input arrives, and whenever they are stopped."""
+"""Streaming jobs end in the same state however their input arrives and whenever they stop."""
 
 import random
 
@@ -6,7 +6,16 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import assert_matches_sql, entry, export, moment, person, rows, values, write_table
+from tests.support import (
+    assert_matches_sql,
+    entry,
+    export,
+    moment,
+    person,
+    rows,
+    values,
+    write_table,
+)
 from tourledger import Store
 from tourledger.jobs import JOBS_BY_AREA
 from tourledger.plans.migration.loader import QUARANTINE
@@ -14,7 +23,14 @@ from tourledger.plans.migration.loads import load_hotel_transient
 from tourledger.sqltext import load_sql
 from tourledger.streaming import audit, invoices, stays
 
-IDENTITY = ["client_id", "traveler_id", "hotel_name", "check_in_date", "check_out_date", "confirmation_number"]
+IDENTITY = [
+    "client_id",
+    "traveler_id",
+    "hotel_name",
+    "check_in_date",
+    "check_out_date",
+    "confirmation_number",
+]
 
 
 @pytest.fixture
@@ -50,11 +66,15 @@ def deliver(spark, sample, tmp_path, output, fail_once):
     ],
 )
 def test_late_input_and_a_crash_change_nothing(deliver, sample, job, table, stopped_before):
-    assert assert_matches_sql(deliver(job, table, stopped_before), sample, load_sql(job.__name__)) > 0
+    assert assert_matches_sql(
+        deliver(job, table, stopped_before), sample, load_sql(job.__name__)
+    ) > 0
 
 
 @pytest.mark.parametrize("job", [audit.stream_audit_hourly, audit.stream_user_sessions])
-def test_a_batch_replayed_after_it_was_written_counts_once(spark, store_of, tmp_path, output, monkeypatch, job):
+def test_a_batch_replayed_after_it_was_written_counts_once(
+    spark, store_of, tmp_path, output, monkeypatch, job
+):
     source, landing = store_of(), tmp_path / "landing"
     entries = [entry("invoices", "DELETE", user_id=1)]
     upsert = Store.upsert
@@ -72,12 +92,16 @@ def test_a_batch_replayed_after_it_was_written_counts_once(spark, store_of, tmp_
     assert values(job(spark, source, output=output, arrivals=landing), "deletes") == [2]
 
 
-def test_a_stream_on_a_branch_does_not_take_older_batches_for_its_own(spark, store_of, tmp_path, output):
+def test_a_stream_on_a_branch_does_not_take_older_batches_for_its_own(
+    spark, store_of, tmp_path, output
+):
     source = store_of(audit_log=[entry("air_bookings", "UPDATE", new={"ticket_status": "Voided"})])
     audit.stream_cancellation_notices(spark, source, output=source)
     later = entry("chauffeur_bookings", "UPDATE", new={"status": "Cancelled"}, log_id=2)
     write_table(tmp_path / "landing" / "0.parquet", "audit_log", [later])
-    notices = audit.stream_cancellation_notices(spark, source, output=output, arrivals=tmp_path / "landing")
+    notices = audit.stream_cancellation_notices(
+        spark, source, output=output, arrivals=tmp_path / "landing"
+    )
     assert rows(notices, "booking_type", "client_email") == [("Air", None), ("Chauffeur", None)]
 
 
@@ -94,7 +118,9 @@ def test_a_late_entry_joins_two_sessions(spark, store_of, tmp_path, output):
     assert sessions_after(30) == [(moment(0), moment(60), 3), (moment(91), moment(91), 1)]
 
 
-def test_streamed_stays_are_those_of_a_batch_load_without_repeats(spark, deliver, sample, tmp_path, output):
+def test_streamed_stays_are_those_of_a_batch_load_without_repeats(
+    spark, deliver, sample, tmp_path, output
+):
     streamed = deliver(stays.stream_load_hotel_exports, "export_records", QUARANTINE)
     stored = Store(spark, sample)["hotel_transient_bookings"]
     loaded = load_hotel_transient(spark, sample, output=tmp_path / "batch")
@@ -113,7 +139,9 @@ def test_stays_without_a_confirmation_are_recognized_too(spark, store_of):
         client_accounts=[{"client_name": "Owls"}],
         travelers=[person("Ana", "Fam")],
         hotel_transient_bookings=[{"hotel_name": "Stored"}],
-        export_records=export("hotel_transient", "Client,Traveler,Hotel Name,C/I Date,C/O Date", *lines),
+        export_records=export(
+            "hotel_transient", "Client,Traveler,Hotel Name,C/I Date,C/O Date", *lines
+        ),
     )
     assert values(stays.stream_load_hotel_exports(spark, source), "hotel_name") == ["New"]
 

@@ -40,7 +40,12 @@ STAY_TEXTS = {
     "gross_total": {"5": Decimal("5.00"), "1.005": Decimal("1.01"), None: None, "$5": BAD},
     "cca_needed": {"true": True, None: None},
 }
-STAY_DEFAULTS = {"currency": "USD", "status": "Confirmed", "booking_source": "Direct", "cca_needed": False}
+STAY_DEFAULTS = {
+    "currency": "USD",
+    "status": "Confirmed",
+    "booking_source": "Direct",
+    "cca_needed": False,
+}
 STAY_COLUMNS = [field.name for field in STAYS.writable]
 
 
@@ -55,7 +60,9 @@ def random_requests(seed):
             if dice.random() < (0.98 if kind == "INSERT" and STAYS[name].required else 0.3)
         }
         key = dice.choice([None, 1, 1, dice.randrange(45), dice.randrange(45), dice.randrange(45)])
-        sent = request(STAYS.name, kind, key, dice.randrange(40), **({} if kind == "DELETE" else texts))
+        sent = request(
+            STAYS.name, kind, key, dice.randrange(40), **({} if kind == "DELETE" else texts)
+        )
         made.append({**sent, "request_id": number})
     return made + dice.sample(made, 50)
 
@@ -64,11 +71,15 @@ def replay(stored, requests):
     """Apply the requests one by one; return the stays by key, their origins and the refused ids."""
     stays = {row["hotel_id"]: {name: row[name] for name in STAY_COLUMNS} for row in stored}
     origins, refused = dict.fromkeys(stays, "stored"), []
-    next_key = 1 + max([*stays, *(r["record_id"] or 0 for r in requests if r["change_kind"] == "INSERT")])
+    next_key = 1 + max(
+        [*stays, *(r["record_id"] or 0 for r in requests if r["change_kind"] == "INSERT")]
+    )
     for _, sent in sorted({(r["requested_at"], r["request_id"]): r for r in requests}.items()):
         key, kind = sent["record_id"], sent["change_kind"]
         given = {name: STAY_TEXTS[name][text] for name, text in json.loads(sent["payload"]).items()}
-        lacking = kind == "INSERT" and any(f.required and f.name not in given for f in STAYS.writable)
+        lacking = kind == "INSERT" and any(
+            f.required and f.name not in given for f in STAYS.writable
+        )
         if lacking or BAD in given.values() or (key in stays) == (kind == "INSERT"):
             refused.append(sent["request_id"])
         elif kind == "DELETE":
@@ -79,15 +90,21 @@ def replay(stored, requests):
         else:
             if key is None:
                 key, next_key = next_key, next_key + 1
-            stays[key], origins[key] = dict.fromkeys(STAY_COLUMNS) | STAY_DEFAULTS | given, "inserted"
+            stays[key], origins[key] = dict.fromkeys(
+                STAY_COLUMNS
+            ) | STAY_DEFAULTS | given, "inserted"
     return stays, origins, sorted(refused)
 
 
 @pytest.mark.parametrize("hot_rows", ["5", "100000"], ids=["sliced", "plain"])
-def test_merging_equals_replaying_and_a_second_run_adds_nothing(spark, configure, store_of, output, hot_rows):
+def test_merging_equals_replaying_and_a_second_run_adds_nothing(
+    spark, configure, store_of, output, hot_rows
+):
     configure({HOT_GROUP_ROWS: hot_rows, "spark.sql.adaptive.coalescePartitions.enabled": "false"})
     requests = random_requests(hot_rows)
-    source = store_of(**PARENTS, hotel_transient_bookings=[{"remarks": "old"}] * 30, write_requests=requests)
+    source = store_of(
+        **PARENTS, hotel_transient_bookings=[{"remarks": "old"}] * 30, write_requests=requests
+    )
     stays, origins, refused = replay(records(Store(spark, source)[STAYS.name]), requests)
     store = Store(spark, source, output)
     for _ in range(2):
@@ -101,17 +118,27 @@ def test_merging_equals_replaying_and_a_second_run_adds_nothing(spark, configure
 def test_audit_entries_hold_exactly_what_changed(spark, store_of, output):
     requests = random_requests(7)
     source = store_of(
-        **PARENTS, hotel_transient_bookings=[{}] * 30, write_requests=requests, audit_log=[{"log_id": 70}]
+        **PARENTS,
+        hotel_transient_bookings=[{}] * 30,
+        write_requests=requests,
+        audit_log=[{"log_id": 70}],
     )
     stored = records(Store(spark, source)[STAYS.name])
     before, after = replay(stored, [])[0], replay(stored, requests)[0]
 
     def text(stays, key, name):
         value = stays.get(key, {}).get(name)
-        return json.dumps(value) if isinstance(value, bool) else value if value is None else str(value)
+        return (
+            json.dumps(value) if isinstance(value, bool) else value if value is None else str(value)
+        )
 
     expected = sorted(
-        (key, "DELETE" if key not in after else "UPDATE" if key in before else "INSERT", name, *sides)
+        (
+            key,
+            "DELETE" if key not in after else "UPDATE" if key in before else "INSERT",
+            name,
+            *sides,
+        )
         for key in before | after
         for name in STAY_COLUMNS
         if len(set(sides := (text(before, key, name), text(after, key, name)))) == 2
@@ -120,22 +147,34 @@ def test_audit_entries_hold_exactly_what_changed(spark, store_of, output):
 
     entries = records(Store(spark, source, output)["audit_log"].where("log_id != 70"))
     logged = [
-        (e["record_id"], e["change_kind"], name, *(json.loads(e[side] or "{}").get(name) for side in ("old_values", "new_values")))
+        (
+            e["record_id"],
+            e["change_kind"],
+            name,
+            *(json.loads(e[side] or "{}").get(name) for side in ("old_values", "new_values")),
+        )
         for e in entries
         for name in e["changed_fields"]
     ]
     assert sorted(logged) == expected
-    assert sorted(e["log_id"] for e in entries) == list(range(71, 71 + len({row[0] for row in expected})))
+    assert sorted(e["log_id"] for e in entries) == list(
+        range(71, 71 + len({row[0] for row in expected}))
+    )
     assert {(e["user_id"], e["changed_at"]) for e in entries} == {(1, NOW)}
 
 
 def test_audit_entries_name_a_secret_column_but_do_not_show_it(spark, store_of):
     # The card number is made up.
     changed = {"credit_card_1_number": "0000 1111", "status": "Former"}
-    before, after = (Store(spark, store_of(client_accounts=[row]))[CLIENTS.name] for row in ({}, changed))
+    before, after = (
+        Store(spark, store_of(client_accounts=[row]))[CLIENTS.name] for row in ({}, changed)
+    )
     (logged,) = records(audit_entries(snapshot_changes(before, after, CLIENTS), CLIENTS, None))
     assert logged["changed_fields"] == ["status", "credit_card_1_number"]
-    assert (logged["old_values"], logged["new_values"]) == ('{"status":null}', '{"status":"Former"}')
+    assert (logged["old_values"], logged["new_values"]) == (
+        '{"status":null}',
+        '{"status":"Former"}',
+    )
 
 
 def test_a_table_with_children_cannot_be_merged_into(spark, store_of):
@@ -155,7 +194,8 @@ def test_the_update_time_moves_only_where_a_value_changed(spark, store_of, outpu
     ]
     source = store_of(**PARENTS, invoices=[stored] * 4, write_requests=requests)
     updated = apply_invoice_updates(spark, source, output=output)
-    assert rows(updated, "invoice_id", "status", "balance_due", "requests_applied", "updated_at") == [
+    found = rows(updated, "invoice_id", "status", "balance_due", "requests_applied", "updated_at")
+    assert found == [
         (1, "Sent", 1, 1, moment()),
         (2, "Sent", 1, 2, NOW),
         (3, "Sent", None, 1, NOW),
@@ -206,7 +246,12 @@ def test_appending_invoices_never_repeats_a_key_or_number(spark, store_of, outpu
 
 @pytest.mark.parametrize("tasks", ["1", "13"])
 def test_new_keys_do_not_depend_on_how_the_work_is_split(spark, configure, store_of, tasks):
-    configure({"spark.sql.shuffle.partitions": tasks, "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    configure(
+        {
+            "spark.sql.shuffle.partitions": tasks,
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        }
+    )
     requests = [request("travelers", "INSERT", at=-number) for number in range(200)]
     source = store_of(travelers=[{"traveler_id": -5}], write_requests=requests)
     assert rows(assign_keys(spark, source), "request_id", "assigned_key") == [
@@ -215,18 +260,34 @@ def test_new_keys_do_not_depend_on_how_the_work_is_split(spark, configure, store
 
 
 def test_any_frame_can_be_inserted_under_the_tables_rules(spark, store_of, output):
-    stored = [{"booking_id": 4, "booking_type": "Greeter"}, {"booking_id": 70, "booking_type": "Other"}]
+    stored = [
+        {"booking_id": 4, "booking_type": "Greeter"},
+        {"booking_id": 70, "booking_type": "Other"},
+    ]
     store = Store(spark, store_of(**PARENTS, service_bookings=stored), output)
     nan = float("nan")
     new = constant_table(
         spark,
-        [(1.0, "fast track", 1e7, [1, None]), (nan, None, nan, None), (1.0, None, nan, None), (2.0, None, 0.0, None)],
-        "client_id double, greeter_type string, quoted_rate double, additional_travelers array<bigint>",
+        [
+            (1.0, "fast track", 1e7, [1, None]),
+            (nan, None, nan, None),
+            (1.0, None, nan, None),
+            (2.0, None, 0.0, None),
+        ],
+        "client_id double, greeter_type string, quoted_rate double, "
+        "additional_travelers array<bigint>",
     )
     with pytest.raises(RejectedInput):
         insert_rows(store, GREETERS, new)
-    assert values(insert_rows(store, GREETERS, new, strict=False), "outcome") == ["appended", "appended", "orphaned"]
-    assert rows(rows_of(store, GREETERS).where("booking_id > 4"), "booking_id", *new.columns, "created_at") == [
+    assert values(insert_rows(store, GREETERS, new, strict=False), "outcome") == [
+        "appended",
+        "appended",
+        "orphaned",
+    ]
+    found = rows(
+        rows_of(store, GREETERS).where("booking_id > 4"), "booking_id", *new.columns, "created_at"
+    )
+    assert found == [
         (5, 1, "Fast Track", 10_000_000, [1, None], NOW),
         (6, 1, None, None, None, NOW),
     ]
@@ -236,6 +297,8 @@ def test_a_table_without_parents_takes_rows_too_but_no_unknown_columns(spark, st
     store = Store(spark, store_of(vendor_websites=[]))
     new = constant_table(spark, [("Sky", "AIRLINE")], "vendor_name string, vendor_type string")
     insert_rows(store, VENDOR_WEBSITES, new)
-    assert rows(store["vendor_websites"], "vendor_id", "vendor_type", "is_active") == [(1, "Airline", True)]
+    assert rows(
+        store["vendor_websites"], "vendor_id", "vendor_type", "is_active"
+    ) == [(1, "Airline", True)]
     with pytest.raises(ValueError, match="colour"):
         insert_rows(store, VENDOR_WEBSITES, new.withColumnRenamed("vendor_type", "colour"))

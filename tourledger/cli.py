@@ -95,7 +95,9 @@ def _parser() -> argparse.ArgumentParser:
             for parameter in _parameters(job, area):
                 _add_option(command, parameter)
             command.add_argument("--master", help="Spark master, unless spark-submit sets it")
-            command.add_argument("--result", help="new folder for all rows; else the first are shown")
+            command.add_argument(
+                "--result", help="new folder for all rows; else the first are shown"
+            )
             command.add_argument("--format", default="parquet", choices=("parquet", "csv", "json"))
     return parser
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 YEAR = r"(?!0000)\d{4}"
 
-# Accepted date formats, each with the shape of its texts. Two-digit years are ambiguous and left out.
+# Accepted date formats, each with the shape of its texts. Two-digit years are ambiguous.
 DATE_FORMATS = {
     "yyyy-MM-dd": rf"{YEAR}-\d\d-\d\d",
     "M/d/yyyy": rf"\d\d?/\d\d?/{YEAR}",

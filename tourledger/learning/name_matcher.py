@@ -18,7 +18,16 @@ from tourledger.sources.store import Location, StoreSource, Tables, open_store
 
 NAME_DECISIONS = "name_decisions"
 _NAME = ["client_id", "name_text"]
-_FEATURES = ["edits", "edit_share", "typed_is_cut", "stored_is_cut", "has_namesakes", "lead", "is_best"]
+_FEATURES = [
+    "edits",
+    "edit_share",
+    "has_same_letters",
+    "typed_is_cut",
+    "stored_is_cut",
+    "has_namesakes",
+    "lead",
+    "is_best",
+]
 _HELD_OUT_SHARE = 5
 
 
@@ -41,11 +50,15 @@ def learn_name_matcher(
     settled = materialize(decisions.groupBy(*_NAME).agg(F.max("traveler_id").alias("chosen_id")))
     matches = free_text_matches(store["export_records"], store)
     doubtful = materialize(matches.where("match_status != 'matched'").drop("traveler_id"))
-    candidates = materialize(_candidates(doubtful.select(*_NAME).union(settled.select(*_NAME)), store))
+    candidates = materialize(
+        _candidates(doubtful.select(*_NAME).union(settled.select(*_NAME)), store)
+    )
 
     is_held_out = F.pmod(F.xxhash64(*_NAME), F.lit(_HELD_OUT_SHARE)) == 0
     lessons = candidates.join(settled.where(~is_held_out), _NAME)
-    model = fit(lessons.selectExpr("*", "traveler_id <=> chosen_id AS is_meant"), _FEATURES, "is_meant")
+    model = fit(
+        lessons.selectExpr("*", "traveler_id <=> chosen_id AS is_meant"), _FEATURES, "is_meant"
+    )
     best = F.max(F.struct("match_probability", "traveler_id")).alias("best")
     scored = score(model, candidates, "match_probability")
     proposals = scored.groupBy(*_NAME).agg(best).select(*_NAME, "best.*")
@@ -59,9 +72,16 @@ def learn_name_matcher(
     )
     publish(store, "match_probability", model, quality.first().asDict())
 
-    verdict = F.when(is_accepted, "accepted").when(~is_accepted, "undecided").otherwise("no_candidate")
+    verdict = (
+        F.when(is_accepted, "accepted").when(~is_accepted, "undecided").otherwise("no_candidate")
+    )
     return lookup(doubtful, proposals, _NAME).select(
-        "source_id", *_NAME, "match_status", "traveler_id", "match_probability", verdict.alias("verdict")
+        "source_id",
+        *_NAME,
+        "match_status",
+        "traveler_id",
+        "match_probability",
+        verdict.alias("verdict"),
     )
 
 
@@ -69,6 +89,10 @@ def _spelling(name: Column) -> Column:
     return F.array_join(name_words(fold(name)), " ")
 
 
+def _letters(text: str) -> Column:
+    return F.sort_array(F.split(text, ""))
+
+
 def _typed_forms(names: DataFrame) -> DataFrame:
     """Each name as typed and, cut to two words, as it may be stored without its middle name."""
     whole = _spelling(F.col("name_text"))
@@ -98,13 +122,15 @@ def _stored_forms(tables: Tables) -> DataFrame:
 
 
 def _candidates(names: DataFrame, tables: Tables) -> DataFrame:
-    """Each name with the client's travelers within two edits of it, and the features of the pair."""
+    """Each name with the client's travelers within two edits, and the features of each pair."""
     typed, stored = materialize(_typed_forms(names)), materialize(_stored_forms(tables))
     pairs = near_matches(
-        typed.select("client_id", "typed").distinct(), stored.select("client_id", "stored").distinct()
+        typed.select("client_id", "typed").distinct(),
+        stored.select("client_id", "stored").distinct(),
     )
     cost = F.expr("distance + int(typed_is_cut) + int(stored_is_cut)").alias("cost")
-    reading = F.struct(cost, "distance", "typed_is_cut", "stored_is_cut", "candidates", "stored")
+    cuts = ("typed_is_cut", "stored_is_cut")
+    reading = F.struct(cost, "distance", *cuts, "candidates", "typed", "stored")
     closest = (
         pairs.join(typed, ["client_id", "typed"])
         .join(stored, ["client_id", "stored"])
@@ -123,8 +149,8 @@ def _candidates(names: DataFrame, tables: Tables) -> DataFrame:
         "traveler_id",
         F.col("distance").cast("string").alias("edits"),
         (F.col("distance") / (F.length("stored") + 1)).alias("edit_share"),
-        "typed_is_cut",
-        "stored_is_cut",
+        (_letters("typed") == _letters("stored")).alias("has_same_letters"),
+        *cuts,
         (F.col("candidates") > 1).alias("has_namesakes"),
         (next_rival - F.col("cost")).alias("lead"),
         (next_rival > F.col("cost")).alias("is_best"),

@@ -32,17 +32,22 @@ def estimate_ticket_prices(
     store = open_store(spark, source, output)
     features, shown = _features(), ["air_id", "departure_date", "ticket_price"]
     log_price = F.when(F.col("ticket_price") > 0, F.log("ticket_price")).alias("log_price")
-    tickets = materialize(store["air_bookings"].withColumns(features).select(*shown, *features, log_price))
+    tickets = materialize(
+        store["air_bookings"].withColumns(features).select(*shown, *features, log_price)
+    )
     is_lesson = F.isnotnull("log_price") & (F.col("departure_date") < F.lit(cutoff))
     lessons = tickets.where(is_lesson)
 
-    learned = PipelineModel.load(os.fspath(model)) if model else fit(lessons, list(features), "log_price")
+    learned = (
+        PipelineModel.load(os.fspath(model)) if model else fit(lessons, list(features), "log_price")
+    )
     scored = score(learned, tickets.where(~is_lesson), "log_estimate")
     if not model:
+        mean = lessons.agg(F.avg("log_price")).first()[0]
         quality = scored.agg(
             F.count("log_price").alias("priced_tickets"),
             _mean_error(F.col("log_estimate")).alias("mean_log_error"),
-            _mean_error(F.lit(lessons.agg(F.avg("log_price")).first()[0])).alias("error_of_mean_price"),
+            _mean_error(F.lit(mean)).alias("error_of_mean_price"),
         )
         publish(store, "estimated_price", learned, quality.first().asDict())
     return scored.select(*shown, F.exp("log_estimate").alias("estimated_price"))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tourledger.clock import TODAY
-from tourledger.functions.derived import currency, nights
+from tourledger.functions.derived import currency
 from tourledger.learning.training import fit, publish, ranking_quality, score, with_track_record
 from tourledger.sources.files import materialize
 from tourledger.sources.store import Location, Store, StoreSource, open_store
@@ -49,14 +49,20 @@ def late_payment_risk(
     invoices = (
         store["invoices"]
         .where("status IN ('Sent', 'Paid', 'Overdue') AND due_date IS NOT NULL")
-        .join(store["client_accounts"].selectExpr("cid AS client_id", "client_type"), "client_id", "left")
+        .join(
+            store["client_accounts"].selectExpr("cid AS client_id", "client_type"),
+            "client_id",
+            "left",
+        )
         .withColumns({**features, "was_late": F.when(due < F.lit(today), is_late)})
         .withColumn("lesson", F.when(due < F.lit(cutoff), F.col("was_late")))
     )
     rows = with_track_record(invoices, "client_id", "lesson", "invoice_id", "track_record")
     shown = ["invoice_id", "client_id", "due_date", "was_late"]
     is_scored = due >= F.lit(cutoff)
-    return _risk(store, "late_probability", rows, [*features, "track_record"], shown, is_scored, model)
+    return _risk(
+        store, "late_probability", rows, [*features, "track_record"], shown, is_scored, model
+    )
 
 
 def stay_cancellation_risk(
@@ -70,23 +76,20 @@ def stay_cancellation_risk(
 ) -> DataFrame:
     """The risk of being cancelled or missed for each stay from the cutoff on.
 
-    The model sees how and how early the stay was booked, its room and rate, and the kind of
-    traveler. ``fell_through`` is the real outcome, where it is known.
+    The model sees how and how early the stay was booked, whether a card is to be authorized, and
+    the kind of traveler. ``fell_through`` is the real outcome, where it is known.
     """
     store = open_store(spark, source, output)
     check_in, status = F.col("check_in_date"), F.col("status")
     outcome = F.when(status.isin("Cancelled", "No-Show"), True).when(status == "Completed", False)
-    profile = ["type_vip_management_crew", "air_class_of_service"]
+    traveler_type = "type_vip_management_crew"
     features = {
-        **{name: F.col(name) for name in ("booking_source", "cca_needed", "room_type", *profile)},
+        **{name: F.col(name) for name in ("booking_source", "cca_needed", traveler_type)},
         "months_ahead": _months(F.datediff(check_in, "created_at")),
-        "months_staying": _months(nights()),
-        "log_rate": F.log1p(F.abs("gross_rate_per_night")),
-        "has_rate": F.isnotnull("gross_rate_per_night"),
     }
     rows = (
         store["hotel_transient_bookings"]
-        .join(store["travelers"].select("traveler_id", *profile), "traveler_id", "left")
+        .join(store["travelers"].select("traveler_id", traveler_type), "traveler_id", "left")
         .withColumns({**features, "fell_through": F.when(check_in < F.lit(today), outcome)})
         .withColumn("lesson", F.when(check_in < F.lit(cutoff), F.col("fell_through")))
     )
@@ -108,7 +111,7 @@ def _risk(
     is_scored: Column,
     saved: Location | None,
 ) -> DataFrame:
-    """Learn from the rows' ``lesson`` and score the others; the last shown column is the outcome."""
+    """Learn from ``lesson`` and score the other rows; the last shown column is the outcome."""
     rows = materialize(rows.select(*shown, *features, "lesson"))
     if saved:
         model = PipelineModel.load(os.fspath(saved))

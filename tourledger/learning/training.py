@@ -61,7 +61,9 @@ def score(model: PipelineModel, rows: DataFrame, name: str) -> DataFrame:
     return scored.select(*rows.columns, value.alias(name))
 
 
-def publish(store: Store, name: str, model: PipelineModel, quality: Mapping[str, float | None]) -> None:
+def publish(
+    store: Store, name: str, model: PipelineModel, quality: Mapping[str, float | None]
+) -> None:
     """Save a model as a new version and record where it is and how well it did."""
     version = uuid.uuid4().hex
     path = f"{store.folder}/models/{name}/{version}"
@@ -69,10 +71,12 @@ def publish(store: Store, name: str, model: PipelineModel, quality: Mapping[str,
     log.info("%s: %s", name, dict(quality))
     lines = [(name, path, metric, None if v is None else float(v)) for metric, v in quality.items()]
     schema = "model string, path string, metric string, value double"
-    store.append(MODEL_QUALITY, constant_table(store.spark, lines, schema).coalesce(1), version)
+    store.append(MODEL_QUALITY, constant_table(store.spark, lines, schema), version)
 
 
-def with_track_record(rows: DataFrame, owner: str, outcome: str, row_key: str, name: str) -> DataFrame:
+def with_track_record(
+    rows: DataFrame, owner: str, outcome: str, row_key: str, name: str
+) -> DataFrame:
     """Add the log-odds of ``outcome`` among the owner's other rows, drawn towards even odds.
 
     This stands in for a weight per owner, of whom there may be millions. ``outcome`` must be null
@@ -103,10 +107,12 @@ def ranking_quality(scored: DataFrame, outcome: str, probability: str) -> dict[s
     positives = negatives = ordered_pairs = squared_error = 0
     for _, yes, no, squares in sorted(levels.collect()):
         ordered_pairs += yes * (negatives + no / 2)
-        positives, negatives, squared_error = positives + yes, negatives + no, squared_error + squares
-    outcomes = positives + negatives
+        positives += yes
+        negatives += no
+        squared_error += squares
+    outcomes, pairs = positives + negatives, positives * negatives
     return {
         "known_outcomes": outcomes,
-        "area_under_roc": ordered_pairs / (positives * negatives) if positives and negatives else None,
+        "area_under_roc": ordered_pairs / pairs if pairs else None,
         "brier_score": squared_error / outcomes if outcomes else None,
     }

@@ -20,13 +20,15 @@ MALFORMED, BLANK, FILLED = "malformed", "blank", "filled"
 
 
 def with_cells(records: DataFrame, wanted: Sequence[str] = (), **facts: Column) -> DataFrame:
-    """Add ``headers``, the ``fields`` as written, the ``cells`` under the wanted headers and ``state``.
+    """Add ``headers``, the ``fields`` as written, the wanted headers' ``cells`` and ``state``.
 
     A record is malformed if either line is no valid CSV record or it has more fields than headers,
     blank if it has no cell, and otherwise filled. Among equal headers only the first names a cell,
     and the others are null. ``facts`` are further columns that depend on ``headers`` alone.
     """
-    described = records.join(materialize(_header_table(records, wanted, facts)), "header_line", "left")
+    described = records.join(
+        materialize(_header_table(records, wanted, facts)), "header_line", "left"
+    )
     fields, text = F.col("fields"), F.col("record_text")
     is_invalid = F.isnull("_width") | (text.isNotNull() & fields.isNull())
     state = (
@@ -88,7 +90,9 @@ def export_files(records: DataFrame) -> DataFrame:
     return compute_once(files, {"headers": headers}).drop("header_line")
 
 
-def _header_table(records: DataFrame, wanted: Sequence[str], facts: Mapping[str, Column]) -> DataFrame:
+def _header_table(
+    records: DataFrame, wanted: Sequence[str], facts: Mapping[str, Column]
+) -> DataFrame:
     """Each distinct header line with the positions of all its headers and of the wanted ones."""
 
     def position(header: Column) -> Column:

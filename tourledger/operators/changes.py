@@ -28,7 +28,9 @@ def number_requests(requests: DataFrame) -> DataFrame:
 
 def with_new_keys(inserts: DataFrame, above: int) -> DataFrame:
     """Give each screened insert that has no ``record_id`` the next one above ``above``."""
-    keyless = inserts.where("record_id IS NULL").withColumn("table_name", F.col("request.table_name"))
+    keyless = inserts.where("record_id IS NULL").withColumn(
+        "table_name", F.col("request.table_name")
+    )
     numbered = number_requests(keyless).withColumn("record_id", F.col("key_offset") + above)
     keyed = inserts.where("record_id IS NOT NULL")
     return keyed.unionByName(numbered.drop("table_name", "key_offset"))
@@ -45,7 +47,9 @@ def refuse_misdirected(valid: DataFrame, stored: DataFrame, table: Table) -> Dat
     traced = over_groups(valid, ["record_id"], REQUEST_ORDER, _left_behind=left_behind)
     exists = F.coalesce("_left_behind", "_stored", F.lit(False))
     rule = F.when(is_insert & exists, "duplicate").when(~is_insert & ~exists, "no_such_row")
-    judged = lookup(traced, stored_keys, ["record_id"]).withColumn("reasons", reasons({table.key: rule}))
+    judged = lookup(traced, stored_keys, ["record_id"]).withColumn(
+        "reasons", reasons({table.key: rule})
+    )
     return judged.drop("_left_behind", "_stored")
 
 
@@ -100,7 +104,9 @@ def apply_changes(stored: DataFrame, net: DataFrame, table: Table, now: datetime
     created = net.where(F.col("fate") == INSERT).selectExpr(
         table.key, *(f"set_{name}.value AS {name}" for name in names), "requests_applied"
     )
-    new = apply_defaults(created, table, now).selectExpr("*", "true AS changed", "true AS was_inserted")
+    new = apply_defaults(created, table, now).selectExpr(
+        "*", "true AS changed", "true AS was_inserted"
+    )
     return kept.withColumn("was_inserted", F.lit(False)).unionByName(new)
 
 
@@ -169,7 +175,9 @@ def count_differences(left: DataFrame, right: DataFrame, counts: Sequence[str])
     Nulls equal each other. One aggregation does the work of ``exceptAll`` in both directions.
     """
     in_left, in_right = counts
-    both = union_all([left.withColumn("_left", F.lit(True)), right.withColumn("_left", F.lit(False))])
+    both = union_all(
+        [left.withColumn("_left", F.lit(True)), right.withColumn("_left", F.lit(False))]
+    )
     counted = both.groupBy(*left.columns).agg(
         F.count_if("_left").alias(in_left), F.count_if(~F.col("_left")).alias(in_right)
     )

@@ -35,7 +35,9 @@ def column_reasons(fields: Iterable[Field]) -> Column:
 def check_columns(rows: DataFrame, table: Table, row_key: Sequence[Column | str]) -> DataFrame:
     """One row per value that is missing, too long, not listed or out of range."""
     given = set(rows.columns)
-    return rows.select(*row_key, F.inline(column_reasons(f for f in table.fields if f.name in given)))
+    return rows.select(
+        *row_key, F.inline(column_reasons(f for f in table.fields if f.name in given))
+    )
 
 
 def parent_keys(tables: Tables, parents: Iterable[str]) -> DataFrame:
@@ -105,7 +107,9 @@ def add_reasons(rows: DataFrame, findings: DataFrame, row_key: str, rule: str) -
     """Append findings, given as ``row_key`` and ``column_name``, to the rows' ``reasons``."""
     # A row has at most one finding per column of its table, which bounds the list.
     found = findings.groupBy(row_key).agg(
-        F.sort_array(F.collect_list(F.struct("column_name", F.lit(rule).alias("rule")))).alias("_new")
+        F.sort_array(
+            F.collect_list(F.struct("column_name", F.lit(rule).alias("rule")))
+        ).alias("_new")
     )
     joined = rows.join(found, row_key, "left")
     extended = F.coalesce(F.concat("reasons", "_new"), "reasons")

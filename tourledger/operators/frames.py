@@ -39,5 +39,8 @@ def constant_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -
 def concurrently[T](spark: SparkSession, actions: Sequence[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side, so that one's tail does not idle the cluster."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
-        started = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
+        started = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
     return [action.result() for action in started]

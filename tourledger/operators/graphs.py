@@ -17,7 +17,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     aggregated and joined, never gathered.
     """
     first, second = edges.columns
-    ends = edges.select(F.greatest(first, second).alias("node"), F.least(first, second).alias("root"))
+    ends = edges.select(
+        F.greatest(first, second).alias("node"), F.least(first, second).alias("root")
+    )
     links = materialize(ends.where("node != root").distinct())
     while not _is_star_forest(links):
         links = materialize(_small_star(_large_star(links)))
@@ -58,7 +60,9 @@ def shortest_paths(edges: DataFrame, origins: DataFrame) -> DataFrame:
     node.
     """
     moves = edges.withColumn("length", F.lit(1).cast("bigint"))
-    forced = edges.groupBy("source").agg(F.min("target").alias("target"), F.count("*").alias("length"))
+    forced = edges.groupBy("source").agg(
+        F.min("target").alias("target"), F.count("*").alias("length")
+    )
     leaps = forced.where("length = 1")
     longest_path = edges.count()
 
@@ -81,7 +85,9 @@ def shortest_paths(edges: DataFrame, origins: DataFrame) -> DataFrame:
 
 def _doubled(leaps: DataFrame) -> DataFrame:
     onward = leaps.selectExpr("source AS target", "target AS landing")
-    return leaps.join(onward, "target").selectExpr("source", "landing AS target", "2 * length AS length")
+    return leaps.join(onward, "target").selectExpr(
+        "source", "landing AS target", "2 * length AS length"
+    )
 
 
 def _shortest(paths: DataFrame) -> DataFrame:

@@ -26,7 +26,9 @@ def overlapping_pairs(periods: DataFrame, owner: str, key: str, start: str, end:
     return covered.join(begun, [owner, "_day"]).where(once).drop("_day")
 
 
-def merge_sessions(spans: DataFrame, owner: str, gap: timedelta, counts: Sequence[str]) -> DataFrame:
+def merge_sessions(
+    spans: DataFrame, owner: str, gap: timedelta, counts: Sequence[str]
+) -> DataFrame:
     """Merge each owner's spans, ``session_start`` to ``session_end``, that lie within ``gap``.
 
     A single event is a span without length, and the result can be merged again with later spans.

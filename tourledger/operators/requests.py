@@ -36,7 +36,9 @@ def insert_requests(rows: DataFrame, table: Table, now: datetime) -> DataFrame:
     def text(name: str, sql_type: str) -> Column:
         if sql_type in ("float", "double"):
             number = F.nanvl(name, F.lit(None))
-            digits = F.regexp_replace(number.try_cast("decimal(38,6)").cast("string"), r"\.?0+$", "")
+            digits = F.regexp_replace(
+                number.try_cast("decimal(38,6)").cast("string"), r"\.?0+$", ""
+            )
             return F.coalesce(digits, number.cast("string"))
         return F.to_json(name) if sql_type.startswith("array") else F.col(name).cast("string")
 
@@ -66,8 +68,9 @@ def writable_columns(spark: SparkSession) -> DataFrame:
         for field in table.writable
     ]
     schema = (
-        "table_name string, column_name string, kind string, required boolean, has_default boolean, "
-        "max_length int, spellings map<string,string>, parent_table string, is_unique boolean"
+        "table_name string, column_name string, kind string, required boolean, "
+        "has_default boolean, max_length int, spellings map<string,string>, "
+        "parent_table string, is_unique boolean"
     )
     return constant_table(spark, rules, schema)
 

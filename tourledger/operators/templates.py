@@ -14,7 +14,9 @@ def current_templates(templates: DataFrame) -> DataFrame:
     def split(name: str) -> Column:
         text = F.coalesce(name, F.lit(""))
         holes = F.regexp_extract_all(text, F.lit(_PLACEHOLDER), 1)
-        return F.struct(F.split(text, _PLACEHOLDER).alias("pieces"), holes.alias("holes")).alias(name)
+        return F.struct(
+            F.split(text, _PLACEHOLDER).alias("pieces"), holes.alias("holes")
+        ).alias(name)
 
     version = F.struct("template_id", "cc_recipients", split("subject"), split("body"))
     newest = F.max_by(version, "template_id").alias("newest")
@@ -35,7 +37,9 @@ def render(occasions: DataFrame, templates: DataFrame) -> DataFrame:
 
     def filled(text: str) -> Column:
         parts = F.zip_with(
-            f"{text}.pieces", f"{text}.holes", lambda piece, hole: F.concat_ws("", piece, fact(hole))
+            f"{text}.pieces",
+            f"{text}.holes",
+            lambda piece, hole: F.concat_ws("", piece, fact(hole)),
         )
         return F.array_join(parts, "")
 

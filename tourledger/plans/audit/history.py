@@ -53,12 +53,19 @@ def status_history(
         valid_to=next_value(F.col("changed_at")),
     )
     history = periods.where(kind != DELETE).selectExpr(
-        "log_id", *RECORD, "int(version) AS version_number", "status", "changed_at AS valid_from", "valid_to"
+        "log_id",
+        *RECORD,
+        "int(version) AS version_number",
+        "status",
+        "changed_at AS valid_from",
+        "valid_to",
     )
     return store.replace(STATUS_HISTORY, history)
 
 
-def table_as_of(tables: Tables, table: Table, columns: Sequence[str], moment: datetime) -> DataFrame:
+def table_as_of(
+    tables: Tables, table: Table, columns: Sequence[str], moment: datetime
+) -> DataFrame:
     """The chosen columns of a logged table as they stood at a past moment.
 
     A column had the old value of the first later entry that names it, or else still has its value.
@@ -103,7 +110,14 @@ def stays_as_of(
 ) -> DataFrame:
     """The hotel stays as they stood at a past moment, including those deleted since."""
     parties = ["client_id", "traveler_id"]
-    details = ["hotel_name", "check_in_date", "check_out_date", "room_type", "gross_total", "status"]
+    details = [
+        "hotel_name",
+        "check_in_date",
+        "check_out_date",
+        "room_type",
+        "gross_total",
+        "status",
+    ]
     return table_as_of(open_tables(spark, source), STAYS, [*parties, *details], moment)
 
 

@@ -5,7 +5,13 @@ from pyspark.sql import functions as F
 
 from tourledger.model.exports import HOTEL_HEADERS, LAYOUTS
 from tourledger.model.fields import Kind
-from tourledger.operators.cells import cell_rows, cell_text, export_files, filled_records, has_header
+from tourledger.operators.cells import (
+    cell_rows,
+    cell_text,
+    export_files,
+    filled_records,
+    has_header,
+)
 from tourledger.operators.frames import compute_once, constant_table, union_all
 from tourledger.operators.sequences import first_value, over_groups, position
 from tourledger.operators.staging import CELL_READERS
@@ -62,7 +68,9 @@ def check_export_headers(
     A header that fills no column is unused. One that the file lacks is defaulted, missing_required
     or missing_optional. A misspelled header shows up as both.
     """
-    files = export_files(_records(spark, source, exports)).where(F.col("export_kind").isin(*LAYOUTS))
+    files = export_files(_records(spark, source, exports)).where(
+        F.col("export_kind").isin(*LAYOUTS)
+    )
     expected = F.broadcast(_expected_headers(spark))
     unused = (
         files.withColumn("header_name", F.explode(F.array_distinct("headers")))
@@ -86,7 +94,7 @@ def check_export_headers(
 def profile_export_columns(
     spark: SparkSession, source: Source, *, exports: Location | None = None
 ) -> DataFrame:
-    """Per export column: how full it is, how many cells the null markers swallow, how long it gets."""
+    """Per export column: how full it is, what the null markers swallow and how long it gets."""
     is_empty = F.coalesce("field_text", F.lit("")) == ""
     return (
         cell_rows(_records(spark, source, exports))

@@ -42,7 +42,8 @@ def _stored_names(tables: Tables) -> DataFrame:
     """The ``id`` and name of every client and traveler."""
     named = {"client": client_names(tables), "traveler": traveler_names(tables)}
     return union_all(
-        rows.toDF("id", "name_text").withColumn("entity", F.lit(entity)) for entity, rows in named.items()
+        rows.toDF("id", "name_text").withColumn("entity", F.lit(entity))
+        for entity, rows in named.items()
     )
 
 
@@ -83,7 +84,9 @@ def suggest_name_corrections(
     exported = _exported_names(export_records(spark, tables, exports))
     unknown = exported.join(stored.select(*_NAME).distinct(), _NAME, "left_anti")
     typed = materialize(unknown.select(*_NAME, cleaned))
-    known = materialize(name_index(stored.select("*", cleaned), ["entity", "text"], "id", "name_text"))
+    known = materialize(
+        name_index(stored.select("*", cleaned), ["entity", "text"], "id", "name_text")
+    )
 
     pairs = near_matches(typed.select("entity", "text").distinct(), known.select("entity", "text"))
     per_distance = (
@@ -96,7 +99,9 @@ def suggest_name_corrections(
         )
     )
     nearest = F.min_by(F.struct("suggested_id", "suggested_name", "distance", "ties"), "distance")
-    best = per_distance.groupBy("entity", F.col("typed").alias("text")).agg(nearest.alias("nearest"))
+    best = per_distance.groupBy("entity", F.col("typed").alias("text")).agg(
+        nearest.alias("nearest")
+    )
     return typed.join(best, ["entity", "text"]).select(*_NAME, "nearest.*")
 
 

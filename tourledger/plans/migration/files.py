@@ -77,7 +77,9 @@ def load_files_all_or_nothing(
         written = store.append(delivery.layout.table.name, rows, labels[delivery])
         return written.select(F.col("source_file").alias("file_name"))
 
-    commits = [partial(commit, each, *ready) for each, ready in zip(delivered, prepared, strict=True)]
+    commits = [
+        partial(commit, each, *ready) for each, ready in zip(delivered, prepared, strict=True)
+    ]
     written = union_all(concurrently(spark, commits))
     counts = written.groupBy("file_name").agg(F.count("*").alias("rows_written"))
     return files.join(counts, "file_name", "left").fillna({"rows_written": 0})
@@ -103,7 +105,9 @@ def _judge_files(
 
     is_mislabelled = F.lit(False)
     for layout in filter(lambda layout: layout.foreign_headers, layouts):
-        is_mislabelled |= (F.col("export_kind") == layout.kind) & has_header(*layout.foreign_headers)
+        is_mislabelled |= (F.col("export_kind") == layout.kind) & has_header(
+            *layout.foreign_headers
+        )
     outcome = (
         F.when(is_mislabelled, "mislabelled")
         .when(F.col("blank") == F.col("records"), "empty")

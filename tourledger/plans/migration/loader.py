@@ -131,7 +131,9 @@ def load_counts(staged: DataFrame, delivery: Delivery) -> LoadReport:
 def report_of(delivery: Delivery, status: str, *counts: int, **fields) -> LoadReport:
     """A report on a delivery; ``counts`` follow ``records_read``."""
     kind = delivery.layout.kind
-    return LoadReport(kind, list(LAYOUTS).index(kind) + 1, status, delivery.records, *counts, **fields)
+    return LoadReport(
+        kind, list(LAYOUTS).index(kind) + 1, status, delivery.records, *counts, **fields
+    )
 
 
 @scratch_scope()
@@ -153,7 +155,9 @@ def run_load(
     ]
     if layout.foreign_headers:
         held_back = staged.where(F.col("outcome") == SKIPPED).groupBy("file_name", "export_kind")
-        actions.append(lambda: store.append(HELD_BACK, held_back.agg(F.count("*").alias("records")), label))
+        actions.append(
+            lambda: store.append(HELD_BACK, held_back.agg(F.count("*").alias("records")), label)
+        )
     report = concurrently(store.spark, actions)[0]
     write_log(store, report, now, label)
     return report

@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from dataclasses import astuple
 from datetime import date, datetime
 from functools import partial
-from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -103,7 +102,9 @@ def migrate(
             report = report_of(delivery, "missing")
         except Exception as error:
             log.exception("loading %s failed", delivery.layout.kind)
-            report = report_of(delivery, "failed", records_rejected=delivery.records, message=str(error))
+            report = report_of(
+                delivery, "failed", records_rejected=delivery.records, message=str(error)
+            )
         write_log(store, report, now)
         return report
 

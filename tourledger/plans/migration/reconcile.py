@@ -37,4 +37,6 @@ def reconcile_credits(
         .select("traveler_name", airline, "amount", "expiration_date", "mco_ticket_number")
     )
     differences = count_differences(exported, stored, ["exported_count", "stored_count"])
-    return differences.selectExpr("*", "if(exported_count > stored_count, 'missing', 'extra') AS finding")
+    return differences.selectExpr(
+        "*", "if(exported_count > stored_count, 'missing', 'extra') AS finding"
+    )

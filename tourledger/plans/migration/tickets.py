@@ -74,7 +74,9 @@ def _corrected(stored: DataFrame, winners: DataFrame, now: datetime) -> DataFram
     offers = winners.select("ticket_number", "source_id", F.struct(*_CORRECTED).alias("offer"))
     values = {name: F.coalesce(f"offer.{name}", name) for name in _CORRECTED}
     is_same = F.struct(*(value.alias(name) for name, value in values.items())) == F.struct(*values)
-    outcome = F.when(F.isnull("source_id"), "untouched").when(is_same, "unchanged").otherwise("updated")
+    outcome = (
+        F.when(F.isnull("source_id"), "untouched").when(is_same, "unchanged").otherwise("updated")
+    )
     return (
         stored.join(offers, "ticket_number", "left")
         .withColumn("outcome", outcome)

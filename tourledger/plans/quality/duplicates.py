@@ -59,7 +59,9 @@ def traveler_identity_clusters(spark: SparkSession, source: Source) -> DataFrame
     identifier = ["kind", "issuer", "number"]
     held = _identifiers(travelers)
     # Linking every holder to the first one takes n edges, where linking all pairs would take n².
-    shared = held.groupBy(*identifier).agg(F.min("traveler_id").alias("first"), F.count("*").alias("n"))
+    shared = held.groupBy(*identifier).agg(
+        F.min("traveler_id").alias("first"), F.count("*").alias("n")
+    )
     edges = lookup(held, shared.where("n > 1"), identifier, "inner").select("traveler_id", "first")
 
     roots = connected_components(edges).toDF("traveler_id", "root")

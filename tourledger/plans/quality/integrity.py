@@ -6,7 +6,14 @@ from pyspark.sql import functions as F
 from tourledger.functions.derived import TABLES_WITH_GENERATED_COLUMNS, generated_columns
 from tourledger.model.tables import SERVICE_TABLES, SERVICES
 from tourledger.operators.bookings import BOOKING_KEY, bookings
-from tourledger.operators.constraints import check_columns, check_deletes, check_unique, foreign_key_values, parent_keys, stored_tables
+from tourledger.operators.constraints import (
+    check_columns,
+    check_deletes,
+    check_unique,
+    foreign_key_values,
+    parent_keys,
+    stored_tables,
+)
 from tourledger.operators.frames import union_all
 from tourledger.sources.store import Source, open_tables, rows_of
 
@@ -18,7 +25,10 @@ def check_stored_rows(spark: SparkSession, source: Source) -> DataFrame:
     or invoice number, all but the one with the lowest key are duplicates.
     """
     tables = open_tables(spark, source)
-    declared = [*(table for table in stored_tables(tables) if table is not SERVICES), *SERVICE_TABLES]
+    declared = [
+        *(table for table in stored_tables(tables) if table is not SERVICES),
+        *SERVICE_TABLES,
+    ]
     row = ["table_name", "booking_type", "record_id"]
     findings, links, keys = [], [], []
     for table in declared:
@@ -36,7 +46,9 @@ def check_stored_rows(spark: SparkSession, source: Source) -> DataFrame:
             repeats = check_unique(rows, table.unique_fields, [table.key])
             findings.append(repeats.select(*place, "column_name", F.lit("duplicate").alias("rule")))
 
-    parents = parent_keys(tables, (field.parent for table in declared for field in table.foreign_keys))
+    parents = parent_keys(
+        tables, (field.parent for table in declared for field in table.foreign_keys)
+    )
     orphans = union_all(links).join(parents, ["parent_table", "parent_id"], "left_anti")
     reused = union_all(keys).groupBy(*row, "column_name").count().where("count > 1")
     for rule, found in {"orphaned": orphans, "duplicate": reused}.items():
@@ -54,7 +66,9 @@ def check_restricted_deletes(spark: SparkSession, source: Source) -> DataFrame:
     former = tables["client_accounts"].where("status = 'Former'")
     doomed = {
         "client_accounts": former,
-        "travelers": tables["travelers"].join(former, F.col("client_id") == F.col("cid"), "left_semi"),
+        "travelers": tables["travelers"].join(
+            former, F.col("client_id") == F.col("cid"), "left_semi"
+        ),
         "app_users": tables["app_users"].where("NOT is_active"),
     }
     return check_deletes(parent_keys(doomed, doomed), tables)

@@ -16,7 +16,9 @@ from tourledger.sources.store import Source, open_tables
 _GRANTS = "array_distinct(array_compact(clients_access_to))"
 
 
-def visible_bookings(spark: SparkSession, source: Source, *, user_id: int | None = None) -> DataFrame:
+def visible_bookings(
+    spark: SparkSession, source: Source, *, user_id: int | None = None
+) -> DataFrame:
     """The bookings that one user may see; by default the active agent with the most clients."""
     tables = open_tables(spark, source)
     users = tables["app_users"]
@@ -24,7 +26,9 @@ def visible_bookings(spark: SparkSession, source: Source, *, user_id: int | None
         agents = users.where("user_role = 'agent' AND is_active")
         widest = agents.orderBy(F.expr(f"greatest(size({_GRANTS}), 0)").desc(), "user_id")
         user_id = next((row["user_id"] for row in widest.select("user_id").take(1)), None)
-    rows = visible_rows(bookings(tables, "client_id", "traveler_id", "service_date"), users, user_id)
+    rows = visible_rows(
+        bookings(tables, "client_id", "traveler_id", "service_date"), users, user_id
+    )
     return rows.select(F.lit(user_id).cast("bigint").alias("user_id"), "*")
 
 
@@ -40,7 +44,9 @@ def user_access_review(spark: SparkSession, source: Source) -> DataFrame:
         "visible_travelers": tables["travelers"],
         "visible_bookings": bookings(tables, "client_id"),
     }
-    marked = union_all(rows.selectExpr("client_id", f"true AS {name}") for name, rows in owned.items())
+    marked = union_all(
+        rows.selectExpr("client_id", f"true AS {name}") for name, rows in owned.items()
+    )
     # The rollup's row with a null client holds the totals, and every user is paired with it once.
     counts = marked.rollup("client_id").agg(*(F.count(name).alias(name) for name in owned))
     listed = F.expr(f"explode(array_append(coalesce({_GRANTS}, array()), NULL))")

@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from tourledger.clock import TODAY
 from tourledger.functions.text import mask_card_number
-from tourledger.model.tables import CARD_SLOTS, CLIENTS, CORPORATE_ACCOUNTS, SERVICE_FEES, TEAM_SLOTS
+from tourledger.model.tables import (
+    CARD_SLOTS,
+    CLIENTS,
+    CORPORATE_ACCOUNTS,
+    SERVICE_FEES,
+    TEAM_SLOTS,
+)
 from tourledger.operators.bookings import FLIGHTS_STAYS_AND_RIDES, bookings
 from tourledger.operators.filters import date_range
 from tourledger.operators.frames import union_all
@@ -30,7 +36,8 @@ def client_summary(spark: SparkSession, source: Source) -> DataFrame:
     """
     tables = open_tables(spark, source)
     children = union_all(
-        tables[table].selectExpr("client_id", f"true AS {name}") for name, table in _CHILD_COUNTS.items()
+        tables[table].selectExpr("client_id", f"true AS {name}")
+        for name, table in _CHILD_COUNTS.items()
     )
     counts = children.groupBy(F.col("client_id").alias("cid")).agg(
         *(F.count(name).alias(name) for name in _CHILD_COUNTS)
@@ -65,7 +72,11 @@ def client_bookings(
 
 
 def busiest_client_bookings(
-    spark: SparkSession, source: Source, *, start: date = date(2024, 1, 1), end: date = date(2024, 12, 31)
+    spark: SparkSession,
+    source: Source,
+    *,
+    start: date = date(2024, 1, 1),
+    end: date = date(2024, 12, 31),
 ) -> DataFrame:
     """``client_bookings`` for the client with the most flights, the lowest id on a tie."""
     flights = open_tables(spark, source)["air_bookings"].groupBy("client_id").count()
@@ -75,7 +86,9 @@ def busiest_client_bookings(
 
 def masked_payment_cards(spark: SparkSession, source: Source) -> DataFrame:
     """One row per payment card, with its number masked and its security code withheld."""
-    values = [c.removeprefix("credit_card_1_") for c in CLIENTS.columns if c.startswith("credit_card_1_")]
+    values = [
+        c.removeprefix("credit_card_1_") for c in CLIENTS.columns if c.startswith("credit_card_1_")
+    ]
     cards = filled_slots(numbered("credit_card_{slot}_{name}", CARD_SLOTS, values))
     return (
         open_tables(spark, source)[CLIENTS.name]

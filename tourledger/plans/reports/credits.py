@@ -54,7 +54,9 @@ def credits_for_upcoming_flights(
     flights = (
         tables["air_bookings"]
         .where((F.col("ticket_status") == "Issued") & (F.col("departure_date") >= F.lit(today)))
-        .selectExpr("traveler_id", "upper(segment1_airline) AS airline", "departure_date AS day", "air_id")
+        .selectExpr(
+            "traveler_id", "upper(segment1_airline) AS airline", "departure_date AS day", "air_id"
+        )
     )
     calendar = (
         union_all([flights, credits.select(*day)])
@@ -84,12 +86,16 @@ def ticket_exchange_chains(spark: SparkSession, source: Source) -> DataFrame:
     spent = (
         tables["passenger_credits"]
         .where("status = 'Used'")
-        .selectExpr("mco_ticket_number AS ticket_number", "traveler_id", "used_for_booking_id AS target")
+        .selectExpr(
+            "mco_ticket_number AS ticket_number", "traveler_id", "used_for_booking_id AS target"
+        )
         .distinct()
         .join(tickets.selectExpr("air_id AS target"), "target", "left_semi")
     )
     exchanged = tickets.join(spent, ["ticket_number", "traveler_id"])
-    steps = materialize(exchanged.selectExpr("air_id AS source", "target").where("source != target").distinct())
+    steps = materialize(
+        exchanged.selectExpr("air_id AS source", "target").where("source != target").distinct()
+    )
 
     roles = (
         steps.selectExpr("stack(2, source, true, target, false) AS (air_id, leaves)")
@@ -98,5 +104,7 @@ def ticket_exchange_chains(spark: SparkSession, source: Source) -> DataFrame:
     )
     paths = shortest_paths(steps, roles.where("is_original").selectExpr("air_id AS origin"))
     reached = roles.join(tickets, "air_id").select("air_id", "is_final", "departure_date")
-    chains = paths.selectExpr("origin AS original_air_id", "node AS air_id", "int(steps) AS exchanges")
+    chains = paths.selectExpr(
+        "origin AS original_air_id", "node AS air_id", "int(steps) AS exchanges"
+    )
     return lookup(chains, reached, ["air_id"], "inner")

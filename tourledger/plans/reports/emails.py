@@ -55,7 +55,9 @@ def render_email_templates(
             _commissions(tables, today),
         ]
     )
-    clients = tables["client_accounts"].selectExpr("cid AS client_id", "client_name", "primary_email")
+    clients = tables["client_accounts"].selectExpr(
+        "cid AS client_id", "client_name", "primary_email"
+    )
     client_email = F.when(F.col("template_type") != "Commission", F.col("primary_email"))
     addressed = occasions.join(clients, "client_id", "left").withColumns(
         {
@@ -98,7 +100,9 @@ def _coming_bookings(tables: Tables, today: date, reminder_days: int) -> DataFra
     return (
         standing_bookings(tables, "client_id", "traveler_id", *facts)
         .where(day >= F.lit(today))
-        .join(traveler_names(tables, F.col("primary_email").alias("recipient")), "traveler_id", "left")
+        .join(
+            traveler_names(tables, F.col("primary_email").alias("recipient")), "traveler_id", "left"
+        )
         .select(
             *_about(template_type, F.col("booking_type"), "booking_id"),
             "recipient",
@@ -110,7 +114,9 @@ def _coming_bookings(tables: Tables, today: date, reminder_days: int) -> DataFra
 def _rooming_lists(tables: Tables, today: date) -> DataFrame:
     """A long list is split into pages, each known by its first stay, so that none is unbounded."""
     party = ["client_id", "hotel_name", "check_in_date"]
-    stays = standing_bookings(tables, *party, "traveler_id", "room_type", "end_date", types=["Hotel"])
+    stays = standing_bookings(
+        tables, *party, "traveler_id", "room_type", "end_date", types=["Hotel"]
+    )
     coming = stays.where(F.col("check_in_date") >= F.lit(today))
     guest = F.concat_ws(", ", "traveler_name", "room_type", F.concat(F.lit("until "), "end_date"))
     lines = F.sort_array(F.collect_list(F.struct("booking_id", guest.alias("text"))))
@@ -118,13 +124,25 @@ def _rooming_lists(tables: Tables, today: date) -> DataFrame:
         over_groups(coming, party, ["booking_id"], place=position())
         .join(traveler_names(tables), "traveler_id", "left")
         .groupBy(*party, F.ceil(F.col("place") / GUESTS_PER_PAGE).alias("page"))
-        .agg(F.min("booking_id").alias("first_stay"), F.array_join(lines["text"], "\n").alias("guests"))
-        .select(*_about("Rooming List", "Hotel", "first_stay"), _facts(*party[1:], "page", "guests"))
+        .agg(
+            F.min("booking_id").alias("first_stay"),
+            F.array_join(lines["text"], "\n").alias("guests"),
+        )
+        .select(
+            *_about("Rooming List", "Hotel", "first_stay"), _facts(*party[1:], "page", "guests")
+        )
     )
 
 
 def _open_invoices(tables: Tables) -> DataFrame:
-    facts = ("invoice_number", "invoice_date", "due_date", "total_amount", "balance_due", "currency")
+    facts = (
+        "invoice_number",
+        "invoice_date",
+        "due_date",
+        "total_amount",
+        "balance_due",
+        "currency",
+    )
     return (
         tables["invoices"]
         .where("status IN ('Sent', 'Overdue')")

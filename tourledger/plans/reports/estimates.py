@@ -47,7 +47,9 @@ def travelers_per_period(sketches: DataFrame) -> DataFrame:
     )
 
 
-def approx_fare_percentiles(spark: SparkSession, source: Source, *, accuracy: int = 1000) -> DataFrame:
+def approx_fare_percentiles(
+    spark: SparkSession, source: Source, *, accuracy: int = 1000
+) -> DataFrame:
     """Typical and high ticket prices per airline and cabin, as benchmarks for quoting.
 
     Each quantile is a price that was paid, off by at most ``1 / accuracy`` of the tickets in rank.

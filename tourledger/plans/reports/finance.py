@@ -65,10 +65,14 @@ def invoice_links(spark: SparkSession, source: Source) -> DataFrame:
     """
     tables = open_tables(spark, source)
     rows = bookings(tables, "client_id", "invoice_id").where("booking_type != 'Greeter'")
-    invoices = tables["invoices"].selectExpr("invoice_id", "invoice_number", "status AS invoice_status")
+    invoices = tables["invoices"].selectExpr(
+        "invoice_id", "invoice_number", "status AS invoice_status"
+    )
     # Uninvoiced bookings all share the null key, so they bypass the join.
     linked = rows.where("invoice_id IS NOT NULL").join(invoices, "invoice_id", "left")
-    status = F.when(F.isnull("invoice_id"), "uninvoiced").when(F.isnull("invoice_number"), "missing_invoice")
+    status = F.when(F.isnull("invoice_id"), "uninvoiced").when(
+        F.isnull("invoice_number"), "missing_invoice"
+    )
     return linked.unionByName(rows.where("invoice_id IS NULL"), allowMissingColumns=True).select(
         *BOOKING_KEY,
         "client_id",
@@ -94,7 +98,9 @@ def unbilled_service_fees(spark: SparkSession, source: Source, *, today: date =
     )
     kind = F.col("booking_type")
     listed = F.coalesce(*(F.when(kind == name, F.col(fee)) for name, fee in _FEE_COLUMNS.items()))
-    fee = F.when(kind == "Air", F.col("ticket_fee")).when(rates_apply_on(F.col("service_date")), listed)
+    fee = F.when(kind == "Air", F.col("ticket_fee")).when(
+        rates_apply_on(F.col("service_date")), listed
+    )
     return (
         lookup(unbilled, rate_cards, ["client_id"])
         .groupBy("client_id", "booking_type")
@@ -127,7 +133,11 @@ def client_statements(spark: SparkSession, source: Source) -> DataFrame:
         lines, account, order, line_number=position(), balance=running_sum(F.col("amount"))
     )
     return balanced.selectExpr(
-        *account, "line_number", *order, "amount", "CAST(balance AS decimal(20,2)) AS running_balance"
+        *account,
+        "line_number",
+        *order,
+        "amount",
+        "CAST(balance AS decimal(20,2)) AS running_balance",
     )
 
 
@@ -138,10 +148,16 @@ def client_spend_rollup(spark: SparkSession, source: Source) -> DataFrame:
     """
     group = ["currency", "client_id", "service_year", "booking_type"]
     finest = (
-        standing_bookings(open_tables(spark, source), "currency", "client_id", "service_date", "amount")
+        standing_bookings(
+            open_tables(spark, source), "currency", "client_id", "service_date", "amount"
+        )
         .withColumn("service_year", F.year("service_date"))
         .groupBy(*group)
-        .agg(F.count("*").alias("n"), F.count("amount").alias("priced"), F.sum("amount").alias("amount"))
+        .agg(
+            F.count("*").alias("n"),
+            F.count("amount").alias("priced"),
+            F.sum("amount").alias("amount"),
+        )
     )
     levels = [group[:kept] for kept in range(len(group), 0, -1)]
     totals = finest.groupingSets(levels, *group).agg(

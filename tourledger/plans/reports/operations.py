@@ -18,9 +18,17 @@ from tourledger.sources.store import Source, Tables, open_tables
 def upcoming_list(tables: Tables, today: date, days: int, *leading: str) -> DataFrame:
     """The rows of ``upcoming_bookings``, unordered, after any ``leading`` booking columns."""
     shown = ("service_date", "details", "confirmation")
-    rows = bookings(tables, *leading, *shown, "client_id", "traveler_id", types=FLIGHTS_STAYS_AND_RIDES)
+    rows = bookings(
+        tables, *leading, *shown, "client_id", "traveler_id", types=FLIGHTS_STAYS_AND_RIDES
+    )
     return with_parties(within_next_days(rows, "service_date", today, days), tables).select(
-        *leading, *BOOKING_KEY, "service_date", "client_name", "traveler_name", "details", "confirmation"
+        *leading,
+        *BOOKING_KEY,
+        "service_date",
+        "client_name",
+        "traveler_name",
+        "details",
+        "confirmation",
     )
 
 
@@ -80,7 +88,14 @@ def flight_segments(spark: SparkSession, source: Source) -> DataFrame:
 
     Times have no date or zone, so no durations or layovers are derived.
     """
-    values = ("airline", "flight_number", "departure_city", "departure_time", "arrival_city", "arrival_time")
+    values = (
+        "airline",
+        "flight_number",
+        "departure_city",
+        "departure_time",
+        "arrival_city",
+        "arrival_time",
+    )
     segments = filled_slots(numbered("segment{slot}_{name}", SEGMENT_SLOTS, values))
     return (
         open_tables(spark, source)["air_bookings"]
@@ -102,7 +117,9 @@ def booking_passengers(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def pending_authorizations(spark: SparkSession, source: Source, *, today: date = TODAY) -> DataFrame:
+def pending_authorizations(
+    spark: SparkSession, source: Source, *, today: date = TODAY
+) -> DataFrame:
     """The confirmed stays for which the hotel needs a card authorization and has been sent none."""
     tables = open_tables(spark, source)
     pending = tables["hotel_transient_bookings"].where(

@@ -23,13 +23,17 @@ def find_codes(tables: Tables, codes: DataFrame) -> DataFrame:
     All codes are sought in one join, which takes the place of an index lookup for each.
     """
     record = ["record_type", "record_id", "client_id", "record_date"]
-    booked = bookings(tables, "client_id", "service_date", *_BOOKING_CODES).toDF(*record, *_BOOKING_CODES)
+    booked = bookings(tables, "client_id", "service_date", *_BOOKING_CODES).toDF(
+        *record, *_BOOKING_CODES
+    )
     invoiced = (
         tables["invoices"]
         .select(F.lit("Invoice"), "invoice_id", "client_id", "invoice_date", "invoice_number")
         .toDF(*record, "invoice_number")
     )
-    carried = union_all(rows.unpivot(record, None, "matched_column", "text") for rows in (booked, invoiced))
+    carried = union_all(
+        rows.unpivot(record, None, "matched_column", "text") for rows in (booked, invoiced)
+    )
     sought = codes.toDF("code").where("code != ''").distinct()
     return (
         carried.where("text IS NOT NULL")
@@ -68,5 +72,10 @@ def search_travelers(
     travelers = traveler_names(tables, "last_name", "type_vip_management_crew", "client_id")
     found = filter_by(travelers, last_name=last_names, type_vip_management_crew=types)
     return found.join(client_names(tables), "client_id", "left").select(
-        "traveler_id", "last_name", "traveler_name", "type_vip_management_crew", "client_id", "client_name"
+        "traveler_id",
+        "last_name",
+        "traveler_name",
+        "type_vip_management_crew",
+        "client_id",
+        "client_name",
     )

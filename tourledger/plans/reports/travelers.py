@@ -30,11 +30,15 @@ def traveler_itineraries(
     Rides and greeters appear for everyone who joins them, not only for the main traveler.
     """
     tables = open_tables(spark, source)
-    rows = standing_bookings(tables, "traveler_id", "additional_travelers", "service_date", "end_date")
+    rows = standing_bookings(
+        tables, "traveler_id", "additional_travelers", "service_date", "end_date"
+    )
     items = passengers(date_range(rows, "service_date", start, end))
     if traveler_id is not None:
         items = items.where(F.col("traveler_id") == traveler_id)
-    numbered_items = over_groups(items, ["traveler_id"], ["service_date", *BOOKING_KEY], item=position())
+    numbered_items = over_groups(
+        items, ["traveler_id"], ["service_date", *BOOKING_KEY], item=position()
+    )
     return numbered_items.join(traveler_names(tables), "traveler_id").selectExpr(
         "traveler_id",
         "traveler_name",
@@ -96,7 +100,10 @@ def flights_without_valid_passport(
     return (
         tables["air_bookings"]
         .where((F.col("ticket_status") == "Issued") & (F.col("departure_date") >= F.lit(today)))
-        .join(traveler_names(tables, F.greatest(*_EXPIRATIONS).alias("latest_expiration")), "traveler_id")
+        .join(
+            traveler_names(tables, F.greatest(*_EXPIRATIONS).alias("latest_expiration")),
+            "traveler_id",
+        )
         .where(latest.isNull() | (latest < F.col("departure_date")))
         .select("air_id", "departure_date", "client_id", "traveler_id", "traveler_name", latest)
         .withColumn("problem", problem.otherwise("expires_before_flight"))

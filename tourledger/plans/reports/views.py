@@ -21,7 +21,8 @@ _SERVICE_VIEWS = {
 }
 
 _CLIENT_BOOKINGS_FUNCTION = """
-    CREATE OR REPLACE TEMPORARY FUNCTION client_bookings(client BIGINT, first_day DATE, last_day DATE)
+    CREATE OR REPLACE TEMPORARY FUNCTION
+        client_bookings(client BIGINT, first_day DATE, last_day DATE)
     RETURNS TABLE
     RETURN SELECT booking_type AS type, booking_id AS id, service_date AS date, details
         FROM flights_stays_and_rides
@@ -29,7 +30,9 @@ _CLIENT_BOOKINGS_FUNCTION = """
 """
 
 
-def register_views(spark: SparkSession, source: Source, *, today: date = TODAY, days: int = 30) -> None:
+def register_views(
+    spark: SparkSession, source: Source, *, today: date = TODAY, days: int = 30
+) -> None:
     """Register temporary views of every table, with its generated column, and of the main reports.
 
     Each of the four smaller booking types gets a view of its own. The reports are
@@ -43,6 +46,8 @@ def register_views(spark: SparkSession, source: Source, *, today: date = TODAY,
     upcoming_bookings(spark, tables, today=today, days=days)
     client_summary(spark, tables)
     all_bookings(spark, tables).createOrReplaceTempView("all_bookings")
-    searchable = bookings(tables, "client_id", "service_date", "details", types=FLIGHTS_STAYS_AND_RIDES)
+    searchable = bookings(
+        tables, "client_id", "service_date", "details", types=FLIGHTS_STAYS_AND_RIDES
+    )
     searchable.createOrReplaceTempView("flights_stays_and_rides")
     spark.sql(_CLIENT_BOOKINGS_FUNCTION)

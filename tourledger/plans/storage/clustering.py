@@ -47,4 +47,6 @@ def search_clustered_bookings(
 ) -> DataFrame:
     """The bookings of a date range, of one client or all, read from the clustered layout."""
     owner = {} if client_id is None else {"client_id": client_id}
-    return date_range(open_tables(spark, source)[CLUSTERED_BOOKINGS], "service_date", start, end, **owner)
+    return date_range(
+        open_tables(spark, source)[CLUSTERED_BOOKINGS], "service_date", start, end, **owner
+    )

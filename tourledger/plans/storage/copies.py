@@ -15,7 +15,9 @@ from tourledger.sources.store import Location, Source, Store, open_tables
 def create_store(spark: SparkSession, folder: Location) -> Store:
     """Create the tables that a folder lacks, empty and with their declared columns and types."""
     store = Store(spark, folder)
-    concurrently(spark, [partial(_create, store, table) for table in STORE_TABLES + OPTIONAL_TABLES])
+    concurrently(
+        spark, [partial(_create, store, table) for table in STORE_TABLES + OPTIONAL_TABLES]
+    )
     return store
 
 

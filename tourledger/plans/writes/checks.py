@@ -4,7 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tourledger.functions.payloads import is_id_list, is_json, names
-from tourledger.functions.rules import PAYLOAD_FORMS, from_payload, listed_spelling, payload_type_rule
+from tourledger.functions.rules import (
+    PAYLOAD_FORMS,
+    from_payload,
+    listed_spelling,
+    payload_type_rule,
+)
 from tourledger.functions.text import fold
 from tourledger.model.fields import Kind
 from tourledger.model.tables import REQUEST_TABLES
@@ -124,7 +129,9 @@ def check_unique_keys(spark: SparkSession, source: Source) -> DataFrame:
 
     slot = ["table_name", "column_name", "value"]
     held = union_all(
-        unique_values(tables[t.name], [t[t.key], *t.unique_fields], F.lit(t.name).alias("table_name"))
+        unique_values(
+            tables[t.name], [t[t.key], *t.unique_fields], F.lit(t.name).alias("table_name")
+        )
         for t in REQUEST_TABLES
     )
     clashes = (

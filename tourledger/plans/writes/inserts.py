@@ -13,7 +13,14 @@ from tourledger.operators.changes import inserted_rows, number_requests, with_ne
 from tourledger.operators.conform import apply_generated
 from tourledger.operators.constraints import add_reasons, check_unique
 from tourledger.operators.frames import concurrently, union_all
-from tourledger.operators.requests import INSERT, REQUEST_ORDER, insert_requests, requests_for, with_texts, with_values
+from tourledger.operators.requests import (
+    INSERT,
+    REQUEST_ORDER,
+    insert_requests,
+    requests_for,
+    with_texts,
+    with_values,
+)
 from tourledger.plans.writes.batch import WriteBatch
 from tourledger.sources.files import materialize
 from tourledger.sources.store import Location, Source, Store, StoreSource, open_store, open_tables
@@ -75,7 +82,10 @@ def checked_append(batch: WriteBatch, strict: bool, now: datetime) -> DataFrame:
     repeats = check_unique(valid, unique, REQUEST_ORDER, batch.stored_rows())
     judged, last_key = concurrently(
         store.spark,
-        [lambda: materialize(add_reasons(screened, repeats, "request_id", "duplicate")), batch.last_key],
+        [
+            lambda: materialize(add_reasons(screened, repeats, "request_id", "duplicate")),
+            batch.last_key,
+        ],
     )
     if strict and (refused := judged.where(F.size("reasons") > 0).count()):
         raise RejectedInput(f"{refused} inserts for {table.name} break a rule, so none was written")
@@ -113,7 +123,9 @@ def checked_append_invoices(
     now: datetime = NOW,
 ) -> DataFrame:
     """Append new invoices under all constraints; no key or invoice number is ever stored twice."""
-    outcomes = checked_append(WriteBatch(open_store(spark, source, output), INVOICES, INSERT), strict, now)
+    outcomes = checked_append(
+        WriteBatch(open_store(spark, source, output), INVOICES, INSERT), strict, now
+    )
     return apply_generated(outcomes, INVOICES).select(
         "request_id",
         "outcome",

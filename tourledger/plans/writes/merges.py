@@ -49,7 +49,9 @@ def merge_requests(batch: WriteBatch, now: datetime) -> DataFrame:
     inserts = with_new_keys(screened.where(is_valid & is_insert), batch.last_key())
     aimed = inserts.unionByName(screened.where(is_valid & ~is_insert))
     traced = materialize(refuse_misdirected(aimed, stored, table))
-    rows = apply_changes(stored, materialize(net_changes(traced.where(is_valid), table)), table, now)
+    rows = apply_changes(
+        stored, materialize(net_changes(traced.where(is_valid), table)), table, now
+    )
     return batch.commit(batch.store.replace, rows, traced.unionByName(screened.where(~is_valid)))
 
 
@@ -84,7 +86,9 @@ def merge_hotel_requests(
     a rule or find their row in the wrong state go to ``quarantined_requests``.
     """
     batch = WriteBatch(open_store(spark, source, output), STAYS, INSERT, UPDATE, DELETE)
-    origin = F.when(F.col("was_inserted"), "inserted").when(F.col("requests_applied") > 0, "updated")
+    origin = F.when(F.col("was_inserted"), "inserted").when(
+        F.col("requests_applied") > 0, "updated"
+    )
     return apply_generated(merge_requests(batch, now), STAYS).select(
         "hotel_id",
         origin.otherwise("stored").alias("origin"),

@@ -53,7 +53,9 @@ def read_export_folder(
     described = files.select(
         "path", F.col("header.record_text").alias("header_line"), _file_name().alias("file_name")
     ).withColumn("export_kind", _export_kind(kinds or {}))
-    return lookup(records.where("NOT starts_file"), described, ["path"]).select(EXPORT_RECORDS.columns)
+    return lookup(records.where("NOT starts_file"), described, ["path"]).select(
+        EXPORT_RECORDS.columns
+    )
 
 
 def write_export_folder(records: DataFrame, folder: Location) -> None:
@@ -64,7 +66,9 @@ def write_export_folder(records: DataFrame, folder: Location) -> None:
     parts = records.select(
         F.url_encode("export_kind").alias("export_kind"),
         F.url_encode("file_name").alias("file_name"),
-        F.format_string("%013d-%s", F.expr(f"source_id div {_RECORDS_PER_PART}"), header).alias("part"),
+        F.format_string(
+            "%013d-%s", F.expr(f"source_id div {_RECORDS_PER_PART}"), header
+        ).alias("part"),
         "header_line",
         "source_id",
         F.coalesce("record_text", F.lit("")).alias("line"),
@@ -77,7 +81,7 @@ def write_export_folder(records: DataFrame, folder: Location) -> None:
 
 
 def _read_lines(spark: SparkSession, folder: Location) -> DataFrame:
-    """Each line with its place and whether it ends in quotes if it starts outside or inside them."""
+    """Each line, its place, and whether it ends in quotes if it starts outside or inside them."""
     line = F.col("value")
     return spark.read.text(os.fspath(folder), lineSep="\n", recursiveFileLookup=True).select(
         line.alias("line"),
@@ -133,9 +137,12 @@ def _placed_lines(lines: DataFrame) -> DataFrame:
     counted = entered.withColumns(
         {"records_before": F.sum(begun).over(in_file) - begun, "folder": F.lit(0)}
     )
-    offsets = over_large_groups(
+    summed = over_large_groups(
         counted, ["folder"], ["path", "block"], through=running_sum(F.col("lines"))
-    ).selectExpr("path", "block", "entered_inside", "records_before", "through - lines AS lines_before")
+    )
+    offsets = summed.selectExpr(
+        "path", "block", "entered_inside", "records_before", "through - lines AS lines_before"
+    )
 
     state = F.col("entered_inside")
     return lines.join(materialize(offsets), ["path", "block"]).select(

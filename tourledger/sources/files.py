@@ -60,7 +60,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """On leaving, remove what ``materialize`` wrote inside, so that a long run does not pile it up."""
+    """On leaving, remove what ``materialize`` wrote inside, so that it does not pile up."""
     made = []
     token = _scratch_in_scope.set(made)
     try:

@@ -38,7 +38,9 @@ class _Batch(NamedTuple):
 class Store:
     """The tables in one folder, or in several laid over each other; writes go to the last."""
 
-    def __init__(self, spark: SparkSession, *folders: str | os.PathLike, hidden: Sequence[str] = ()):
+    def __init__(
+        self, spark: SparkSession, *folders: str | os.PathLike, hidden: Sequence[str] = ()
+    ):
         self.spark = spark
         self.folders = tuple(dict.fromkeys(os.fspath(folder).rstrip("/") for folder in folders))
         self._hidden = hidden

@@ -70,7 +70,9 @@ def stream_user_sessions(
     )
 
     def merged(spans: DataFrame) -> DataFrame:
-        return merge_sessions(spans, "user_id", timedelta(minutes=pause_minutes), ["entries", "deletes"])
+        return merge_sessions(
+            spans, "user_id", timedelta(minutes=pause_minutes), ["entries", "deletes"]
+        )
 
     def write(batch: DataFrame, label: str) -> None:
         changes = merged(batch)
@@ -108,7 +110,9 @@ def _cancellations(entries: DataFrame) -> DataFrame:
         return F.try_element_at(side, status_field())
 
     table_name = F.col("table_name")
-    kind = F.coalesce(*(F.when(table_name == t.name, TYPES_BY_TABLE[t][0]) for t in (AIR, STAYS, RIDES)))
+    kind = F.coalesce(
+        *(F.when(table_name == t.name, TYPES_BY_TABLE[t][0]) for t in (AIR, STAYS, RIDES))
+    )
     updates = entries.where((F.col("change_kind") == UPDATE) & kind.isNotNull())
     return (
         with_images(updates, "old", "new")

@@ -51,7 +51,13 @@ def stream_invoice_updates(
     feed.run_into(INVOICE_SETTINGS, requests_for(feed.rows, [INVOICES], UPDATE), write)
     touched = store[INVOICES.name].join(store.read(INVOICE_SETTINGS, _KEY), _KEY)
     return apply_generated(touched, INVOICES).select(
-        *_KEY, "status", "due_date", "total_amount", "paid_amount", "balance_due", "last_requested_at"
+        *_KEY,
+        "status",
+        "due_date",
+        "total_amount",
+        "paid_amount",
+        "balance_due",
+        "last_requested_at",
     )
 
 

@@ -50,7 +50,7 @@ class Feed:
         """Call ``handle`` with each micro-batch of a stream and the label to write it under."""
 
         def handle_batch(batch: DataFrame, number: int) -> None:
-            # The query keeps its id across restarts, but a new checkpoint counts from 0 under another.
+            # The id survives restarts; a new checkpoint counts from 0 again, under another id.
             query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
             with scratch_scope():
                 handle(batch, f"{name}-{query_id}-{number}")
