@@ -37,7 +37,7 @@ def test_names_and_emails_are_stripped_of_unicode_white_space(check):
 def test_folding_ignores_case_and_accents_but_not_white_space(check):
     decomposed = "E\N{COMBINING ACUTE ACCENT}"
     expected = {"ÑANDREVO": "nandrevo", decomposed: "e", "Straße": "strasse", "A\xa0b ": "a\xa0b "}
-    check(text.fold, {**expected, "機材🎸": "機材🎸", None: None})
+    check(text.fold, {**expected, "İzmir": "izmir", "機材🎸": "機材🎸", None: None})
 
 
 def test_name_tokens_are_sorted_and_keep_repeats(check):
@@ -134,6 +134,12 @@ def test_a_payload_is_exactly_one_json_object(check):
     check(payloads.payload_values, readable | dict.fromkeys(unreadable))
 
 
+def test_a_json_number_counts_as_its_own_text(check):
+    numbers = '{"a": 12345678.50, "b":"at 1:2\\":3", "c":-1e3, "d":true}'
+    expected = {"a": "12345678.50", "b": 'at 1:2":3', "c": "-1e3", "d": "true"}
+    check(payloads.payload_values, {numbers: expected, '{"a":01}': None, '{"a":1.}': None})
+
+
 def test_id_lists_hold_whole_numbers_and_nulls(check):
     unusable = ["[1,]", "[01]", "[1.0]", '["1"]', "[[1]]", "[99999999999999999999]", "1"]
     check(payloads.id_list, {"[ ]": [], "[-1, null]": [-1, None]} | dict.fromkeys(unusable))

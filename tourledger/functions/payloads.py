@@ -8,6 +8,9 @@ from tourledger.functions.text import matches
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _SPACE = r"[ \t\r\n]*+"
 _ID = rf"{_SPACE}(?:null|-?(?:0|[1-9]\d*+)){_SPACE}"
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
+_NEXT_NUMBER = rf'\G((?:[^":]++|{_STRING}|:(?!{_SPACE}{_NUMBER}))*+:{_SPACE})({_NUMBER})'
 
 
 def _with_end_mark(text: Column | str, sql_type: str) -> Column:
@@ -32,7 +35,10 @@ def is_json(text: Column | str) -> Column:
 
 def payload_values(payload: Column | str) -> Column:
     """A JSON object as a map from name to text; null if the payload is unreadable."""
-    return json_value(payload, "map<string,string>")
+    # Read as a string, a JSON number would pass through a double and lose its spelling.
+    quoted = F.regexp_replace(payload, _NEXT_NUMBER, '$1"$2"')
+    may_have_number = F.regexp_like(payload, F.lit(rf'"{_SPACE}:{_SPACE}[-\d]'))
+    return json_value(F.coalesce(F.when(may_have_number, quoted), payload), "map<string,string>")
 
 
 def names(values: Column | str, name: Column | str) -> Column:

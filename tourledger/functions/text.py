@@ -16,8 +16,8 @@ _ACCENT = "[\N{COMBINING GRAVE ACCENT}-\N{COMBINING LATIN SMALL LETTER X}]"
 
 
 def _plain_letters() -> dict[str, str]:
-    """Each accented lower-case Latin, Greek and Cyrillic letter with its bare form."""
-    letters = filter(str.islower, map(chr, range(0xC0, 0x2000)))
+    """Each accented upper-case Latin, Greek and Cyrillic letter with its bare form."""
+    letters = filter(str.isupper, map(chr, range(0xC0, 0x2000)))
     bare = {letter: re.sub(_ACCENT, "", unicodedata.normalize("NFD", letter)) for letter in letters}
     return {letter: base for letter, base in bare.items() if len(base) == 1 and base != letter}
 
@@ -51,8 +51,8 @@ def fold(text: Column | str) -> Column:
     The key is an ordinary string, so joins and aggregations on it stay hash-based. A Unicode
     collation would also equate a space with a no-break space, and white space has to count.
     """
-    caseless = F.lower(F.regexp_replace(F.upper(text), _ACCENT, ""))
-    plain = F.translate(caseless, "".join(_PLAIN_LETTERS), "".join(_PLAIN_LETTERS.values()))
+    bare = F.translate(F.upper(text), "".join(_PLAIN_LETTERS), "".join(_PLAIN_LETTERS.values()))
+    plain = F.lower(F.regexp_replace(bare, _ACCENT, ""))
     return F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(plain)
 
 

@@ -13,7 +13,7 @@ from tourledger.functions.text import fold, string_array
 from tourledger.model.fields import Field, Kind, Table
 from tourledger.model.tables import OPTIONAL_TABLES, STORE_TABLES, TABLES
 from tourledger.operators.frames import union_all
-from tourledger.operators.lookups import lookup
+from tourledger.operators.lookups import found_in, lookup
 from tourledger.sources.store import Tables
 
 WHOLE_ROW = "*"
@@ -95,7 +95,7 @@ def check_unique(
     holders = claims.withColumn("is_stored", F.lit(False))
     if stored is not None:
         held = unique_values(stored, fields).withColumn("is_stored", F.lit(True))
-        holders = union_all([holders, held.join(claims, slot, "left_semi")])
+        holders = union_all([holders, found_in(held, claims, slot)])
     owners = holders.groupBy(*slot).agg(
         F.when(~F.max("is_stored"), F.min("claimant")).alias("owner"), F.count("*").alias("holders")
     )

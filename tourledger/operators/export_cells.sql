@@ -6,5 +6,6 @@ SELECT source_id, file_name, export_kind, header_name,
         '', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND', '1.#QNAN',
         '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan', 'null'
     ), NULL, field_text) AS cell_text
-FROM (SELECT *, unnest(list_distinct(headers)) AS header_name FROM split_records WHERE NOT malformed)
+FROM (SELECT *, unnest(list_distinct(headers)) AS header_name FROM split_records
+    WHERE NOT malformed)
 QUALIFY count(cell_text) OVER (PARTITION BY source_id) > 0

@@ -4,9 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tourledger.operators.frames import union_all
-from tourledger.operators.lookups import lookup
+from tourledger.operators.lookups import found_in, lookup
 from tourledger.sources.files import materialize
 
+# The results of more passes than this are merged, to keep the plan of the next pass small.
+_WIDEST_UNION = 8
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For undirected edges in two columns: each ``node`` with the lowest one it connects to.
@@ -60,34 +63,29 @@ def shortest_paths(edges: DataFrame, origins: DataFrame) -> DataFrame:
     node.
     """
     moves = edges.withColumn("length", F.lit(1).cast("bigint"))
-    forced = edges.groupBy("source").agg(
-        F.min("target").alias("target"), F.count("*").alias("length")
-    )
-    leaps = forced.where("length = 1")
-    longest_path = edges.count()
+    exits = edges.groupBy("source").agg(F.min("target").alias("target"), F.count("*").alias("ways"))
+    leaps = exits.where("ways = 1").selectExpr("source", "target", "1L AS length")
+    doublings_left = edges.count().bit_length()
 
-    first_steps = edges.join(origins, F.col("source") == F.col("origin"))
-    frontier = materialize(first_steps.selectExpr("origin", "target AS node", "1L AS steps"))
+    first_steps = edges.selectExpr("source AS origin", "target AS node", "1L AS steps")
+    frontier = materialize(found_in(first_steps, origins, ["origin"]))
     found = [frontier]
-    leap_length = 1
     while not frontier.isEmpty():
-        if leap_length < longest_path:
-            leaps, leap_length = materialize(_doubled(leaps)), 2 * leap_length
+        if doublings_left:
+            leaps = materialize(_doubled(leaps))
             moves = moves.unionByName(leaps)
-            if leaps.isEmpty():
-                leap_length = longest_path
+            doublings_left = 0 if leaps.isEmpty() else doublings_left - 1
         frontier = materialize(_improved(frontier, moves, union_all(found)))
         found.append(frontier)
-        if len(found) > 8:
+        if len(found) > _WIDEST_UNION:
             found = [materialize(_shortest(union_all(found)))]
     return _shortest(union_all(found))
 
 
 def _doubled(leaps: DataFrame) -> DataFrame:
     onward = leaps.selectExpr("source AS target", "target AS landing")
-    return leaps.join(onward, "target").selectExpr(
-        "source", "landing AS target", "2 * length AS length"
-    )
+    chained = lookup(leaps, onward, ["target"], "inner")
+    return chained.selectExpr("source", "landing AS target", "2 * length AS length")
 
 
 def _shortest(paths: DataFrame) -> DataFrame:

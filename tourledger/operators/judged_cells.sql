@@ -12,6 +12,7 @@ SELECT source_id, file_name, export_kind, column_name,
     if(parent_table IS NOT NULL AND id IS NULL, 'required', rule) AS rule
 FROM resolved
 UNION ALL
-SELECT source_id, file_name, export_kind, 'client_id', client_id::VARCHAR, if(id IS NULL, 'required', NULL)
+SELECT source_id, file_name, export_kind, 'client_id', client_id::VARCHAR,
+    if(id IS NULL, 'required', NULL)
 FROM resolved
 WHERE export_kind = 'credits' AND column_name = 'traveler_id'

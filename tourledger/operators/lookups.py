@@ -23,6 +23,19 @@ def lookup(rows: DataFrame, index: DataFrame, on: Sequence[str], how: str = "lef
     return rows.join(index.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
+def found_in(rows: DataFrame, others: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The rows whose key occurs in ``others``; null keys match each other.
+
+    Spark cannot split the right side of a semi join, so a key that is hot there is reduced first.
+    """
+    return lookup(rows, others.select(*on).distinct(), on, "left_semi")
+
+
+def missing_from(rows: DataFrame, others: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The rows that ``found_in`` leaves out."""
+    return lookup(rows, others.select(*on).distinct(), on, "left_anti")
+
+
 def client_names(tables: Tables) -> DataFrame:
     """``client_id`` and ``client_name`` of every client."""
     return tables["client_accounts"].selectExpr("cid AS client_id", "client_name")

@@ -7,7 +7,8 @@ WITH stripped AS (
             AS amount,
         regexp_extract(
             stripped,
-            '^(\d{4}-\d\d-\d\d|\d\d?/\d\d?/\d{4}|[A-Za-z]+ \d\d?, \d{4}|\d\d[A-Za-z]{3}\d{4})([ T]|$)',
+            '^(\d{4}-\d\d-\d\d|\d\d?/\d\d?/\d{4}|[A-Za-z]+ \d\d?, \d{4}'
+                || '|\d\d[A-Za-z]{3}\d{4})([ T]|$)',
             1
         ) AS day
     FROM export_cells
@@ -19,6 +20,7 @@ SELECT * EXCLUDE (amount, day),
         WHEN regexp_full_match(stripped, '(?i)(0?[1-9]|1[0-2]):[0-5]\d ?[ap]m')
             THEN strptime(upper(replace(stripped, ' ', '')), '%I:%M%p')::TIME
     END::VARCHAR AS as_time,
-    if(regexp_full_match(amount, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?'), amount, NULL) AS as_money,
+    if(regexp_full_match(amount, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?'), amount, NULL)
+        AS as_money,
     if(regexp_full_match(stripped, '[+-]?\d+'), stripped, NULL) AS as_int
 FROM stripped

@@ -12,7 +12,8 @@ WITH given AS (
             WHEN kind IN ('bigint', 'int') THEN regexp_full_match(text, '-?\d+')
             WHEN kind IN ('money', 'percent') THEN regexp_full_match(text, '-?\d+(\.\d+)?')
             WHEN kind = 'date'
-                THEN regexp_full_match(text, '\d{4}-\d\d-\d\d') AND try_cast(text AS DATE) IS NOT NULL
+                THEN regexp_full_match(text, '\d{4}-\d\d-\d\d')
+                    AND try_cast(text AS DATE) IS NOT NULL
             WHEN kind = 'time' THEN regexp_full_match(text, '([01]\d|2[0-3])(:[0-5]\d){2}')
             WHEN kind = 'boolean' THEN text IN ('true', 'false')
             ELSE true

@@ -12,7 +12,8 @@ WITH lines AS (
     FROM lines
     WHERE regexp_full_match(line || ',', '(("([^"]|"")*"|[^",\r\n]*),)+')
 )
-SELECT e.*, h.fields AS headers, r.fields, coalesce(len(r.fields) > len(h.fields), true) AS malformed
+SELECT e.*, h.fields AS headers, r.fields,
+    coalesce(len(r.fields) > len(h.fields), true) AS malformed
 FROM export_records e
 LEFT JOIN split h ON h.source_id = e.source_id AND h.part = 'header'
 LEFT JOIN split r ON r.source_id = e.source_id AND r.part = 'record'

@@ -1,7 +1,8 @@
 -- uses: audit_values
 WITH later AS (
     SELECT * FROM audit_log
-    WHERE table_name = 'hotel_transient_bookings' AND changed_at > TIMESTAMPTZ '2025-04-15 00:00:00+00'
+    WHERE table_name = 'hotel_transient_bookings'
+        AND changed_at > TIMESTAMPTZ '2025-04-15 00:00:00+00'
 ), undone AS (
     SELECT record_id AS hotel_id, count(*) AS entries,
         first(change_kind ORDER BY changed_at, log_id) AS first_kind

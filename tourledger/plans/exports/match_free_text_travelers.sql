@@ -8,7 +8,8 @@ WITH named AS (
     WHERE n.export_kind = 'other' AND n.header_name = 'NAME' AND n.cell_text IS NOT NULL
 )
 SELECT source_id, name_text, n.client_id, count(t.traveler_id) AS candidates,
-    CASE candidates WHEN 0 THEN 'unmatched' WHEN 1 THEN 'matched' ELSE 'ambiguous' END AS match_status,
+    CASE candidates WHEN 0 THEN 'unmatched' WHEN 1 THEN 'matched'
+        ELSE 'ambiguous' END AS match_status,
     if(candidates = 1, max(t.traveler_id), NULL) AS traveler_id
 FROM named n
 LEFT JOIN named_travelers t ON t.client_id = n.client_id AND len(tokens) > 0

@@ -16,6 +16,7 @@ from tourledger.operators.lookups import (
     client_names,
     lookup,
     match_traveler_name,
+    missing_from,
     name_index,
     resolve_client,
     resolve_traveler,
@@ -82,7 +83,7 @@ def suggest_name_corrections(
     stored = _stored_names(tables)
     cleaned = clean_name("name_text").alias("text")
     exported = _exported_names(export_records(spark, tables, exports))
-    unknown = exported.join(stored.select(*_NAME).distinct(), _NAME, "left_anti")
+    unknown = missing_from(exported, stored, _NAME)
     typed = materialize(unknown.select(*_NAME, cleaned))
     known = materialize(
         name_index(stored.select("*", cleaned), ["entity", "text"], "id", "name_text")

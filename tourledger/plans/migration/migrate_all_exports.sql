@@ -5,11 +5,13 @@ WITH kinds (load_order, export_kind, stored) AS (
     UNION ALL SELECT 3, 'travelers', count(*) FROM travelers
     UNION ALL SELECT 4, 'air', count(*) FROM air_bookings
     UNION ALL SELECT 5, 'hotel_transient', count(*) FROM hotel_transient_bookings
-    UNION ALL SELECT 6, 'hotel_group', count(*) FROM service_bookings WHERE booking_type = 'Group Hotel'
+    UNION ALL SELECT 6, 'hotel_group', count(*) FROM service_bookings
+        WHERE booking_type = 'Group Hotel'
     UNION ALL SELECT 7, 'other', count(*) FROM service_bookings WHERE booking_type = 'Other'
     UNION ALL SELECT 8, 'credits', count(*) FROM passenger_credits
     UNION ALL SELECT 9, 'chauffeur', count(*) FROM chauffeur_bookings
-    UNION ALL SELECT 10, 'rental_cars', count(*) FROM service_bookings WHERE booking_type = 'Rental Car'
+    UNION ALL SELECT 10, 'rental_cars', count(*) FROM service_bookings
+        WHERE booking_type = 'Rental Car'
 ), outcomes AS (
     SELECT export_kind, CASE
         WHEN export_kind = 'air' AND list_has_any(headers, ['Hotel', 'Net Rate', 'Gross Rate'])

@@ -1,6 +1,7 @@
 -- uses: judged_cells
 SELECT * FROM (
-    SELECT source_id, file_name, export_kind, column_name, rule FROM judged_cells WHERE rule IS NOT NULL
+    SELECT source_id, file_name, export_kind, column_name, rule FROM judged_cells
+        WHERE rule IS NOT NULL
     UNION ALL
     SELECT source_id, file_name, export_kind, '*', 'malformed'
     FROM split_records

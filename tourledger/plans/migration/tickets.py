@@ -10,14 +10,16 @@ from tourledger.model.exports import LAYOUTS
 from tourledger.model.tables import AIR
 from tourledger.operators.conform import touch
 from tourledger.operators.frames import concurrently, union_all
+from tourledger.operators.lookups import found_in, missing_from
 from tourledger.operators.staging import ACCEPTED, loaded_fields, rejected_records
 from tourledger.plans.migration.loader import QUARANTINE, deliveries, new_rows, prepare
 from tourledger.sources.export_folder import export_records
 from tourledger.sources.files import materialize
 from tourledger.sources.store import Location, StoreSource, open_store
 
-_LAYOUT = LAYOUTS["air"].requiring("ticket_number")
-_CORRECTED = [field.name for field in loaded_fields(_LAYOUT) if field.name != "ticket_number"]
+_NUMBER = ["ticket_number"]
+_LAYOUT = LAYOUTS["air"].requiring(*_NUMBER)
+_CORRECTED = [field.name for field in loaded_fields(_LAYOUT) if field.name not in _NUMBER]
 
 
 def upsert_air_exports(
@@ -42,7 +44,7 @@ def upsert_air_exports(
     winners = materialize(_latest_per_ticket(staged))
 
     stored = store[AIR.name]
-    unseen = winners.join(stored.select("ticket_number").distinct(), "ticket_number", "left_anti")
+    unseen = missing_from(winners, found_in(stored, winners, _NUMBER), _NUMBER)
     inserted = new_rows(unseen, delivery, last_key, now).withColumn("outcome", F.lit("inserted"))
     merged = union_all([_corrected(stored, winners, now), inserted])
     written, _ = concurrently(

@@ -15,6 +15,7 @@ WITH checked AS (
 )
 SELECT booking_type, booking_id, finding, client_id, service_date
 FROM checked UNPIVOT (applies FOR finding IN (
-    traveler_of_other_client, invoice_of_other_client, ends_before_start, unknown_additional_traveler
+    traveler_of_other_client, invoice_of_other_client, ends_before_start,
+        unknown_additional_traveler
 ))
 WHERE applies

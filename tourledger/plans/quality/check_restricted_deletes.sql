@@ -1,6 +1,7 @@
 -- uses: stored_values
 WITH doomed AS (
-    SELECT 'client_accounts' AS parent_table, cid AS parent_id FROM client_accounts WHERE status = 'Former'
+    SELECT 'client_accounts' AS parent_table, cid AS parent_id FROM client_accounts
+        WHERE status = 'Former'
     UNION ALL
     SELECT 'travelers', traveler_id FROM travelers JOIN client_accounts ON cid = client_id
     WHERE status = 'Former'

@@ -10,7 +10,8 @@ SELECT 'hotel_transient_bookings', hotel_id, 'number_of_nights', NULL,
     (check_out_date - check_in_date)::DECIMAL(11, 2)
 FROM hotel_transient_bookings
 UNION ALL
-SELECT 'service_bookings', booking_id, 'number_of_nights', NULL, (end_date - start_date)::DECIMAL(11, 2)
+SELECT 'service_bookings', booking_id, 'number_of_nights', NULL,
+    (end_date - start_date)::DECIMAL(11, 2)
 FROM service_bookings WHERE booking_type = 'Group Hotel'
 UNION ALL
 SELECT 'invoices', invoice_id, 'balance_due', NULL, total_amount - paid_amount FROM invoices

@@ -5,7 +5,8 @@ WITH stored AS (
     UNION ALL SELECT 'client_accounts', cid, to_json(t) FROM client_accounts t
     UNION ALL SELECT 'travelers', traveler_id, to_json(t) FROM travelers t
     UNION ALL SELECT 'air_bookings', air_id, to_json(t) FROM air_bookings t
-    UNION ALL SELECT 'hotel_transient_bookings', hotel_id, to_json(t) FROM hotel_transient_bookings t
+    UNION ALL SELECT 'hotel_transient_bookings', hotel_id, to_json(t)
+        FROM hotel_transient_bookings t
     UNION ALL SELECT 'chauffeur_bookings', chauffeur_id, to_json(t) FROM chauffeur_bookings t
     UNION ALL SELECT 'service_bookings', booking_id, to_json(t) FROM service_bookings t
     UNION ALL SELECT 'passenger_credits', credit_id, to_json(t) FROM passenger_credits t

@@ -8,7 +8,8 @@ WITH codes AS (
     SELECT booking_type AS record_type, booking_id AS record_id, matched_column, client_id,
         service_date AS record_date, text
     FROM bookings UNPIVOT (
-        text FOR matched_column IN (airline_confirmation, ticket_number, gds_pnr, confirmation_number)
+        text FOR matched_column
+            IN (airline_confirmation, ticket_number, gds_pnr, confirmation_number)
     )
     UNION ALL
     SELECT 'Invoice', invoice_id, 'invoice_number', client_id, invoice_date, invoice_number

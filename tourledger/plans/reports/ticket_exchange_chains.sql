@@ -5,7 +5,8 @@ WITH RECURSIVE steps AS (
     JOIN air_bookings b ON b.air_id = used_for_booking_id AND b.air_id != a.air_id
     WHERE c.status = 'Used'
 ), walks AS (
-    SELECT source AS origin, [target] AS path FROM steps WHERE source NOT IN (SELECT target FROM steps)
+    SELECT source AS origin, [target] AS path FROM steps
+        WHERE source NOT IN (SELECT target FROM steps)
     UNION ALL
     SELECT origin, list_append(path, target)
     FROM walks JOIN steps ON source = path[-1] AND NOT list_contains(path, target)

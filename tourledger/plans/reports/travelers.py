@@ -1,6 +1,8 @@
 """Reports on travelers: itineraries, passports and loyalty programs."""
 
 from datetime import date, timedelta
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -67,14 +69,13 @@ def expiring_passports(
 
     ``has_other_valid_passport`` says that the traveler's other passport outlasts the window.
     """
+    first, last = F.lit(today), F.lit(today + timedelta(days))
+    # Asked of the stored columns, the condition reaches the scan; asked of the slots, it would not.
+    is_due = reduce(or_, (F.col(name).between(first, last) for name in _EXPIRATIONS))
+    holders = {"travelers": open_tables(spark, source)["travelers"].where(is_due)}
     slots = numbered("passport_{slot}_{name}", PASSPORT_SLOTS, ["country", "expiration_date"])
-    outlasts = (F.greatest(*_EXPIRATIONS) > F.lit(today + timedelta(days))).eqNullSafe(True)
-    passports = traveler_names(
-        open_tables(spark, source),
-        "client_id",
-        outlasts.alias("has_other_valid_passport"),
-        F.inline(filled_slots(slots)),
-    )
+    outlasts = (F.greatest(*_EXPIRATIONS) > last).alias("has_other_valid_passport")
+    passports = traveler_names(holders, "client_id", outlasts, F.inline(filled_slots(slots)))
     return within_next_days(passports, "expiration_date", today, days).select(
         "traveler_id",
         "slot",

@@ -39,6 +39,7 @@ WITH profiles AS (
         (SELECT to_json(c) FROM (SELECT count(COLUMNS(*)) FROM audit_log) c)
     FROM audit_log
 )
-SELECT table_name, column_name, row_count, row_count - (filled ->> column_name)::BIGINT AS null_count,
+SELECT table_name, column_name, row_count,
+    row_count - (filled ->> column_name)::BIGINT AS null_count,
     min_key, max_key
 FROM (SELECT *, unnest(json_keys(filled)) AS column_name FROM profiles)

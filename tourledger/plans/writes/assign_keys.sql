@@ -1,10 +1,12 @@
 -- uses: requests, stored_keys, column_rules
 WITH inserts AS (
     SELECT * FROM requests
-    WHERE change_kind = 'INSERT' AND table_name IN (SELECT target FROM column_rules WHERE takes_requests)
+    WHERE change_kind = 'INSERT'
+        AND table_name IN (SELECT target FROM column_rules WHERE takes_requests)
 ), highest AS (
     SELECT table_name, greatest(0, max(id)) AS last_key
-    FROM (SELECT table_name, id FROM stored_keys UNION ALL SELECT table_name, record_id FROM inserts)
+    FROM (SELECT table_name, id FROM stored_keys UNION ALL SELECT table_name, record_id
+        FROM inserts)
     GROUP BY ALL
 )
 SELECT request_id, table_name,

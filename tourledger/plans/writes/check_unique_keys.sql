@@ -3,7 +3,8 @@ WITH claims AS (
     SELECT request_id, table_name, column_name, record_id::VARCHAR AS claimed
     FROM requests
     JOIN column_rules ON target = table_name AND is_key
-    WHERE change_kind = 'INSERT' AND table_name IN (SELECT target FROM column_rules WHERE takes_requests)
+    WHERE change_kind = 'INSERT'
+        AND table_name IN (SELECT target FROM column_rules WHERE takes_requests)
     UNION ALL
     SELECT request_id, table_name, column_name, strip_accents(lower(text))
     FROM request_values

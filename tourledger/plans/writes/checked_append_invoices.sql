@@ -19,11 +19,13 @@ WITH inserts AS (
     SELECT request_id,
         coalesce(
             record_id,
-            greatest(0, (SELECT max(invoice_id) FROM invoices), (SELECT max(record_id) FROM inserts))
+            greatest(0, (SELECT max(invoice_id) FROM invoices),
+                (SELECT max(record_id) FROM inserts))
                 + row_number() OVER (PARTITION BY record_id ORDER BY turn)
         ) AS invoice_id,
         v['client_id']::BIGINT AS client_id, v['invoice_number'] AS invoice_number,
-        v['invoice_date']::DATE AS invoice_date, v['due_date']::DATE AS due_date, v['status'] AS status,
+        v['invoice_date']::DATE AS invoice_date, v['due_date']::DATE AS due_date,
+            v['status'] AS status,
         v['total_amount']::DECIMAL(10, 2) AS total_amount,
         v['paid_amount']::DECIMAL(10, 2) AS paid_amount, total_amount - paid_amount AS balance_due,
         v['currency'] AS currency, v['payment_terms']::INT AS payment_terms

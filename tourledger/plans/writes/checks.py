@@ -15,7 +15,7 @@ from tourledger.model.fields import Kind
 from tourledger.model.tables import REQUEST_TABLES
 from tourledger.operators.constraints import WHOLE_ROW, parent_keys, unique_values
 from tourledger.operators.frames import compute_once, constant_table, union_all
-from tourledger.operators.lookups import lookup
+from tourledger.operators.lookups import found_in, lookup
 from tourledger.operators.requests import (
     INSERT,
     UPDATE,
@@ -135,7 +135,7 @@ def check_unique_keys(spark: SparkSession, source: Source) -> DataFrame:
         for t in REQUEST_TABLES
     )
     clashes = (
-        union_all([claims, held.join(claims, slot, "left_semi")])
+        union_all([claims, found_in(held, claims, slot)])
         .groupBy(*slot)
         .agg(
             F.count_if(F.isnull("request_id")).alias("stored_rows"),

@@ -29,6 +29,8 @@ from tourledger.sources.store import Location, Tables
 # A quote that is still open after this many lines is taken never to close.
 _LONGEST_RECORD_LINES = 100_000
 _RECORDS_PER_PART = 1_000_000
+_FILE_COLUMNS = ("file_name", "export_kind", "exported_at")
+_RECORDS_BEGUN = "if(entered_inside, begun_inside, begun_outside)"
 _ENDS_IN_QUOTES = rf'(?:(?:"{QUOTED_TEXT}"|(?!"))[^,]*+,)*+"{QUOTED_TEXT}'
 
 
@@ -47,15 +49,10 @@ def read_export_folder(
     the lines of all files in path order. Lines that an unclosed quote runs together are kept as
     separate records, so that only the broken one is malformed.
     """
-    records = materialize(_joined_lines(_placed_lines(_read_lines(spark, folder))))
-    first = F.min(F.struct("source_id", "record_text")).alias("header")
-    files = records.where("starts_file").groupBy("path").agg(first)
-    described = files.select(
-        "path", F.col("header.record_text").alias("header_line"), _file_name().alias("file_name")
-    ).withColumn("export_kind", _export_kind(kinds or {}))
-    return lookup(records.where("NOT starts_file"), described, ["path"]).select(
-        EXPORT_RECORDS.columns
-    )
+    records = materialize(_joined_lines(_placed_lines(_read_lines(spark, folder), kinds or {})))
+    header_line = F.min_by("record_text", "source_id").alias("header_line")
+    headers = materialize(records.where("starts_file").groupBy("path").agg(header_line))
+    return records.where("NOT starts_file").join(headers, "path").select(EXPORT_RECORDS.columns)
 
 
 def write_export_folder(records: DataFrame, folder: Location) -> None:
@@ -111,18 +108,32 @@ def _ends_inside(entered_inside: Column | bool) -> Column:
     return F.when(_starts_inside(entered_inside), F.col("if_inside")).otherwise(F.col("if_outside"))
 
 
-def _placed_lines(lines: DataFrame) -> DataFrame:
-    """Give each line its ``source_id`` and the number of its ``record`` within the file."""
+def _placed_lines(lines: DataFrame, kinds: Mapping[str, str]) -> DataFrame:
+    """Give each line its file's name and kind, its ``source_id`` and its ``record`` number."""
     in_block = Window.partitionBy("path", "block").orderBy("number")
-    lines = materialize(
-        _with_history(lines, in_block).withColumns(
-            {
-                "number": F.row_number().over(in_block),
-                "begun_outside": F.count_if(~_starts_inside(False)).over(in_block),
-                "begun_inside": F.count_if(~_starts_inside(True)).over(in_block),
-            }
-        )
+    counts = {
+        "number": F.row_number().over(in_block),
+        "begun_outside": F.count_if(~_starts_inside(False)).over(in_block),
+        "begun_inside": F.count_if(~_starts_inside(True)).over(in_block),
+    }
+    lines = materialize(_with_history(lines, in_block).withColumns(counts))
+    blocks = _placed_blocks(lines).withColumn("file_name", _file_name())
+    blocks = materialize(blocks.withColumn("export_kind", _export_kind(kinds)))
+
+    state = F.col("entered_inside")
+    return lines.join(blocks, ["path", "block"]).select(
+        "path",
+        *_FILE_COLUMNS,
+        "line",
+        F.expr("lines_before + number").alias("source_id"),
+        F.expr("block = 0 AND number = 1").alias("starts_file"),
+        F.expr(f"records_before + {_RECORDS_BEGUN}").alias("record"),
+        (_starts_inside(state) | _ends_inside(state)).alias("is_partial"),
     )
+
+
+def _placed_blocks(lines: DataFrame) -> DataFrame:
+    """For each block: whether it starts in quotes, and the records and lines before it."""
     blocks = lines.groupBy("path", "block").agg(
         F.count("*").alias("lines"),
         F.max_by(_ends_inside(False), "number").alias("if_outside"),
@@ -130,31 +141,19 @@ def _placed_lines(lines: DataFrame) -> DataFrame:
         F.max("begun_outside").alias("begun_outside"),
         F.max("begun_inside").alias("begun_inside"),
     )
-
     in_file = Window.partitionBy("path").orderBy("block")
-    begun = F.expr("if(entered_inside, begun_inside, begun_outside)")
-    entered = _with_history(blocks, in_file).withColumn("entered_inside", _starts_inside(False))
-    counted = entered.withColumns(
-        {"records_before": F.sum(begun).over(in_file) - begun, "folder": F.lit(0)}
-    )
-    summed = over_large_groups(
-        counted, ["folder"], ["path", "block"], through=running_sum(F.col("lines"))
+    begun = F.expr(_RECORDS_BEGUN)
+    counted = (
+        _with_history(blocks, in_file)
+        .withColumn("entered_inside", _starts_inside(False))
+        .withColumns({"records_before": F.sum(begun).over(in_file) - begun, "folder": F.lit(0)})
     )
-    offsets = summed.selectExpr(
+    lines_so_far = running_sum(F.col("lines"))
+    summed = over_large_groups(counted, ["folder"], ["path", "block"], through=lines_so_far)
+    return summed.selectExpr(
         "path", "block", "entered_inside", "records_before", "through - lines AS lines_before"
     )
 
-    state = F.col("entered_inside")
-    return lines.join(materialize(offsets), ["path", "block"]).select(
-        "path",
-        "exported_at",
-        "line",
-        F.expr("lines_before + number").alias("source_id"),
-        F.expr("block = 0 AND number = 1").alias("starts_file"),
-        (F.col("records_before") + begun).alias("record"),
-        (_starts_inside(state) | _ends_inside(state)).alias("is_partial"),
-    )
-
 
 def _joined_lines(lines: DataFrame) -> DataFrame:
     """One row per record, with the ids of its first line and its ``record_text``."""
@@ -163,7 +162,7 @@ def _joined_lines(lines: DataFrame) -> DataFrame:
         return F.regexp_replace(text, r"\r\z", "")
 
     record = ["path", "record"]
-    own = ["source_id", "exported_at", "starts_file", "line"]
+    own = ["source_id", *_FILE_COLUMNS, "starts_file", "line"]
     partial = lines.where("is_partial")
     endless = partial.groupBy(*record).count().where(F.col("count") > _LONGEST_RECORD_LINES)
     gathered = (

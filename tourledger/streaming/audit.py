@@ -15,6 +15,7 @@ from tourledger.operators.bookings import (
 )
 from tourledger.operators.frames import union_all
 from tourledger.operators.intervals import merge_sessions
+from tourledger.operators.lookups import found_in
 from tourledger.operators.requests import DELETE, UPDATE
 from tourledger.plans.audit.activity import counts_by_kind
 from tourledger.plans.audit.history import status_field, with_images
@@ -78,7 +79,7 @@ def stream_user_sessions(
         changes = merged(batch)
         if USER_SESSIONS in store:
             fresh = materialize(changes)
-            old = materialize(store.read(USER_SESSIONS, key).join(fresh, "user_id", "left_semi"))
+            old = materialize(found_in(store.read(USER_SESSIONS, key), fresh, ["user_id"]))
             new = materialize(merged(old.unionByName(fresh)))
             absorbed = old.join(new, key, "left_anti").withColumn(IS_REMOVED, F.lit(True))
             changes = union_all([new.join(old, new.columns, "left_anti"), absorbed])
@@ -128,14 +129,14 @@ def _cancellations(entries: DataFrame) -> DataFrame:
 
 
 def _addressed(cancellations: DataFrame, tables: Tables) -> DataFrame:
-    # The semi join lets a small batch be broadcast, where the left join would shuffle all bookings.
+    # Narrowing the bookings to the batch first spares them a shuffle when the batch is small.
     key = list(BOOKING_KEY)
     stored = bookings(tables, "service_date", "client_id", types=FLIGHTS_STAYS_AND_RIDES)
     clients = tables["client_accounts"].selectExpr(
         "cid AS client_id", "primary_email AS client_email", "lead_agent_1 AS user_id"
     )
     parties = (
-        stored.join(cancellations, key, "left_semi")
+        found_in(stored, cancellations, key)
         .join(clients, "client_id", "left")
         .join(tables["app_users"].selectExpr("user_id", "email AS agent_email"), "user_id", "left")
     )

@@ -10,6 +10,7 @@ from tourledger.model.tables import INVOICES, WRITE_REQUESTS
 from tourledger.operators.changes import last_setting, overlay, was_moved
 from tourledger.operators.conform import apply_generated, touch
 from tourledger.operators.frames import concurrently
+from tourledger.operators.lookups import found_in
 from tourledger.operators.requests import UPDATE, refused_requests, requests_for, screen_requests
 from tourledger.plans.writes.batch import QUARANTINE
 from tourledger.sources.files import materialize
@@ -69,6 +70,6 @@ def _latest_settings(valid: DataFrame, before: Store) -> DataFrame:
     if INVOICE_SETTINGS not in before:
         return fresh
     touched = valid.selectExpr(f"record_id AS {INVOICES.key}")
-    earlier = before.read(INVOICE_SETTINGS, _KEY).join(touched, _KEY, "left_semi")
+    earlier = found_in(before.read(INVOICE_SETTINGS, _KEY), touched, _KEY)
     latest = (F.max(name).alias(name) for name in fresh.columns if name not in _KEY)
     return fresh.unionByName(earlier).groupBy(*_KEY).agg(*latest)

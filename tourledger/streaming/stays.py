@@ -10,7 +10,7 @@ from tourledger.model.exports import LAYOUTS
 from tourledger.model.tables import EXPORT_RECORDS, STAYS
 from tourledger.operators.conform import apply_generated
 from tourledger.operators.frames import concurrently
-from tourledger.operators.lookups import lookup
+from tourledger.operators.lookups import found_in, missing_from
 from tourledger.operators.staging import ACCEPTED, rejected_records
 from tourledger.plans.migration.loader import QUARANTINE, Delivery, new_rows, prepare
 from tourledger.sources.store import StoreSource
@@ -63,8 +63,8 @@ def stream_load_hotel_exports(
 def _unseen(staged: DataFrame, stored: DataFrame) -> DataFrame:
     """The first accepted record of each stay that is not stored."""
     accepted = staged.where(F.col("outcome") == ACCEPTED)
-    # Narrowing the table to the batch first lets a small batch be broadcast instead.
-    known = lookup(stored.select(*_IDENTITY), accepted.select(*_IDENTITY), _IDENTITY, "left_semi")
+    # Narrowing the table to the batch first spares it a shuffle when the batch is small.
+    known = found_in(stored, accepted, _IDENTITY)
     first = F.min_by(F.struct(*accepted.columns), "source_id").alias("first")
     firsts = accepted.groupBy(*_IDENTITY).agg(first).select("first.*")
-    return lookup(firsts, known, _IDENTITY, "left_anti")
+    return missing_from(firsts, known, _IDENTITY)
