@@ -1,5 +1,7 @@
 """Every job that has a SQL file gives the rows that DuckDB computes from it."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.awkward import awkward_store
@@ -7,19 +9,26 @@ from tests.support import assert_matches_sql, write_store
 from tourledger.jobs import JOBS
 from tourledger.sqltext import load_sql, sql_files
 
-STATED_IN_SQL = [name for name in JOBS if name in sql_files()]
-
 
 @pytest.fixture(scope="module")
-def awkward(tmp_path_factory):
-    return write_store(tmp_path_factory.mktemp("awkward"), **awkward_store(seed=1))
-
-
-@pytest.mark.parametrize("name", STATED_IN_SQL)
-def test_job_matches_its_sql_on_awkward_rows(spark, awkward, name):
-    assert assert_matches_sql(JOBS[name](spark, awkward), awkward, load_sql(name)) > 0
-
-
-@pytest.mark.parametrize("name", STATED_IN_SQL)
-def test_job_matches_its_sql_on_the_sample(spark, sample, name):
-    assert_matches_sql(JOBS[name](spark, sample), sample, load_sql(name))
+def comparisons(request, spark, sample, tmp_path_factory):
+    """The selected comparisons, started side by side: on small tables one job uses one core."""
+    awkward = write_store(tmp_path_factory.mktemp("awkward"), **awkward_store(seed=1))
+    folders = {"awkward": awkward, "sample": sample}
+
+    def compare(name, data):
+        return assert_matches_sql(JOBS[name](spark, folders[data]), folders[data], load_sql(name))
+
+    selected = [
+        test.callspec.params for test in request.session.items if test.parent is request.node
+    ]
+    pool = ThreadPoolExecutor(4)
+    yield {(case["name"], case["data"]): pool.submit(compare, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("data", ["awkward", "sample"])
+@pytest.mark.parametrize("name", [name for name in JOBS if name in sql_files()])
+def test_job_matches_its_sql(comparisons, name, data):
+    matched_rows = comparisons[name, data].result()
+    assert matched_rows or data == "sample", "every job must find something in the awkward rows"

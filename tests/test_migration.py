@@ -10,7 +10,11 @@ from tourledger import Store
 from tourledger.clock import NOW
 from tourledger.errors import RejectedInput
 from tourledger.plans.migration import loads
-from tourledger.plans.migration.files import load_files_all_or_nothing, quarantine_export_records
+from tourledger.plans.migration.files import (
+    export_quarantine,
+    load_files_all_or_nothing,
+    quarantine_export_records,
+)
 from tourledger.plans.migration.loader import HELD_BACK, LOAD_LOG, QUARANTINE
 from tourledger.plans.migration.migrate import migrate_all_exports
 from tourledger.plans.migration.reconcile import reconcile_credits
@@ -198,6 +202,17 @@ def test_quarantining_keeps_the_records_and_loads_nothing(spark, store_of, outpu
     assert [path.name for path in Path(output).iterdir()] == [QUARANTINE]
 
 
+def test_quarantined_records_can_be_repaired_as_files_and_loaded(spark, store_of, tmp_path):
+    source = store_of(export_records=export("clients", "name,type", "Kites,band", "Larks,choir"))
+    loads.load_clients(spark, source, output=source)
+    repairs = tmp_path / "repairs"
+    assert rows(export_quarantine(spark, source, repairs)) == [("clients", "clients.csv", 1)]
+    (file,) = repairs.rglob("part-*")
+    file.write_text(file.read_text().replace("choir", "Artist"))
+    loads.load_clients(spark, source, exports=repairs, output=source)
+    assert values(Store(spark, source)["client_accounts"], "client_type") == ["Artist", "Band"]
+
+
 def test_reloading_tickets_corrects_them_and_a_second_run_changes_nothing(spark, store_of, output):
     same = {"client_id": 9, "traveler_id": 2, "departure_date": day(1), "updated_at": moment()}
     stored = [

@@ -97,7 +97,8 @@ def test_sql_users_get_tables_reports_and_the_search_function(spark, small):
     register_views(spark, small)
     expected = {
         "SELECT full_name FROM travelers": [("FAM/ANA",), ("LI/BO",)],
-        "SELECT number_of_nights FROM hotel_group_bookings": [(-2,)],
+        "SELECT check_in_date, number_of_nights FROM hotel_group_bookings": [(day(), -2)],
+        "SELECT name, role FROM clients JOIN users ON id = lead_agent_1": [("Zed", "admin")],
         "SELECT count(*) FROM upcoming_bookings JOIN client_summary ON name = client_name": [(3,)],
         "SELECT type, id FROM client_bookings(2, DATE '2025-06-01', DATE '2025-06-01')": [
             ("Hotel", 1)

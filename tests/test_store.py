@@ -12,7 +12,7 @@ from tourledger import Store
 from tourledger.model.tables import INVOICES
 from tourledger.operators.frames import concurrently, constant_table
 from tourledger.sources.files import glob, materialize, scratch_scope, shared_folder
-from tourledger.sources.store import IS_REMOVED, content_label
+from tourledger.sources.store import IS_REMOVED, checksum
 
 
 @pytest.fixture
@@ -86,9 +86,9 @@ def test_a_missing_table_and_a_bad_label_are_errors(store, notes):
         store.append("invoices", notes(), "../elsewhere")
 
 
-def test_a_content_label_depends_on_rows_and_repeats_but_not_on_order(notes):
+def test_a_checksum_depends_on_rows_and_repeats_but_not_on_order(notes):
     def label(*pairs):
-        return notes(*pairs).agg(content_label("invoice_id", "notes")).first()[0]
+        return notes(*pairs).agg(checksum("invoice_id", "notes")).first()[0]
 
     a, b = (1, "a"), (2, "b")
     assert label(a, b) == label(b, a)

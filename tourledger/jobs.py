@@ -23,6 +23,7 @@ from tourledger.streaming import audit, invoices, stays
 JOBS_BY_AREA = {
     "migration": (
         files.quarantine_export_records,
+        files.export_quarantine,
         files.load_files_all_or_nothing,
         loads.load_users,
         loads.load_clients,

@@ -19,16 +19,24 @@ from tourledger.sources.files import materialize
 MALFORMED, BLANK, FILLED = "malformed", "blank", "filled"
 
 
-def with_cells(records: DataFrame, wanted: Sequence[str] = (), **facts: Column) -> DataFrame:
+def with_cells(
+    records: DataFrame,
+    wanted: Sequence[str] = (),
+    header_lines: DataFrame | None = None,
+    **facts: Column,
+) -> DataFrame:
     """Add ``headers``, the ``fields`` as written, the wanted headers' ``cells`` and ``state``.
 
     A record is malformed if either line is no valid CSV record or it has more fields than headers,
     blank if it has no cell, and otherwise filled. Among equal headers only the first names a cell,
     and the others are null. ``facts`` are further columns that depend on ``headers`` alone.
+
+    ``header_lines`` are the records' distinct ones, if the caller has written them down already.
+    Spark then knows their size, and broadcasts them only if they are few.
     """
-    described = records.join(
-        materialize(_header_table(records, wanted, facts)), "header_line", "left"
-    )
+    if header_lines is None:
+        header_lines = materialize(records.select("header_line").distinct())
+    described = records.join(_described(header_lines, wanted, facts), "header_line", "left")
     fields, text = F.col("fields"), F.col("record_text")
     is_invalid = F.isnull("_width") | (text.isNotNull() & fields.isNull())
     state = (
@@ -90,15 +98,12 @@ def export_files(records: DataFrame) -> DataFrame:
     return compute_once(files, {"headers": headers}).drop("header_line")
 
 
-def _header_table(
-    records: DataFrame, wanted: Sequence[str], facts: Mapping[str, Column]
-) -> DataFrame:
-    """Each distinct header line with the positions of all its headers and of the wanted ones."""
+def _described(lines: DataFrame, wanted: Sequence[str], facts: Mapping[str, Column]) -> DataFrame:
+    """Each header line with the positions of all its headers and of the wanted ones."""
 
     def position(header: Column) -> Column:
         return F.array_position("headers", header).cast("int") - 1
 
-    lines = records.select("header_line").distinct()
     return lines.withColumn("headers", header_names(F.col("header_line"))).withColumns(
         {
             "headers": F.transform("headers", lambda name, at: F.when(position(name) == at, name)),

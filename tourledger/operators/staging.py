@@ -1,6 +1,10 @@
 """Judging export records: clean the cells, resolve the names and apply the target's rules."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+from dataclasses import dataclass
+from datetime import datetime
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tourledger.functions.parsing import int_text, money_text, parse_date, parse_flag, parse_time
@@ -9,6 +13,7 @@ from tourledger.model.exports import Cleaning, ExportLayout
 from tourledger.model.fields import Field, Kind
 from tourledger.model.tables import CLIENTS, EXPORT_RECORDS, TRAVELERS
 from tourledger.operators.cells import BLANK, FILLED, MALFORMED, has_header, with_cells
+from tourledger.operators.conform import conform
 from tourledger.operators.constraints import (
     WHOLE_ROW,
     add_reasons,
@@ -19,7 +24,7 @@ from tourledger.operators.constraints import (
 from tourledger.operators.frames import compute_once
 from tourledger.operators.lookups import resolve_client, resolve_traveler
 from tourledger.sources.files import materialize
-from tourledger.sources.store import Tables, rows_of
+from tourledger.sources.store import Tables, checksum, rows_of
 
 SKIPPED, REJECTED, ACCEPTED = "skipped", "rejected", "accepted"
 
@@ -34,20 +39,56 @@ CELL_READERS = {
 _CLEANERS = {Cleaning.NAME: clean_name, Cleaning.EMAIL: clean_email, Cleaning.CODE: F.upper}
 
 
+@dataclass(frozen=True, eq=False)
+class Delivery:
+    """The records of one kind, with a ``label`` that is the same whenever their content is."""
+
+    layout: ExportLayout
+    records: DataFrame
+    header_lines: DataFrame
+    label: str
+    size: int = 0
+    first_source_id: int = 0
+
+
+def deliveries(records: DataFrame, layouts: Sequence[ExportLayout]) -> list[Delivery]:
+    """The records of each layout, counted and labelled in one scan that also finds the headers."""
+    kind = F.col("export_kind")
+    per_header = materialize(
+        records.where(kind.isin([layout.kind for layout in layouts]))
+        .groupBy(kind, "header_line")
+        .agg(
+            checksum("file_name", "header_line", "record_text").alias("checksum"),
+            F.count("*").alias("size"),
+            F.min("source_id").alias("first_id"),
+        )
+    )
+    per_kind = per_header.groupBy(kind).agg(F.sum("checksum"), F.sum("size"), F.min("first_id"))
+    found = {name: figures for name, *figures in per_kind.collect()}
+
+    def delivery(layout: ExportLayout) -> Delivery:
+        content, *figures = found.get(layout.kind, ["none"])
+        is_own = kind == layout.kind
+        lines = per_header.where(is_own).select("header_line")
+        return Delivery(layout, records.where(is_own), lines, f"{layout.kind}_{content}", *figures)
+
+    return [delivery(layout) for layout in layouts]
+
+
 def loaded_fields(layout: ExportLayout) -> list[Field]:
     """The fields of the target that a load fills; the others take their defaults."""
     names = {"client_id", *layout.constants, *(column.target for column in layout.columns)}
     return [field for field in layout.table.fields if field.name in names]
 
 
-def stage_records(records: DataFrame, layout: ExportLayout, tables: Tables) -> DataFrame:
-    """One row per record of the layout's kind, with its values, ``outcome`` and ``reasons``.
+def stage_records(delivery: Delivery, tables: Tables) -> DataFrame:
+    """One row per record, with its values, ``outcome`` and ``reasons``.
 
     The outcome is the first that fits: skipped (the header shows another kind of data), blank,
     rejected (the reasons say why) or accepted. Only rejected records keep their raw text.
     """
-    table = layout.table
-    drafts = _resolve_names(_read_cells(records, layout), layout, tables)
+    layout, table = delivery.layout, delivery.layout.table
+    drafts = _resolve_names(_read_cells(delivery), layout, tables)
 
     state = F.col("state")
     broken = (
@@ -73,10 +114,20 @@ def stage_records(records: DataFrame, layout: ExportLayout, tables: Tables) -> D
     return judged.withColumns({"outcome": outcome, **raw}).drop("is_foreign")
 
 
-def accepted_values(staged: DataFrame, layout: ExportLayout, *kept: Column | str) -> DataFrame:
-    """The target's values of the accepted records, after the ``kept`` columns."""
-    values = (field.name for field in loaded_fields(layout))
-    return staged.where(F.col("outcome") == ACCEPTED).select(*kept, *values)
+def new_rows(staged: DataFrame, delivery: Delivery, last_key: int, now: datetime) -> DataFrame:
+    """The accepted records as rows of the target, with keys, defaults and their origin.
+
+    A key is the record's ``source_id`` shifted above the last key. That needs no sort and is the
+    same on every attempt; the price is a gap for each record that is not loaded.
+    """
+    layout = delivery.layout
+    rows = staged.where(F.col("outcome") == ACCEPTED).selectExpr(
+        f"source_id - {delivery.first_source_id} + {last_key + 1} AS {layout.table.key}",
+        *(field.name for field in loaded_fields(layout)),
+        "source_id",
+        "file_name AS source_file",
+    )
+    return conform(rows, layout.table, now)
 
 
 def rejected_records(staged: DataFrame) -> DataFrame:
@@ -84,8 +135,9 @@ def rejected_records(staged: DataFrame) -> DataFrame:
     return staged.where(F.col("outcome") == REJECTED).select(*EXPORT_RECORDS.columns, "reasons")
 
 
-def _read_cells(records: DataFrame, layout: ExportLayout) -> DataFrame:
+def _read_cells(delivery: Delivery) -> DataFrame:
     """The records with one cleaned column per target; a foreign key still holds a name."""
+    layout = delivery.layout
     facts = {"is_foreign": has_header(*layout.foreign_headers)}
     values = {name: F.lit(value) for name, value in layout.constants.items()}
     copied = []
@@ -101,8 +153,8 @@ def _read_cells(records: DataFrame, layout: ExportLayout) -> DataFrame:
             text = F.when(F.col(f"has_{field.name}"), text).otherwise(field.default)
         values[field.name] = read(text) if read else text
 
-    own = records.where(F.col("export_kind") == layout.kind)
-    split = with_cells(own, [column.header for column in layout.columns], **facts)
+    wanted = [column.header for column in layout.columns]
+    split = with_cells(delivery.records, wanted, delivery.header_lines, **facts)
     return compute_once(split, values).selectExpr(
         *EXPORT_RECORDS.columns, "state", "is_foreign", *copied, *values
     )

@@ -11,11 +11,18 @@ from tourledger.clock import NOW
 from tourledger.model.exports import ExportLayout, layouts_of
 from tourledger.operators.cells import BLANK, export_files, has_header
 from tourledger.operators.frames import concurrently, union_all
-from tourledger.operators.staging import ACCEPTED, rejected_records, stage_records
-from tourledger.plans.migration.loader import QUARANTINE, Delivery, deliveries, new_rows, prepare
-from tourledger.sources.export_folder import export_records
+from tourledger.operators.staging import (
+    ACCEPTED,
+    Delivery,
+    deliveries,
+    new_rows,
+    rejected_records,
+    stage_records,
+)
+from tourledger.plans.migration.loader import QUARANTINE, prepare
+from tourledger.sources.export_folder import export_records, write_export_folder
 from tourledger.sources.files import materialize
-from tourledger.sources.store import Location, StoreSource, open_store
+from tourledger.sources.store import Location, Source, StoreSource, open_store, open_tables
 
 # The kinds that the old system exports regularly.
 REGULAR_KINDS = ("travelers", "air", "hotel_transient", "hotel_group", "other", "credits")
@@ -38,7 +45,7 @@ def quarantine_export_records(
     records = export_records(spark, store, exports)
 
     def set_aside(delivery: Delivery) -> DataFrame:
-        rejected = rejected_records(stage_records(records, delivery.layout, store))
+        rejected = rejected_records(stage_records(delivery, store))
         return store.append(QUARANTINE, rejected, f"trial-{delivery.label}")
 
     delivered = deliveries(records, layouts_of(kinds))
@@ -46,6 +53,16 @@ def quarantine_export_records(
     return union_all(written).select("source_id", "file_name", "export_kind", F.inline("reasons"))
 
 
+def export_quarantine(spark: SparkSession, source: Source, folder: Location) -> DataFrame:
+    """Write the quarantined records as CSV files into a new folder, and count them per file.
+
+    Once staff have repaired the files, the folder can be given to any load as its ``exports``.
+    """
+    records = open_tables(spark, source)[QUARANTINE].drop("reasons").distinct()
+    write_export_folder(records, folder)
+    return records.groupBy("export_kind", "file_name").agg(F.count("*").alias("records"))
+
+
 def load_files_all_or_nothing(
     spark: SparkSession,
     source: StoreSource,
@@ -68,7 +85,7 @@ def load_files_all_or_nothing(
     labels = {delivery: f"files-{delivery.label}" for delivery in delivered}
 
     before = store.without(*labels.values())
-    prepared = concurrently(spark, [partial(prepare, before, records, each) for each in layouts])
+    prepared = concurrently(spark, [partial(prepare, before, each) for each in delivered])
     files = materialize(_judge_files(records, [staged for staged, _ in prepared], layouts))
     committed = files.where("outcome = 'committed'")
 

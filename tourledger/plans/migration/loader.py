@@ -16,21 +16,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tourledger.errors import RejectedInput
-from tourledger.model.exports import LAYOUTS, ExportLayout
+from tourledger.model.exports import LAYOUTS
 from tourledger.model.tables import CLIENTS, TRAVELERS
 from tourledger.operators.cells import BLANK
-from tourledger.operators.conform import conform, highest_key
+from tourledger.operators.conform import highest_key
 from tourledger.operators.frames import concurrently, constant_table
 from tourledger.operators.staging import (
     ACCEPTED,
     REJECTED,
     SKIPPED,
-    accepted_values,
+    Delivery,
+    new_rows,
     rejected_records,
     stage_records,
 )
 from tourledger.sources.files import materialize, scratch_scope
-from tourledger.sources.store import Store, Tables, content_label
+from tourledger.sources.store import Store, Tables
 
 log = logging.getLogger(__name__)
 
@@ -39,16 +40,6 @@ QUARANTINE = "quarantined_records"
 HELD_BACK = "held_back_files"
 
 
-@dataclass(frozen=True)
-class Delivery:
-    """The records of one kind that a load is given."""
-
-    layout: ExportLayout
-    label: str
-    records: int = 0
-    first_source_id: int = 0
-
-
 @dataclass(frozen=True)
 class LoadReport:
     """A line of the load log. ``status`` is loaded, missing or failed."""
@@ -71,21 +62,6 @@ REPORT_SCHEMA = (
 )
 
 
-def deliveries(records: DataFrame, layouts: Sequence[ExportLayout]) -> list[Delivery]:
-    """Count and label the records of each layout, all in one scan."""
-    chosen = records.where(F.col("export_kind").isin([layout.kind for layout in layouts]))
-    per_kind = chosen.groupBy("export_kind").agg(
-        content_label("file_name", "header_line", "record_text"), F.count("*"), F.min("source_id")
-    )
-    found = {kind: figures for kind, *figures in per_kind.collect()}
-
-    def delivery(layout: ExportLayout) -> Delivery:
-        content, *counts = found.get(layout.kind, ["none"])
-        return Delivery(layout, f"{layout.kind}-{content}", *counts)
-
-    return [delivery(layout) for layout in layouts]
-
-
 def in_stages(delivered: Sequence[Delivery]) -> list[list[Delivery]]:
     """The deliveries in groups that can run side by side, each after those it looks names up in."""
 
@@ -97,57 +73,41 @@ def in_stages(delivered: Sequence[Delivery]) -> list[list[Delivery]]:
     return [list(stage) for _, stage in groupby(sorted(delivered, key=depth), key=depth)]
 
 
-def prepare(tables: Tables, records: DataFrame, layout: ExportLayout) -> tuple[DataFrame, int]:
+def prepare(tables: Tables, delivery: Delivery) -> tuple[DataFrame, int]:
     """The staged records, written down for repeated reading, and the target's highest key."""
     staged, last_key = concurrently(
-        records.sparkSession,
+        delivery.records.sparkSession,
         [
-            lambda: materialize(stage_records(records, layout, tables)),
-            lambda: highest_key(tables, layout.table),
+            lambda: materialize(stage_records(delivery, tables)),
+            lambda: highest_key(tables, delivery.layout.table),
         ],
     )
     return staged, last_key
 
 
-def new_rows(staged: DataFrame, delivery: Delivery, last_key: int, now: datetime) -> DataFrame:
-    """The accepted records as rows of the target, with keys, defaults and their origin.
-
-    A key is the record's ``source_id`` shifted above the last key. That needs no sort and is the
-    same on every attempt; the price is a gap for each record that is not loaded.
-    """
-    table = delivery.layout.table
-    key = (F.col("source_id") - delivery.first_source_id + 1 + last_key).alias(table.key)
-    origin = ("source_id", F.col("file_name").alias("source_file"))
-    return conform(accepted_values(staged, delivery.layout, key, *origin), table, now)
-
-
 def load_counts(staged: DataFrame, delivery: Delivery) -> LoadReport:
     """How many records were read, and what became of them."""
     outcomes = (SKIPPED, BLANK, REJECTED, ACCEPTED)
     counts = staged.agg(*(F.count_if(F.col("outcome") == name) for name in outcomes)).first()
-    return report_of(delivery, "loaded" if delivery.records else "missing", *counts)
+    return report_of(delivery, "loaded" if delivery.size else "missing", *counts)
 
 
 def report_of(delivery: Delivery, status: str, *counts: int, **fields) -> LoadReport:
     """A report on a delivery; ``counts`` follow ``records_read``."""
     kind = delivery.layout.kind
-    return LoadReport(
-        kind, list(LAYOUTS).index(kind) + 1, status, delivery.records, *counts, **fields
-    )
+    return LoadReport(kind, list(LAYOUTS).index(kind) + 1, status, delivery.size, *counts, **fields)
 
 
 @scratch_scope()
-def run_load(
-    store: Store, records: DataFrame, delivery: Delivery, strict: bool, now: datetime
-) -> LoadReport:
+def run_load(store: Store, delivery: Delivery, strict: bool, now: datetime) -> LoadReport:
     """Load a delivery into the store, unless that has been done, and report on it."""
     layout, label = delivery.layout, delivery.label
     if store.has_batch(LOAD_LOG, label):
         return LoadReport(*store.read_batch(LOAD_LOG, label).drop("logged_at").first())
 
-    staged, last_key = prepare(store.without(label), records, layout)
+    staged, last_key = prepare(store.without(label), delivery)
     if strict and (rejected := load_counts(staged, delivery).records_rejected):
-        raise RejectedInput(f"{rejected} of {delivery.records} {layout.kind} records break a rule")
+        raise RejectedInput(f"{rejected} of {delivery.size} {layout.kind} records break a rule")
     actions = [
         lambda: load_counts(staged, delivery),
         lambda: store.append(layout.table.name, new_rows(staged, delivery, last_key, now), label),

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tourledger.clock import NOW
 from tourledger.model.exports import LAYOUTS, layouts_of
 from tourledger.operators.conform import apply_generated
-from tourledger.operators.staging import loaded_fields
-from tourledger.plans.migration.loader import deliveries, run_load
+from tourledger.operators.staging import deliveries, loaded_fields
+from tourledger.plans.migration.loader import run_load
 from tourledger.sources.export_folder import export_records
 from tourledger.sources.store import Location, StoreSource, open_store
 
@@ -43,7 +43,7 @@ def load_export(
     if trust_kind:
         trusting = replace(delivery.layout, foreign_headers=())
         delivery = replace(delivery, layout=trusting, label=f"trusted-{delivery.label}")
-    run_load(store, records, delivery, strict, now)
+    run_load(store, delivery, strict, now)
     table = delivery.layout.table
     return apply_generated(store.read_batch(table.name, delivery.label), table)
 

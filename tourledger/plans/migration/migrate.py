@@ -13,11 +13,10 @@ from tourledger.clock import NOW, TODAY
 from tourledger.model.exports import layouts_of
 from tourledger.model.tables import AIR, CLIENTS, RIDES, STAYS, TRAVELERS
 from tourledger.operators.frames import concurrently, constant_table, union_all
+from tourledger.operators.staging import Delivery, deliveries
 from tourledger.plans.migration.loader import (
     REPORT_SCHEMA,
-    Delivery,
     LoadReport,
-    deliveries,
     in_stages,
     report_of,
     run_load,
@@ -50,7 +49,7 @@ def migrate_all_exports(
     store = open_store(spark, source, output)
     records = export_records(spark, store, exports)
     layouts = layouts_of(kinds)
-    reports = migrate(store, records, deliveries(records, layouts), strict, now)
+    reports = migrate(store, deliveries(records, layouts), strict, now)
 
     rows = union_all(
         rows_of(store, layout.table).select(F.lit(layout.kind).alias("export_kind"))
@@ -81,7 +80,7 @@ def migrate_then_upcoming_bookings(
     layouts = layouts_of(["clients", "travelers", "air", "hotel_transient", "chauffeur"])
     delivered = deliveries(records, layouts)
     for stage in in_stages(delivered):
-        concurrently(spark, [partial(run_load, store, records, each, False, now) for each in stage])
+        concurrently(spark, [partial(run_load, store, each, False, now) for each in stage])
 
     tables = {table.name: store[table.name] for table in (CLIENTS, TRAVELERS)}
     for delivery in delivered:
@@ -91,19 +90,19 @@ def migrate_then_upcoming_bookings(
 
 
 def migrate(
-    store: Store, records: DataFrame, delivered: Sequence[Delivery], strict: bool, now: datetime
+    store: Store, delivered: Sequence[Delivery], strict: bool, now: datetime
 ) -> list[LoadReport]:
     """Load the deliveries, going on after a failure, and report on each."""
 
     def attempt(delivery: Delivery) -> LoadReport:
         try:
-            if delivery.records:
-                return run_load(store, records, delivery, strict, now)
+            if delivery.size:
+                return run_load(store, delivery, strict, now)
             report = report_of(delivery, "missing")
         except Exception as error:
             log.exception("loading %s failed", delivery.layout.kind)
             report = report_of(
-                delivery, "failed", records_rejected=delivery.records, message=str(error)
+                delivery, "failed", records_rejected=delivery.size, message=str(error)
             )
         write_log(store, report, now)
         return report

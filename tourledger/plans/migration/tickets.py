@@ -11,8 +11,14 @@ from tourledger.model.tables import AIR
 from tourledger.operators.conform import touch
 from tourledger.operators.frames import concurrently, union_all
 from tourledger.operators.lookups import found_in, missing_from
-from tourledger.operators.staging import ACCEPTED, loaded_fields, rejected_records
-from tourledger.plans.migration.loader import QUARANTINE, deliveries, new_rows, prepare
+from tourledger.operators.staging import (
+    ACCEPTED,
+    deliveries,
+    loaded_fields,
+    new_rows,
+    rejected_records,
+)
+from tourledger.plans.migration.loader import QUARANTINE, prepare
 from tourledger.sources.export_folder import export_records
 from tourledger.sources.files import materialize
 from tourledger.sources.store import Location, StoreSource, open_store
@@ -40,7 +46,7 @@ def upsert_air_exports(
     store = open_store(spark, source, output)
     records = export_records(spark, store, exports)
     (delivery,) = deliveries(records, [_LAYOUT])
-    staged, last_key = prepare(store, records, _LAYOUT)
+    staged, last_key = prepare(store, delivery)
     winners = materialize(_latest_per_ticket(staged))
 
     stored = store[AIR.name]

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import SparkSession
 
 from tourledger.clock import TODAY
-from tourledger.model.tables import GREETERS, OTHER_SERVICES, RENTALS, ROOM_BLOCKS
+from tourledger.model import tables as model
 from tourledger.operators.bookings import FLIGHTS_STAYS_AND_RIDES, bookings
 from tourledger.operators.conform import apply_generated
 from tourledger.operators.constraints import stored_tables
@@ -13,11 +13,46 @@ from tourledger.plans.reports.clients import client_summary
 from tourledger.plans.reports.operations import all_bookings, upcoming_bookings
 from tourledger.sources.store import Source, open_tables, rows_of
 
-_SERVICE_VIEWS = {
-    "hotel_group_bookings": ROOM_BLOCKS,
-    "rental_car_bookings": RENTALS,
-    "airport_greeter_bookings": GREETERS,
-    "other_bookings": OTHER_SERVICES,
+# Views beside those named after the stored tables.
+_FURTHER_VIEWS = {
+    "users": model.USERS,
+    "clients": model.CLIENTS,
+    "hotel_group_bookings": model.ROOM_BLOCKS,
+    "rental_car_bookings": model.RENTALS,
+    "airport_greeter_bookings": model.GREETERS,
+    "other_bookings": model.OTHER_SERVICES,
+}
+
+# Second names of stored columns, as queries written for a table per booking type expect them.
+_SECOND_NAMES = {
+    model.USERS: {"user_id": "id", "user_role": "role"},
+    model.CLIENTS: {"client_name": "name", "client_type": "type"},
+    model.TRAVELERS: {"tour_role": "role"},
+    model.RIDES: {"ride_date": "date"},
+    model.ROOM_BLOCKS: {
+        "booking_id": "group_hotel_id",
+        "start_date": "check_in_date",
+        "end_date": "check_out_date",
+        "commission": "commission_amount",
+    },
+    model.RENTALS: {
+        "booking_id": "rental_car_id",
+        "start_date": "pickup_date",
+        "end_date": "dropoff_date",
+    },
+    model.GREETERS: {
+        "booking_id": "id",
+        "start_date": "date",
+        "traveler_id": "primary_traveler_id",
+    },
+    model.OTHER_SERVICES: {
+        "booking_id": "other_booking_id",
+        "start_date": "service_date",
+        "service_location": "location",
+    },
+    model.AUDIT_LOG: {"change_kind": "action", "changed_at": "timestamp"},
+    model.VENDOR_WEBSITES: {"vendor_name": "name"},
+    model.EMAIL_TEMPLATES: {"template_name": "name"},
 }
 
 _CLIENT_BOOKINGS_FUNCTION = """
@@ -40,8 +75,9 @@ def register_views(
     ``client_bookings(client, first_day, last_day)``.
     """
     tables = open_tables(spark, source)
-    for name, table in ({t.name: t for t in stored_tables(tables)} | _SERVICE_VIEWS).items():
-        rows = rows_of(tables, table).selectExpr(*table.columns)
+    for name, table in ({t.name: t for t in stored_tables(tables)} | _FURTHER_VIEWS).items():
+        aliases = (f"{column} AS {alias}" for column, alias in _SECOND_NAMES.get(table, {}).items())
+        rows = rows_of(tables, table).selectExpr(*table.columns, *aliases)
         apply_generated(rows, table).createOrReplaceTempView(name)
     upcoming_bookings(spark, tables, today=today, days=days)
     client_summary(spark, tables)

@@ -10,7 +10,7 @@ from tourledger.operators.conform import highest_key
 from tourledger.operators.frames import concurrently
 from tourledger.operators.requests import INSERT, refused_requests, requests_for, screen_requests
 from tourledger.sources.files import materialize
-from tourledger.sources.store import Store, content_label, rows_of
+from tourledger.sources.store import Store, checksum, rows_of
 
 QUARANTINE = "quarantined_requests"
 
@@ -30,8 +30,8 @@ class WriteBatch:
         self.store = store
         self.table = table
         self.requests = requests_for(requests, [table], *change_kinds)
-        content = self.requests.agg(content_label("request_id", "record_id", "payload")).first()[0]
-        self.label = "-".join([table.name, *change_kinds, content]).lower()
+        content = self.requests.agg(checksum("request_id", "record_id", "payload")).first()[0]
+        self.label = "_".join([table.name, *change_kinds, str(content)]).lower()
         self.before = store.without(self.label)
 
     def stored_rows(self) -> DataFrame:

@@ -28,7 +28,12 @@ from tourledger.sources.store import Location, Tables
 
 # A quote that is still open after this many lines is taken never to close.
 _LONGEST_RECORD_LINES = 100_000
-_RECORDS_PER_PART = 1_000_000
+_RECORDS_PER_PART = 100_000
+# On a local disk Hadoop puts a checksum beside each file, and refuses the file once it is edited.
+_WITHOUT_CHECKSUM_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
 _FILE_COLUMNS = ("file_name", "export_kind", "exported_at")
 _RECORDS_BEGUN = "if(entered_inside, begun_inside, begun_outside)"
 _ENDS_IN_QUOTES = rf'(?:(?:"{QUOTED_TEXT}"|(?!"))[^,]*+,)*+"{QUOTED_TEXT}'
@@ -74,7 +79,8 @@ def write_export_folder(records: DataFrame, folder: Location) -> None:
     headers = parts.select(*place, F.col("header_line").alias("line")).distinct()
     lines = union_all([headers, parts.drop("header_line")])
     ordered = lines.repartition(*place).sortWithinPartitions(*place, "source_id")
-    ordered.select(*place, "line").write.partitionBy(*place).text(os.fspath(folder))
+    writer = ordered.select(*place, "line").write.options(**_WITHOUT_CHECKSUM_FILES)
+    writer.partitionBy(*place).text(os.fspath(folder))
 
 
 def _read_lines(spark: SparkSession, folder: Location) -> DataFrame:

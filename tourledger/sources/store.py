@@ -206,10 +206,9 @@ def rows_of(tables: Tables, table: Table) -> DataFrame:
     return rows.where(F.col("booking_type") == table.booking_type) if table.booking_type else rows
 
 
-def content_label(*columns: str) -> Column:
-    """An aggregate that names a set of rows by their content, whatever their order.
+def checksum(*columns: str) -> Column:
+    """An aggregate that identifies rows by their content, whatever their order; it can be added up.
 
-    As a batch label it makes a job do nothing when it is given the same input again.
+    In a batch label it makes a job do nothing when it is given the same input again.
     """
-    checksum = F.sum(F.xxhash64(*columns).cast("decimal(28,0)"))
-    return F.lower(F.hex(F.xxhash64(F.count("*"), checksum)))
+    return F.sum(F.shiftrightunsigned(F.xxhash64(*columns), 1).cast("decimal(28,0)"))

@@ -11,8 +11,8 @@ from tourledger.model.tables import EXPORT_RECORDS, STAYS
 from tourledger.operators.conform import apply_generated
 from tourledger.operators.frames import concurrently
 from tourledger.operators.lookups import found_in, missing_from
-from tourledger.operators.staging import ACCEPTED, rejected_records
-from tourledger.plans.migration.loader import QUARANTINE, Delivery, new_rows, prepare
+from tourledger.operators.staging import ACCEPTED, deliveries, new_rows, rejected_records
+from tourledger.plans.migration.loader import QUARANTINE, prepare
 from tourledger.sources.store import StoreSource
 from tourledger.streaming.runner import Feed
 
@@ -41,9 +41,8 @@ def stream_load_hotel_exports(
 
     def write(batch: DataFrame, label: str) -> None:
         before = store.without(label)
-        staged, last_key = prepare(before, batch, _LAYOUT)
-        records, first_id = staged.agg(F.count("*"), F.min("source_id")).first()
-        delivery = Delivery(_LAYOUT, label, records, first_id or 0)
+        (delivery,) = deliveries(batch, [_LAYOUT])
+        staged, last_key = prepare(before, delivery)
         rows = new_rows(_unseen(staged, before[STAYS.name]), delivery, last_key, now)
         concurrently(
             spark,
