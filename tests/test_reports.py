@@ -37,7 +37,7 @@ def small(store_of):
         air_bookings=flights,
         hotel_transient_bookings=[
             {"client_id": 2, "status": "Cancelled", "confirmation_number": "Hé1"},
-            {"check_in_date": day(-1), "check_out_date": day(3)},
+            {"check_in_date": day(-1), "check_out_date": day(3), "gds_pnr": "HE1"},
         ],
         chauffeur_bookings=[{"ride_date": day(40), "additional_travelers": [2, 2, 1]}],
         service_bookings=[

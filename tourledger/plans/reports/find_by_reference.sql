@@ -11,6 +11,7 @@ WITH codes AS (
         text FOR matched_column
             IN (airline_confirmation, ticket_number, gds_pnr, confirmation_number)
     )
+    WHERE booking_type = 'Air' OR matched_column = 'confirmation_number'
     UNION ALL
     SELECT 'Invoice', invoice_id, 'invoice_number', client_id, invoice_date, invoice_number
     FROM invoices

@@ -6,34 +6,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tourledger.functions.text import fold
-from tourledger.operators.bookings import bookings
+from tourledger.operators.bookings import BOOKING_TYPES, bookings
 from tourledger.operators.cells import filled_records
 from tourledger.operators.filters import filter_by
 from tourledger.operators.frames import union_all
 from tourledger.operators.lookups import client_names, traveler_names
 from tourledger.sources.store import Source, Tables, open_tables
 
-_BOOKING_CODES = ("airline_confirmation", "ticket_number", "gds_pnr", "confirmation_number")
+_FLIGHT_CODES = ("airline_confirmation", "ticket_number", "gds_pnr")
 _CODE_HEADERS = ("Confirmation Number", "confirmation_number", "PNR")
 
 
 def find_codes(tables: Tables, codes: DataFrame) -> DataFrame:
     """Every booking and invoice that carries one of the codes, given as a column of texts.
 
-    All codes are sought in one join, which takes the place of an index lookup for each.
+    A flight carries a confirmation, a ticket number and a record locator, any other booking a
+    confirmation, and an invoice its number. One join takes the place of an index lookup per code.
     """
     record = ["record_type", "record_id", "client_id", "record_date"]
-    booked = bookings(tables, "client_id", "service_date", *_BOOKING_CODES).toDF(
-        *record, *_BOOKING_CODES
-    )
-    invoiced = (
-        tables["invoices"]
-        .select(F.lit("Invoice"), "invoice_id", "client_id", "invoice_date", "invoice_number")
-        .toDF(*record, "invoice_number")
-    )
-    carried = union_all(
-        rows.unpivot(record, None, "matched_column", "text") for rows in (booked, invoiced)
-    )
+    others = [name for name in BOOKING_TYPES if name != "Air"]
+    invoice = (F.lit("Invoice"), "invoice_id", "client_id", "invoice_date", "invoice_number")
+    coded = [
+        bookings(tables, "client_id", "service_date", *_FLIGHT_CODES, types=["Air"]),
+        bookings(tables, "client_id", "service_date", "confirmation_number", types=others),
+        tables["invoices"].select(*invoice),
+    ]
+    renamed = (rows.toDF(*record, *rows.columns[len(record) :]) for rows in coded)
+    carried = union_all(rows.unpivot(record, None, "matched_column", "text") for rows in renamed)
     sought = codes.toDF("code").where("code != ''").distinct()
     return (
         carried.where("text IS NOT NULL")
