@@ -11,6 +11,7 @@ from tourledger.clock import NOW
 from tourledger.errors import RejectedInput
 from tourledger.plans.migration import loads
 from tourledger.plans.migration.files import (
+    RECORDS_TO_REPAIR,
     export_quarantine,
     load_files_all_or_nothing,
     quarantine_export_records,
@@ -163,6 +164,22 @@ def test_a_restarted_migration_loads_nothing_twice(
     assert store[QUARANTINE].count() == 3
 
 
+def test_loads_wait_for_a_failed_parent_and_catch_up_later(spark, store_of, output, fail_once):
+    files = [
+        *export("users", "first_name,last_name,email", "A,A,a@example.test"),
+        *export("clients", "name", "Owls"),
+        *export("travelers", "Client ID,FIRSTNAME,LASTNAME", "Owls,Ana,Fam"),
+        *export("credits", "Traveler,Airline,Amount", "FAM/ANA,XQ,5"),
+    ]
+    source = store_of(export_records=files)
+    options = {"output": output, "kinds": ["users", "clients", "travelers", "credits"]}
+    fail_once("client_accounts")
+    migrate_all_exports(spark, source, **options)
+    statuses = rows(Store(spark, output)[LOAD_LOG], "load_order", "status")
+    assert statuses == [(1, "loaded"), (2, "failed"), (3, "postponed"), (8, "postponed")]
+    assert values(migrate_all_exports(spark, source, **options), "rows_after") == [1, 1, 1, 1]
+
+
 def test_one_bad_record_keeps_only_its_own_file_out(spark, store_of, output, fail_once):
     files = [
         *AIR_RECORDS,
@@ -190,6 +207,24 @@ def test_one_bad_record_keeps_only_its_own_file_out(spark, store_of, output, fai
     assert store["air_bookings"].count() == 2
 
 
+def test_rerunning_on_a_changed_folder_writes_only_new_and_repaired_files(spark, store_of, output):
+    def load(**files):
+        lines = [
+            row
+            for name, text in files.items()
+            for row in export("air", AIR_HEADER, text, file_name=name)
+        ]
+        source = store_of(**PARTIES, export_records=lines)
+        return values(
+            load_files_all_or_nothing(spark, source, output=output, kinds=["air"]), "rows_written"
+        )
+
+    assert load(a=GOOD_TICKET + "a", b='"cut', c=GOOD_TICKET + "c") == [0, 1, 1]
+    assert load(a=GOOD_TICKET + "a", b=GOOD_TICKET + "b", c=GOOD_TICKET + "d") == [1, 1, 1]
+    stored = rows(Store(spark, output)["air_bookings"], "ticket_number", "air_id")
+    assert stored == [("007a", 1), ("007b", 5), ("007c", 3), ("007d", 6)]
+
+
 def test_quarantining_keeps_the_records_and_loads_nothing(spark, store_of, output):
     source = store_of(export_records=export("credits", "Traveler,Airline,Amount", "NO/ONE,xq,1e9"))
     findings = quarantine_export_records(spark, source, output=output, kinds=["credits"])
@@ -198,8 +233,8 @@ def test_quarantining_keeps_the_records_and_loads_nothing(spark, store_of, outpu
         ("client_id", "required"),
         ("traveler_id", "required"),
     ]
-    assert values(Store(spark, output)[QUARANTINE], "record_text") == ["NO/ONE,xq,1e9"]
-    assert [path.name for path in Path(output).iterdir()] == [QUARANTINE]
+    assert values(Store(spark, output)[RECORDS_TO_REPAIR], "record_text") == ["NO/ONE,xq,1e9"]
+    assert [path.name for path in Path(output).iterdir()] == [RECORDS_TO_REPAIR]
 
 
 def test_quarantined_records_can_be_repaired_as_files_and_loaded(spark, store_of, tmp_path):

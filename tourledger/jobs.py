@@ -85,6 +85,7 @@ JOBS_BY_AREA = {
     ),
     "reports": (
         access.visible_bookings,
+        access.widest_agent_bookings,
         access.user_access_review,
         clients.client_summary,
         clients.client_bookings,

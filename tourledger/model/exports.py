@@ -66,6 +66,11 @@ class ExportLayout:
     constants: Mapping[str, str] = field(default_factory=dict)
     foreign_headers: tuple[str, ...] = ()
 
+    @property
+    def looks_up(self) -> set[str]:
+        """The tables in which the names of this export are resolved."""
+        return {self.table[column.target].parent for column in self.columns} - {None}
+
     def requiring(self, *columns: str) -> "ExportLayout":
         """This layout, also rejecting records that leave one of the columns null."""
         return replace(self, table=self.table.requiring(*columns))

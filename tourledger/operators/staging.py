@@ -85,7 +85,8 @@ def stage_records(delivery: Delivery, tables: Tables) -> DataFrame:
     """One row per record, with its values, ``outcome`` and ``reasons``.
 
     The outcome is the first that fits: skipped (the header shows another kind of data), blank,
-    rejected (the reasons say why) or accepted. Only rejected records keep their raw text.
+    rejected (the reasons say why) or accepted. Only rejected records keep their raw text; all have
+    a hash of it as ``content``.
     """
     layout, table = delivery.layout, delivery.layout.table
     drafts = _resolve_names(_read_cells(delivery), layout, tables)
@@ -111,7 +112,8 @@ def stage_records(delivery: Delivery, tables: Tables) -> DataFrame:
         .otherwise(ACCEPTED)
     )
     raw = {name: F.when(is_rejected, F.col(name)) for name in ("header_line", "record_text")}
-    return judged.withColumns({"outcome": outcome, **raw}).drop("is_foreign")
+    content = F.xxhash64(*raw)
+    return judged.withColumns({"outcome": outcome, "content": content, **raw}).drop("is_foreign")
 
 
 def new_rows(staged: DataFrame, delivery: Delivery, last_key: int, now: datetime) -> DataFrame:

@@ -1,5 +1,6 @@
 """Jobs that judge several kinds of export against the store as it is."""
 
+import uuid
 from collections.abc import Sequence
 from datetime import datetime
 from functools import partial
@@ -11,6 +12,7 @@ from tourledger.clock import NOW
 from tourledger.model.exports import ExportLayout, layouts_of
 from tourledger.operators.cells import BLANK, export_files, has_header
 from tourledger.operators.frames import concurrently, union_all
+from tourledger.operators.lookups import missing_from
 from tourledger.operators.staging import (
     ACCEPTED,
     Delivery,
@@ -22,10 +24,21 @@ from tourledger.operators.staging import (
 from tourledger.plans.migration.loader import QUARANTINE, prepare
 from tourledger.sources.export_folder import export_records, write_export_folder
 from tourledger.sources.files import materialize
-from tourledger.sources.store import Location, Source, StoreSource, open_store, open_tables
+from tourledger.sources.store import (
+    Location,
+    Source,
+    Store,
+    StoreSource,
+    checksum,
+    open_store,
+    open_tables,
+)
 
 # The kinds that the old system exports regularly.
 REGULAR_KINDS = ("travelers", "air", "hotel_transient", "hotel_group", "other", "credits")
+RECORDS_TO_REPAIR = "records_to_repair"
+_FILE = ["file_name", "checksum"]
+_ORIGIN = ["source_file", "source_checksum"]
 
 
 def quarantine_export_records(
@@ -38,27 +51,30 @@ def quarantine_export_records(
 ) -> DataFrame:
     """Set aside every record that its load would reject, so that staff can repair and resend it.
 
-    The records go unchanged, with header and reasons, to ``quarantined_records``; nothing is
-    loaded. The result has one row per record, column and broken rule, and shows no values.
+    The records go unchanged, with header and reasons, to ``records_to_repair``; nothing is loaded,
+    and each run replaces the last one's list. The result has one row per record, column and broken
+    rule, and shows no values.
     """
     store = open_store(spark, source, output)
-    records = export_records(spark, store, exports)
+    delivered = deliveries(export_records(spark, store, exports), layouts_of(kinds))
 
-    def set_aside(delivery: Delivery) -> DataFrame:
-        rejected = rejected_records(stage_records(delivery, store))
-        return store.append(QUARANTINE, rejected, f"trial-{delivery.label}")
+    def rejected(delivery: Delivery) -> DataFrame:
+        return materialize(rejected_records(stage_records(delivery, store)))
 
-    delivered = deliveries(records, layouts_of(kinds))
-    written = concurrently(spark, [partial(set_aside, delivery) for delivery in delivered])
-    return union_all(written).select("source_id", "file_name", "export_kind", F.inline("reasons"))
+    per_kind = concurrently(spark, [partial(rejected, delivery) for delivery in delivered])
+    written = store.replace(RECORDS_TO_REPAIR, union_all(per_kind))
+    return written.select("source_id", "file_name", "export_kind", F.inline("reasons"))
 
 
-def export_quarantine(spark: SparkSession, source: Source, folder: Location) -> DataFrame:
-    """Write the quarantined records as CSV files into a new folder, and count them per file.
+def export_quarantine(
+    spark: SparkSession, source: Source, folder: Location, *, table_name: str = QUARANTINE
+) -> DataFrame:
+    """Write quarantined records as CSV files into a new folder, and count them per file.
 
-    Once staff have repaired the files, the folder can be given to any load as its ``exports``.
+    ``table_name`` is ``quarantined_records`` or ``records_to_repair``. Once staff have repaired the
+    files, the folder can be given to any load as its ``exports``.
     """
-    records = open_tables(spark, source)[QUARANTINE].drop("reasons").distinct()
+    records = open_tables(spark, source)[table_name].drop("reasons").distinct()
     write_export_folder(records, folder)
     return records.groupBy("export_kind", "file_name").agg(F.count("*").alias("records"))
 
@@ -75,31 +91,36 @@ def load_files_all_or_nothing(
     """Load each file as one transaction: a single bad record keeps the whole file out.
 
     All files are judged before any row is written, and a file's rows become visible in one batch.
-    The result has a row per file with its outcome (mislabelled, empty, rolled_back or committed)
-    and the number of its rows that were found in the written tables.
+    A file that is already stored with the same name and content is not written again, so the job
+    can be rerun after a stop, after repairs, or on a folder that has grown. The result has a row
+    per file with its outcome (mislabelled, empty, rolled_back or committed) and the number of its
+    rows that were found in the written tables.
     """
     store = open_store(spark, source, output)
     records = export_records(spark, store, exports)
     layouts = layouts_of(kinds)
     delivered = deliveries(records, layouts)
-    labels = {delivery: f"files-{delivery.label}" for delivery in delivered}
-
-    before = store.without(*labels.values())
-    prepared = concurrently(spark, [partial(prepare, before, each) for each in delivered])
+    prepared = concurrently(spark, [partial(prepare, store, each) for each in delivered])
     files = materialize(_judge_files(records, [staged for staged, _ in prepared], layouts))
-    committed = files.where("outcome = 'committed'")
+    committed = files.where("outcome = 'committed'").select(*_FILE)
+    due = materialize(missing_from(committed, _stored_files(store, layouts), _FILE))
+
+    def commit(delivery: Delivery, staged: DataFrame, last_key: int) -> None:
+        rows = new_rows(staged, delivery, last_key, now).join(due.toDF(*_ORIGIN), "source_file")
+        store.append(delivery.layout.table.name, rows, uuid.uuid4().hex)
+
+    ready = zip(delivered, prepared, strict=True)
+    concurrently(spark, [partial(commit, delivery, *staging) for delivery, staging in ready])
+    counts = _stored_files(store, layouts).groupBy(*_FILE).agg(F.count("*").alias("rows_written"))
+    return files.join(counts, _FILE, "left").fillna({"rows_written": 0}).drop("checksum")
 
-    def commit(delivery: Delivery, staged: DataFrame, last_key: int) -> DataFrame:
-        rows = new_rows(staged.join(committed, "file_name", "left_semi"), delivery, last_key, now)
-        written = store.append(delivery.layout.table.name, rows, labels[delivery])
-        return written.select(F.col("source_file").alias("file_name"))
 
-    commits = [
-        partial(commit, each, *ready) for each, ready in zip(delivered, prepared, strict=True)
-    ]
-    written = union_all(concurrently(spark, commits))
-    counts = written.groupBy("file_name").agg(F.count("*").alias("rows_written"))
-    return files.join(counts, "file_name", "left").fillna({"rows_written": 0})
+def _stored_files(store: Store, layouts: Sequence[ExportLayout]) -> DataFrame:
+    """For each row that was loaded as part of a whole file, the name and checksum of that file."""
+    declared = "source_file string, source_checksum decimal(38,0)"
+    names = dict.fromkeys(layout.table.name for layout in layouts)
+    origins = union_all(store.read(name, extra=declared).select(*_ORIGIN) for name in names)
+    return origins.toDF(*_FILE).where("checksum IS NOT NULL")
 
 
 def _judge_files(
@@ -107,24 +128,22 @@ def _judge_files(
 ) -> DataFrame:
     """Each file's outcome and counts. A record of a kind that is not being loaded is a bad one."""
     is_chosen = F.col("export_kind").isin([layout.kind for layout in layouts])
-    verdicts = union_all(
-        [
-            *(rows.select("file_name", "source_id", "state", "outcome") for rows in staged),
-            records.where(~is_chosen).select("file_name", "source_id"),
-        ]
+    judged = (
+        rows.select("file_name", "source_id", "content", "state", "outcome") for rows in staged
     )
+    verdicts = union_all([*judged, records.where(~is_chosen).select("file_name", "source_id")])
     is_bad = ~F.col("outcome").isin(BLANK, ACCEPTED).eqNullSafe(True)
     counts = verdicts.groupBy("file_name").agg(
+        checksum("content").alias("checksum"),
         F.count_if(F.col("state") == BLANK).alias("blank"),
         F.count_if(is_bad).alias("bad"),
         F.min(F.when(is_bad, F.col("source_id"))).alias("first_bad"),
     )
 
     is_mislabelled = F.lit(False)
-    for layout in filter(lambda layout: layout.foreign_headers, layouts):
-        is_mislabelled |= (F.col("export_kind") == layout.kind) & has_header(
-            *layout.foreign_headers
-        )
+    for layout in layouts:
+        is_of_kind = F.col("export_kind") == layout.kind
+        is_mislabelled |= is_of_kind & has_header(*layout.foreign_headers)
     outcome = (
         F.when(is_mislabelled, "mislabelled")
         .when(F.col("blank") == F.col("records"), "empty")
@@ -133,7 +152,7 @@ def _judge_files(
     )
     files = export_files(records).where(is_chosen).join(counts, "file_name")
     return files.withColumn("outcome", outcome).selectExpr(
-        "file_name",
+        *_FILE,
         "export_kind",
         "outcome",
         "records AS records_read",

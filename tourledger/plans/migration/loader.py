@@ -42,7 +42,7 @@ HELD_BACK = "held_back_files"
 
 @dataclass(frozen=True)
 class LoadReport:
-    """A line of the load log. ``status`` is loaded, missing or failed."""
+    """A line of the load log. ``status`` is loaded, missing, failed or postponed."""
 
     export_kind: str
     load_order: int
@@ -66,8 +66,7 @@ def in_stages(delivered: Sequence[Delivery]) -> list[list[Delivery]]:
     """The deliveries in groups that can run side by side, each after those it looks names up in."""
 
     def depth(delivery: Delivery) -> int:
-        layout = delivery.layout
-        parents = {layout.table[column.target].parent for column in layout.columns}
+        parents = delivery.layout.looks_up
         return 2 if TRAVELERS.name in parents else 1 if CLIENTS.name in parents else 0
 
     return [list(stage) for _, stage in groupby(sorted(delivered, key=depth), key=depth)]

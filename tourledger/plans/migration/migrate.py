@@ -42,9 +42,10 @@ def migrate_all_exports(
     """Run the loads of the chosen kinds, or all, and return a line of counts for each.
 
     Names also resolve to clients and travelers loaded earlier in the run. A missing export is
-    skipped, and a failed load is logged and counts all its records as rejected; the others go on.
-    The table ``load_log`` has each load's status. Run again with the same ``output``, the job does
-    only what is still missing.
+    skipped. After a failed load the others go on, except those that look names up in its table; a
+    load that did not finish counts all its records as rejected. The table ``load_log`` has each
+    load's status. Run again with the same ``output``, the job does only what is still missing and
+    ends as an undisturbed run would have.
     """
     store = open_store(spark, source, output)
     records = export_records(spark, store, exports)
@@ -93,17 +94,22 @@ def migrate(
     store: Store, delivered: Sequence[Delivery], strict: bool, now: datetime
 ) -> list[LoadReport]:
     """Load the deliveries, going on after a failure, and report on each."""
+    incomplete = set()
 
     def attempt(delivery: Delivery) -> LoadReport:
-        try:
-            if delivery.size:
+        layout, status, message = delivery.layout, "missing", None
+        if delivery.size and (awaited := layout.looks_up & incomplete):
+            # Loaded now, its records would be rejected for good over names that are merely late.
+            status, message = "postponed", f"waiting for {', '.join(sorted(awaited))}"
+        elif delivery.size:
+            try:
                 return run_load(store, delivery, strict, now)
-            report = report_of(delivery, "missing")
-        except Exception as error:
-            log.exception("loading %s failed", delivery.layout.kind)
-            report = report_of(
-                delivery, "failed", records_rejected=delivery.size, message=str(error)
-            )
+            except Exception as error:
+                log.exception("loading %s failed", layout.kind)
+                status, message = "failed", str(error).partition("\n\tat ")[0]
+        if delivery.size:
+            incomplete.add(layout.table.name)
+        report = report_of(delivery, status, records_rejected=delivery.size, message=message)
         write_log(store, report, now)
         return report
 

@@ -16,20 +16,20 @@ from tourledger.sources.store import Source, open_tables
 _GRANTS = "array_distinct(array_compact(clients_access_to))"
 
 
-def visible_bookings(
-    spark: SparkSession, source: Source, *, user_id: int | None = None
-) -> DataFrame:
-    """The bookings that one user may see; by default the active agent with the most clients."""
+def visible_bookings(spark: SparkSession, source: Source, user_id: int | None) -> DataFrame:
+    """The bookings that one user may see."""
     tables = open_tables(spark, source)
-    users = tables["app_users"]
-    if user_id is None:
-        agents = users.where("user_role = 'agent' AND is_active")
-        widest = agents.orderBy(F.expr(f"greatest(size({_GRANTS}), 0)").desc(), "user_id")
-        user_id = next((row["user_id"] for row in widest.select("user_id").take(1)), None)
-    rows = visible_rows(
-        bookings(tables, "client_id", "traveler_id", "service_date"), users, user_id
-    )
-    return rows.select(F.lit(user_id).cast("bigint").alias("user_id"), "*")
+    rows = bookings(tables, "client_id", "traveler_id", "service_date")
+    visible = visible_rows(rows, tables["app_users"], user_id)
+    return visible.select(F.lit(user_id).cast("bigint").alias("user_id"), "*")
+
+
+def widest_agent_bookings(spark: SparkSession, source: Source) -> DataFrame:
+    """``visible_bookings`` for the active agent with the most clients, the lowest id on a tie."""
+    agents = open_tables(spark, source)["app_users"].where("user_role = 'agent' AND is_active")
+    reach = agents.selectExpr("user_id", f"greatest(size({_GRANTS}), 0) AS clients")
+    widest = reach.orderBy(F.desc("clients"), "user_id").first()
+    return visible_bookings(spark, source, widest and widest["user_id"])
 
 
 def user_access_review(spark: SparkSession, source: Source) -> DataFrame:
