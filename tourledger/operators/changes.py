@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from tourledger.model.fields import Field, Kind, Table
 from tourledger.operators.conform import apply_defaults, touch
-from tourledger.operators.constraints import reasons
 from tourledger.operators.frames import union_all
 from tourledger.operators.lookups import lookup
 from tourledger.operators.requests import DELETE, INSERT, REQUEST_ORDER, UPDATE, sets
@@ -26,31 +25,36 @@ def number_requests(requests: DataFrame) -> DataFrame:
     return over_large_groups(requests, ["table_name"], REQUEST_ORDER, key_offset=position())
 
 
-def with_new_keys(inserts: DataFrame, above: int) -> DataFrame:
-    """Give each screened insert that has no ``record_id`` the next one above ``above``."""
-    keyless = inserts.where("record_id IS NULL").withColumn(
-        "table_name", F.col("request.table_name")
-    )
+def with_new_keys(applied: DataFrame, above: int) -> DataFrame:
+    """Give each screened request that has no ``record_id`` the next one above ``above``."""
+    keyless = applied.where("record_id IS NULL").select("*", "request.table_name")
     numbered = number_requests(keyless).withColumn("record_id", F.col("key_offset") + above)
-    keyed = inserts.where("record_id IS NOT NULL")
+    keyed = applied.where("record_id IS NOT NULL")
     return keyed.unionByName(numbered.drop("table_name", "key_offset"))
 
 
-def refuse_misdirected(valid: DataFrame, stored: DataFrame, table: Table) -> DataFrame:
-    """Give a reason to each keyed request that finds its row in the wrong state at its moment.
+def check_targets(valid: DataFrame, stored: DataFrame, table: Table) -> DataFrame:
+    """A finding for each request that meets its row in the wrong state at its moment.
 
-    That is an insert of a key that exists, or an update or delete of one that does not.
+    That is an insert of a key that exists (``duplicate``), or an update or delete of one that does
+    not (``no_such_row``). Only ids and kinds go through the window, not the requests' values.
     """
     is_insert = F.col("change_kind") == INSERT
-    stored_keys = stored.select(F.col(table.key).alias("record_id"), F.lit(True).alias("_stored"))
-    left_behind = last_before(F.when(F.col("change_kind") != UPDATE, is_insert))
-    traced = over_groups(valid, ["record_id"], REQUEST_ORDER, _left_behind=left_behind)
-    exists = F.coalesce("_left_behind", "_stored", F.lit(False))
+    aimed = valid.where(F.isnotnull("record_id") | ~is_insert)
+    traced = over_groups(
+        aimed.select("record_id", *REQUEST_ORDER, "change_kind"),
+        ["record_id"],
+        REQUEST_ORDER,
+        left_behind=last_before(F.when(F.col("change_kind") != UPDATE, is_insert)),
+    )
+    stored_keys = stored.selectExpr(f"{table.key} AS record_id", "true AS is_stored")
+    exists = F.coalesce("left_behind", "is_stored", F.lit(False))
     rule = F.when(is_insert & exists, "duplicate").when(~is_insert & ~exists, "no_such_row")
-    judged = lookup(traced, stored_keys, ["record_id"]).withColumn(
-        "reasons", reasons({table.key: rule})
+    return (
+        lookup(traced, stored_keys, ["record_id"])
+        .select("request_id", F.lit(table.key).alias("column_name"), rule.alias("rule"))
+        .where("rule IS NOT NULL")
     )
-    return judged.drop("_left_behind", "_stored")
 
 
 def last_setting(field: Field) -> Column:

@@ -62,7 +62,8 @@ def check_foreign_keys(
     """One row per foreign key that matches no stored row: one join, however many keys there are."""
     stored = parent_keys(tables, (field.parent for field in table.foreign_keys))
     values = foreign_key_values(rows, table, *row_key)
-    return values.join(stored, ["parent_table", "parent_id"], "left_anti")
+    orphans = values.join(stored, ["parent_table", "parent_id"], "left_anti")
+    return orphans.selectExpr(*row_key, "column_name", "'orphaned' AS rule")
 
 
 def unique_value(field: Field, value: Column | None = None) -> Column:
@@ -88,7 +89,7 @@ def check_unique(
 ) -> DataFrame:
     """One row per value that a stored row, or a row earlier in ``order``, holds already.
 
-    ``order`` must identify a row. The result has its columns and ``column_name``.
+    ``order`` must identify a row. The result has its columns, ``column_name`` and ``rule``.
     """
     slot = ["column_name", "value"]
     claims = unique_values(rows, fields, F.struct(*order).alias("claimant"))
@@ -100,17 +101,15 @@ def check_unique(
         F.when(~F.max("is_stored"), F.min("claimant")).alias("owner"), F.count("*").alias("holders")
     )
     contested = lookup(claims, owners.where("holders > 1"), slot, "inner")
-    return contested.where("claimant IS DISTINCT FROM owner").select("claimant.*", "column_name")
+    losers = contested.where("claimant IS DISTINCT FROM owner")
+    return losers.selectExpr("claimant.*", "column_name", "'duplicate' AS rule")
 
 
-def add_reasons(rows: DataFrame, findings: DataFrame, row_key: str, rule: str) -> DataFrame:
-    """Append findings, given as ``row_key`` and ``column_name``, to the rows' ``reasons``."""
-    # A row has at most one finding per column of its table, which bounds the list.
-    found = findings.groupBy(row_key).agg(
-        F.sort_array(
-            F.collect_list(F.struct("column_name", F.lit(rule).alias("rule")))
-        ).alias("_new")
-    )
+def add_reasons(rows: DataFrame, findings: DataFrame, row_key: str) -> DataFrame:
+    """Append findings (``row_key``, ``column_name`` and ``rule``) to the rows' ``reasons``."""
+    # A row has at most one distinct finding per column of its table, which bounds the set.
+    listed = F.sort_array(F.collect_set(F.struct("column_name", "rule")))
+    found = findings.groupBy(row_key).agg(listed.alias("_new"))
     joined = rows.join(found, row_key, "left")
     extended = F.coalesce(F.concat("reasons", "_new"), "reasons")
     return joined.withColumn("reasons", extended).drop("_new")

@@ -128,15 +128,19 @@ def screen_requests(requests: DataFrame, table: Table, tables: Tables) -> DataFr
     """
     texts = with_texts(requests, table).withColumn("named", F.map_keys("sent"))
     judged = with_values(texts, table, reasons=_broken_rules(table))
-    typed = judged.withColumn("is_sound", F.size("reasons") == 0)
-
+    typed = judged.withColumn("is_sound", F.size("reasons") == 0).drop("sent")
     if not table.foreign_keys:
-        return typed.drop("sent")
+        return typed
+
     links = {f.name: from_payload(F.col("sent")[f.name], f.kind) for f in table.foreign_keys}
     linked = with_payload(requests).withColumns(links)
     orphans = check_foreign_keys(linked, table, tables, ["request_id"])
-    found = orphans.select("request_id", "column_name").distinct()
-    return add_reasons(typed.drop("sent"), found, "request_id", "orphaned")
+    return add_reasons(typed, orphans, "request_id")
+
+
+def valid_requests(screened: DataFrame) -> DataFrame:
+    """The requests that have no reason against them."""
+    return screened.where(F.size("reasons") == 0)
 
 
 def refused_requests(screened: DataFrame) -> DataFrame:

@@ -102,7 +102,7 @@ def stage_records(delivery: Delivery, tables: Tables) -> DataFrame:
         judged = materialize(judged)
         valid = judged.where(F.size("reasons") == 0)
         repeats = check_unique(valid, table.unique_fields, ["source_id"], rows_of(tables, table))
-        judged = add_reasons(judged, repeats, "source_id", "duplicate")
+        judged = add_reasons(judged, repeats, "source_id")
 
     is_rejected = F.size("reasons") > 0
     outcome = (

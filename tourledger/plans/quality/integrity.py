@@ -44,7 +44,7 @@ def check_stored_rows(spark: SparkSession, source: Source) -> DataFrame:
             links.append(foreign_key_values(rows, table, *place))
         if table.unique_fields:
             repeats = check_unique(rows, table.unique_fields, [table.key])
-            findings.append(repeats.select(*place, "column_name", F.lit("duplicate").alias("rule")))
+            findings.append(repeats.select(*place, "column_name", "rule"))
 
     parents = parent_keys(
         tables, (field.parent for table in declared for field in table.foreign_keys)

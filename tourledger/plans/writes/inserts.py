@@ -17,7 +17,9 @@ from tourledger.operators.requests import (
     INSERT,
     REQUEST_ORDER,
     insert_requests,
+    refused_requests,
     requests_for,
+    valid_requests,
     with_texts,
     with_values,
 )
@@ -76,22 +78,17 @@ def checked_append(batch: WriteBatch, strict: bool, now: datetime) -> DataFrame:
     the row as written. With ``strict``, one bad request raises ``RejectedInput`` and nothing is
     written.
     """
-    store, table, screened = batch.store, batch.table, batch.screen()
-    valid = screened.where(F.size("reasons") == 0).withColumn(table.key, F.col("record_id"))
+    table = batch.table
+    screened, last_key = concurrently(batch.store.spark, [batch.screen, batch.last_key])
+    valid = valid_requests(screened).withColumn(table.key, F.col("record_id"))
     unique = [table[table.key], *table.unique_fields]
-    repeats = check_unique(valid, unique, REQUEST_ORDER, batch.stored_rows())
-    judged, last_key = concurrently(
-        store.spark,
-        [
-            lambda: materialize(add_reasons(screened, repeats, "request_id", "duplicate")),
-            batch.last_key,
-        ],
-    )
-    if strict and (refused := judged.where(F.size("reasons") > 0).count()):
+    repeats = materialize(check_unique(valid, unique, REQUEST_ORDER, batch.stored_rows()))
+    judged = add_reasons(screened, repeats, "request_id")
+    if strict and (refused := refused_requests(judged).count()):
         raise RejectedInput(f"{refused} inserts for {table.name} break a rule, so none was written")
 
-    rows = inserted_rows(with_new_keys(judged.where(F.size("reasons") == 0), last_key), table, now)
-    written = batch.commit(store.append, rows, judged)
+    rows = inserted_rows(with_new_keys(valid_requests(judged), last_key), table, now)
+    written = batch.commit(batch.store.append, rows, judged)
     outcome = (
         F.when(~F.col("is_sound"), "unsound")
         .when(F.array_contains("reasons.rule", "orphaned"), "orphaned")

@@ -10,14 +10,15 @@ from tourledger.model.tables import AUDIT_LOG, INVOICES, STAYS, TABLES
 from tourledger.operators.changes import (
     apply_changes,
     audit_entries,
+    check_targets,
     net_changes,
-    refuse_misdirected,
     snapshot_changes,
     with_new_keys,
 )
 from tourledger.operators.conform import apply_defaults, apply_generated, highest_key
 from tourledger.operators.constraints import add_reasons
-from tourledger.operators.requests import DELETE, INSERT, UPDATE
+from tourledger.operators.frames import concurrently
+from tourledger.operators.requests import DELETE, INSERT, UPDATE, valid_requests
 from tourledger.operators.sequences import over_large_groups, position
 from tourledger.plans.writes.batch import WriteBatch
 from tourledger.sources.files import materialize
@@ -26,13 +27,11 @@ from tourledger.sources.store import Location, StoreSource, open_store
 
 def apply_updates(batch: WriteBatch, now: datetime) -> DataFrame:
     """Apply a batch of updates in request order and return the new snapshot."""
-    table, stored, screened = batch.table, batch.stored_rows(), batch.screen()
-    valid = screened.where(F.size("reasons") == 0)
-    aimless = valid.join(stored.selectExpr(f"{table.key} AS record_id"), "record_id", "left_anti")
-    findings = aimless.select("request_id", F.lit(table.key).alias("column_name"))
-    judged = add_reasons(screened, findings, "request_id", "no_such_row")
-    rows = apply_changes(stored, materialize(net_changes(valid, table)), table, now)
-    return batch.commit(batch.store.replace, rows, judged)
+    key, screened = batch.table.key, batch.screen()
+    valid = valid_requests(screened)
+    aimless = valid.join(batch.stored_rows().selectExpr(f"{key} AS record_id"), "record_id", "anti")
+    findings = aimless.selectExpr("request_id", f"'{key}' AS column_name", "'no_such_row' AS rule")
+    return _write_snapshot(batch, valid, add_reasons(screened, findings, "request_id"), now)
 
 
 def merge_requests(batch: WriteBatch, now: datetime) -> DataFrame:
@@ -44,15 +43,18 @@ def merge_requests(batch: WriteBatch, now: datetime) -> DataFrame:
     parents = {field.parent for each in TABLES.values() for field in each.foreign_keys}
     if batch.table.unique_fields or batch.table.name in parents:
         raise ValueError(f"merging into {batch.table.name} could break its constraints")
-    table, stored, screened = batch.table, batch.stored_rows(), batch.screen()
-    is_valid, is_insert = F.size("reasons") == 0, F.col("change_kind") == INSERT
-    inserts = with_new_keys(screened.where(is_valid & is_insert), batch.last_key())
-    aimed = inserts.unionByName(screened.where(is_valid & ~is_insert))
-    traced = materialize(refuse_misdirected(aimed, stored, table))
-    rows = apply_changes(
-        stored, materialize(net_changes(traced.where(is_valid), table)), table, now
-    )
-    return batch.commit(batch.store.replace, rows, traced.unionByName(screened.where(~is_valid)))
+    screened, last_key = concurrently(batch.store.spark, [batch.screen, batch.last_key])
+    findings = check_targets(valid_requests(screened), batch.stored_rows(), batch.table)
+    judged = add_reasons(screened, materialize(findings), "request_id")
+    return _write_snapshot(batch, with_new_keys(valid_requests(judged), last_key), judged, now)
+
+
+def _write_snapshot(
+    batch: WriteBatch, applied: DataFrame, judged: DataFrame, now: datetime
+) -> DataFrame:
+    net = materialize(net_changes(applied, batch.table))
+    rows = apply_changes(batch.stored_rows(), net, batch.table, now)
+    return batch.commit(batch.store.replace, rows, judged)
 
 
 def apply_invoice_updates(

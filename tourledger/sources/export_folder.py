@@ -61,24 +61,24 @@ def read_export_folder(
 
 
 def write_export_folder(records: DataFrame, folder: Location) -> None:
-    """Write records as CSV into a new folder: per file and header line, the header and then each
-    record unchanged. A large file is written in several parts, each with the header.
+    """Write records unchanged as CSV into a new folder, from which they can be read again.
+
+    Each file and header line gets a folder ``export_kind=<kind>/file=<name>~<part>``. A large file
+    is written in several parts, each starting with the header.
     """
     header = F.substring(F.sha2("header_line", 256), 1, 16)
+    part = F.expr(f"source_id div {_RECORDS_PER_PART}")
     parts = records.select(
         F.url_encode("export_kind").alias("export_kind"),
-        F.url_encode("file_name").alias("file_name"),
-        F.format_string(
-            "%013d-%s", F.expr(f"source_id div {_RECORDS_PER_PART}"), header
-        ).alias("part"),
+        F.format_string("%s~%014d-%s", F.url_encode("file_name"), part, header).alias("file"),
         "header_line",
         "source_id",
         F.coalesce("record_text", F.lit("")).alias("line"),
     )
-    place = ["export_kind", "file_name", "part"]
-    headers = parts.select(*place, F.col("header_line").alias("line")).distinct()
-    lines = union_all([headers, parts.drop("header_line")])
-    ordered = lines.repartition(*place).sortWithinPartitions(*place, "source_id")
+    place = ["export_kind", "file"]
+    is_first = F.row_number().over(Window.partitionBy(*place).orderBy("source_id")) == 1
+    line = F.when(is_first, F.concat_ws("\n", "header_line", "line")).otherwise(F.col("line"))
+    ordered = parts.withColumn("line", line).sortWithinPartitions(*place, "source_id")
     writer = ordered.select(*place, "line").write.options(**_WITHOUT_CHECKSUM_FILES)
     writer.partitionBy(*place).text(os.fspath(folder))
 
@@ -194,24 +194,25 @@ def _unescaped(text: Column) -> Column:
 
 
 def _from_path(pattern: str) -> Column:
-    return F.nullif(F.regexp_extract(_unescaped(F.col("path")), pattern, 1), F.lit(""))
+    path = _unescaped(F.col("path"))
+    return F.when(path.rlike(pattern), F.regexp_extract(path, pattern, 1))
 
 
-def _written_as(name: str) -> Column:
-    """The value that ``write_export_folder`` put into a folder name; null for other layouts."""
-    value = _from_path(rf"/{name}=([^/]+)/(?:file_name=[^/]+/)?part=[^/]+/[^/]+$")
-    return F.url_decode(_unescaped(F.replace(value, F.lit("__HIVE_DEFAULT_PARTITION__"))))
+def _written_as(pattern: str) -> Column:
+    """A value that ``write_export_folder`` put into a folder name; null for other layouts."""
+    value = _from_path(rf"/export_kind={pattern}~[^/]+/[^/]+$")
+    return F.url_decode(_unescaped(value))
 
 
 def _file_name() -> Column:
-    return F.coalesce(_written_as("file_name"), _from_path("([^/]+)$"))
+    return F.coalesce(_written_as("[^/]+/file=([^/]*)"), _from_path("([^/]+)$"))
 
 
 def _export_kind(kinds: Mapping[str, str]) -> Column:
     known = "|".join(LAYOUTS)
     return F.coalesce(
         *(F.when(F.col("file_name") == name, kind) for name, kind in kinds.items()),
-        _written_as("export_kind"),
+        _written_as("([^/]+)/file=[^/]*"),
         _from_path(f"/({known})/[^/]+$"),
         _from_path(f"/({known})[-_. ][^/]*$"),
         F.lit("unknown"),

@@ -11,7 +11,13 @@ from tourledger.operators.changes import last_setting, overlay, was_moved
 from tourledger.operators.conform import apply_generated, touch
 from tourledger.operators.frames import concurrently
 from tourledger.operators.lookups import found_in
-from tourledger.operators.requests import UPDATE, refused_requests, requests_for, screen_requests
+from tourledger.operators.requests import (
+    UPDATE,
+    refused_requests,
+    requests_for,
+    screen_requests,
+    valid_requests,
+)
 from tourledger.plans.writes.batch import QUARANTINE
 from tourledger.sources.files import materialize
 from tourledger.sources.store import Store, StoreSource
@@ -37,7 +43,7 @@ def stream_invoice_updates(
     def write(batch: DataFrame, label: str) -> None:
         before = store.without(label)
         screened = materialize(screen_requests(batch, INVOICES, before))
-        settings = _latest_settings(screened.where(F.size("reasons") == 0), before)
+        settings = _latest_settings(valid_requests(screened), before)
         written, _ = concurrently(
             spark,
             [
