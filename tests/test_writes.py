@@ -8,7 +8,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import moment, records, request, rows, values
+from tests.support import assert_matches_sql, moment, records, request, rows, values
 from tourledger import Store
 from tourledger.clock import NOW
 from tourledger.errors import RejectedInput
@@ -25,6 +25,7 @@ from tourledger.plans.writes.merges import (
     merge_requests,
 )
 from tourledger.sources.store import rows_of
+from tourledger.sqltext import load_sql
 
 PARENTS = {"client_accounts": [{}], "travelers": [{}], "app_users": [{}]}
 BAD = object()
@@ -67,6 +68,12 @@ def random_requests(seed):
     return made + dice.sample(made, 50)
 
 
+def turn_of(sent):
+    """Requests take their turns in time order, except that inserts without a key come last."""
+    is_keyless = sent["change_kind"] == "INSERT" and sent["record_id"] is None
+    return is_keyless, sent["requested_at"], sent["request_id"]
+
+
 def replay(stored, requests):
     """Apply the requests one by one; return the stays by key, their origins and the refused ids."""
     stays = {row["hotel_id"]: {name: row[name] for name in STAY_COLUMNS} for row in stored}
@@ -74,7 +81,7 @@ def replay(stored, requests):
     next_key = 1 + max(
         [*stays, *(r["record_id"] or 0 for r in requests if r["change_kind"] == "INSERT")]
     )
-    for _, sent in sorted({(r["requested_at"], r["request_id"]): r for r in requests}.items()):
+    for _, sent in sorted({turn_of(sent): sent for sent in requests}.items()):
         key, kind = sent["record_id"], sent["change_kind"]
         given = {name: STAY_TEXTS[name][text] for name, text in json.loads(sent["payload"]).items()}
         lacking = kind == "INSERT" and any(
@@ -115,6 +122,15 @@ def test_merging_equals_replaying_and_a_second_run_adds_nothing(
         assert values(store[QUARANTINE], "request_id") == refused
 
 
+def test_no_request_reaches_a_row_by_guessing_its_new_key(spark, store_of):
+    texts = {name: next(iter(choices)) for name, choices in STAY_TEXTS.items()}
+    requests = [request(STAYS.name, "INSERT", **texts), request(STAYS.name, "DELETE", 1, at=5)]
+    source = store_of(**PARENTS, write_requests=requests)
+    merged = merge_hotel_requests(spark, source)
+    assert rows(merged, "hotel_id", "origin") == [(1, "inserted")]
+    assert_matches_sql(merged, source, load_sql("merge_hotel_requests"))
+
+
 def test_audit_entries_hold_exactly_what_changed(spark, store_of, output):
     requests = random_requests(7)
     source = store_of(

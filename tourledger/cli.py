@@ -44,6 +44,16 @@ _FROM_FILES = {
     "key": lambda path: Path(path).read_bytes(),
     "properties": lambda path: json.loads(Path(path).read_bytes()),
 }
+_HELP = {
+    "source": "folder of the store",
+    "output": "folder for what the job writes: the source itself, or else only the changes",
+    "exports": "folder of CSV files, read in place of the table export_records",
+    "arrivals": "folder in which new Parquet files land",
+    "every": "keep running, with a batch every so often, such as '1 minute'",
+    "kinds": "kinds of export, separated by commas",
+    "strict": "write nothing if any record is bad",
+    "trust_kind": "load files even if their header suggests another kind of data",
+}
 _PYTHON_ONLY = ("templates", "decisions")
 # Where the jobs of an area pass their ``**options``.
 _DELEGATES = {"migration": load_export, "streaming": Feed}
@@ -69,7 +79,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
             result.write.option("header", True).save(target, file_format)
         elif isinstance(result, DataFrame):
             result.show(truncate=40)
-    except RejectedInput as refusal:
+    except (RejectedInput, FileNotFoundError) as refusal:
         log.error("%s", refusal)
     finally:
         log.removeHandler(failures)
@@ -114,14 +124,14 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     name, now = parameter.name, datetime.now(UTC)
     flag = "--" + name.replace("_", "-")
     default = {"today": now.date(), "now": now}.get(name, parameter.default)
+    about = _HELP.get(name, None if default in (None, parameter.empty) else "default: %(default)s")
+    convert = _CONVERTERS.get(name)
     if parameter.kind is not parameter.KEYWORD_ONLY:
-        command.add_argument(name, type=_CONVERTERS.get(name))
+        command.add_argument(name, type=convert, help=about)
     elif name in _FROM_FILES:
         command.add_argument(f"{flag}-file", dest=name, type=_FROM_FILES[name], metavar="PATH")
     elif default is False:
-        command.add_argument(flag, action="store_true")
-    elif default is parameter.empty:
-        command.add_argument(flag, type=_CONVERTERS.get(name), required=True)
+        command.add_argument(flag, action="store_true", help=about)
     else:
-        shown = None if default is None else "default: %(default)s"
-        command.add_argument(flag, type=_CONVERTERS.get(name), default=default, help=shown)
+        is_required = default is parameter.empty
+        command.add_argument(flag, type=convert, default=default, required=is_required, help=about)

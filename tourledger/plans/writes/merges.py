@@ -84,8 +84,8 @@ def merge_hotel_requests(
 ) -> DataFrame:
     """Merge the pending inserts, updates and deletes into the stays and return all that remain.
 
-    A deleted key may be inserted again, and inserts without a key get new ones. Requests that break
-    a rule or find their row in the wrong state go to ``quarantined_requests``.
+    A deleted key may be inserted again. Inserts without a key are added last, under new keys.
+    Requests that break a rule or find their row in the wrong state go to ``quarantined_requests``.
     """
     batch = WriteBatch(open_store(spark, source, output), STAYS, INSERT, UPDATE, DELETE)
     origin = F.when(F.col("was_inserted"), "inserted").when(

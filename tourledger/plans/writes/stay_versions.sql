@@ -3,13 +3,13 @@
 WITH own AS (
     SELECT * FROM judged_requests WHERE table_name = 'hotel_transient_bookings'
 ), keyed AS (
-    SELECT change_kind, turn, v, coalesce(
+    SELECT change_kind, if(record_id IS NULL, 1e18, turn) AS turn, v, coalesce(
         record_id,
         greatest(
             0,
             (SELECT max(hotel_id) FROM hotel_transient_bookings),
             (SELECT max(record_id) FROM own WHERE change_kind = 'INSERT')
-        ) + row_number() OVER (PARTITION BY record_id ORDER BY turn)
+        ) + row_number() OVER (PARTITION BY record_id ORDER BY own.turn)
     ) AS hotel_id
     FROM own
     WHERE sound AND NOT orphaned AND (record_id IS NOT NULL OR change_kind = 'INSERT')
