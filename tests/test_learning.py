@@ -134,3 +134,5 @@ def test_the_name_matcher_accepts_the_slips_that_staff_accepted(spark, store_of,
     ]
     quality = quality_in(spark, output)
     assert quality["held_out_decisions"] > 30 and quality["precision"] == quality["recall"] == 1
+    saved = values(Store(spark, output)[MODEL_QUALITY], "path")[0]
+    assert rows(learn_name_matcher(spark, source, model=saved)) == rows(proposals)

@@ -220,6 +220,7 @@ def test_rerunning_on_a_changed_folder_writes_only_new_and_repaired_files(spark,
         )
 
     assert load(a=GOOD_TICKET + "a", b='"cut', c=GOOD_TICKET + "c") == [0, 1, 1]
+    Store(spark, output).compact("air_bookings")
     assert load(a=GOOD_TICKET + "a", b=GOOD_TICKET + "b", c=GOOD_TICKET + "d") == [1, 1, 1]
     stored = rows(Store(spark, output)["air_bookings"], "ticket_number", "air_id")
     assert stored == [("007a", 1), ("007b", 5), ("007c", 3), ("007d", 6)]

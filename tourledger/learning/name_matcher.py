@@ -5,6 +5,9 @@ Staff settle doubtful names by hand. A *decision* has ``client_id``, ``name_text
 learns how much a typo, a missing middle name or a namesake matters, and takes over the clear cases.
 """
 
+import os
+
+from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +17,7 @@ from tourledger.operators.fuzzy import near_matches
 from tourledger.operators.lookups import lookup, name_index
 from tourledger.plans.exports.names import free_text_matches
 from tourledger.sources.files import materialize
-from tourledger.sources.store import Location, StoreSource, Tables, open_store
+from tourledger.sources.store import Location, Store, StoreSource, Tables, open_store
 
 NAME_DECISIONS = "name_decisions"
 _NAME = ["client_id", "name_text"]
@@ -28,7 +31,6 @@ _FEATURES = [
     "lead",
     "is_best",
 ]
-_HELD_OUT_SHARE = 5
 
 
 def learn_name_matcher(
@@ -37,52 +39,60 @@ def learn_name_matcher(
     *,
     decisions: DataFrame | None = None,
     output: Location | None = None,
+    model: Location | None = None,
     confidence: float = 0.9,
 ) -> DataFrame:
     """Propose a traveler for each record that ``match_free_text_travelers`` leaves in doubt.
 
-    ``decisions`` default to the table ``name_decisions``; a fifth are held out to measure the
-    model. ``verdict`` is accepted if the best candidate's probability reaches ``confidence``,
-    undecided if it does not, and no_candidate if no traveler of the client has a similar name.
+    ``decisions`` default to the table ``name_decisions``; none are needed with ``model``, the path
+    of a saved one. ``verdict`` is accepted if the best candidate's probability reaches
+    ``confidence``, undecided if not, and no_candidate if no traveler of the client is named alike.
     """
     store = open_store(spark, source, output)
-    decisions = store[NAME_DECISIONS] if decisions is None else decisions
-    settled = materialize(decisions.groupBy(*_NAME).agg(F.max("traveler_id").alias("chosen_id")))
+    if model:
+        learned = PipelineModel.load(os.fspath(model))
+    else:
+        learned = _learn(
+            store, store[NAME_DECISIONS] if decisions is None else decisions, confidence
+        )
+
     matches = free_text_matches(store["export_records"], store)
     doubtful = materialize(matches.where("match_status != 'matched'").drop("traveler_id"))
-    candidates = materialize(
-        _candidates(doubtful.select(*_NAME).union(settled.select(*_NAME)), store)
+    proposals = _best(learned, _candidates(doubtful, store))
+    is_sure = F.col("match_probability") >= confidence
+    verdict = F.when(is_sure, "accepted").when(~is_sure, "undecided").otherwise("no_candidate")
+    return (
+        lookup(doubtful, proposals, _NAME)
+        .select("source_id", *_NAME, "match_status", "traveler_id", "match_probability")
+        .withColumn("verdict", verdict)
     )
 
-    is_held_out = F.pmod(F.xxhash64(*_NAME), F.lit(_HELD_OUT_SHARE)) == 0
-    lessons = candidates.join(settled.where(~is_held_out), _NAME)
-    model = fit(
-        lessons.selectExpr("*", "traveler_id <=> chosen_id AS is_meant"), _FEATURES, "is_meant"
-    )
-    best = F.max(F.struct("match_probability", "traveler_id")).alias("best")
-    scored = score(model, candidates, "match_probability")
-    proposals = scored.groupBy(*_NAME).agg(best).select(*_NAME, "best.*")
 
-    is_accepted = F.col("match_probability") >= confidence
-    is_right = F.expr("traveler_id <=> chosen_id").cast("int")
-    quality = settled.where(is_held_out).join(proposals, _NAME, "left").agg(
+def _learn(store: Store, decisions: DataFrame, confidence: float) -> PipelineModel:
+    """Fit a model to four fifths of the decisions, measure it on the others and save it."""
+    settled = materialize(decisions.groupBy(*_NAME).agg(F.max("traveler_id").alias("chosen_id")))
+    candidates = materialize(_candidates(settled, store))
+    is_held_out = F.pmod(F.xxhash64(*_NAME), F.lit(5)) == 0
+    is_meant = F.expr("traveler_id <=> chosen_id")
+    lessons = candidates.join(settled.where(~is_held_out), _NAME).withColumn("is_meant", is_meant)
+    model = fit(lessons, _FEATURES, "is_meant")
+
+    right = F.when(F.col("match_probability") >= confidence, is_meant.cast("int"))
+    tried = settled.where(is_held_out).join(_best(model, candidates), _NAME, "left")
+    quality = tried.agg(
         F.count("*").alias("held_out_decisions"),
-        F.avg(F.when(is_accepted, is_right)).alias("precision"),
-        F.try_divide(F.sum(F.when(is_accepted, is_right)), F.count("chosen_id")).alias("recall"),
+        F.avg(right).alias("precision"),
+        F.try_divide(F.sum(right), F.count("chosen_id")).alias("recall"),
     )
     publish(store, "match_probability", model, quality.first().asDict())
+    return model
 
-    verdict = (
-        F.when(is_accepted, "accepted").when(~is_accepted, "undecided").otherwise("no_candidate")
-    )
-    return lookup(doubtful, proposals, _NAME).select(
-        "source_id",
-        *_NAME,
-        "match_status",
-        "traveler_id",
-        "match_probability",
-        verdict.alias("verdict"),
-    )
+
+def _best(model: PipelineModel, candidates: DataFrame) -> DataFrame:
+    """Each name's most probable candidate."""
+    best = F.max(F.struct("match_probability", "traveler_id")).alias("best")
+    scored = score(model, candidates, "match_probability")
+    return scored.groupBy(*_NAME).agg(best).select(*_NAME, "best.*")
 
 
 def _spelling(name: Column) -> Column:
@@ -100,6 +110,7 @@ def _typed_forms(names: DataFrame) -> DataFrame:
     forms = F.array_distinct(F.array("whole", outer_words, F.substring_index("whole", " ", 2)))
     return (
         names.where("client_id IS NOT NULL")
+        .select(*_NAME)
         .distinct()
         .withColumn("whole", whole)
         .withColumn("typed", F.explode(forms))

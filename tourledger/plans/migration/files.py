@@ -37,6 +37,7 @@ from tourledger.sources.store import (
 # The kinds that the old system exports regularly.
 REGULAR_KINDS = ("travelers", "air", "hotel_transient", "hotel_group", "other", "credits")
 RECORDS_TO_REPAIR = "records_to_repair"
+_LABEL = "whole-files-"
 _FILE = ["file_name", "checksum"]
 _ORIGIN = ["source_file", "source_checksum"]
 
@@ -107,7 +108,7 @@ def load_files_all_or_nothing(
 
     def commit(delivery: Delivery, staged: DataFrame, last_key: int) -> None:
         rows = new_rows(staged, delivery, last_key, now).join(due.toDF(*_ORIGIN), "source_file")
-        store.append(delivery.layout.table.name, rows, uuid.uuid4().hex)
+        store.append(delivery.layout.table.name, rows, _LABEL + uuid.uuid4().hex)
 
     ready = zip(delivered, prepared, strict=True)
     concurrently(spark, [partial(commit, delivery, *staging) for delivery, staging in ready])
@@ -119,8 +120,8 @@ def _stored_files(store: Store, layouts: Sequence[ExportLayout]) -> DataFrame:
     """For each row that was loaded as part of a whole file, the name and checksum of that file."""
     declared = "source_file string, source_checksum decimal(38,0)"
     names = dict.fromkeys(layout.table.name for layout in layouts)
-    origins = union_all(store.read(name, extra=declared).select(*_ORIGIN) for name in names)
-    return origins.toDF(*_FILE).where("checksum IS NOT NULL")
+    origins = union_all(store.read_batches(name, _LABEL, declared) for name in names)
+    return origins.toDF(*_FILE)
 
 
 def _judge_files(

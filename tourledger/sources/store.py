@@ -57,7 +57,10 @@ class Store:
         return self.folders[-1]
 
     def branch(self, folder: str | os.PathLike) -> "Store":
-        """A copy of this store that keeps its changes in ``folder``. No data is moved."""
+        """A copy of this store that keeps its changes in ``folder``.
+
+        No data is moved, so the copy is valid only as long as this store is not written to.
+        """
         return Store(self.spark, *self.folders, folder)
 
     def without(self, *labels: str) -> "Store":
@@ -71,12 +74,8 @@ class Store:
         """Whether the batch ``label`` of a table is complete."""
         return any(batch.label == label for batch in self._batches(name))
 
-    def read(self, name: str, key: Sequence[str] = (), extra: str | None = None) -> DataFrame:
-        """The current rows of a table.
-
-        One that is upserted into but not declared needs its ``key``. For a declared one, ``extra``
-        declares further columns that only some of its batches have.
-        """
+    def read(self, name: str, key: Sequence[str] = ()) -> DataFrame:
+        """A table's current rows. One that is upserted into but not declared needs its ``key``."""
         batches = self._batches(name)
         if not batches:
             raise FileNotFoundError(f"no table {name!r} in {' or '.join(self.folders)}")
@@ -85,7 +84,7 @@ class Store:
         end = modes.index("upsert", start) if "upsert" in modes[start:] else len(modes)
         settled, recent = batches[start:end], batches[end:]
 
-        schema = ", ".join(filter(None, [TABLES[name].schema, extra])) if name in TABLES else None
+        schema = TABLES[name].schema if name in TABLES else None
         if not recent:
             return self._scan(settled, schema)
         key = list(key or TABLES[name].identity)
@@ -100,6 +99,11 @@ class Store:
         """The rows that one write added, with every column they were written with."""
         return self._scan([batch for batch in self._batches(name) if batch.label == label], None)
 
+    def read_batches(self, name: str, label_prefix: str, schema: str) -> DataFrame:
+        """The rows of all writes whose label has a prefix, even where superseded since."""
+        paths = [b.path for b in self._batches(name) if b.label.startswith(label_prefix)]
+        return self.spark.read.schema(schema).parquet(*paths)
+
     def append(self, name: str, rows: DataFrame, label: str) -> DataFrame:
         """Add rows, matching columns by name, and return them as written."""
         return self._write(name, rows, "append", label)

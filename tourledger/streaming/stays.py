@@ -16,6 +16,7 @@ from tourledger.plans.migration.loader import QUARANTINE, prepare
 from tourledger.sources.store import StoreSource
 from tourledger.streaming.runner import Feed
 
+_STREAM = "hotel_exports"
 _LAYOUT = LAYOUTS["hotel_transient"]
 _IDENTITY = [
     "client_id",
@@ -30,7 +31,7 @@ _IDENTITY = [
 def stream_load_hotel_exports(
     spark: SparkSession, source: StoreSource, *, now: datetime = NOW, **options
 ) -> DataFrame:
-    """Append arriving stays unless the table has them, and return those that came from exports.
+    """Append arriving stays unless the table has them, and return all that it has added.
 
     A stay is the same if client, traveler, hotel, dates and confirmation are. The table itself is
     the memory of what has been seen, so a stay resent months later is still recognized. Rejected
@@ -52,8 +53,8 @@ def stream_load_hotel_exports(
             ],
         )
 
-    feed.run("hotel_exports", feed.rows.where(F.col("export_kind") == _LAYOUT.kind), write)
-    loaded = store.read(STAYS.name, extra="source_id bigint").where("source_id IS NOT NULL")
+    feed.run(_STREAM, feed.rows.where(F.col("export_kind") == _LAYOUT.kind), write)
+    loaded = store.read_batches(STAYS.name, _STREAM, f"{STAYS.schema}, source_id bigint")
     return apply_generated(loaded, STAYS).select(
         *_IDENTITY, "number_of_nights", "status", "source_id", "hotel_id"
     )
