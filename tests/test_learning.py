@@ -126,7 +126,7 @@ def test_the_name_matcher_accepts_the_slips_that_staff_accepted(spark, store_of,
         spark, settled, "client_id bigint, name_text string, traveler_id bigint"
     )
     proposals = learn_name_matcher(spark, source, decisions=decisions, output=output)
-    assert rows(proposals, "source_id", "traveler_id", "verdict") == [
+    assert rows(proposals, "source_id", "traveler_id", "outcome") == [
         (1, 1, "accepted"),
         (2, 2, "undecided"),
         (3, None, "no_candidate"),

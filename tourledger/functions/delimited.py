@@ -28,4 +28,4 @@ def csv_fields(line: Column) -> Column:
 
 def header_names(header_line: Column) -> Column:
     """The headers of a file, without byte-order mark; null if the line is invalid."""
-    return csv_fields(F.ltrim(header_line, F.lit(BYTE_ORDER_MARK)))
+    return csv_fields(F.regexp_replace(header_line, f"^{BYTE_ORDER_MARK}+", ""))

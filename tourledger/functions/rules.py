@@ -1,7 +1,7 @@
 """The column rules: required, length, value_list, type and range.
 
 A relational database applies them to each row it is given; Parquet applies none. Here they are
-expressions, so that a whole table is judged in one projection.
+expressions, so that a whole table is checked in one projection.
 """
 
 from pyspark.sql import Column

@@ -41,7 +41,7 @@ def clean_name(text: Column | str) -> Column:
 
 
 def clean_email(text: Column | str) -> Column:
-    """Strip and lower-case, without judging the address."""
+    """Strip and lower-case, without checking the address."""
     return F.lower(strip(text))
 
 

@@ -45,7 +45,7 @@ def learn_name_matcher(
     """Propose a traveler for each record that ``match_free_text_travelers`` leaves in doubt.
 
     ``decisions`` default to the table ``name_decisions``; none are needed with ``model``, the path
-    of a saved one. ``verdict`` is accepted if the best candidate's probability reaches
+    of a saved one. ``outcome`` is accepted if the best candidate's probability reaches
     ``confidence``, undecided if not, and no_candidate if no traveler of the client is named alike.
     """
     store = open_store(spark, source, output)
@@ -60,11 +60,11 @@ def learn_name_matcher(
     doubtful = materialize(matches.where("match_status != 'matched'").drop("traveler_id"))
     proposals = _best(learned, _candidates(doubtful, store))
     is_sure = F.col("match_probability") >= confidence
-    verdict = F.when(is_sure, "accepted").when(~is_sure, "undecided").otherwise("no_candidate")
+    outcome = F.when(is_sure, "accepted").when(~is_sure, "undecided").otherwise("no_candidate")
     return (
         lookup(doubtful, proposals, _NAME)
         .select("source_id", *_NAME, "match_status", "traveler_id", "match_probability")
-        .withColumn("verdict", verdict)
+        .withColumn("outcome", outcome)
     )
 
 

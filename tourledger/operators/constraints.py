@@ -3,7 +3,7 @@
 Findings name the row, column and rule but never the value, which may be sensitive.
 """
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,7 +32,7 @@ def column_reasons(fields: Iterable[Field]) -> Column:
     return reasons({name: rule for name, rule in rules.items() if rule is not None})
 
 
-def check_columns(rows: DataFrame, table: Table, row_key: Sequence[Column | str]) -> DataFrame:
+def check_columns(rows: DataFrame, table: Table, row_key: Sequence[str]) -> DataFrame:
     """One row per value that is missing, too long, not listed or out of range."""
     given = set(rows.columns)
     return rows.select(
@@ -66,20 +66,13 @@ def check_foreign_keys(
     return orphans.selectExpr(*row_key, "column_name", "'orphaned' AS rule")
 
 
-def unique_value(field: Field, value: Column | None = None) -> Column:
-    """What uniqueness compares: text without case and accents, and a key as its digits."""
-    value = F.col(field.name) if value is None else value
-    return fold(value) if field.kind is Kind.TEXT else value.cast("string")
+def unique_values(rows: DataFrame, fields: Sequence[Field], *kept: Column | str) -> DataFrame:
+    """One row per non-null value in the fields: ``column_name`` and ``value``. Text is folded."""
 
+    def compared(field: Field) -> Column:
+        return fold(field.name) if field.kind is Kind.TEXT else F.col(field.name).cast("string")
 
-def unique_values(
-    rows: DataFrame,
-    fields: Sequence[Field],
-    *kept: Column | str,
-    value_of: Callable[[Field], Column] = unique_value,
-) -> DataFrame:
-    """One row per non-null value in the fields: ``column_name`` and ``value``."""
-    pairs = (part for field in fields for part in (F.lit(field.name), value_of(field)))
+    pairs = (part for field in fields for part in (F.lit(field.name), compared(field)))
     stacked = F.stack(F.lit(len(fields)), *pairs).alias("column_name", "value")
     return rows.select(*kept, stacked).where("value IS NOT NULL")
 

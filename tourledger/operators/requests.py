@@ -1,4 +1,4 @@
-"""Reading and judging write requests, whose values arrive as JSON text."""
+"""Reading and checking write requests, whose values arrive as JSON text."""
 
 from collections.abc import Sequence
 from datetime import datetime
@@ -127,8 +127,8 @@ def screen_requests(requests: DataFrame, table: Table, tables: Tables) -> DataFr
     ``named`` lists the columns in the payload, which tells a null from an omission.
     """
     texts = with_texts(requests, table).withColumn("named", F.map_keys("sent"))
-    judged = with_values(texts, table, reasons=_broken_rules(table))
-    typed = judged.withColumn("is_sound", F.size("reasons") == 0).drop("sent")
+    checked = with_values(texts, table, reasons=_broken_rules(table))
+    typed = checked.withColumn("is_sound", F.size("reasons") == 0).drop("sent")
     if not table.foreign_keys:
         return typed
 

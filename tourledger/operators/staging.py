@@ -1,4 +1,4 @@
-"""Judging export records: clean the cells, resolve the names and apply the target's rules."""
+"""Checking export records: clean the cells, resolve the names and apply the target's rules."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -97,12 +97,12 @@ def stage_records(delivery: Delivery, tables: Tables) -> DataFrame:
         .when(state == FILLED, column_reasons(loaded_fields(layout)))
         .when(state == MALFORMED, reasons({WHOLE_ROW: F.lit(MALFORMED)}))
     )
-    judged = compute_once(drafts, {"reasons": broken})
+    checked = compute_once(drafts, {"reasons": broken})
     if table.unique_fields:
-        judged = materialize(judged)
-        valid = judged.where(F.size("reasons") == 0)
+        checked = materialize(checked)
+        valid = checked.where(F.size("reasons") == 0)
         repeats = check_unique(valid, table.unique_fields, ["source_id"], rows_of(tables, table))
-        judged = add_reasons(judged, repeats, "source_id")
+        checked = add_reasons(checked, repeats, "source_id")
 
     is_rejected = F.size("reasons") > 0
     outcome = (
@@ -113,7 +113,7 @@ def stage_records(delivery: Delivery, tables: Tables) -> DataFrame:
     )
     raw = {name: F.when(is_rejected, F.col(name)) for name in ("header_line", "record_text")}
     content = F.xxhash64(*raw)
-    return judged.withColumns({"outcome": outcome, "content": content, **raw}).drop("is_foreign")
+    return checked.withColumns({"outcome": outcome, "content": content, **raw}).drop("is_foreign")
 
 
 def new_rows(staged: DataFrame, delivery: Delivery, last_key: int, now: datetime) -> DataFrame:

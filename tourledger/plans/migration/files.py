@@ -1,4 +1,4 @@
-"""Jobs that judge several kinds of export against the store as it is."""
+"""Jobs that check several kinds of export against the store as it is."""
 
 import uuid
 from collections.abc import Sequence
@@ -91,7 +91,7 @@ def load_files_all_or_nothing(
 ) -> DataFrame:
     """Load each file as one transaction: a single bad record keeps the whole file out.
 
-    All files are judged before any row is written, and a file's rows become visible in one batch.
+    All files are checked before any row is written, and a file's rows become visible in one batch.
     A file that is already stored with the same name and content is not written again, so the job
     can be rerun after a stop, after repairs, or on a folder that has grown. The result has a row
     per file with its outcome (mislabelled, empty, rolled_back or committed) and the number of its
@@ -102,7 +102,7 @@ def load_files_all_or_nothing(
     layouts = layouts_of(kinds)
     delivered = deliveries(records, layouts)
     prepared = concurrently(spark, [partial(prepare, store, each) for each in delivered])
-    files = materialize(_judge_files(records, [staged for staged, _ in prepared], layouts))
+    files = materialize(_file_outcomes(records, [staged for staged, _ in prepared], layouts))
     committed = files.where("outcome = 'committed'").select(*_FILE)
     due = materialize(missing_from(committed, _stored_files(store, layouts), _FILE))
 
@@ -124,17 +124,17 @@ def _stored_files(store: Store, layouts: Sequence[ExportLayout]) -> DataFrame:
     return origins.toDF(*_FILE)
 
 
-def _judge_files(
+def _file_outcomes(
     records: DataFrame, staged: Sequence[DataFrame], layouts: Sequence[ExportLayout]
 ) -> DataFrame:
     """Each file's outcome and counts. A record of a kind that is not being loaded is a bad one."""
     is_chosen = F.col("export_kind").isin([layout.kind for layout in layouts])
-    judged = (
+    checked = (
         rows.select("file_name", "source_id", "content", "state", "outcome") for rows in staged
     )
-    verdicts = union_all([*judged, records.where(~is_chosen).select("file_name", "source_id")])
+    outcomes = union_all([*checked, records.where(~is_chosen).select("file_name", "source_id")])
     is_bad = ~F.col("outcome").isin(BLANK, ACCEPTED).eqNullSafe(True)
-    counts = verdicts.groupBy("file_name").agg(
+    counts = outcomes.groupBy("file_name").agg(
         checksum("content").alias("checksum"),
         F.count_if(F.col("state") == BLANK).alias("blank"),
         F.count_if(is_bad).alias("bad"),

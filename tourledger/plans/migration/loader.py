@@ -1,4 +1,4 @@
-"""One load of one kind of export: judge the records, write the results and log the outcome.
+"""One load of one kind of export: check the records, write the results and log the outcome.
 
 Everything a load writes carries a label made from the content of its input. Given the same input
 again, it finishes whatever is missing and repeats nothing. Different input is appended, even if

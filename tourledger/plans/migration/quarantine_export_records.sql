@@ -1,6 +1,6 @@
--- uses: judged_cells
+-- uses: checked_cells
 SELECT * FROM (
-    SELECT source_id, file_name, export_kind, column_name, rule FROM judged_cells
+    SELECT source_id, file_name, export_kind, column_name, rule FROM checked_cells
         WHERE rule IS NOT NULL
     UNION ALL
     SELECT source_id, file_name, export_kind, '*', 'malformed'

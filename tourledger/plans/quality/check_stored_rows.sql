@@ -1,5 +1,5 @@
 -- uses: stored_values, stored_keys
-WITH judged AS (
+WITH checked AS (
     SELECT v.*, [
         CASE
             WHEN text IS NULL THEN if(required, 'required', NULL)
@@ -18,7 +18,7 @@ WITH judged AS (
     LEFT JOIN stored_keys k ON k.table_name = parent_table AND k.id::VARCHAR = text
 )
 SELECT * FROM (
-    SELECT table_name, booking_type, record_id, column_name, unnest(rules) AS rule FROM judged
+    SELECT table_name, booking_type, record_id, column_name, unnest(rules) AS rule FROM checked
     UNION ALL
     SELECT table_name, booking_type, record_id, column_name, 'duplicate' FROM stored_values
     WHERE is_key

@@ -1,21 +1,25 @@
 """Whether stored rows obey the schema and agree with each other."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tourledger.functions.derived import TABLES_WITH_GENERATED_COLUMNS, generated_columns
+from tourledger.model.fields import Table
 from tourledger.model.tables import SERVICE_TABLES, SERVICES
 from tourledger.operators.bookings import BOOKING_KEY, bookings
 from tourledger.operators.constraints import (
     check_columns,
     check_deletes,
+    check_foreign_keys,
     check_unique,
-    foreign_key_values,
     parent_keys,
     stored_tables,
 )
-from tourledger.operators.frames import union_all
-from tourledger.sources.store import Source, open_tables, rows_of
+from tourledger.operators.frames import concurrently, union_all
+from tourledger.sources.files import materialize
+from tourledger.sources.store import Source, Tables, open_tables, rows_of
 
 
 def check_stored_rows(spark: SparkSession, source: Source) -> DataFrame:
@@ -25,35 +29,29 @@ def check_stored_rows(spark: SparkSession, source: Source) -> DataFrame:
     or invoice number, all but the one with the lowest key are duplicates.
     """
     tables = open_tables(spark, source)
-    declared = [
-        *(table for table in stored_tables(tables) if table is not SERVICES),
-        *SERVICE_TABLES,
+    declared = [table for table in stored_tables(tables) if table is not SERVICES]
+    checks = [partial(_broken_rules, tables, table) for table in (*declared, *SERVICE_TABLES)]
+    return union_all(concurrently(spark, checks))
+
+
+def _broken_rules(tables: Tables, table: Table) -> DataFrame:
+    rows, key = rows_of(tables, table), [table.key]
+    reused = rows.groupBy(*key).count().where("count > 1")
+    findings = [
+        check_columns(rows, table, key),
+        reused.selectExpr(*key, f"'{table.key}' AS column_name", "'duplicate' AS rule"),
     ]
-    row = ["table_name", "booking_type", "record_id"]
-    findings, links, keys = [], [], []
-    for table in declared:
-        place = [
-            F.lit(table.name).alias("table_name"),
-            F.lit(table.booking_type).cast("string").alias("booking_type"),
-            F.col(table.key).alias("record_id"),
-        ]
-        rows = rows_of(tables, table)
-        findings.append(check_columns(rows, table, place))
-        keys.append(rows.select(*place, F.lit(table.key).alias("column_name")))
-        if table.foreign_keys:
-            links.append(foreign_key_values(rows, table, *place))
-        if table.unique_fields:
-            repeats = check_unique(rows, table.unique_fields, [table.key])
-            findings.append(repeats.select(*place, "column_name", "rule"))
-
-    parents = parent_keys(
-        tables, (field.parent for table in declared for field in table.foreign_keys)
+    if table.foreign_keys:
+        findings.append(check_foreign_keys(rows, table, tables, key))
+    if table.unique_fields:
+        findings.append(check_unique(rows, table.unique_fields, key))
+    return materialize(union_all(findings)).select(
+        F.lit(table.name).alias("table_name"),
+        F.lit(table.booking_type).cast("string").alias("booking_type"),
+        F.col(table.key).alias("record_id"),
+        "column_name",
+        "rule",
     )
-    orphans = union_all(links).join(parents, ["parent_table", "parent_id"], "left_anti")
-    reused = union_all(keys).groupBy(*row, "column_name").count().where("count > 1")
-    for rule, found in {"orphaned": orphans, "duplicate": reused}.items():
-        findings.append(found.select(*row, "column_name", F.lit(rule).alias("rule")))
-    return union_all(findings)
 
 
 def check_restricted_deletes(spark: SparkSession, source: Source) -> DataFrame:

@@ -18,8 +18,8 @@ QUARANTINE = "quarantined_requests"
 class WriteBatch:
     """The requests of some kinds for one table, by default those pending in the store.
 
-    The batch is labelled by its content and is judged against the store without its own writes. A
-    job that runs again on the same requests therefore reaches the same verdicts and applies
+    The batch is labelled by its content and is checked against the store without its own writes. A
+    job that runs again on the same requests therefore reaches the same outcomes and applies
     nothing twice. Any other set of requests is a new batch, so it must not repeat applied ones.
     """
 
@@ -48,14 +48,14 @@ class WriteBatch:
         return highest_key(self.before, self.table, asked)
 
     def commit(
-        self, write: Callable[[str, DataFrame, str], DataFrame], rows: DataFrame, judged: DataFrame
+        self, write: Callable[[str, DataFrame, str], DataFrame], rows: DataFrame, checked: DataFrame
     ) -> DataFrame:
         """Write rows with one of the store's methods and quarantine the refused requests."""
         written, _ = concurrently(
             self.store.spark,
             [
                 lambda: write(self.table.name, rows, self.label),
-                lambda: self.store.append(QUARANTINE, refused_requests(judged), self.label),
+                lambda: self.store.append(QUARANTINE, refused_requests(checked), self.label),
             ],
         )
         return written

@@ -1,12 +1,12 @@
--- uses: judged_requests
+-- uses: checked_requests
 WITH inserts AS (
-    SELECT *, strip_accents(lower(v['invoice_number'])) AS number FROM judged_requests
+    SELECT *, strip_accents(lower(v['invoice_number'])) AS number FROM checked_requests
     WHERE table_name = 'invoices' AND change_kind = 'INSERT'
 ), taken AS (
     SELECT record_id, number, turn FROM inserts WHERE sound AND NOT orphaned
     UNION ALL
     SELECT invoice_id, strip_accents(lower(invoice_number)), 0 FROM invoices
-), judged AS (
+), checked AS (
     SELECT *, CASE
         WHEN NOT sound THEN 'unsound'
         WHEN orphaned THEN 'orphaned'
@@ -29,7 +29,7 @@ WITH inserts AS (
         v['total_amount']::DECIMAL(10, 2) AS total_amount,
         v['paid_amount']::DECIMAL(10, 2) AS paid_amount, total_amount - paid_amount AS balance_due,
         v['currency'] AS currency, v['payment_terms']::INT AS payment_terms
-    FROM judged
+    FROM checked
     WHERE outcome = 'appended'
 )
-SELECT * FROM (SELECT request_id, outcome FROM judged) LEFT JOIN written USING (request_id)
+SELECT * FROM (SELECT request_id, outcome FROM checked) LEFT JOIN written USING (request_id)

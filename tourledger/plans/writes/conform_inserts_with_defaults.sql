@@ -1,4 +1,4 @@
--- uses: judged_requests
+-- uses: checked_requests
 SELECT
     request_id,
     record_id AS chauffeur_id,
@@ -27,5 +27,5 @@ SELECT
     v['remarks'] AS remarks,
     TIMESTAMPTZ '2025-06-01 00:00:00+00' AS created_at,
     created_at AS updated_at
-FROM judged_requests
+FROM checked_requests
 WHERE table_name = 'chauffeur_bookings' AND change_kind = 'INSERT' AND sent IS NOT NULL

@@ -83,19 +83,21 @@ def checked_append(batch: WriteBatch, strict: bool, now: datetime) -> DataFrame:
     valid = valid_requests(screened).withColumn(table.key, F.col("record_id"))
     unique = [table[table.key], *table.unique_fields]
     repeats = materialize(check_unique(valid, unique, REQUEST_ORDER, batch.stored_rows()))
-    judged = add_reasons(screened, repeats, "request_id")
-    if strict and (refused := refused_requests(judged).count()):
+    checked = add_reasons(screened, repeats, "request_id")
+    if strict and (refused := refused_requests(checked).count()):
         raise RejectedInput(f"{refused} inserts for {table.name} break a rule, so none was written")
 
-    rows = inserted_rows(with_new_keys(valid_requests(judged), last_key), table, now)
-    written = batch.commit(batch.store.append, rows, judged)
+    rows = inserted_rows(with_new_keys(valid_requests(checked), last_key), table, now)
+    written = batch.commit(batch.store.append, rows, checked)
     outcome = (
         F.when(~F.col("is_sound"), "unsound")
         .when(F.array_contains("reasons.rule", "orphaned"), "orphaned")
         .when(F.size("reasons") > 0, "duplicate")
         .otherwise("appended")
     )
-    return judged.select("request_id", outcome.alias("outcome")).join(written, "request_id", "left")
+    return checked.select("request_id", outcome.alias("outcome")).join(
+        written, "request_id", "left"
+    )
 
 
 def insert_rows(

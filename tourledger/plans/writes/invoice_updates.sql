@@ -1,7 +1,7 @@
--- uses: judged_requests
+-- uses: checked_requests
 -- Each stored invoice with the net effect of its valid updates.
 WITH applied AS (
-    SELECT * FROM judged_requests
+    SELECT * FROM checked_requests
     WHERE table_name = 'invoices' AND change_kind = 'UPDATE' AND sound AND NOT orphaned
 ), versions AS (
     SELECT record_id AS invoice_id, turn, unnest(map_keys(v)) AS name, unnest(map_values(v)) AS text

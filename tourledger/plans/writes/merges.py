@@ -38,23 +38,23 @@ def merge_requests(batch: WriteBatch, now: datetime) -> DataFrame:
     """Apply a batch of inserts, updates and deletes in request order; return the new snapshot.
 
     This suits bookings and credits. Rows that others point to, or that have a unique column beside
-    their key, cannot be judged one key at a time.
+    their key, cannot be checked one key at a time.
     """
     parents = {field.parent for each in TABLES.values() for field in each.foreign_keys}
     if batch.table.unique_fields or batch.table.name in parents:
         raise ValueError(f"merging into {batch.table.name} could break its constraints")
     screened, last_key = concurrently(batch.store.spark, [batch.screen, batch.last_key])
     findings = check_targets(valid_requests(screened), batch.stored_rows(), batch.table)
-    judged = add_reasons(screened, materialize(findings), "request_id")
-    return _write_snapshot(batch, with_new_keys(valid_requests(judged), last_key), judged, now)
+    checked = add_reasons(screened, materialize(findings), "request_id")
+    return _write_snapshot(batch, with_new_keys(valid_requests(checked), last_key), checked, now)
 
 
 def _write_snapshot(
-    batch: WriteBatch, applied: DataFrame, judged: DataFrame, now: datetime
+    batch: WriteBatch, applied: DataFrame, checked: DataFrame, now: datetime
 ) -> DataFrame:
     net = materialize(net_changes(applied, batch.table))
     rows = apply_changes(batch.stored_rows(), net, batch.table, now)
-    return batch.commit(batch.store.replace, rows, judged)
+    return batch.commit(batch.store.replace, rows, checked)
 
 
 def apply_invoice_updates(

@@ -1,7 +1,7 @@
--- uses: judged_requests
+-- uses: checked_requests
 -- Each column of each stay as stored (turn 0) and as set by each valid request.
 WITH own AS (
-    SELECT * FROM judged_requests WHERE table_name = 'hotel_transient_bookings'
+    SELECT * FROM checked_requests WHERE table_name = 'hotel_transient_bookings'
 ), keyed AS (
     SELECT change_kind, if(record_id IS NULL, 1e18, turn) AS turn, v, coalesce(
         record_id,

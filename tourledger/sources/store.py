@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from tourledger.model.fields import Table
 from tourledger.model.tables import TABLES
+from tourledger.operators.frames import constant_table
 from tourledger.sources.files import glob, new_folder
 
 # An upserted row with this column set removes its key from the table.
@@ -101,8 +102,8 @@ class Store:
 
     def read_batches(self, name: str, label_prefix: str, schema: str) -> DataFrame:
         """The rows of all writes whose label has a prefix, even where superseded since."""
-        paths = [b.path for b in self._batches(name) if b.label.startswith(label_prefix)]
-        return self.spark.read.schema(schema).parquet(*paths)
+        batches = [batch for batch in self._batches(name) if batch.label.startswith(label_prefix)]
+        return self._scan(batches, schema) if batches else constant_table(self.spark, [], schema)
 
     def append(self, name: str, rows: DataFrame, label: str) -> DataFrame:
         """Add rows, matching columns by name, and return them as written."""
