@@ -46,14 +46,11 @@ def late_payment_risk(
         "is_credit_note": F.col("total_amount") < 0,
         "months_to_pay": _months(F.coalesce("payment_terms", F.datediff(due, "invoice_date"))),
     }
+    clients = store["client_accounts"].selectExpr("cid AS client_id", "client_type")
     invoices = (
         store["invoices"]
         .where("status IN ('Sent', 'Paid', 'Overdue') AND due_date IS NOT NULL")
-        .join(
-            store["client_accounts"].selectExpr("cid AS client_id", "client_type"),
-            "client_id",
-            "left",
-        )
+        .join(clients, "client_id", "left")
         .withColumns({**features, "was_late": F.when(due < F.lit(today), is_late)})
         .withColumn("lesson", F.when(due < F.lit(cutoff), F.col("was_late")))
     )

@@ -68,9 +68,8 @@ def check_export_headers(
     A header that fills no column is unused. One that the file lacks is defaulted, missing_required
     or missing_optional. A misspelled header shows up as both.
     """
-    files = export_files(_records(spark, source, exports)).where(
-        F.col("export_kind").isin(*LAYOUTS)
-    )
+    is_known = F.col("export_kind").isin(*LAYOUTS)
+    files = export_files(_records(spark, source, exports)).where(is_known)
     expected = F.broadcast(_expected_headers(spark))
     unused = (
         files.withColumn("header_name", F.explode(F.array_distinct("headers")))

@@ -70,14 +70,16 @@ def invoice_links(spark: SparkSession, source: Source) -> DataFrame:
     )
     # Uninvoiced bookings all share the null key, so they bypass the join.
     linked = rows.where("invoice_id IS NOT NULL").join(invoices, "invoice_id", "left")
-    status = F.when(F.isnull("invoice_id"), "uninvoiced").when(
-        F.isnull("invoice_number"), "missing_invoice"
+    status = (
+        F.when(F.isnull("invoice_id"), "uninvoiced")
+        .when(F.isnull("invoice_number"), "missing_invoice")
+        .otherwise("invoiced")
     )
     return linked.unionByName(rows.where("invoice_id IS NULL"), allowMissingColumns=True).select(
         *BOOKING_KEY,
         "client_id",
         "invoice_id",
-        status.otherwise("invoiced").alias("link_status"),
+        status.alias("link_status"),
         "invoice_number",
         "invoice_status",
     )
@@ -98,9 +100,8 @@ def unbilled_service_fees(spark: SparkSession, source: Source, *, today: date =
     )
     kind = F.col("booking_type")
     listed = F.coalesce(*(F.when(kind == name, F.col(fee)) for name, fee in _FEE_COLUMNS.items()))
-    fee = F.when(kind == "Air", F.col("ticket_fee")).when(
-        rates_apply_on(F.col("service_date")), listed
-    )
+    has_rates = rates_apply_on(F.col("service_date"))
+    fee = F.when(kind == "Air", F.col("ticket_fee")).when(has_rates, listed)
     return (
         lookup(unbilled, rate_cards, ["client_id"])
         .groupBy("client_id", "booking_type")
@@ -147,10 +148,9 @@ def client_spend_rollup(spark: SparkSession, source: Source) -> DataFrame:
     ``total_level`` is the number of those columns, counted from the right, that a row sums over.
     """
     group = ["currency", "client_id", "service_year", "booking_type"]
+    columns = ("currency", "client_id", "service_date", "amount")
     finest = (
-        standing_bookings(
-            open_tables(spark, source), "currency", "client_id", "service_date", "amount"
-        )
+        standing_bookings(open_tables(spark, source), *columns)
         .withColumn("service_year", F.year("service_date"))
         .groupBy(*group)
         .agg(

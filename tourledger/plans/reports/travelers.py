@@ -96,15 +96,13 @@ def flights_without_valid_passport(
     Airports have no country here, so domestic flights are listed as well.
     """
     tables = open_tables(spark, source)
+    holders = traveler_names(tables, F.greatest(*_EXPIRATIONS).alias("latest_expiration"))
     latest = F.col("latest_expiration")
     problem = F.when(latest.isNull(), "no_passport").when(latest < F.lit(today), "expired")
     return (
         tables["air_bookings"]
         .where((F.col("ticket_status") == "Issued") & (F.col("departure_date") >= F.lit(today)))
-        .join(
-            traveler_names(tables, F.greatest(*_EXPIRATIONS).alias("latest_expiration")),
-            "traveler_id",
-        )
+        .join(holders, "traveler_id")
         .where(latest.isNull() | (latest < F.col("departure_date")))
         .select("air_id", "departure_date", "client_id", "traveler_id", "traveler_name", latest)
         .withColumn("problem", problem.otherwise("expires_before_flight"))

@@ -15,7 +15,7 @@ from tourledger.operators.bookings import (
 )
 from tourledger.operators.frames import union_all
 from tourledger.operators.intervals import merge_sessions
-from tourledger.operators.lookups import found_in
+from tourledger.operators.lookups import found_in, lookup
 from tourledger.operators.requests import DELETE, UPDATE
 from tourledger.plans.audit.activity import counts_by_kind
 from tourledger.plans.audit.history import status_field, with_images
@@ -26,6 +26,9 @@ from tourledger.streaming.runner import Feed
 HOURLY_CHANGES = "hourly_changes"
 USER_SESSIONS = "user_sessions"
 NOTICE_OUTBOX = "notice_outbox"
+_MICROSECOND = timedelta(microseconds=1)
+_SESSION_KEY = ["user_id", "session_start"]
+_SESSION_COUNTS = ["entries", "deletes"]
 
 
 def stream_audit_hourly(spark: SparkSession, source: StoreSource, **options) -> DataFrame:
@@ -45,7 +48,7 @@ def stream_audit_hourly(spark: SparkSession, source: StoreSource, **options) ->
             # A replayed batch is not written again, but the state advances only if it is read.
             touched.write.format("noop").mode("append").save()
         else:
-            feed.store.upsert(HOURLY_CHANGES, touched.hint("rebalance"), label)
+            feed.store.upsert(HOURLY_CHANGES, touched.repartition("table_name"), label)
 
     feed.run_into(HOURLY_CHANGES, counts, write, "update")
     return feed.store.read(HOURLY_CHANGES, ["hour_start", "table_name"])
@@ -57,11 +60,11 @@ def stream_user_sessions(
     """Keep ``user_sessions``, each user's stretches of work, current; return the table.
 
     A pause longer than ``pause_minutes`` ends a session. A late entry can extend an old session or
-    join two, so each batch is merged with the written sessions of its users. Only the sessions that
+    join two, so each batch is merged with the written sessions that it can reach. Only those that
     it changed are written again.
     """
     feed = Feed(spark, source, AUDIT_LOG, **options)
-    store, key = feed.store, ["user_id", "session_start"]
+    store, pause = feed.store, timedelta(minutes=pause_minutes)
     moments = feed.rows.where("user_id IS NOT NULL AND changed_at IS NOT NULL").selectExpr(
         "user_id",
         "changed_at AS session_start",
@@ -70,23 +73,15 @@ def stream_user_sessions(
         f"bigint(change_kind = '{DELETE}') AS deletes",
     )
 
-    def merged(spans: DataFrame) -> DataFrame:
-        return merge_sessions(
-            spans, "user_id", timedelta(minutes=pause_minutes), ["entries", "deletes"]
-        )
-
     def write(batch: DataFrame, label: str) -> None:
-        changes = merged(batch)
+        changes = merge_sessions(batch, "user_id", pause, _SESSION_COUNTS)
         if USER_SESSIONS in store:
-            fresh = materialize(changes)
-            old = materialize(found_in(store.read(USER_SESSIONS, key), fresh, ["user_id"]))
-            new = materialize(merged(old.unionByName(fresh)))
-            absorbed = old.join(new, key, "left_anti").withColumn(IS_REMOVED, F.lit(True))
-            changes = union_all([new.join(old, new.columns, "left_anti"), absorbed])
+            written = store.read(USER_SESSIONS, _SESSION_KEY)
+            changes = _session_changes(written, materialize(changes), pause)
         store.upsert(USER_SESSIONS, changes, label)
 
     feed.run_into(USER_SESSIONS, moments, write)
-    return store.read(USER_SESSIONS, key)
+    return store.read(USER_SESSIONS, _SESSION_KEY)
 
 
 def stream_cancellation_notices(spark: SparkSession, source: StoreSource, **options) -> DataFrame:
@@ -104,6 +99,21 @@ def stream_cancellation_notices(spark: SparkSession, source: StoreSource, **opti
     return feed.store[NOTICE_OUTBOX]
 
 
+def _session_changes(written: DataFrame, fresh: DataFrame, pause: timedelta) -> DataFrame:
+    """The sessions to upsert, and those to remove, so that the written ones take in the fresh."""
+    reach = fresh.groupBy("user_id").agg(
+        (F.unix_micros(F.min("session_start")) - pause // _MICROSECOND).alias("earliest"),
+        (F.unix_micros(F.max("session_end")) + pause // _MICROSECOND).alias("latest"),
+    )
+    near = lookup(written, reach, ["user_id"], "inner").where(
+        "unix_micros(session_end) >= earliest AND unix_micros(session_start) <= latest"
+    )
+    old = materialize(near.select(*fresh.columns))
+    new = materialize(merge_sessions(old.union(fresh), "user_id", pause, _SESSION_COUNTS))
+    absorbed = old.join(new, _SESSION_KEY, "left_anti").withColumn(IS_REMOVED, F.lit(True))
+    return union_all([new.join(old, new.columns, "left_anti"), absorbed])
+
+
 def _cancellations(entries: DataFrame) -> DataFrame:
     """The updates that call off a flight, stay or ride that was not called off before."""
 
