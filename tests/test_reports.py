@@ -1,7 +1,6 @@
 """What a comparison with SQL cannot show about the reports: order, parameters, views and plans."""
 
 from bisect import bisect_left, bisect_right
-from collections import defaultdict
 
 import pytest
 
@@ -10,7 +9,7 @@ from tourledger import Store
 from tourledger.operators.frames import constant_table
 from tourledger.plans.reports import access, clients, estimates, operations, search, travelers
 from tourledger.plans.reports.views import register_views
-from tourledger.sqltext import expand_sql
+from tourledger.sqltext import load_sql
 
 
 @pytest.fixture
@@ -119,32 +118,17 @@ def test_filters_and_column_choices_reach_the_scans(spark, sample):
 
 
 def test_traveler_estimates_are_close_and_need_only_the_sketches(spark, sample, output):
-    exact = defaultdict(list)
-    served = """-- uses: bookings
-        SELECT * FROM bookings
-        WHERE NOT called_off AND service_date IS NOT NULL AND traveler_id IS NOT NULL"""
-    for booking in run_sql(sample, expand_sql(served)).to_pylist():
-        month = booking["service_date"].isoformat()[:7]
-        for booking_type in (booking["booking_type"], "All"):
-            for period in (month, month[:4], "all"):
-                exact[booking_type, period].append(booking["traveler_id"])
-
-    estimated = estimates.approx_distinct_travelers(spark, sample, output=output)
-    merged = estimates.travelers_per_period(Store(spark, output)[estimates.TRAVELER_SKETCHES])
-    for found in (rows(estimated), rows(merged)):
-        assert [row[:2] for row in found] == sorted(exact)
-        for booking_type, period, bookings, estimate in found:
-            ids = exact[booking_type, period]
-            assert bookings == len(ids) and estimate == pytest.approx(
-                len(set(ids)), rel=0.05, abs=2
-            )
+    exact = run_sql(sample, load_sql("exact_distinct_travelers")).to_pylist()
+    expected = [
+        (*group, pytest.approx(count, rel=0.05, abs=2)) for *group, count in map(dict.values, exact)
+    ]
+    assert rows(estimates.approx_distinct_travelers(spark, sample, output=output)) == expected
+    sketches = Store(spark, output)[estimates.TRAVELER_SKETCHES]
+    assert rows(estimates.travelers_per_period(sketches)) == expected
 
 
 def test_fare_percentiles_are_paid_prices_of_the_right_rank(spark, sample):
-    fares = """-- uses: bookings
-        SELECT upper(segment1_airline), class_of_service, list(amount ORDER BY amount) FROM bookings
-        WHERE booking_type = 'Air' AND NOT called_off AND amount > 0 GROUP BY ALL"""
-    groups = (tuple(row.values()) for row in run_sql(sample, expand_sql(fares)).to_pylist())
+    groups = map(dict.values, run_sql(sample, load_sql("sorted_fares")).to_pylist())
     exact = {(airline, cabin): prices for airline, cabin, prices in groups}
     for airline, cabin, count, low, *quantiles, high in rows(
         estimates.approx_fare_percentiles(spark, sample)

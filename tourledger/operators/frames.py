@@ -4,6 +4,7 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 from functools import reduce
+from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -12,6 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+T = TypeVar("T")
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name, keeping duplicates; a column that one lacks is null there."""
@@ -36,7 +39,7 @@ def constant_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def concurrently[T](spark: SparkSession, actions: Sequence[Callable[[], T]]) -> list[T]:
+def concurrently(spark: SparkSession, actions: Sequence[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side, so that one's tail does not idle the cluster."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
         started = [
