@@ -12,11 +12,13 @@ has the same text on both sides of that stretch. This loses no pair.
 Everything here is a built-in DataFrame operation.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tourledger.llm.corpus import attach, checkpoint, document_key, named
-from tourledger.operators.frames import union_all
+from tourledger.operators.frames import compute_once, union_all
 from tourledger.operators.lookups import lookup
 
 # A stretch is cut into this many parts at a time, until it has no more than this many characters.
@@ -205,4 +207,23 @@ def _candidate_pairs(variants: DataFrame) -> DataFrame:
 def _verified(pairs: DataFrame, lines: DataFrame, max_edits: int) -> DataFrame:
     earlier_lines = lines.selectExpr("place AS earlier", "line AS earlier_line")
     texts = pairs.join(lines, "place").join(earlier_lines, "earlier")
+    # Spark's edit distance is quadratic even with a bound, and equal ends do not change it.
+    for side, other_side in ((F.left, F.right), (F.right, F.left)):
+        rests = {
+            name: other_side(name, F.length(name) - F.col("common"))
+            for name in ("line", "earlier_line")
+        }
+        texts = compute_once(texts, {"common": _common_length(side)}).select("place", *named(rests))
     return texts.where(F.levenshtein("line", "earlier_line", max_edits) >= 0).select("place")
+
+
+def _common_length(side: Callable[[str, Column], Column]) -> Column:
+    """How many characters both lines of a pair share at one end, by binary search."""
+    most = F.least(F.length("line"), F.length("earlier_line"))
+
+    def extended(known: Column, bit: Column) -> Column:
+        tried = known + F.pow(2, bit).cast("int")
+        agrees = (tried <= most) & (side("line", tried) == side("earlier_line", tried))
+        return F.when(agrees, tried).otherwise(known)
+
+    return F.aggregate(F.sequence(F.floor(F.log2(most + 1)), F.lit(0)), F.lit(0), extended)
