@@ -5,6 +5,8 @@ that is somebody's real value in the corpus, is rejected and drawn again. So men
 still refer to one, and different entities stay different, in all documents.
 
 Collisions are settled by aggregation over the table of entities; no mapping is ever collected.
+Only the documents that have personal data are written down and shuffled. The others, usually most,
+are recognized by a second scan and pass straight through.
 """
 
 from functools import partial
@@ -13,13 +15,22 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tourledger.llm.corpus import attach, checkpoint, document_key, named, per_row, whole_text
+from tourledger.llm.corpus import (
+    attach,
+    checkpoint,
+    document_key,
+    named,
+    per_row,
+    unused_name,
+    whole_text,
+)
 from tourledger.llm.entities import find_mentions
 from tourledger.llm.lookalikes import propose, restyle
 from tourledger.operators.frames import union_all
 from tourledger.operators.lookups import lookup, missing_from
 
 _SPANS = "array<struct<start: int, end: int, kind: string>>"
+_MENTIONS = "array<struct<start: int, end: int, kind: string, value: string>>"
 
 
 def replace_personal_data(docs: DataFrame, key: bytes | None = None) -> DataFrame:
@@ -32,21 +43,21 @@ def replace_personal_data(docs: DataFrame, key: bytes | None = None) -> DataFram
     one, it is a digest of all entities found, so that only a rerun on the same data agrees.
     Intermediate tables in the checkpoint folder hold real values until the application ends.
     """
-    detect = per_row(find_mentions, "array<struct<start: int, end: int, kind: string, value: string>>")
-    found = docs.select(*named(document_key()), detect(whole_text()).alias("mentions"))
-    mentions = checkpoint(found.select(*document_key(), F.inline("mentions")))
+    detected, found = per_row(find_mentions, _MENTIONS)(whole_text()), unused_name(docs, "mentions")
+    affected = checkpoint(docs.withColumn(found, detected).where(F.size(found) > 0))
+    mentions = affected.select(*named(document_key()), found).select(*document_key(), F.inline(found))
     mapping = assign_surrogates(mentions, key)
     edit = F.struct("start", "end", "kind", "surrogate")
     edits = lookup(mentions, mapping, ["kind", "value"], "inner").groupBy(*document_key())
-    edits = checkpoint(edits.agg(F.sort_array(F.collect_set(edit)).alias("edits")))
+    edits = edits.agg(F.sort_array(F.collect_set(edit)).alias("edits"))
 
     def rewritten(match: Column) -> dict[str, Column]:
-        # Texts without personal data are not sent to Python.
         rewrite = per_row(_rewrite, f"struct<text: string, spans: {_SPANS}>")
-        result = rewrite(F.when(match.isNotNull(), whole_text()), match["edits"])
-        return {"text": F.coalesce(result["text"], "text"), "surrogates": result["spans"]}
+        result = rewrite(whole_text(), match["edits"])
+        return {"text": result["text"], "surrogates": result["spans"]}
 
-    return attach(docs, edits, document_key(), rewritten)
+    clean = docs.where(F.size(detected) == 0).withColumn("surrogates", F.array().cast(_SPANS))
+    return attach(affected.drop(found), edits, document_key(), rewritten).union(clean)
 
 
 def assign_surrogates(mentions: DataFrame, key: bytes | None = None) -> DataFrame:
@@ -80,9 +91,7 @@ def _digest(entities: DataFrame) -> bytes:
     return repr(tuple(entities.agg(*words).first())).encode()
 
 
-def _rewrite(text: str | None, edits: list[dict] | None) -> tuple[str | None, list[tuple]]:
-    if not edits:
-        return None, []
+def _rewrite(text: str, edits: list[dict]) -> tuple[str, list[tuple]]:
     pieces, spans, read, written = [], [], 0, 0
     for edit in edits:
         between = text[read : edit["start"]]
