@@ -35,7 +35,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def document_key() -> dict[str, Column]:
-    """What tells documents apart even if ids are null or repeated: the id and a hash of the text."""
+    """What tells documents apart even if ids are null or repeated: id and a hash of the text."""
     return {"doc_id": F.col("doc_id"), "version": F.xxhash64("text")}
 
 

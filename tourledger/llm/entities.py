@@ -113,7 +113,9 @@ def _normalized(kind: str, written: str) -> str | None:
             return None
     if kind not in NUMBER_KINDS:
         return written.lower()
-    value = "".join(str(unicodedata.digit(symbol, symbol)) for symbol in written if symbol.isalnum())
+    value = "".join(
+        str(unicodedata.digit(symbol, symbol)) for symbol in written if symbol.isalnum()
+    )
     return None if kind == "iban" and iban_remainder(value) != 1 else value
 
 

@@ -46,7 +46,7 @@ _PROSE = frozenset({TEXT, GROUP, *"blockquote dl figure ol p pre ul".split()}) |
 
 
 def extract_main_text(pages: DataFrame, group_pages: int = 200) -> DataFrame:
-    """Per row of ``page_id``, ``url`` and ``html``: ``page_id``, ``url`` and the article's ``text``.
+    """Each page's ``page_id`` and ``url``, and the ``text`` of the article in its ``html``.
 
     Character references are decoded, white space within a block becomes one space, and blocks are
     joined by an empty line. A page that is null or has no article gives the empty text. Pages whose
@@ -57,20 +57,26 @@ def extract_main_text(pages: DataFrame, group_pages: int = 200) -> DataFrame:
 
 
 def infer_wrappers(pages: DataFrame, group_pages: int = 200) -> DataFrame:
-    """The ``wrapper`` of each group of a ``host``'s ``pages``, written out for people to inspect."""
+    """The ``wrapper`` of each group of a ``host``'s ``pages``, written out for inspection."""
     schema = StructType.fromDDL("host string, pages int, wrapper string")
     return _per_group(pages, group_pages, _written_out, schema)
 
 
-def _per_group(pages: DataFrame, group_pages: int, result: Callable, schema: StructType) -> DataFrame:
-    host = F.regexp_extract(F.lower(whole_text("url")), r"^\s*(?:[\w+.-]+:)?//(?:[^/?#]*@)?([^/?#:]+)", 1)
+def _per_group(
+    pages: DataFrame, group_pages: int, result: Callable, schema: StructType
+) -> DataFrame:
+    host = F.regexp_extract(
+        F.lower(whole_text("url")), r"^\s*(?:[\w+.-]+:)?//(?:[^/?#]*@)?([^/?#:]+)", 1
+    )
     hosted = pages.select("page_id", "url", host.alias("host"), whole_text("html").alias("html"))
     sizes = hosted.groupBy("host").count()
     large = sizes.where(F.col("count") > max(group_pages, pages.count() / _MOST_LARGE_HOSTS))
     lanes = F.coalesce(F.ceil(F.col("count") / group_pages), F.lit(1))
     draw = F.xxhash64("page_id", "url", "html")
     dealt = hosted.join(F.broadcast(large), "host", "left").withColumn("lane", F.pmod(draw, lanes))
-    grouped = dealt.drop("count").repartition("host", "lane").sortWithinPartitions("host", "lane", draw)
+    grouped = dealt.drop("count").repartition("host", "lane").sortWithinPartitions(
+        "host", "lane", draw
+    )
     return grouped.mapInArrow(partial(_wrap, result, to_arrow_schema(schema), group_pages), schema)
 
 
@@ -116,7 +122,7 @@ class _Region:
 
     @property
     def appeal(self) -> float:
-        """Varying prose per page. A title over paragraphs adds to it; a list of records does not."""
+        """Varying prose per page. A title over paragraphs adds to it; a listing lowers it."""
         is_titled = "h1" in self.tags and not self.tags.isdisjoint({"p", "article"})
         is_listing = any(part.term.repeated and part.term.tag == "div" for part in self.parts)
         return self.prose / len(self.pages) * (8 if is_titled else 0.3 if is_listing else 1)
@@ -181,7 +187,9 @@ def _without_furniture(region: _Region, all_prose: float, in_article: bool) -> _
         heads_article = in_article and "header" in (term.tag, *term.names)
         return _combined(term, list(_titles(region)) if heads_article else [])
     in_article |= term.tag in _ARTICLE_TAGS
-    return _combined(term, [_without_furniture(part, all_prose, in_article) for part in region.parts])
+    return _combined(
+        term, [_without_furniture(part, all_prose, in_article) for part in region.parts]
+    )
 
 
 def _titles(region: _Region) -> Iterator[_Region]:
@@ -209,7 +217,9 @@ def _article(region: _Region, page: int) -> list[_Region]:
     return titles + _article(best, page)
 
 
-def _blocks(region: _Region, is_declared: bool, is_heading: bool = False) -> Iterator[tuple[Value, bool]]:
+def _blocks(
+    region: _Region, is_declared: bool, is_heading: bool = False
+) -> Iterator[tuple[Value, bool]]:
     """Each text below a region, and whether it is template. Undeclared articles lose link lists."""
     for value in region.term.values:
         yield value, value.text in region.template and not is_heading

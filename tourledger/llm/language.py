@@ -205,7 +205,9 @@ def _trained(
     return LanguageModel(languages, embeddings, output)
 
 
-def _calibrate(model: LanguageModel, examples: Sequence[Example], precision: float) -> LanguageModel:
+def _calibrate(
+    model: LanguageModel, examples: Sequence[Example], precision: float
+) -> LanguageModel:
     """Choose the scaling of greatest likelihood, then the threshold that gives the precision."""
     logits = np.array([model.logits(found) for found, _ in examples])
     sizes = np.array([[len(found)] for found, _ in examples])

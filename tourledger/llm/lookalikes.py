@@ -8,7 +8,13 @@ import unicodedata
 from collections.abc import Callable, Sequence
 from itertools import count
 
-from tourledger.llm.entities import GIVEN_NAMES, NUMBER_KINDS, family_name, iban_remainder, script_of
+from tourledger.llm.entities import (
+    GIVEN_NAMES,
+    NUMBER_KINDS,
+    family_name,
+    iban_remainder,
+    script_of,
+)
 
 # The syllables and the endings that surnames are made up from, by script.
 _SURNAME_PARTS = {

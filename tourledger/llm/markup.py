@@ -22,7 +22,9 @@ _BLOCKS = frozenset(
 )
 _BOUNDARIES = frozenset("body head hr html".split())
 _RAW_TEXT = frozenset("script style textarea".split())
-_NOT_PROSE = frozenset("audio button canvas iframe noscript object select svg template title video".split())
+_NOT_PROSE = frozenset(
+    "audio button canvas iframe noscript object select svg template title video".split()
+)
 _INLINE_NOISE = frozenset("ad ads adsbygoogle advert advertisement hidden sponsored".split())
 
 # The open elements that a start tag closes, besides a paragraph.

@@ -93,7 +93,9 @@ def draw_copies(rate: Column, seed: int = 0) -> Column:
     return (F.floor(rate) + (draw < rate - F.floor(rate)).cast("int")).cast("int")
 
 
-def emit_copies(docs: DataFrame, rates: DataFrame, seed: int = 0, details: str = "mix") -> DataFrame:
+def emit_copies(
+    docs: DataFrame, rates: DataFrame, seed: int = 0, details: str = "mix"
+) -> DataFrame:
     """Each row once per copy that it draws, and once with copy number 0 if it draws none.
 
     ``details`` names a struct with the number of the ``copy``, the row's ``copies`` in all, and its

@@ -92,7 +92,9 @@ def _statistics() -> Column:
     return per_row(text_statistics, f"struct<{fields}>")(whole_text())
 
 
-def fit_quality_model(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000) -> RuleEnsemble:
+def fit_quality_model(
+    docs: DataFrame, labels: DataFrame, max_examples: int = 20_000
+) -> RuleEnsemble:
     """Learn ``labels.quality``, 0 or 1, from the texts of at most ``max_examples`` documents.
 
     Labels that are null, lack an id or name no document are ignored, and a document labelled both

@@ -1,7 +1,8 @@
 """The corpus operators applied, with their production settings, to a folder of Parquet tables.
 
 The tables are ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality),
-``benchmark`` (item_id, text), ``pages`` (page_id, url, html) and ``embeddings`` (vec_id, embedding).
+``benchmark`` (item_id, text), ``pages`` (page_id, url, html) and ``embeddings`` (vec_id,
+embedding).
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -58,7 +59,9 @@ def page_main_texts(spark: SparkSession, folder: str) -> DataFrame:
     return texts.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
-def documents_with_surrogates(spark: SparkSession, folder: str, key: bytes | None = None) -> DataFrame:
+def documents_with_surrogates(
+    spark: SparkSession, folder: str, key: bytes | None = None
+) -> DataFrame:
     """Every text with its personal data replaced, and the number and spans of the replacements."""
     replaced = replace_personal_data(read_table(spark, folder, "documents"), key)
     return replaced.select("doc_id", "text", F.size("surrogates").alias("replaced"), "surrogates")

@@ -118,7 +118,9 @@ def _tree_paths(
                 nodes.append(((*path, Condition(names[column], above, threshold)), side))
 
 
-def _best_split(values: np.ndarray, targets: np.ndarray, least_leaf: int) -> tuple[int, float] | None:
+def _best_split(
+    values: np.ndarray, targets: np.ndarray, least_leaf: int
+) -> tuple[int, float] | None:
     """The column and threshold that lower the squared error most, if any does."""
     count = len(targets)
     if count < 2 * least_leaf:
@@ -167,7 +169,9 @@ def _descend(weights: np.ndarray, slope: np.ndarray, curvature: np.ndarray, pena
             pull = weights[index] * row[index] + slope[index]
             if index:
                 pull -= max(-penalty, min(penalty, pull))
-            change = max(start[index] - 1, min(start[index] + 1, pull / row[index])) - weights[index]
+            change = max(
+                start[index] - 1, min(start[index] + 1, pull / row[index])
+            ) - weights[index]
             if change:
                 weights[index] += change
                 slope -= change * row

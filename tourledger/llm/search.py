@@ -40,7 +40,7 @@ def top_k(
     shard_rows: int = 32_768,
     batch_rows: int = 8_192,
 ) -> DataFrame:
-    """For each query the ``k`` best other rows, as ``query_id``, ``rank``, ``vec_id`` and ``score``.
+    """The ``k`` best other rows per query, as ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
     Both tables have a ``vec_id`` and a ``vector`` of integer weights, one per term. Ties go to the
     smaller id, and a query never finds its own id. Rows with a null id, vector or weight take no
@@ -68,7 +68,9 @@ def top_k(
     found = asked.cogroup(stored).applyInArrow(lambda batch, shard: search(batch, shard), _RESULT)
 
     best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    ranked = found.select("query_id", F.row_number().over(best_first).alias("rank"), "vec_id", "score")
+    ranked = found.select(
+        "query_id", F.row_number().over(best_first).alias("rank"), "vec_id", "score"
+    )
     return ranked.where(F.col("rank") <= k)
 
 
@@ -91,7 +93,7 @@ class BlockIndex:
         self.blocks_scored = 0
 
     def search(self, queries: np.ndarray, own: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Positions and scores of each query's best rows but its own; ``rows`` marks a free place."""
+        """Positions and scores of each query's best other rows; ``rows`` marks a free place."""
         bounds = np.maximum(queries, 0) @ self.highest.T + np.minimum(queries, 0) @ self.lowest.T
         bounds = _as_long(bounds)
         scores = np.full((len(queries), k), _LONG.min)
@@ -127,7 +129,9 @@ def _as_long(scores: np.ndarray) -> np.ndarray:
 def _weights(rows: pa.Table) -> np.ndarray:
     lengths = pc.list_value_length(rows["vector"]).to_numpy()
     weights = np.zeros((len(lengths), lengths.max()), np.int64)
-    weights[np.arange(lengths.max()) < lengths[:, None]] = pc.list_flatten(rows["vector"]).to_numpy()
+    weights[
+        np.arange(lengths.max()) < lengths[:, None]
+    ] = pc.list_flatten(rows["vector"]).to_numpy()
     return weights
 
 

@@ -23,11 +23,11 @@ DICTIONARY = (
     "abstract access account address admin api application auth base bucket builder cache change "
     "class client code config connection content context create data default delete demo dummy "
     "enter env error event example factory fake field file format get goes handler here host index "
-    "input insert item key length list load local login manager message model name none null number "
-    "object option output page param pass path placeholder private process provider public query "
-    "read redacted replace request required resource response result sample secret server service "
-    "session set source state store string system table test text time todo token type update user "
-    "value version word write your"
+    "input insert item key length list load local login manager message model name none null "
+    "number object option output page param pass path placeholder private process provider "
+    "public query read redacted replace request required resource response result sample "
+    "secret server service session set source state store string system table test text time "
+    "todo token type update user value version word write your"
 ).split()
 
 # What the words next to a candidate say about it.
@@ -106,12 +106,13 @@ def find_candidates(docs: DataFrame, path: str | None = None) -> DataFrame:
     matched = compute_once(keyed, {"values": values}).where(F.size("values") > 0)
     document = [*document_key(), "path"]
     pieces = matched.select(*document, "values", F.split("text", _CANDIDATE).alias("gaps"))
+    preceding = "concat_ws('', get(values, number - 1), gaps[number])"
     candidates = pieces.select("*", F.posexplode("values").alias("number", "value")).selectExpr(
         *document,
         "number",
         "value",
         "length(gaps[number]) + length(value) AS advance",
-        f"right(concat_ws('', get(values, number - 1), gaps[number]), {_CONTEXT_CHARACTERS}) before",
+        f"right({preceding}, {_CONTEXT_CHARACTERS}) AS before",
         f"left(gaps[number + 1], {_CONTEXT_CHARACTERS}) AS after",
     )
     so_far = Window.partitionBy(*document).orderBy("number")

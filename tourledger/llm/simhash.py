@@ -100,7 +100,7 @@ def fingerprint(text: bytes | None, shingle_words: int) -> int:
 def simhash_groups(
     docs: DataFrame, shingle_words: int = 4, max_distance: int = 4, cell_size: int = 512
 ) -> DataFrame:
-    """Per row its ``doc_id``, ``version``, ``fingerprint`` and the lowest linked id, ``component_id``.
+    """Per row its ``document_key``, ``fingerprint`` and lowest linked id, ``component_id``.
 
     Words are separated by ASCII white space and A to Z are lower-cased. A text with fewer words
     than a shingle is one shingle. A null or blank one has fingerprint 0 and links like any other.
@@ -121,7 +121,9 @@ def simhash_groups(
     return lookup(prints, lookup(rooted.drop("doc_id"), lowest, ["root"]), ["fingerprint"])
 
 
-def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, shingle_words: int = 4, max_distance: int = 4
+) -> DataFrame:
     """Exactly one row of each of the ``simhash_groups``: that with the lowest id, null last."""
     groups = checkpoint(simhash_groups(docs, shingle_words, max_distance))
     rank = F.struct(F.isnull("doc_id").alias("unnumbered"), "doc_id", "version")
@@ -172,7 +174,9 @@ def _table_cells(prints: DataFrame, segments: list[Segment], cell_size: int) ->
         return F.shiftrightunsigned(top_aligned, _BITS - segment.width)
 
     entry = ["segment", "value"]
-    entries = prints.select("fingerprint", F.posexplode(F.array(*map(value, segments))).alias(*entry))
+    entries = prints.select(
+        "fingerprint", F.posexplode(F.array(*map(value, segments))).alias(*entry)
+    )
     crowded = entries.groupBy(*entry).agg(F.ceil(F.count("*") / cell_size).alias("parts"))
     sized = lookup(entries, checkpoint(crowded.where("parts > 1")), entry)
     part = F.pmod(F.xxhash64("fingerprint"), F.coalesce("parts", F.lit(1))).alias("part")

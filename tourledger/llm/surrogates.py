@@ -45,7 +45,9 @@ def replace_personal_data(docs: DataFrame, key: bytes | None = None) -> DataFram
     """
     detected, found = per_row(find_mentions, _MENTIONS)(whole_text()), unused_name(docs, "mentions")
     affected = checkpoint(docs.withColumn(found, detected).where(F.size(found) > 0))
-    mentions = affected.select(*named(document_key()), found).select(*document_key(), F.inline(found))
+    mentions = affected.select(*named(document_key()), found).select(
+        *document_key(), F.inline(found)
+    )
     mapping = assign_surrogates(mentions, key)
     edit = F.struct("start", "end", "kind", "surrogate")
     edits = lookup(mentions, mapping, ["kind", "value"], "inner").groupBy(*document_key())
@@ -79,7 +81,9 @@ def assign_surrogates(mentions: DataFrame, key: bytes | None = None) -> DataFram
             F.min(F.struct("value", "kind")).alias("winner")
         )
         # A null value stands for a surrogate that is not to be had, and sorts first.
-        won = contests.select("winner.kind", "winner.value", "surrogate").where("value != surrogate")
+        won = contests.select(
+            "winner.kind", "winner.value", "surrogate"
+        ).where("value != surrogate")
         settled.append(checkpoint(won))
         if settled[-1].count() == drawn.count():
             return union_all(settled)

@@ -164,7 +164,7 @@ def _fold_repetition(aligned: list[Term], rest: deque[Term]) -> bool:
 
 
 def _unmatched(known: deque[Term], fresh: deque[Term]) -> list[Term]:
-    """Take the next term of the side that has extra ones; none if the two can be united after all."""
+    """Take the next term of the side that has extra ones; none if the two can be united."""
     if not known or not fresh:
         return _take(known or fresh, 1)
 
