@@ -70,12 +70,13 @@ def fit_rule_ensemble(
     names: Sequence[str],
     trees: int = 30,
     depth: int = 3,
-    sparsity: float = 0.06,
+    least_noise: float = 0.06,
 ) -> RuleEnsemble:
     """Fit labels of 0 and 1 to rows of named statistics.
 
-    The lasso penalty is ``sparsity`` times the root of the number of rows, which is how chance
-    patterns grow. Without examples of both labels the model is their smoothed share: 0.5 for none.
+    Chance patterns grow with the noise in the labels and with the root of their number, and so does
+    the lasso penalty. The noise is that left by a first fit, but no less than ``least_noise``.
+    Without examples of both labels the model is their smoothed share: 0.5 for none.
     """
     prior = float(np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1)))
     if len(np.unique(labels)) < 2:
@@ -87,7 +88,12 @@ def fit_rule_ensemble(
         by_coverage.setdefault(np.packbits(covered ^ covered[0]).tobytes(), rule)
     rules = list(by_coverage.values())
     design = np.column_stack([np.ones(len(labels), bool), *(_applies(r, columns) for r in rules)])
-    intercept, *weights = _lasso_logistic(design, labels, sparsity * len(labels) ** 0.5, prior)
+    fitted = _lasso_logistic(design, labels, least_noise * len(labels) ** 0.5, prior)
+    used = np.flatnonzero(fitted)
+    noise = np.std(labels - 1 / (1 + np.exp(-(design[:, used] @ fitted[used]))))
+    if noise > least_noise:
+        fitted = _lasso_logistic(design, labels, noise * len(labels) ** 0.5, prior)
+    intercept, *weights = fitted.tolist()
     weighted = zip(rules, weights, strict=True)
     return RuleEnsemble(intercept, tuple((rule, weight) for rule, weight in weighted if weight))
 
@@ -104,7 +110,8 @@ def _tree_paths(
         while nodes:
             path, rows = nodes.pop()
             if path:
-                yield path
+                # A later test of the same statistic and side is tighter, and replaces the earlier.
+                yield tuple({condition[:2]: condition for condition in path}.values())
             offered = random.permutation(len(names))[: (len(names) + 1) // 2]
             split = len(path) < depth and _best_split(
                 values[np.ix_(rows, offered)], residuals[rows], least_leaf
@@ -139,7 +146,7 @@ def _best_split(
 
 def _lasso_logistic(
     design: np.ndarray, labels: np.ndarray, penalty: float, intercept: float
-) -> list[float]:
+) -> np.ndarray:
     """Weights by Newton steps, each solved by coordinate descent. The first is not penalized."""
     packed, pattern_of = np.unique(np.packbits(design, axis=1), axis=0, return_inverse=True)
     patterns = np.unpackbits(packed, axis=1, count=design.shape[1]).astype(float)
@@ -157,7 +164,7 @@ def _lasso_logistic(
         curvature = (patterns.T * totals * np.maximum(expected * (1 - expected), 0.02)) @ patterns
         _descend(weights, slope, curvature, penalty)
     weights[0] -= means @ weights
-    return weights.tolist()
+    return weights
 
 
 def _descend(weights: np.ndarray, slope: np.ndarray, curvature: np.ndarray, penalty: float) -> None:
