@@ -19,7 +19,7 @@ from itertools import batched, combinations, repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tourledger.llm.corpus import (
@@ -37,10 +37,11 @@ _BITS = 64
 _SEED = 42
 _SHINGLES_AT_ONCE = 1 << 14
 _LINKS_AT_ONCE = 1 << 19
-# Two cells with no more pairs than this are screened before they are shuffled to be verified.
+# Two cells with no more pairs than this are screened before they are sent to Python.
 _FEW_PAIRS = 64
 # Shuffling one probe costs about as much as comparing this many fingerprints.
 _PROBE_COST = 20
+_ENTRY = ["segment", "value"]
 
 
 @dataclass(frozen=True)
@@ -143,46 +144,41 @@ def hamming_links(
     prints: DataFrame, segments: list[Segment], max_distance: int, cell_size: int
 ) -> DataFrame:
     """Pairs of distinct fingerprints that connect the same groups as all near pairs would."""
-    cells = checkpoint(_table_cells(prints, segments, cell_size))
+    entries = _table_entries(prints, segments)
+    sizes = entries.groupBy(*_ENTRY).agg(F.ceil(F.count("*") / cell_size).alias("parts"))
+    crowded = checkpoint(sizes.where("parts > 1"))
+    parts = F.coalesce("parts", F.lit(1))
+    cells = checkpoint(
+        lookup(entries, crowded, _ENTRY)
+        .groupBy(*_ENTRY, F.pmod(F.xxhash64("fingerprint"), parts).alias("part"))
+        .agg(F.sort_array(F.collect_list("fingerprint")).alias("members"))
+    )
+
     balls = F.array(*(F.lit(segment.ball()).cast("array<bigint>") for segment in segments))
     probes = cells.withColumn("flips", F.explode(F.get(balls, "segment")))
     # Of two cells only the higher one probes, which halves the work.
     probes = probes.where("(value ^ flips) <= value").selectExpr(
-        "segment", "value ^ flips AS value", "flips", "part AS probe_part", "members AS probes"
+        "segment", "value ^ flips AS value", "if(flips = 0, part, NULL) AS own", "members AS probes"
     )
-    met = probes.join(cells, ["segment", "value"]).where("flips != 0 OR part <= probe_part")
-
-    def is_near(probe):
-        distance = partial(_distance, probe)
-        return F.exists("members", lambda member: distance(member).between(1, max_distance))
-
-    is_large = F.size("probes") * F.size("members") > _FEW_PAIRS
-    promising = met.where(is_large | F.exists("probes", is_near)).select("probes", "members")
-    spread = promising.repartition(F.get("probes", 0), F.get("members", 0))
-    return spread.mapInArrow(partial(_verify, max_distance), "node bigint, root bigint")
+    each_part = F.explode(F.sequence(F.lit(0), F.coalesce("own", parts - 1)))
+    addressed = lookup(probes, crowded, _ENTRY).select(*_ENTRY, "probes", each_part.alias("part"))
+    met = addressed.join(cells, [*_ENTRY, "part"]).select("probes", "members")
 
+    is_near = f"bit_count(probe ^ member) BETWEEN 1 AND {max_distance}"
+    has_link = f"exists(probes, probe -> exists(members, member -> {is_near}))"
+    promising = met.where(f"size(probes) * size(members) > {_FEW_PAIRS} OR {has_link}")
+    # A retried task may pass on another forest, so each task's is written down before any shuffle.
+    return checkpoint(promising.mapInArrow(partial(_verify, max_distance), "node long, root long"))
 
-def _distance(first, second):
-    return F.bit_count(first.bitwiseXOR(second))
 
+def _table_entries(prints: DataFrame, segments: list[Segment]) -> DataFrame:
+    """Each ``fingerprint`` once per ``segment``, with the ``value`` that it has there."""
 
-def _table_cells(prints: DataFrame, segments: list[Segment], cell_size: int) -> DataFrame:
-    """The ``members`` of each ``segment`` and ``value``, in ``part``s of about ``cell_size``."""
-
-    def value(segment: Segment):
+    def value(segment: Segment) -> Column:
         top_aligned = F.shiftleft("fingerprint", _BITS - segment.start - segment.width)
         return F.shiftrightunsigned(top_aligned, _BITS - segment.width)
 
-    entry = ["segment", "value"]
-    entries = prints.select(
-        "fingerprint", F.posexplode(F.array(*map(value, segments))).alias(*entry)
-    )
-    crowded = entries.groupBy(*entry).agg(F.ceil(F.count("*") / cell_size).alias("parts"))
-    sized = lookup(entries, checkpoint(crowded.where("parts > 1")), entry)
-    part = F.pmod(F.xxhash64("fingerprint"), F.coalesce("parts", F.lit(1))).alias("part")
-    return sized.groupBy(*entry, part).agg(
-        F.sort_array(F.collect_list("fingerprint")).alias("members")
-    )
+    return prints.select("fingerprint", F.posexplode(F.array(*map(value, segments))).alias(*_ENTRY))
 
 
 def _verify(max_distance: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
