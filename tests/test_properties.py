@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.support import csv_line
 from tourledger.functions.delimited import csv_fields
 from tourledger.functions.parsing import parse_date, parse_money, parse_time
-from tourledger.functions.payloads import payload_values
+from tourledger.functions.payloads import is_json, payload_values
 from tourledger.operators.frames import constant_table
 
 few_batches = settings(max_examples=8, deadline=None, derandomize=True, database=None)
@@ -65,3 +65,26 @@ def test_amounts_are_those_of_exact_arithmetic(spark, amounts):
     cents = [amount.quantize(Decimal("0.01"), ROUND_HALF_UP) for amount in amounts]
     expected = [amount if abs(amount) < 10**8 else None for amount in cents]
     assert evaluate(spark, parse_money, [f"${amount:,}" for amount in amounts]) == expected
+
+
+json_pieces = st.lists(
+    st.sampled_from([*'[]{},:" 1', "null", '{"a":1}', ",null]", "x"]), max_size=3
+)
+json_values = st.sampled_from(['{"status":"Paid"}', "[1]", "1", "null", "{}", ""])
+
+
+@settings(few_batches, max_examples=12)
+@given(batches(st.tuples(json_pieces, json_values, json_pieces)))
+def test_nothing_may_stand_before_or_after_a_json_value(spark, parts):
+    def parsed(text):
+        try:
+            return [json.loads(text)]
+        except ValueError:
+            return []
+
+    texts = ["".join([*before, value, *after]) for before, value, after in parts]
+    texts += ["".join([value, *after]) for _, value, after in parts]
+    texts += ["1,2]", "[1],2]", '{"status":"Paid"},null] junk']
+    assert evaluate(spark, is_json, texts) == [bool(parsed(text)) for text in texts]
+    are_objects = [any(isinstance(value, dict) for value in parsed(text)) for text in texts]
+    assert evaluate(spark, lambda text: payload_values(text).isNotNull(), texts) == are_objects

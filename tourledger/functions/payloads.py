@@ -13,24 +13,31 @@ _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
 _NEXT_NUMBER = rf'\G((?:[^":]++|{_STRING}|:(?!{_SPACE}{_NUMBER}))*+:{_SPACE})({_NUMBER})'
 
 
-def _with_end_mark(text: Column | str, sql_type: str) -> Column:
-    """Parse ``[text,null]``, which has two elements exactly if the text is one JSON value.
+def _before_end_mark(text: Column | str, sql_type: str) -> Column:
+    """An array that holds the parsed text if it is exactly one JSON value, and is empty otherwise.
 
-    On its own, ``from_json`` stops after the first value and ignores whatever follows it.
+    On its own, ``from_json`` stops after the first value and ignores whatever follows it. So the
+    text is parsed as ``[text,mark]``, with a hash of it as the mark, which it cannot supply itself.
     """
-    wrapped = F.concat(F.lit("["), text, F.lit(",null]"))
-    return F.from_json(wrapped, f"array<{sql_type}>", _STRICT)
+    digest = F.md5(text)
+    opening, closing = ('["', '"]') if sql_type.startswith("array") else ('{"end":"', '"}')
+    wrapped = F.concat(F.lit("["), text, F.lit(f",{opening}"), digest, F.lit(f"{closing}]"))
+
+    def reached_mark(values: Column) -> Column:
+        return (F.size(values) == 2) & F.get(values, 1).cast("string").contains(digest)
+
+    parsed = F.array(F.from_json(wrapped, f"array<{sql_type}>", _STRICT))
+    return F.slice(F.flatten(F.filter(parsed, reached_mark)), 1, 1)
 
 
 def json_value(text: Column | str, sql_type: str) -> Column:
-    """The text as one JSON value of the given type; null if it is anything else."""
-    parsed = F.array(_with_end_mark(text, sql_type))
-    return F.get(F.flatten(F.filter(parsed, lambda values: F.size(values) == 2)), 0)
+    """The text as one JSON string, map of strings or array of strings; null if it is not that."""
+    return F.get(_before_end_mark(text, sql_type), 0)
 
 
 def is_json(text: Column | str) -> Column:
     """Whether the text is one valid JSON value."""
-    return F.size(_with_end_mark(text, "string")).eqNullSafe(2)
+    return F.size(_before_end_mark(text, "string")) == 1
 
 
 def payload_values(payload: Column | str) -> Column:
@@ -38,7 +45,8 @@ def payload_values(payload: Column | str) -> Column:
     # Read as a string, a JSON number would pass through a double and lose its spelling.
     quoted = F.regexp_replace(payload, _NEXT_NUMBER, '$1"$2"')
     may_have_number = F.regexp_like(payload, F.lit(rf'"{_SPACE}:{_SPACE}[-\d]'))
-    return json_value(F.coalesce(F.when(may_have_number, quoted), payload), "map<string,string>")
+    text = F.array(F.coalesce(F.when(may_have_number, quoted), payload))
+    return F.transform(text, lambda once: json_value(once, "map<string,string>"))[0]
 
 
 def names(values: Column | str, name: Column | str) -> Column:
