@@ -5,11 +5,12 @@ import random
 
 import pytest
 
-from tests.support import csv_line, export, records, rows
+from tests.support import csv_line, export, records, rows, values
 from tourledger import Store
-from tourledger.plans.exports.inspection import export_folder_cells
-from tourledger.sources import export_folder
-from tourledger.sources.export_folder import read_export_folder, write_export_folder
+from tourledger.plans.exports.inspection import export_folder_cells, route_export_folder
+from tourledger.plans.migration.loader import QUARANTINE
+from tourledger.plans.migration.loads import load_clients
+from tourledger.sources.export_folder import RoutedFolder, read_export_folder, write_export_folder
 
 
 @pytest.fixture
@@ -45,37 +46,73 @@ def test_a_file_split_into_many_blocks_gives_its_records_in_order(
     assert rows(read.select("header_line").distinct()) == [('a,"b\nb",c',)]
 
 
-def test_a_broken_quote_spoils_only_its_own_record(spark, folder_of):
-    lines = [
+@pytest.mark.parametrize("block_bytes", ["20", "1m"])
+def test_reading_resumes_at_the_first_sure_record_after_a_broken_quote(
+    spark, configure, folder_of, block_bytes
+):
+    expected = [
         '1,a 5" nail',
         '2,"two\nlines"',
-        '3,"cut off',
-        "4,plain",
+        '3,"cut off\n',
+        "4,perhaps a record\n",
         '5,"quoted"',
         "",
-        '6,"never closed',
+        '6,"an unescaped\n',
+        'inner "quote" and\n',
+        "more,lines\n",
+        'to the end"\n',
         "7,x",
+        '8,"never closed\n',
+        "9,x\n",
     ]
-    folder = folder_of({"air.csv": "\n".join(["id,note", *lines]) + "\n"})
-    assert texts(read_export_folder(spark, folder)) == lines
+    content = "".join(text.removesuffix("\n") + "\n" for text in ["id,note", *expected])
+    configure({"spark.sql.files.maxPartitionBytes": block_bytes})
+    assert texts(read_export_folder(spark, folder_of({"air.csv": content}))) == expected
 
 
-def test_lines_after_a_quote_that_never_closes_are_not_gathered(spark, folder_of, monkeypatch):
-    monkeypatch.setattr(export_folder, "_LONGEST_RECORD_LINES", 5)
-    lines = ['0,"open', *(f"{number},x" for number in range(1, 20))]
-    assert texts(
-        read_export_folder(spark, folder_of({"air.csv": "\n".join(["id,note", *lines])}))
-    ) == lines
+def test_no_piece_of_a_quoted_field_is_loaded_as_a_client(spark, folder_of, store_of, output):
+    content = 'name,primary_contact\nBad,"cut off\nOwls,"Ann\nask for Bob\nafter five"\n'
+    folder = folder_of({"clients.csv": content + 'Worse,"cut\nask for Eve'})
+    loaded = load_clients(spark, store_of(), exports=folder, output=output)
+    assert rows(loaded, "client_name", "primary_contact") == [
+        ("Owls", "Ann\nask for Bob\nafter five")
+    ]
+    assert Store(spark, output)[QUARANTINE].count() == 3
+
+
+def test_a_record_of_any_number_of_lines_comes_back_whole(spark, folder_of):
+    note = "a,b\n" * 120_000
+    folder = folder_of({"air.csv": f'note,name\n"{note}",Owls\n'})
+    assert values(export_folder_cells(spark, folder), "cell_text") == ["Owls", note]
+
+
+def test_rules_route_files_and_only_chosen_ones_are_opened(spark, folder_of, store_of, caplog):
+    files = {"Bands (1).csv": "name\nOwls\nOwls\n", "bands.csv": "name\nKites\n", "Crew": "h"}
+    # This file is not compressed, so opening it would fail.
+    folder = folder_of({**files, "Flights.csv.gz": "x", "BandsXcsv": "h\nv"})
+    rules = {"Bands*.csv": "clients", "Flights*": "air", "*e*": "travelers", "Crew": "users"}
+    routed = RoutedFolder(folder, rules)
+    assert rows(route_export_folder(spark, routed, kinds=["clients", "travelers", "users"])) == [
+        (None, "users", "missing", None),
+        ("Bands (1).csv", "clients", "read", 2),
+        ("BandsXcsv", None, "unassigned", None),
+        ("Crew", "travelers", "read", 0),
+        ("Flights.csv.gz", "air", "not_chosen", None),
+        ("bands.csv", None, "unassigned", None),
+    ]
+    assert values(load_clients(spark, store_of(), exports=routed), "client_name") == ["Owls"] * 2
+    assert "2 files have no kind" in caplog.text
+    assert read_export_folder(spark, routed, ["users"]).isEmpty()
 
 
-def test_a_file_gets_its_kind_from_its_folder_its_name_or_the_caller(spark, folder_of):
+def test_a_file_gets_its_kind_from_its_folder_or_its_name(spark, folder_of):
     names = ["air/may 1+2.csv", "hotel_group-7.csv", "Crew List.csv", "airports.csv"]
     folder = folder_of(
         {**dict.fromkeys(names, "h\nv\n"), "credits.csv": "only a header", "other.csv": ""}
     )
-    read = read_export_folder(spark, folder, kinds={"Crew List.csv": "travelers"})
+    read = read_export_folder(spark, folder)
     assert rows(read, "file_name", "export_kind") == [
-        ("Crew List.csv", "travelers"),
+        ("Crew List.csv", "unknown"),
         ("airports.csv", "unknown"),
         ("hotel_group-7.csv", "hotel_group"),
         ("may 1+2.csv", "air"),
@@ -104,6 +141,7 @@ def test_written_records_are_read_back_unchanged(spark, store_of, output):
         *export("air", "a,b", "far,apart", source_id=5_000_000),
         *export("odd/kind", "a", "\\", file_name="_día 1/2+3%.csv"),
         *export("other", "a", "1", file_name=""),
+        *export("other", "a", "2", file_name="Бронирования_гостиниц_май" * 9 + ".csv"),
     ]
     original = Store(spark, store_of(export_records=written))["export_records"]
     write_export_folder(original, output)

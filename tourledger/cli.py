@@ -20,6 +20,7 @@ from tourledger.plans.migration.loads import load_export
 from tourledger.plans.reports.views import register_views
 from tourledger.plans.storage.copies import create_store
 from tourledger.session import build_session
+from tourledger.sources.export_folder import RoutedFolder
 from tourledger.streaming.runner import Feed
 
 log = logging.getLogger("tourledger")
@@ -30,12 +31,18 @@ def _instant(text: str) -> datetime:
     return parsed if parsed.tzinfo else parsed.replace(tzinfo=UTC)
 
 
+def _rule(text: str) -> tuple[str, str]:
+    pattern, kind = text.rsplit("=", 1)
+    return pattern, kind
+
+
 # How the text of an option becomes an argument; all others stay text.
 _CONVERTERS = {
     **dict.fromkeys(("today", "start", "end", "cutoff"), date.fromisoformat),
     **dict.fromkeys(("now", "moment"), _instant),
     **dict.fromkeys(("agent_id", "client_id", "traveler_id", "user_id"), int),
-    **dict.fromkeys(("days", "reminder_days", "pause_minutes", "files_per_batch", "accuracy"), int),
+    **dict.fromkeys(("days", "pause_minutes", "files_per_batch", "accuracy"), int),
+    "guests_per_page": int,
     **dict.fromkeys(("kinds", "last_names", "types"), lambda text: text.split(",")),
     "confidence": float,
 }
@@ -48,6 +55,7 @@ _HELP = {
     "source": "folder of the store",
     "output": "folder for what the job writes: the source itself, or else only the changes",
     "exports": "folder of CSV files, read in place of the table export_records",
+    "route": "PATTERN=KIND, such as 'Crew*.csv=travelers'; repeat it, and the first match wins",
     "arrivals": "folder in which new Parquet files land",
     "every": "keep running, with a batch every so often, such as '1 minute'",
     "kinds": "kinds of export, separated by commas",
@@ -69,6 +77,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     """Run the job that the arguments name and return the exit status."""
     options = vars(_parser().parse_args(arguments))
     job, master, target, file_format = map(options.pop, ("job", "master", "result", "format"))
+    if rules := options.pop("route", None):
+        name = "exports" if "exports" in options else "folder"
+        options[name] = options[name] and RoutedFolder(options[name], dict(rules))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
     failures = _FailureCount(logging.ERROR)
@@ -104,6 +115,10 @@ def _parser() -> argparse.ArgumentParser:
             command.set_defaults(job=job)
             for parameter in _parameters(job, area):
                 _add_option(command, parameter)
+                if parameter.name == "exports" or (parameter.name, area) == ("folder", "exports"):
+                    command.add_argument(
+                        "--route", type=_rule, action="append", help=_HELP["route"]
+                    )
             command.add_argument("--master", help="Spark master, unless spark-submit sets it")
             command.add_argument(
                 "--result", help="new folder for all rows; else the first are shown"

@@ -13,7 +13,7 @@ BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
 QUOTED_TEXT = r'(?:[^"]++|"")*+'
-_FIELD = rf'(?:"{QUOTED_TEXT}"|[^",\r\n]*+)'
+FIELD = rf'(?:"{QUOTED_TEXT}"|[^",\r\n]*+)'
 _FIELD_TEXT = rf',"?((?<="){QUOTED_TEXT}|[^,]*+)"?'
 
 
@@ -22,7 +22,7 @@ def csv_fields(line: Column) -> Column:
     is_plain = ~(line.contains('"') | line.contains("\n") | line.contains("\r"))
     texts = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD_TEXT), 1)
     unescaped = F.transform(texts, lambda text: F.replace(text, F.lit('""'), F.lit('"')))
-    is_valid = matches(line, f"{_FIELD}(?:,{_FIELD})*+")
+    is_valid = matches(line, f"{FIELD}(?:,{FIELD})*+")
     return F.when(is_plain, F.split(line, ",")).when(is_valid, unescaped)
 
 

@@ -1,5 +1,7 @@
 """What is in the export files, and what a load would drop from them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from tourledger.operators.cells import (
 from tourledger.operators.frames import compute_once, constant_table, union_all
 from tourledger.operators.sequences import first_value, over_groups, position
 from tourledger.operators.staging import CELL_READERS
-from tourledger.sources.export_folder import export_records, read_export_folder
+from tourledger.sources.export_folder import export_records, list_export_files, read_export_folder
 from tourledger.sources.files import materialize
 from tourledger.sources.store import Location, Source, open_tables
 
@@ -45,6 +47,29 @@ def export_folder_cells(spark: SparkSession, folder: Location) -> DataFrame:
     return cells.select("file_name", "header_name", "cell_text")
 
 
+def route_export_folder(
+    spark: SparkSession, folder: Location, *, kinds: Sequence[str] = tuple(LAYOUTS)
+) -> DataFrame:
+    """Which file of a delivery is of which kind, and how many records the chosen kinds have.
+
+    Give a ``RoutedFolder`` to assign kinds by your own rules. ``outcome`` is read, not_chosen or
+    unassigned for a file, and missing for a chosen kind without one. Only files that are read are
+    opened.
+    """
+    listed = list_export_files(spark, folder).select("file_name", "export_kind")
+    files, kind = materialize(listed.distinct()), F.col("export_kind")
+    outcome = F.when(kind.isNull(), "unassigned").when(kind.isin(*kinds), "read")
+    counts = read_export_folder(spark, folder, kinds).groupBy(*files.columns).count()
+    found = files.join(counts, files.columns, "left").select(
+        *files.columns,
+        outcome.otherwise("not_chosen").alias("outcome"),
+        F.when(kind.isin(*kinds), F.coalesce("count", F.lit(0))).alias("records_read"),
+    )
+    chosen = constant_table(spark, [(name,) for name in set(kinds)], "export_kind string")
+    missing = chosen.join(files, "export_kind", "left_anti").withColumn("outcome", F.lit("missing"))
+    return found.unionByName(missing, allowMissingColumns=True)
+
+
 def classify_air_exports(
     spark: SparkSession, source: Source, *, exports: Location | None = None
 ) -> DataFrame:

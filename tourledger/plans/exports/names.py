@@ -129,7 +129,8 @@ def match_free_text_travelers(
     several or no such travelers are written to ``doubtful_traveler_names`` for staff to settle.
     """
     store = open_store(spark, source, output)
-    matches = materialize(free_text_matches(export_records(spark, store, exports), store))
+    records = export_records(spark, store, exports, ["other"])
+    matches = materialize(free_text_matches(records, store))
     store.replace(DOUBTFUL_NAMES, matches.where("match_status != 'matched'"))
     return matches
 
@@ -143,7 +144,7 @@ def resolve_travelers_within_client(
     """
     tables = open_tables(spark, source)
     kinds = ("air", "hotel_transient", "chauffeur", "rental_cars")
-    records = export_records(spark, tables, exports).where(F.col("export_kind").isin(*kinds))
+    records = export_records(spark, tables, exports, kinds).where(F.col("export_kind").isin(*kinds))
     headers = {"client": "Client", "traveler_name": "Traveler"}
     named = map_columns(records, headers, "source_id", "export_kind")
     resolved = resolve_traveler(resolve_client(named, tables, "client"), tables, "traveler_name")

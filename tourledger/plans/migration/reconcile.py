@@ -22,7 +22,8 @@ def reconcile_credits(
     """
     tables = open_tables(spark, source)
     layout = LAYOUTS["credits"]
-    records = export_records(spark, tables, exports).where(F.col("export_kind") == layout.kind)
+    exported = export_records(spark, tables, exports, [layout.kind])
+    records = exported.where(F.col("export_kind") == layout.kind)
     airline = F.upper("airline").alias("airline")
     exported = map_columns(records, {c.target: c.header for c in layout.columns}).select(
         F.col("traveler_id").alias("traveler_name"),

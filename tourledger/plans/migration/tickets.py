@@ -44,7 +44,7 @@ def upsert_air_exports(
     nothing. ``outcome`` is inserted, updated, unchanged or, without a record, untouched.
     """
     store = open_store(spark, source, output)
-    records = export_records(spark, store, exports)
+    records = export_records(spark, store, exports, ["air"])
     (delivery,) = deliveries(records, [_LAYOUT])
     staged, last_key = prepare(store, delivery)
     winners = materialize(_latest_per_ticket(staged))

@@ -1,76 +1,132 @@
-"""Folders of CSV exports, read into and written from rows of ``export_records``.
-
-Spark's CSV source needs one header for all files, cannot split a file whose fields hold line
-breaks, and does not keep the text of a record. So files are read as lines, which splits at any
-size, and lines are joined into records afterwards.
-
-Whether a line starts inside a quoted field depends on all lines before it. But each line does one
-of three things to that state: it keeps it, flips it, or sets it whatever it was. The same is then
-true of a whole block of lines. The state is therefore found in parallel, by one window over the
-lines of each block and one over the blocks of each file.
-"""
+"""Folders of CSV exports, read into and written from rows of ``export_records``."""
 
+import logging
 import os
-from collections.abc import Mapping
+import re
+from collections.abc import Collection, Mapping
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tourledger.functions.delimited import QUOTED_TEXT, csv_fields
-from tourledger.functions.text import matches
+from tourledger.functions.text import matches, sql_string
 from tourledger.model.exports import LAYOUTS
 from tourledger.model.tables import EXPORT_RECORDS
-from tourledger.operators.frames import union_all
-from tourledger.operators.lookups import lookup
-from tourledger.operators.sequences import over_large_groups, running_sum
-from tourledger.sources.files import materialize
+from tourledger.operators.frames import constant_table
+from tourledger.sources.csv_records import csv_records
+from tourledger.sources.files import exists, materialize
 from tourledger.sources.store import Location, Tables
 
-# A quote that is still open after this many lines is taken never to close.
-_LONGEST_RECORD_LINES = 100_000
+log = logging.getLogger(__name__)
+
 _RECORDS_PER_PART = 100_000
 # On a local disk Hadoop puts a checksum beside each file, and refuses the file once it is edited.
 _WITHOUT_CHECKSUM_FILES = {
     "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "fs.file.impl.disable.cache": "true",
 }
-_FILE_COLUMNS = ("file_name", "export_kind", "exported_at")
-_RECORDS_BEGUN = "if(entered_inside, begun_inside, begun_outside)"
-_ENDS_IN_QUOTES = rf'(?:(?:"{QUOTED_TEXT}"|(?!"))[^,]*+,)*+"{QUOTED_TEXT}'
+_MANIFEST = "_manifest/files"
+_MANIFEST_SCHEMA = "file string, original_name string, original_kind string"
+
+
+@dataclass(frozen=True)
+class RoutedFolder(os.PathLike):
+    """A folder of exports with rules that say which file is of which kind.
+
+    ``rules`` maps patterns to kinds, in order. A pattern has to match the whole file name, case
+    counting, with ``*`` for any text, and the first match wins. Pass it wherever a job takes a
+    folder of exports.
+    """
+
+    folder: Location
+    rules: Mapping[str, str]
+
+    def __fspath__(self) -> str:
+        return os.fspath(self.folder)
+
+
+def export_records(
+    spark: SparkSession, tables: Tables, exports: Location | None, kinds: Collection[
+        str
+    ] | None = None
+) -> DataFrame:
+    """The records of the CSV folder ``exports`` or, without one, the source's own table.
 
+    ``kinds`` are those that the caller will use; other files of a folder are not opened.
+    """
+    return read_export_folder(spark, exports, kinds) if exports else tables[EXPORT_RECORDS.name]
 
-def export_records(spark: SparkSession, tables: Tables, exports: Location | None) -> DataFrame:
-    """The records of the CSV folder ``exports`` or, without one, the source's own table."""
-    return read_export_folder(spark, exports) if exports else tables[EXPORT_RECORDS.name]
+
+def list_export_files(spark: SparkSession, folder: Location) -> DataFrame:
+    """``path``, ``file_name``, ``export_kind`` and ``exported_at`` of each file, unopened.
+
+    A ``RoutedFolder`` brings its own rules. Otherwise a file's kind is the name of its folder
+    (``air/may.csv``) or the start of its own (``air-may.csv``). It is null if nothing assigns one.
+    """
+    files = spark.read.load(os.fspath(folder), "binaryFile", recursiveFileLookup=True).selectExpr(
+        "_metadata.file_path AS path", "modificationTime AS exported_at"
+    )
+    manifest = f"{os.fspath(folder)}/{_MANIFEST}"
+    originals = (
+        spark.read.json(manifest, _MANIFEST_SCHEMA)
+        if exists(spark, manifest)
+        else constant_table(spark, [], _MANIFEST_SCHEMA)
+    )
+    named = (
+        files.withColumn("file", _from_path("/file=([^/]+)~[^/]+/[^/]+$"))
+        .join(originals, "file", "left")
+        .withColumn("file_name", F.coalesce("original_name", _from_path("([^/]+)$")))
+    )
+    return named.select(
+        "path", "file_name", _export_kind(folder).alias("export_kind"), "exported_at"
+    )
 
 
 def read_export_folder(
-    spark: SparkSession, folder: Location, kinds: Mapping[str, str] | None = None
+    spark: SparkSession, folder: Location, kinds: Collection[str] | None = None
 ) -> DataFrame:
     """Every record of the UTF-8 CSV files under a folder, as text, with its file's header line.
 
-    A file's kind is given in ``kinds`` by file name, or is the name of its folder (``air/may.csv``)
-    or the start of its own (``air-may.csv``); otherwise it is ``unknown``. ``source_id`` numbers
-    the lines of all files in path order. Lines that an unclosed quote runs together are kept as
-    separate records, so that only the broken one is malformed.
+    With ``kinds``, only files of those kinds are opened. Files without a kind are reported in the
+    log, and read as ``unknown`` if no kinds are chosen. ``csv_records`` says how lines are numbered
+    and what becomes of broken quotes.
     """
-    records = materialize(_joined_lines(_placed_lines(_read_lines(spark, folder), kinds or {})))
-    header_line = F.min_by("record_text", "source_id").alias("header_line")
-    headers = materialize(records.where("starts_file").groupBy("path").agg(header_line))
-    return records.where("NOT starts_file").join(headers, "path").select(EXPORT_RECORDS.columns)
+    files = materialize(list_export_files(spark, folder).fillna({"export_kind": "unknown"}))
+    # This list is no larger than the listing that Spark itself keeps of the folder.
+    listed = files.select("path", "file_name", "export_kind").collect()
+    if unassigned := sorted({file.file_name for file in listed if file.export_kind == "unknown"}):
+        log.warning(
+            "%d files have no kind and will not be loaded: %.500s", len(unassigned), unassigned
+        )
+
+    lines = spark.read.text(os.fspath(folder), lineSep="\n", recursiveFileLookup=True)
+    if kinds is not None:
+        chosen = [sql_string(file.path) for file in listed if file.export_kind in kinds]
+        lines = lines.where(f"_metadata.file_path IN ({', '.join(chosen) or 'NULL'})")
+    records = csv_records(lines)
+    headers = records.where("starts_file").selectExpr("path", "record_text AS header_line")
+    described = materialize(files.join(headers, "path"))
+    return records.where("NOT starts_file").join(described, "path").select(EXPORT_RECORDS.columns)
 
 
 def write_export_folder(records: DataFrame, folder: Location) -> None:
     """Write records unchanged as CSV into a new folder, from which they can be read again.
 
     Each file and header line gets a folder ``export_kind=<kind>/file=<name>~<part>``. A large file
-    is written in several parts, each starting with the header.
+    is written in several parts, each starting with the header. Names are shortened to what any file
+    system takes, and a manifest keeps the original ones.
     """
+
+    def portable(column: str) -> Column:
+        return F.regexp_replace(F.left(column, F.lit(60)), r"[^\w.-]", "_")
+
+    identity = F.left(F.sha2(F.to_json(F.struct("export_kind", "file_name")), 256), F.lit(24))
+    file = F.concat_ws("-", portable("file_name"), identity)
     header = F.substring(F.sha2("header_line", 256), 1, 16)
     part = F.expr(f"source_id div {_RECORDS_PER_PART}")
     parts = records.select(
-        F.url_encode("export_kind").alias("export_kind"),
-        F.format_string("%s~%014d-%s", F.url_encode("file_name"), part, header).alias("file"),
+        portable("export_kind").alias("export_kind"),
+        F.format_string("%s~%014d-%s", file, part, header).alias("file"),
         "header_line",
         "source_id",
         F.coalesce("record_text", F.lit("")).alias("line"),
@@ -82,138 +138,27 @@ def write_export_folder(records: DataFrame, folder: Location) -> None:
     writer = ordered.select(*place, "line").write.options(**_WITHOUT_CHECKSUM_FILES)
     writer.partitionBy(*place).text(os.fspath(folder))
 
-
-def _read_lines(spark: SparkSession, folder: Location) -> DataFrame:
-    """Each line, its place, and whether it ends in quotes if it starts outside or inside them."""
-    line = F.col("value")
-    return spark.read.text(os.fspath(folder), lineSep="\n", recursiveFileLookup=True).select(
-        line.alias("line"),
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.col("_metadata.file_modification_time").alias("exported_at"),
-        F.monotonically_increasing_id().alias("number"),
-        matches(line, _ENDS_IN_QUOTES).alias("if_outside"),
-        matches(F.concat(F.lit('"'), line), _ENDS_IN_QUOTES).alias("if_inside"),
-    )
-
-
-def _with_history(steps: DataFrame, in_order: WindowSpec) -> DataFrame:
-    """Add what the earlier lines, or blocks, do to the state; see ``_starts_inside``."""
-    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    flips = F.count_if(F.expr("if_outside AND NOT if_inside")).over(earlier)
-    setting = F.expr("if(if_outside = if_inside, if_outside != flipped, NULL)")
-    flipped = steps.withColumn("flipped", flips % 2 == 1)
-    return flipped.withColumn("anchor", F.last(setting, ignorenulls=True).over(earlier))
-
-
-def _starts_inside(entered_inside: Column | bool) -> Column:
-    return F.coalesce("anchor", F.lit(entered_inside)) != F.col("flipped")
-
-
-def _ends_inside(entered_inside: Column | bool) -> Column:
-    return F.when(_starts_inside(entered_inside), F.col("if_inside")).otherwise(F.col("if_outside"))
-
-
-def _placed_lines(lines: DataFrame, kinds: Mapping[str, str]) -> DataFrame:
-    """Give each line its file's name and kind, its ``source_id`` and its ``record`` number."""
-    in_block = Window.partitionBy("path", "block").orderBy("number")
-    counts = {
-        "number": F.row_number().over(in_block),
-        "begun_outside": F.count_if(~_starts_inside(False)).over(in_block),
-        "begun_inside": F.count_if(~_starts_inside(True)).over(in_block),
-    }
-    lines = materialize(_with_history(lines, in_block).withColumns(counts))
-    blocks = _placed_blocks(lines).withColumn("file_name", _file_name())
-    blocks = materialize(blocks.withColumn("export_kind", _export_kind(kinds)))
-
-    state = F.col("entered_inside")
-    return lines.join(blocks, ["path", "block"]).select(
-        "path",
-        *_FILE_COLUMNS,
-        "line",
-        F.expr("lines_before + number").alias("source_id"),
-        F.expr("block = 0 AND number = 1").alias("starts_file"),
-        F.expr(f"records_before + {_RECORDS_BEGUN}").alias("record"),
-        (_starts_inside(state) | _ends_inside(state)).alias("is_partial"),
-    )
-
-
-def _placed_blocks(lines: DataFrame) -> DataFrame:
-    """For each block: whether it starts in quotes, and the records and lines before it."""
-    blocks = lines.groupBy("path", "block").agg(
-        F.count("*").alias("lines"),
-        F.max_by(_ends_inside(False), "number").alias("if_outside"),
-        F.max_by(_ends_inside(True), "number").alias("if_inside"),
-        F.max("begun_outside").alias("begun_outside"),
-        F.max("begun_inside").alias("begun_inside"),
-    )
-    in_file = Window.partitionBy("path").orderBy("block")
-    begun = F.expr(_RECORDS_BEGUN)
-    counted = (
-        _with_history(blocks, in_file)
-        .withColumn("entered_inside", _starts_inside(False))
-        .withColumns({"records_before": F.sum(begun).over(in_file) - begun, "folder": F.lit(0)})
-    )
-    lines_so_far = running_sum(F.col("lines"))
-    summed = over_large_groups(counted, ["folder"], ["path", "block"], through=lines_so_far)
-    return summed.selectExpr(
-        "path", "block", "entered_inside", "records_before", "through - lines AS lines_before"
-    )
-
-
-def _joined_lines(lines: DataFrame) -> DataFrame:
-    """One row per record, with the ids of its first line and its ``record_text``."""
-
-    def unterminated(text: Column | str) -> Column:
-        return F.regexp_replace(text, r"\r\z", "")
-
-    record = ["path", "record"]
-    own = ["source_id", *_FILE_COLUMNS, "starts_file", "line"]
-    partial = lines.where("is_partial")
-    endless = partial.groupBy(*record).count().where(F.col("count") > _LONGEST_RECORD_LINES)
-    gathered = (
-        lookup(partial, endless, record, "left_anti")
-        .groupBy(*record)
-        .agg(F.sort_array(F.collect_list(F.struct(*own))).alias("lines"))
-    )
-    text = F.array_join("lines.line", "\n")
-    whole = F.array(F.get("lines", 0).withField("line", text))
-    pieces = F.when(csv_fields(unterminated(text)).isNotNull(), whole).otherwise(F.col("lines"))
-    records = union_all(
-        [
-            lines.where("NOT is_partial").select("path", *own),
-            gathered.select("path", F.inline(pieces)),
-            lookup(partial, endless, record, "left_semi").select("path", *own),
-        ]
-    )
-    return records.withColumn("record_text", unterminated("line")).drop("line")
-
-
-def _unescaped(text: Column) -> Column:
-    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+    originals = records.select("file_name", "export_kind").distinct()
+    manifest = originals.select(file, "*").toDF("file", "original_name", "original_kind")
+    manifest.write.json(f"{os.fspath(folder)}/{_MANIFEST}")
 
 
 def _from_path(pattern: str) -> Column:
-    path = _unescaped(F.col("path"))
+    path = F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B")))
     return F.when(path.rlike(pattern), F.regexp_extract(path, pattern, 1))
 
 
-def _written_as(pattern: str) -> Column:
-    """A value that ``write_export_folder`` put into a folder name; null for other layouts."""
-    value = _from_path(rf"/export_kind={pattern}~[^/]+/[^/]+$")
-    return F.url_decode(_unescaped(value))
-
-
-def _file_name() -> Column:
-    return F.coalesce(_written_as("[^/]+/file=([^/]*)"), _from_path("([^/]+)$"))
-
-
-def _export_kind(kinds: Mapping[str, str]) -> Column:
-    known = "|".join(LAYOUTS)
-    return F.coalesce(
-        *(F.when(F.col("file_name") == name, kind) for name, kind in kinds.items()),
-        _written_as("([^/]+)/file=[^/]*"),
-        _from_path(f"/({known})/[^/]+$"),
-        _from_path(f"/({known})[-_. ][^/]*$"),
-        F.lit("unknown"),
+def _export_kind(folder: Location) -> Column:
+    if not isinstance(folder, RoutedFolder):
+        known = "|".join(LAYOUTS)
+        in_folder, in_name = f"[/=]({known})(/file=[^/]+)?/[^/]+$", f"/({known})[-_. ][^/]*$"
+        return F.coalesce("original_kind", _from_path(in_folder), _from_path(in_name))
+    if unknown := set(folder.rules.values()) - set(LAYOUTS):
+        raise ValueError(f"there are no exports of kind {sorted(unknown)}")
+    kinds = (
+        F.when(
+            matches(F.col("file_name"), "(?s:.*)".join(map(re.escape, pattern.split("*")))), kind
+        )
+        for pattern, kind in folder.rules.items()
     )
+    return F.coalesce(*kinds, F.lit(None).cast("string"))
