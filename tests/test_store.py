@@ -78,6 +78,23 @@ def test_the_newest_upsert_of_a_key_wins(store, notes):
     assert all(".replace." in path for path in store["invoices"].inputFiles())
 
 
+def test_tidying_bounds_the_batches_to_read_and_changes_no_row(store, notes):
+    expected, opened = {1: "old", 2: "old"}, []
+    for number in range(50):
+        key, is_removed = (number % 7, number % 5 == 0) if number > 11 else (10 + number, False)
+        write = store.upsert if number > 11 else store.append
+        batch = notes((key, str(number))).withColumn(IS_REMOVED, F.lit(is_removed))
+        write("invoices", batch, f"batch{number}")
+        store.tidy("invoices")
+        expected[key] = None if is_removed else str(number)
+        opened.append(len({Path(path).parent for path in store["invoices"].inputFiles()}))
+    store.upsert("invoices", notes((1, "replayed")), "batch15")
+    assert dict(rows(store["invoices"], "invoice_id", "notes")) == {
+        key: text for key, text in expected.items() if text
+    }
+    assert max(opened) == 9
+
+
 def test_a_missing_table_and_a_bad_label_are_errors(store, notes):
     assert "ledger" not in store
     with pytest.raises(FileNotFoundError, match="ledger"):

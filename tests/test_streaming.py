@@ -1,6 +1,9 @@
 """Streaming jobs end in the same state however their input arrives and whenever they stop."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,6 +15,7 @@ from tests.support import (
     export,
     moment,
     person,
+    request,
     rows,
     values,
     write_table,
@@ -20,6 +24,7 @@ from tourledger import Store
 from tourledger.jobs import JOBS_BY_AREA
 from tourledger.plans.migration.loader import QUARANTINE
 from tourledger.plans.migration.loads import load_hotel_transient
+from tourledger.plans.writes.merges import audit_snapshot_changes
 from tourledger.sqltext import load_sql
 from tourledger.streaming import audit, invoices, stays
 
@@ -105,6 +110,90 @@ def test_a_stream_on_a_branch_does_not_take_older_batches_for_its_own(
     assert rows(notices, "booking_type", "client_email") == [("Air", None), ("Chauffeur", None)]
 
 
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [
+        (audit.stream_audit_hourly, "audit_log"),
+        (audit.stream_user_sessions, "audit_log"),
+        (audit.stream_cancellation_notices, "audit_log"),
+        (invoices.stream_invoice_updates, "write_requests"),
+        (stays.stream_load_hotel_exports, "export_records"),
+    ],
+)
+def test_a_table_made_of_batches_in_layers_is_streamed_whole(spark, sample, tmp_path, job, table):
+    whole = Store(spark, sample)[table]
+    first, second, third = (whole.where(f"{whole.columns[0]} % 3 = {n}") for n in range(3))
+    lower = Store(spark, sample, tmp_path / "lower")
+    lower.replace(table, first)
+    lower.append(table, second, "second")
+    upper = lower.branch(tmp_path / "upper")
+    upper.append(table, third, "third")
+    upper.append(table, whole, "unfinished")
+    next(Path(upper.folder).glob("*/*.unfinished.*/_SUCCESS")).unlink()
+    assert assert_matches_sql(job(spark, upper), sample, load_sql(job.__name__)) > 0
+
+
+def test_a_logged_cancellation_gives_one_notice_even_after_a_compaction(spark, store_of):
+    cancellation = request("hotel_transient_bookings", "UPDATE", 1, status="Cancelled")
+    source = store_of(hotel_transient_bookings=[{}], write_requests=[cancellation])
+
+    def notices():
+        return values(audit.stream_cancellation_notices(spark, source, output=source), "booking_id")
+
+    assert notices() == []
+    audit_snapshot_changes(spark, source, output=source)
+    assert notices() == [1]
+    Store(spark, source).compact("audit_log")
+    assert notices() == [1]
+
+
+def test_a_running_stream_takes_in_batches_that_are_appended_meanwhile(spark, store_of, output):
+    source = Store(spark, store_of(audit_log=[entry("invoices", "DELETE")]))
+    kept = Store(spark, output)
+
+    def wait_for(deletes):
+        for _ in range(240):
+            if audit.HOURLY_CHANGES in kept:
+                hours = kept.read(audit.HOURLY_CHANGES, ["hour_start", "table_name"])
+                if values(hours, "deletes") == [deletes]:
+                    return
+            time.sleep(0.5)
+        pytest.fail(f"the stream never counted {deletes} deletes")
+
+    with ThreadPoolExecutor(1) as pool:
+        pool.submit(audit.stream_audit_hourly, spark, source, output=output, every="1 second")
+        try:
+            wait_for(1)
+            source.append("audit_log", source["audit_log"], "again")
+            wait_for(2)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+
+
+def test_a_batch_replayed_after_its_table_was_tidied_counts_once(
+    spark, store_of, tmp_path, output, monkeypatch
+):
+    source, landing, tidy = store_of(), tmp_path / "landing", Store.tidy
+    for at in range(4):
+        write_table(
+            landing / f"{at}.parquet", "audit_log", [entry("x", "DELETE", at=at, user_id=1)]
+        )
+
+    def tidy_then_stop(store, name, key):
+        tidy(store, name, key)
+        if store.last_label(name, "merged-"):
+            monkeypatch.setattr(Store, "tidy", tidy)
+            raise OSError("stopped before the checkpoint")
+
+    monkeypatch.setattr("tourledger.sources.store._MOST_OPEN_BATCHES", 2)
+    monkeypatch.setattr(Store, "tidy", tidy_then_stop)
+    options = {"output": output, "arrivals": landing, "files_per_batch": 1}
+    with pytest.raises(StreamingQueryException):
+        audit.stream_user_sessions(spark, source, **options)
+    assert values(audit.stream_user_sessions(spark, source, **options), "deletes") == [4]
+
+
 def test_a_late_entry_joins_two_sessions(spark, store_of, tmp_path, output):
     source, landing = store_of(), tmp_path / "landing"
 

@@ -36,6 +36,15 @@ def missing_from(rows: DataFrame, others: DataFrame, on: Sequence[str]) -> DataF
     return lookup(rows, others.select(*on).distinct(), on, "left_anti")
 
 
+def in_range_of(rows: DataFrame, others: DataFrame, column: str) -> DataFrame:
+    """The rows within the range that a column has in ``others``, as a filter that skips files."""
+    lowest, highest = others.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()
+    data_type = rows.schema[column].dataType
+    return rows.where(
+        F.col(column).between(*(F.lit(end).cast(data_type) for end in (lowest, highest)))
+    )
+
+
 def client_names(tables: Tables) -> DataFrame:
     """``client_id`` and ``client_name`` of every client."""
     return tables["client_accounts"].selectExpr("cid AS client_id", "client_name")
@@ -72,19 +81,33 @@ def name_index(named: DataFrame, names: Sequence[str], key: str, *carried: str)
     )
 
 
+def client_index(tables: Tables) -> DataFrame:
+    """The ``client_id`` that each ``name`` resolves to."""
+    index = name_index(client_names(tables), ["client_name"], "client_id")
+    return index.selectExpr("client_name AS name", "client_id")
+
+
+def traveler_index(tables: Tables) -> DataFrame:
+    """The ``traveler_id`` that each full ``name`` resolves to, and ``traveler_client_id``."""
+    travelers = traveler_names(tables, "client_id")
+    return name_index(travelers, ["traveler_name"], "traveler_id", "client_id").selectExpr(
+        "traveler_name AS name", "traveler_id", "client_id AS traveler_client_id"
+    )
+
+
+def resolve_name(rows: DataFrame, index: DataFrame, name: str) -> DataFrame:
+    """Add what one of the two indexes has for exactly the text in ``name``, else null."""
+    return lookup(rows, index.withColumnRenamed("name", name), [name])
+
+
 def resolve_client(rows: DataFrame, tables: Tables, name: str) -> DataFrame:
     """Add the ``client_id`` whose name equals the column ``name`` exactly, else null."""
-    index = name_index(client_names(tables), ["client_name"], "client_id")
-    return lookup(rows, index.selectExpr(f"client_name AS {name}", "client_id"), [name])
+    return resolve_name(rows, client_index(tables), name)
 
 
 def resolve_traveler(rows: DataFrame, tables: Tables, name: str) -> DataFrame:
     """Add the ``traveler_id`` with exactly that full name, and ``traveler_client_id``."""
-    travelers = traveler_names(tables, "client_id")
-    index = name_index(travelers, ["traveler_name"], "traveler_id", "client_id").selectExpr(
-        f"traveler_name AS {name}", "traveler_id", "client_id AS traveler_client_id"
-    )
-    return lookup(rows, index, [name])
+    return resolve_name(rows, traveler_index(tables), name)
 
 
 def resolve_user(rows: DataFrame, tables: Tables, email: str) -> DataFrame:

@@ -12,6 +12,7 @@ or deleted, so an old snapshot stays readable while its successor is written. Ea
 expected to have one writing application at a time.
 """
 
+import math
 import os
 import uuid
 from collections.abc import Mapping, Sequence
@@ -23,10 +24,13 @@ from pyspark.sql import functions as F
 from tourledger.model.fields import Table
 from tourledger.model.tables import TABLES
 from tourledger.operators.frames import constant_table
-from tourledger.sources.files import glob, new_folder
+from tourledger.sources.files import exists, glob, new_folder
 
 # An upserted row with this column set removes its key from the table.
 IS_REMOVED = "is_removed"
+# The label of a batch that only restates earlier ones, from the number that follows.
+_MERGED = "merged-"
+_MOST_OPEN_BATCHES = 8
 
 
 class _Batch(NamedTuple):
@@ -34,6 +38,12 @@ class _Batch(NamedTuple):
     mode: str
     label: str
     path: str
+    folder: str
+
+    @property
+    def first(self) -> int:
+        """The number of the earliest batch whose rows it holds."""
+        return int(self.label.split("-")[1]) if self.label.startswith(_MERGED) else self.number
 
 
 class Store:
@@ -50,7 +60,7 @@ class Store:
         return self.read(name)
 
     def __contains__(self, name: str) -> bool:
-        return bool(self._batches(name))
+        return bool(self._current(name))
 
     @property
     def folder(self) -> str:
@@ -73,17 +83,22 @@ class Store:
 
     def has_batch(self, name: str, label: str) -> bool:
         """Whether the batch ``label`` of a table is complete."""
-        return any(batch.label == label for batch in self._batches(name))
+        return self._labelled(name, label) is not None
+
+    def last_label(self, name: str, prefix: str) -> str | None:
+        """The label of the newest complete batch among those whose label has a prefix."""
+        batches = (
+            batch for batch in reversed(self._listed(name)) if batch.label.startswith(prefix)
+        )
+        return next((batch.label for batch in batches if self._is_complete(batch)), None)
 
     def read(self, name: str, key: Sequence[str] = ()) -> DataFrame:
         """A table's current rows. One that is upserted into but not declared needs its ``key``."""
-        batches = self._batches(name)
+        batches = self._current(name)
         if not batches:
             raise FileNotFoundError(f"no table {name!r} in {' or '.join(self.folders)}")
-        modes = [batch.mode for batch in batches]
-        start = max((place for place, mode in enumerate(modes) if mode == "replace"), default=0)
-        end = modes.index("upsert", start) if "upsert" in modes[start:] else len(modes)
-        settled, recent = batches[start:end], batches[end:]
+        end = next((at for at, batch in enumerate(batches) if batch.mode == "upsert"), len(batches))
+        settled, recent = batches[:end], batches[end:]
 
         schema = TABLES[name].schema if name in TABLES else None
         if not recent:
@@ -98,13 +113,34 @@ class Store:
 
     def read_batch(self, name: str, label: str) -> DataFrame:
         """The rows that one write added, with every column they were written with."""
-        return self._scan([batch for batch in self._batches(name) if batch.label == label], None)
+        return self._scan([self._labelled(name, label)], None)
 
     def read_batches(self, name: str, label_prefix: str, schema: str) -> DataFrame:
         """The rows of all writes whose label has a prefix, even where superseded since."""
-        batches = [batch for batch in self._batches(name) if batch.label.startswith(label_prefix)]
+        listed = (batch for batch in self._listed(name) if batch.label.startswith(label_prefix))
+        batches = list(filter(self._is_complete, listed))
         return self._scan(batches, schema) if batches else constant_table(self.spark, [], schema)
 
+    def snapshot_number(self, name: str) -> int:
+        """The number of a table's newest snapshot; 0 for the starting one, or if it has none."""
+        return next((batch.number for batch in self._current(name) if batch.mode == "replace"), 0)
+
+    def log_patterns(self, name: str, snapshot: int) -> list[str]:
+        """Per folder, a pattern for that snapshot of a table and all complete appends since."""
+        since = (batch for batch in self._listed(name) if batch.number >= snapshot)
+        new = (batch for batch in since if batch.number in (snapshot, batch.first))
+        batches = list(filter(self._is_complete, new))
+        if any(batch.mode != "append" and batch.number > snapshot for batch in batches):
+            raise ValueError(f"{name} was not only appended to; compact it and stream it anew")
+        patterns = []
+        for folder in self.folders:
+            own = (batch for batch in batches if batch.folder == folder)
+            places = [
+                "/".join(batch.path.split("/")[-2 if batch.number else -1 :]) for batch in own
+            ]
+            patterns.append(f"{folder}/{{{','.join(places) or f'{name}.none'}}}")
+        return patterns
+
     def append(self, name: str, rows: DataFrame, label: str) -> DataFrame:
         """Add rows, matching columns by name, and return them as written."""
         return self._write(name, rows, "append", label)
@@ -112,8 +148,7 @@ class Store:
     def upsert(self, name: str, rows: DataFrame, label: str) -> DataFrame:
         """Add rows that take the place of earlier ones with their key.
 
-        Only these rows are written; readers merge. ``compact`` the table now and then to keep
-        reading cheap.
+        Only these rows are written; readers merge. ``tidy`` the table to keep reading cheap.
         """
         if IS_REMOVED not in rows.columns:
             rows = rows.withColumn(IS_REMOVED, F.lit(False))
@@ -127,7 +162,27 @@ class Store:
 
     def compact(self, name: str, key: Sequence[str] = ()) -> None:
         """Rewrite a table as one snapshot, so that readers need not merge its batches."""
-        self.replace(name, self.read(name, key))
+        self.replace(name, self.read(name, key), f"{_MERGED}0-{uuid.uuid4().hex}")
+
+    def tidy(self, name: str, key: Sequence[str] = ()) -> None:
+        """Merge a table's newest batches if readers would have to open too many.
+
+        The snapshot is left alone, and a merged batch is merged again only once as many writes have
+        followed it as it holds. Over n writes, a row is so rewritten about log n times.
+        """
+        own = (batch for batch in self._current(name) if batch.folder == self.folder)
+        batches = [batch for batch in own if batch.mode != "replace"]
+        if len(batches) <= _MOST_OPEN_BATCHES:
+            return
+        last = batches[-1].number
+        while batches[2:] and batches[0].number - batches[0].first >= last - batches[0].number:
+            del batches[0]
+        rows = self.spark.read.parquet(*(batch.path for batch in batches), mergeSchema=True)
+        label = f"{_MERGED}{batches[0].first}-{last}"
+        if all(batch.mode == "append" for batch in batches):
+            self.append(name, rows.hint("rebalance"), label)
+        else:
+            self.upsert(name, _latest(rows, key or TABLES[name].identity), label)
 
     def _write(
         self, name: str, rows: DataFrame, mode: str, label: str, partition_by: Sequence[str] = ()
@@ -136,26 +191,46 @@ class Store:
             raise ValueError(f"a batch label holds letters, digits, - and _ only, not {label!r}")
         if name in TABLES:
             rows = _in_declared_types(rows, TABLES[name])
-        batches = self._batches(name)
-        path = next((batch.path for batch in batches if batch.label == label), None)
-        if path is None:
-            number = max((batch.number for batch in batches), default=0) + 1
+        if written := self._labelled(name, label):
+            path = written.path
+        else:
+            number = max((batch.number for batch in self._listed(name)), default=0) + 1
             path = f"{self.folder}/{name}/{number:08d}.{mode}.{label}.{uuid.uuid4().hex[:8]}"
             writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
             writer.partitionBy(*partition_by).parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
-    def _batches(self, name: str) -> list[_Batch]:
+    def _listed(self, name: str) -> list[_Batch]:
+        """A table's batches in order, finished or not, from one listing per folder."""
         batches = []
         for folder in self.folders:
-            for path in glob(self.spark, f"{folder}/{{{name}.parquet,{name}/*.*.*.*/_SUCCESS}}"):
-                if path.endswith("/_SUCCESS"):
-                    path = path.removesuffix("/_SUCCESS")
-                    number, mode, label, _ = path.rpartition("/")[2].split(".")
-                    batches.append(_Batch(int(number), mode, label, path))
+            for path in glob(self.spark, f"{folder}/{{{name}.parquet,{name}/*.*.*.*}}"):
+                if path.endswith(f"/{name}.parquet"):
+                    batches = [_Batch(0, "replace", "", path, folder)]
                 else:
-                    batches = [_Batch(0, "replace", "", path)]
-        return sorted({batch for batch in batches if batch.label not in self._hidden})
+                    number, mode, label, _ = path.rpartition("/")[2].split(".")
+                    batches.append(_Batch(int(number), mode, label, path, folder))
+        shown = {batch.path: batch for batch in batches if batch.label not in self._hidden}
+        return sorted(shown.values())
+
+    def _is_complete(self, batch: _Batch) -> bool:
+        return not batch.number or exists(self.spark, f"{batch.path}/_SUCCESS")
+
+    def _labelled(self, name: str, label: str) -> _Batch | None:
+        attempts = (batch for batch in self._listed(name) if batch.label == label)
+        return next(filter(self._is_complete, attempts), None)
+
+    def _current(self, name: str) -> list[_Batch]:
+        """The complete batches that make up a table now. Superseded ones are not looked into."""
+        current, merged_from = [], math.inf
+        for batch in reversed(self._listed(name)):
+            if batch.number < merged_from and self._is_complete(batch):
+                current.insert(0, batch)
+                if batch.mode == "replace":
+                    break
+                if batch.first < batch.number:
+                    merged_from = batch.first
+        return current
 
     def _scan(self, batches: Sequence[_Batch], schema: str | None) -> DataFrame:
         if len(batches) > 1 and batches[0].mode == "replace":

@@ -27,6 +27,7 @@ HOURLY_CHANGES = "hourly_changes"
 USER_SESSIONS = "user_sessions"
 NOTICE_OUTBOX = "notice_outbox"
 _MICROSECOND = timedelta(microseconds=1)
+_HOUR_KEY = ["hour_start", "table_name"]
 _SESSION_KEY = ["user_id", "session_start"]
 _SESSION_COUNTS = ["entries", "deletes"]
 
@@ -38,10 +39,12 @@ def stream_audit_hourly(spark: SparkSession, source: StoreSource, **options) ->
     counts in its own hour however late it comes. Each batch writes only the hours it touched.
     """
     feed = Feed(spark, source, AUDIT_LOG, **options)
-    hour = F.window("changed_at", "1 hour")["start"].alias("hour_start")
-    counts = feed.rows.groupBy(hour, "table_name").agg(
-        *counts_by_kind(), F.count_if(F.isnull("user_id")).alias("entries_without_user")
-    )
+
+    def counts(entries: DataFrame) -> DataFrame:
+        hour = F.window("changed_at", "1 hour")["start"].alias("hour_start")
+        return entries.groupBy(hour, "table_name").agg(
+            *counts_by_kind(), F.count_if(F.isnull("user_id")).alias("entries_without_user")
+        )
 
     def write(touched: DataFrame, label: str) -> None:
         if feed.store.has_batch(HOURLY_CHANGES, label):
@@ -50,8 +53,8 @@ def stream_audit_hourly(spark: SparkSession, source: StoreSource, **options) ->
         else:
             feed.store.upsert(HOURLY_CHANGES, touched.repartition("table_name"), label)
 
-    feed.run_into(HOURLY_CHANGES, counts, write, "update")
-    return feed.store.read(HOURLY_CHANGES, ["hour_start", "table_name"])
+    feed.run_into(counts, write, {HOURLY_CHANGES: _HOUR_KEY}, "update")
+    return feed.store.read(HOURLY_CHANGES, _HOUR_KEY)
 
 
 def stream_user_sessions(
@@ -65,13 +68,15 @@ def stream_user_sessions(
     """
     feed = Feed(spark, source, AUDIT_LOG, **options)
     store, pause = feed.store, timedelta(minutes=pause_minutes)
-    moments = feed.rows.where("user_id IS NOT NULL AND changed_at IS NOT NULL").selectExpr(
-        "user_id",
-        "changed_at AS session_start",
-        "changed_at AS session_end",
-        "1L AS entries",
-        f"bigint(change_kind = '{DELETE}') AS deletes",
-    )
+
+    def moments(entries: DataFrame) -> DataFrame:
+        return entries.where("user_id IS NOT NULL AND changed_at IS NOT NULL").selectExpr(
+            "user_id",
+            "changed_at AS session_start",
+            "changed_at AS session_end",
+            "1L AS entries",
+            f"bigint(change_kind = '{DELETE}') AS deletes",
+        )
 
     def write(batch: DataFrame, label: str) -> None:
         changes = merge_sessions(batch, "user_id", pause, _SESSION_COUNTS)
@@ -80,7 +85,7 @@ def stream_user_sessions(
             changes = _session_changes(written, materialize(changes), pause)
         store.upsert(USER_SESSIONS, changes, label)
 
-    feed.run_into(USER_SESSIONS, moments, write)
+    feed.run_into(moments, write, {USER_SESSIONS: _SESSION_KEY})
     return store.read(USER_SESSIONS, _SESSION_KEY)
 
 
@@ -95,7 +100,7 @@ def stream_cancellation_notices(spark: SparkSession, source: StoreSource, **opti
     def write(batch: DataFrame, label: str) -> None:
         feed.store.append(NOTICE_OUTBOX, _addressed(materialize(batch), feed.store), label)
 
-    feed.run_into(NOTICE_OUTBOX, _cancellations(feed.rows), write)
+    feed.run_into(_cancellations, write, {NOTICE_OUTBOX: ()})
     return feed.store[NOTICE_OUTBOX]
 
 

@@ -10,7 +10,7 @@ from tourledger.model.tables import INVOICES, WRITE_REQUESTS
 from tourledger.operators.changes import last_setting, overlay, was_moved
 from tourledger.operators.conform import apply_generated, touch
 from tourledger.operators.frames import concurrently
-from tourledger.operators.lookups import found_in
+from tourledger.operators.lookups import found_in, in_range_of
 from tourledger.operators.requests import (
     UPDATE,
     refused_requests,
@@ -52,10 +52,12 @@ def stream_invoice_updates(
             ],
         )
         values = {**overlay(INVOICES), **touch(INVOICES, was_moved(INVOICES), now)}
-        updated = before[INVOICES.name].join(written, _KEY).withColumns(values)
+        stored = in_range_of(before[INVOICES.name], written, INVOICES.key)
+        updated = stored.join(written, _KEY).withColumns(values)
         store.upsert(INVOICES.name, updated.selectExpr(*INVOICES.columns), label)
 
-    feed.run_into(INVOICE_SETTINGS, requests_for(feed.rows, [INVOICES], UPDATE), write)
+    kept = {INVOICE_SETTINGS: _KEY, INVOICES.name: _KEY}
+    feed.run_into(lambda requests: requests_for(requests, [INVOICES], UPDATE), write, kept)
     touched = store[INVOICES.name].join(store.read(INVOICE_SETTINGS, _KEY), _KEY)
     return apply_generated(touched, INVOICES).select(
         *_KEY,

@@ -5,24 +5,30 @@ label only once. So a batch that is replayed after a stop completes its writes a
 """
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tourledger.model.fields import Table
-from tourledger.operators.frames import constant_table
-from tourledger.sources.files import scratch_scope
+from tourledger.operators.frames import constant_table, union_all
+from tourledger.sources.files import glob, make_folder, scratch_scope
 from tourledger.sources.store import Location, StoreSource, open_store
 
+Transformation = Callable[[DataFrame], DataFrame]
 BatchHandler = Callable[[DataFrame, str], object]
+# Tables that a job keeps, by name, each with its key unless the data model has one.
+KeptTables = Mapping[str, Sequence[str]]
+
+_SECONDS_BETWEEN_LISTINGS = 5
 
 
 class Feed:
     """The rows of one table as they arrive, and the store that a streaming job writes to.
 
-    ``arrivals`` is the folder in which Parquet files land, by default the source's own table. With
-    ``every``, such as ``"1 minute"``, the job runs until it is stopped; otherwise it handles what
-    has arrived and returns. Give the same ``output`` again to resume.
+    ``arrivals`` is a folder in which Parquet files land. Without it, the store's own table is
+    followed: its snapshot and every batch appended since, once that is complete. With ``every``,
+    such as ``"1 minute"``, the job runs until it is stopped; otherwise it handles what has arrived
+    and returns. Give the same ``output`` again to resume.
     """
 
     def __init__(
@@ -37,40 +43,77 @@ class Feed:
         every: str | None = None,
     ):
         self.store = open_store(spark, source, output)
-        self._trigger = {"processingTime": every} if every else {"availableNow": True}
-        landing = os.fspath(arrivals or f"{self.store.folders[0]}/{table.name}.parquet")
-        parent, slash, name = landing.rstrip("/").rpartition("/")
-        reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch)
-        # Written as a pattern, the path may be a single file as well as a folder.
-        self.rows = reader.parquet(f"{parent}{slash}{{{name}}}")
+        self._table, self._arrivals, self._every = table, arrivals, every
+        # By default Spark would pass over a file that is a week older than the newest one.
+        self._options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
 
     def run(
-        self, name: str, stream: DataFrame, handle: BatchHandler, mode: str = "append"
+        self,
+        name: str,
+        transform: Transformation,
+        handle: BatchHandler,
+        kept: KeptTables,
+        mode: str = "append",
     ) -> None:
-        """Call ``handle`` with each micro-batch of a stream and the label to write it under."""
+        """Call ``handle`` with each transformed micro-batch and the label to write it under.
+
+        The ``kept`` tables are tidied after each, so that reading them does not get ever slower.
+        """
 
         def handle_batch(batch: DataFrame, number: int) -> None:
             # The id survives restarts; a new checkpoint counts from 0 again, under another id.
             query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
             with scratch_scope():
                 handle(batch, f"{name}-{query_id}-{number}")
+            for table, key in kept.items():
+                self.store.tidy(table, key)
 
-        query = (
-            stream.writeStream.outputMode(mode)
-            .option("checkpointLocation", f"{self.store.folder}/_checkpoints/{name}")
-            .foreachBatch(handle_batch)
-            .trigger(**self._trigger)
-            .start()
-        )
-        try:
-            query.awaitTermination()
-        finally:
-            query.stop()
+        checkpoint = f"{self.store.folder}/_checkpoints/{name}"
+        trigger = {"processingTime": self._every} if self._every else {"availableNow": True}
+        reader = self.store.spark.readStream.schema(self._table.schema).options(**self._options)
+        while True:
+            patterns = self._patterns(checkpoint)
+            query = (
+                transform(union_all(map(reader.parquet, patterns)))
+                .writeStream.outputMode(mode)
+                .option("checkpointLocation", checkpoint)
+                .foreachBatch(handle_batch)
+                .trigger(**trigger)
+                .start()
+            )
+            try:
+                # A query's paths are fixed, so it is started again when a batch has been added.
+                while not self._every or patterns == self._patterns(checkpoint):
+                    if query.awaitTermination(_SECONDS_BETWEEN_LISTINGS):
+                        return
+                query.processAllAvailable()
+            finally:
+                query.stop()
 
     def run_into(
-        self, table: str, stream: DataFrame, handle: BatchHandler, mode: str = "append"
+        self,
+        transform: Transformation,
+        handle: BatchHandler,
+        kept: KeptTables,
+        mode: str = "append",
     ) -> None:
-        """``run`` a stream that keeps ``table``, which then exists even if nothing has arrived."""
-        self.run(table, stream, handle, mode)
+        """``run`` under the name of the first kept table, which exists even if nothing arrives."""
+        name = next(iter(kept))
+        self.run(name, transform, handle, kept, mode)
+        if name not in self.store:
+            nothing = constant_table(self.store.spark, [], self._table.schema)
+            handle(transform(nothing), f"{name}-empty")
+
+    def _patterns(self, checkpoint: str) -> list[str]:
+        if self._arrivals:
+            # Written as a pattern, the path may be a single file as well as a folder.
+            parent, slash, name = os.fspath(self._arrivals).rstrip("/").rpartition("/")
+            return [f"{parent}{slash}{{{name}}}"]
+        spark, table = self.store.spark, self._table.name
         if table not in self.store:
-            handle(constant_table(self.store.spark, [], stream.schema.toDDL()), f"{table}-empty")
+            raise FileNotFoundError(f"no table {table!r} in {' or '.join(self.store.folders)}")
+        # The stream stays with the snapshot that it began on; a later one repeats the same rows.
+        if not glob(spark, f"{checkpoint}/snapshot-*"):
+            make_folder(spark, f"{checkpoint}/snapshot-{self.store.snapshot_number(table)}")
+        (marker,) = glob(spark, f"{checkpoint}/snapshot-*")
+        return self.store.log_patterns(table, int(marker.rpartition("-")[2]))

@@ -8,11 +8,18 @@ from pyspark.sql import functions as F
 from tourledger.clock import NOW
 from tourledger.model.exports import LAYOUTS
 from tourledger.model.tables import EXPORT_RECORDS, STAYS
-from tourledger.operators.conform import apply_generated
+from tourledger.operators.conform import apply_generated, highest_key
 from tourledger.operators.frames import concurrently
-from tourledger.operators.lookups import found_in, missing_from
-from tourledger.operators.staging import ACCEPTED, deliveries, new_rows, rejected_records
-from tourledger.plans.migration.loader import QUARANTINE, prepare
+from tourledger.operators.lookups import found_in, in_range_of, missing_from
+from tourledger.operators.staging import (
+    ACCEPTED,
+    deliveries,
+    new_rows,
+    rejected_records,
+    stage_records,
+)
+from tourledger.plans.migration.loader import QUARANTINE
+from tourledger.sources.files import materialize
 from tourledger.sources.store import StoreSource
 from tourledger.streaming.runner import Feed
 
@@ -39,21 +46,25 @@ def stream_load_hotel_exports(
     """
     feed = Feed(spark, source, EXPORT_RECORDS, **options)
     store = feed.store
+    last_key = highest_key(store, STAYS)
 
     def write(batch: DataFrame, label: str) -> None:
+        nonlocal last_key
         before = store.without(label)
         (delivery,) = deliveries(batch, [_LAYOUT])
-        staged, last_key = prepare(before, delivery)
+        staged = materialize(stage_records(delivery, before))
         rows = new_rows(_unseen(staged, before[STAYS.name]), delivery, last_key, now)
-        concurrently(
+        written, _ = concurrently(
             spark,
             [
                 lambda: store.append(STAYS.name, rows, label),
                 lambda: store.append(QUARANTINE, rejected_records(staged), label),
             ],
         )
+        last_key = max(last_key, highest_key({STAYS.name: written}, STAYS))
 
-    feed.run(_STREAM, feed.rows.where(F.col("export_kind") == _LAYOUT.kind), write)
+    is_own = F.col("export_kind") == _LAYOUT.kind
+    feed.run(_STREAM, lambda records: records.where(is_own), write, {STAYS.name: ()})
     loaded = store.read_batches(STAYS.name, _STREAM, f"{STAYS.schema}, source_id bigint")
     return apply_generated(loaded, STAYS).select(
         *_IDENTITY, "number_of_nights", "status", "source_id", "hotel_id"
@@ -64,7 +75,7 @@ def _unseen(staged: DataFrame, stored: DataFrame) -> DataFrame:
     """The first accepted record of each stay that is not stored."""
     accepted = staged.where(F.col("outcome") == ACCEPTED)
     # Narrowing the table to the batch first spares it a shuffle when the batch is small.
-    known = found_in(stored, accepted, _IDENTITY)
+    known = found_in(in_range_of(stored, accepted, "check_in_date"), accepted, _IDENTITY)
     first = F.min_by(F.struct(*accepted.columns), "source_id").alias("first")
     firsts = accepted.groupBy(*_IDENTITY).agg(first).select("first.*")
     return missing_from(firsts, known, _IDENTITY)
