@@ -147,23 +147,41 @@ def test_csv_files_go_through_a_new_store_to_the_upcoming_list(spark, tmp_path,
 def test_a_restarted_migration_loads_nothing_twice(
     spark, store_of, output, fail_once, stopped_before
 ):
-    users = export("users", "first_name,last_name,email", "A,A,a@example.test", "B,,b@example.test")
+    lines = ["A,A,a@example.test", "B,,b@example.test", ",,"]
+    users = export("users", "first_name,last_name,email", *lines)
     source = store_of(**PARTIES, export_records=users + AIR_RECORDS)
     options = {"output": output, "kinds": ["air", "users"]}
     store = Store(spark, source, output)
 
     fail_once(stopped_before)
-    migrate_all_exports(spark, source, **options)
+    stored = int(stopped_before == LOAD_LOG)
+    stopped = rows(migrate_all_exports(spark, source, **options))
+    assert stopped[1] == ("users", 1, 3, 0, 1, 2 - stored, stored, stored)
     assert rows(store[LOAD_LOG], "export_kind", "status") == [
         ("air", "loaded"),
         ("users", "failed"),
     ]
 
     report = migrate_all_exports(spark, source, **options)
-    assert rows(report) == [("air", 4, 6, 1, 1, 2, 2, 2), ("users", 1, 2, 0, 0, 1, 1, 1)]
+    assert rows(report) == [("air", 4, 6, 1, 1, 2, 2, 2), ("users", 1, 3, 0, 1, 1, 1, 1)]
     assert store[QUARANTINE].count() == 3
 
 
+def test_a_rerun_after_files_arrived_or_grew_loads_only_the_new_records(spark, store_of, output):
+    def migrate(*files):
+        source = store_of(export_records=[record for file in files for record in file])
+        return rows(migrate_all_exports(spark, source, output=output, kinds=["clients"]))
+
+    first = export("clients", "name,type", "Owls,Band", "Owls,Band", "Larks,choir")
+    assert migrate(first) == [("clients", 2, 3, 0, 0, 1, 2, 2)]
+    late = export("clients", "name,type", "Owls,Band", file_name="late.csv")
+    grown = [*first, *export("clients", "name,type", "Kites,Band")]
+    assert migrate(late, grown) == [("clients", 2, 5, 0, 0, 1, 4, 4)]
+    store = Store(spark, output)
+    assert values(store["client_accounts"], "client_name") == ["Kites", "Owls", "Owls", "Owls"]
+    assert values(store[QUARANTINE], "record_text") == ["Larks,choir"]
+
+
 def test_loads_wait_for_a_failed_parent_and_catch_up_later(spark, store_of, output, fail_once):
     files = [
         *export("users", "first_name,last_name,email", "A,A,a@example.test"),
@@ -187,24 +205,29 @@ def test_one_bad_record_keeps_only_its_own_file_out(spark, store_of, output, fai
         *export("air", AIR_HEADER, GOOD_TICKET, None, GOOD_TICKET, file_name="good.csv"),
         *export("air", AIR_HEADER, ",,", file_name="blank.csv"),
         *export("air", AIR_HEADER, GOOD_TICKET, file_name="mixed.csv"),
-        *export("trains", AIR_HEADER, GOOD_TICKET, file_name="mixed.csv"),
+        *export("credits", AIR_HEADER, GOOD_TICKET, file_name="mixed.csv"),
+        *export("credits", "Traveler,Airline,Amount", "FAM/ANA,XQ,5"),
     ]
     source = store_of(**PARTIES, export_records=files)
     store = Store(spark, source, output)
     fail_once("air_bookings")
-    with pytest.raises(OSError):
-        load_files_all_or_nothing(spark, source, output=output, kinds=["air"])
-    assert store["air_bookings"].isEmpty()
+    stopped = load_files_all_or_nothing(spark, source, output=output, kinds=["air", "credits"])
+    sound = stopped.where("file_name IN ('credits.csv', 'mixed.csv')")
+    assert rows(sound, "file_name", "outcome", "rows_written") == [
+        ("credits.csv", "committed", 1),
+        ("mixed.csv", "rolled_back", 0),
+    ]
+    assert (store["air_bookings"].count(), store["passenger_credits"].count()) == (0, 1)
 
     for _ in range(2):
         assert rows(load_files_all_or_nothing(spark, source, output=output, kinds=["air"])) == [
             ("air.csv", "air", "rolled_back", 5, 1, 2, 2, 0),
             ("blank.csv", "air", "empty", 1, 1, 0, None, 0),
             ("good.csv", "air", "committed", 3, 1, 0, None, 2),
-            ("mixed.csv", "air", "rolled_back", 2, 0, 1, 13, 0),
+            ("mixed.csv", "air", "committed", 2, 0, 0, None, 2),
             ("rooms.csv", "air", "mislabelled", 2, 1, 0, None, 0),
         ]
-    assert store["air_bookings"].count() == 2
+    assert store["air_bookings"].count() == 4
 
 
 def test_rerunning_on_a_changed_folder_writes_only_new_and_repaired_files(spark, store_of, output):

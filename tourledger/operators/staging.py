@@ -1,10 +1,10 @@
 """Checking export records: clean the cells, resolve the names and apply the target's rules."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tourledger.functions.parsing import int_text, money_text, parse_date, parse_flag, parse_time
@@ -22,7 +22,7 @@ from tourledger.operators.constraints import (
     reasons,
 )
 from tourledger.operators.frames import compute_once
-from tourledger.operators.lookups import resolve_client, resolve_traveler
+from tourledger.operators.lookups import client_index, resolve_name, traveler_index
 from tourledger.sources.files import materialize
 from tourledger.sources.store import Tables, checksum, rows_of
 
@@ -36,6 +36,10 @@ CELL_READERS = {
     Kind.INT: int_text,
     Kind.BOOLEAN: parse_flag,
 }
+# What names are looked up in, by the table that they refer to.
+NAME_INDEXES = {CLIENTS.name: client_index, TRAVELERS.name: traveler_index}
+# The columns by which a loaded row remembers its record, however files are numbered next time.
+ORIGIN = ["source_file", "source_content"]
 _CLEANERS = {Cleaning.NAME: clean_name, Cleaning.EMAIL: clean_email, Cleaning.CODE: F.upper}
 
 
@@ -51,6 +55,23 @@ class Delivery:
     first_source_id: int = 0
 
 
+def label_prefix(layout: ExportLayout) -> str:
+    """How the label of every batch that is loaded from this kind of export begins."""
+    return f"load-{layout.kind}-"
+
+
+def record_content() -> Column:
+    """A digest of a record's header and text."""
+    return F.unhex(F.md5(F.concat_ws("\n", "header_line", "record_text")))
+
+
+def with_origin(records: DataFrame) -> DataFrame:
+    """Export records with the ``ORIGIN`` that rows loaded from them have."""
+    return records.withColumns(
+        dict(zip(ORIGIN, [F.col("file_name"), record_content()], strict=True))
+    )
+
+
 def deliveries(records: DataFrame, layouts: Sequence[ExportLayout]) -> list[Delivery]:
     """The records of each layout, counted and labelled in one scan that also finds the headers."""
     kind = F.col("export_kind")
@@ -70,7 +91,8 @@ def deliveries(records: DataFrame, layouts: Sequence[ExportLayout]) -> list[Deli
         content, *figures = found.get(layout.kind, ["none"])
         is_own = kind == layout.kind
         lines = per_header.where(is_own).select("header_line")
-        return Delivery(layout, records.where(is_own), lines, f"{layout.kind}_{content}", *figures)
+        label = f"{label_prefix(layout)}{content}"
+        return Delivery(layout, records.where(is_own), lines, label, *figures)
 
     return [delivery(layout) for layout in layouts]
 
@@ -81,15 +103,17 @@ def loaded_fields(layout: ExportLayout) -> list[Field]:
     return [field for field in layout.table.fields if field.name in names]
 
 
-def stage_records(delivery: Delivery, tables: Tables) -> DataFrame:
+def stage_records(
+    delivery: Delivery, tables: Tables, indexes: Mapping[str, DataFrame] | None = None
+) -> DataFrame:
     """One row per record, with its values, ``outcome`` and ``reasons``.
 
     The outcome is the first that fits: skipped (the header shows another kind of data), blank,
     rejected (the reasons say why) or accepted. Only rejected records keep their raw text; all have
-    a hash of it as ``content``.
+    a hash of it as ``content``. ``indexes`` are those of ``NAME_INDEXES`` that are built already.
     """
     layout, table = delivery.layout, delivery.layout.table
-    drafts = _resolve_names(_read_cells(delivery), layout, tables)
+    drafts = _resolve_names(_read_cells(delivery), layout, tables, indexes or {})
 
     state = F.col("state")
     broken = (
@@ -112,7 +136,7 @@ def stage_records(delivery: Delivery, tables: Tables) -> DataFrame:
         .otherwise(ACCEPTED)
     )
     raw = {name: F.when(is_rejected, F.col(name)) for name in ("header_line", "record_text")}
-    content = F.xxhash64(*raw)
+    content = record_content()
     return checked.withColumns({"outcome": outcome, "content": content, **raw}).drop("is_foreign")
 
 
@@ -128,6 +152,7 @@ def new_rows(staged: DataFrame, delivery: Delivery, last_key: int, now: datetime
         *(field.name for field in loaded_fields(layout)),
         "source_id",
         "file_name AS source_file",
+        "content AS source_content",
     )
     return conform(rows, layout.table, now)
 
@@ -162,15 +187,20 @@ def _read_cells(delivery: Delivery) -> DataFrame:
     )
 
 
-def _resolve_names(drafts: DataFrame, layout: ExportLayout, tables: Tables) -> DataFrame:
+def _resolve_names(
+    drafts: DataFrame, layout: ExportLayout, tables: Tables, indexes: Mapping[str, DataFrame]
+) -> DataFrame:
+    def index(parent: str) -> DataFrame:
+        return indexes[parent] if parent in indexes else NAME_INDEXES[parent](tables)
+
     named = {layout.table[column.target].parent: column.target for column in layout.columns}
     client, traveler = named.get(CLIENTS.name), named.get(TRAVELERS.name)
     if client:
         drafts = drafts.withColumnRenamed(client, "_client")
-        drafts = resolve_client(drafts, tables, "_client")
+        drafts = resolve_name(drafts, index(CLIENTS.name), "_client")
     if traveler:
         drafts = drafts.withColumnRenamed(traveler, "_traveler")
-        drafts = resolve_traveler(drafts, tables, "_traveler")
+        drafts = resolve_name(drafts, index(TRAVELERS.name), "_traveler")
         drafts = drafts.withColumnRenamed("traveler_id", traveler)
         if not client:
             drafts = drafts.withColumnRenamed("traveler_client_id", "client_id")

@@ -1,7 +1,9 @@
 """Jobs that check several kinds of export against the store as it is."""
 
+import logging
 import uuid
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import datetime
 from functools import partial
 
@@ -12,34 +14,27 @@ from tourledger.clock import NOW
 from tourledger.model.exports import ExportLayout, layouts_of
 from tourledger.operators.cells import BLANK, export_files, has_header
 from tourledger.operators.frames import concurrently, union_all
-from tourledger.operators.lookups import missing_from
+from tourledger.operators.lookups import found_in, lookup, missing_from
 from tourledger.operators.staging import (
-    ACCEPTED,
+    ORIGIN,
+    REJECTED,
     Delivery,
     deliveries,
+    label_prefix,
     new_rows,
     rejected_records,
     stage_records,
 )
-from tourledger.plans.migration.loader import QUARANTINE, prepare
+from tourledger.plans.migration.loader import QUARANTINE, loaded_rows, prepare
 from tourledger.sources.export_folder import export_records, write_export_folder
 from tourledger.sources.files import materialize
-from tourledger.sources.store import (
-    Location,
-    Source,
-    Store,
-    StoreSource,
-    checksum,
-    open_store,
-    open_tables,
-)
+from tourledger.sources.store import Location, Source, StoreSource, open_store, open_tables
+
+log = logging.getLogger(__name__)
 
 # The kinds that the old system exports regularly.
 REGULAR_KINDS = ("travelers", "air", "hotel_transient", "hotel_group", "other", "credits")
 RECORDS_TO_REPAIR = "records_to_repair"
-_LABEL = "whole-files-"
-_FILE = ["file_name", "checksum"]
-_ORIGIN = ["source_file", "source_checksum"]
 
 
 def quarantine_export_records(
@@ -57,7 +52,7 @@ def quarantine_export_records(
     rule, and shows no values.
     """
     store = open_store(spark, source, output)
-    delivered = deliveries(export_records(spark, store, exports), layouts_of(kinds))
+    delivered = deliveries(export_records(spark, store, exports, kinds), layouts_of(kinds))
 
     def rejected(delivery: Delivery) -> DataFrame:
         return materialize(rejected_records(stage_records(delivery, store)))
@@ -91,69 +86,73 @@ def load_files_all_or_nothing(
 ) -> DataFrame:
     """Load each file as one transaction: a single bad record keeps the whole file out.
 
-    All files are checked before any row is written, and a file's rows become visible in one batch.
-    A file that is already stored with the same name and content is not written again, so the job
-    can be rerun after a stop, after repairs, or on a folder that has grown. The result has a row
-    per file with its outcome (mislabelled, empty, rolled_back or committed) and the number of its
-    rows that were found in the written tables.
+    Every record is judged as one of its file's kind, so a file has one target, and its rows become
+    visible there in one batch after all files have been checked. If that write fails, its files are
+    rolled back and the other kinds go on. Records that are stored already are not written again, so
+    the job can be rerun after a stop, after repairs, or on a folder that has grown. The result has
+    a row per file with its outcome (mislabelled, empty, rolled_back or committed) and the number of
+    its rows that were found in the written tables.
     """
     store = open_store(spark, source, output)
-    records = export_records(spark, store, exports)
+    records = export_records(spark, store, exports, kinds)
     layouts = layouts_of(kinds)
-    delivered = deliveries(records, layouts)
+    files = materialize(_labelled_files(records, layouts))
+    own_kinds = files.select("file_name", "export_kind")
+    regrouped = lookup(records.drop("export_kind"), own_kinds, ["file_name"], "inner")
+    delivered = deliveries(regrouped, [replace(each, foreign_headers=()) for each in layouts])
     prepared = concurrently(spark, [partial(prepare, store, each) for each in delivered])
-    files = materialize(_file_outcomes(records, [staged for staged, _ in prepared], layouts))
-    committed = files.where("outcome = 'committed'").select(*_FILE)
-    due = materialize(missing_from(committed, _stored_files(store, layouts), _FILE))
-
-    def commit(delivery: Delivery, staged: DataFrame, last_key: int) -> None:
-        rows = new_rows(staged, delivery, last_key, now).join(due.toDF(*_ORIGIN), "source_file")
-        store.append(delivery.layout.table.name, rows, _LABEL + uuid.uuid4().hex)
+    files = materialize(_file_outcomes(files, [staged for staged, _ in prepared]))
+    committed = files.where("outcome = 'committed'").selectExpr("file_name AS source_file")
+
+    def commit(delivery: Delivery, staged: DataFrame, last_key: int) -> DataFrame:
+        """Write a kind's sound files, and return the file name of each of their stored rows."""
+        layout = delivery.layout
+        rows = new_rows(staged, delivery, last_key, now).join(committed, "source_file")
+        try:
+            due = missing_from(rows, loaded_rows(store, layout), ORIGIN)
+            store.append(layout.table.name, due, label_prefix(layout) + uuid.uuid4().hex)
+        except Exception:
+            log.exception("rolled back the %s files", layout.kind)
+        return found_in(rows, loaded_rows(store, layout), ORIGIN).select("source_file")
 
     ready = zip(delivered, prepared, strict=True)
-    concurrently(spark, [partial(commit, delivery, *staging) for delivery, staging in ready])
-    counts = _stored_files(store, layouts).groupBy(*_FILE).agg(F.count("*").alias("rows_written"))
-    return files.join(counts, _FILE, "left").fillna({"rows_written": 0}).drop("checksum")
-
-
-def _stored_files(store: Store, layouts: Sequence[ExportLayout]) -> DataFrame:
-    """For each row that was loaded as part of a whole file, the name and checksum of that file."""
-    declared = "source_file string, source_checksum decimal(38,0)"
-    names = dict.fromkeys(layout.table.name for layout in layouts)
-    origins = union_all(store.read_batches(name, _LABEL, declared) for name in names)
-    return origins.toDF(*_FILE)
-
-
-def _file_outcomes(
-    records: DataFrame, staged: Sequence[DataFrame], layouts: Sequence[ExportLayout]
-) -> DataFrame:
-    """Each file's outcome and counts. A record of a kind that is not being loaded is a bad one."""
-    is_chosen = F.col("export_kind").isin([layout.kind for layout in layouts])
-    checked = (
-        rows.select("file_name", "source_id", "content", "state", "outcome") for rows in staged
+    stored = concurrently(
+        spark, [partial(commit, delivery, *staging) for delivery, staging in ready]
     )
-    outcomes = union_all([*checked, records.where(~is_chosen).select("file_name", "source_id")])
-    is_bad = ~F.col("outcome").isin(BLANK, ACCEPTED).eqNullSafe(True)
+    counts = union_all(stored).groupBy(F.col("source_file").alias("file_name")).count()
+    is_short = F.expr("outcome = 'committed' AND NOT count <=> records_read - records_blank")
+    verified = {
+        "outcome": F.when(is_short, "rolled_back").otherwise(F.col("outcome")),
+        "rows_written": F.coalesce("count", F.lit(0)),
+    }
+    return files.join(counts, "file_name", "left").withColumns(verified).drop("count")
+
+
+def _labelled_files(records: DataFrame, layouts: Sequence[ExportLayout]) -> DataFrame:
+    """The files of the chosen kinds, and whether their header shows another kind of data."""
+    kind = F.col("export_kind")
+    verdicts = (F.when(kind == each.kind, has_header(*each.foreign_headers)) for each in layouts)
+    files = export_files(records).withColumn("is_mislabelled", F.coalesce(*verdicts))
+    return files.where("is_mislabelled IS NOT NULL").drop("headers")
+
+
+def _file_outcomes(files: DataFrame, staged: Sequence[DataFrame]) -> DataFrame:
+    """Each file's outcome and counts."""
+    outcomes = union_all(rows.select("file_name", "source_id", "outcome") for rows in staged)
+    is_bad = F.col("outcome") == REJECTED
     counts = outcomes.groupBy("file_name").agg(
-        checksum("content").alias("checksum"),
-        F.count_if(F.col("state") == BLANK).alias("blank"),
+        F.count_if(F.col("outcome") == BLANK).alias("blank"),
         F.count_if(is_bad).alias("bad"),
         F.min(F.when(is_bad, F.col("source_id"))).alias("first_bad"),
     )
-
-    is_mislabelled = F.lit(False)
-    for layout in layouts:
-        is_of_kind = F.col("export_kind") == layout.kind
-        is_mislabelled |= is_of_kind & has_header(*layout.foreign_headers)
     outcome = (
-        F.when(is_mislabelled, "mislabelled")
+        F.when(F.col("is_mislabelled"), "mislabelled")
         .when(F.col("blank") == F.col("records"), "empty")
         .when(F.col("bad") > 0, "rolled_back")
         .otherwise("committed")
     )
-    files = export_files(records).where(is_chosen).join(counts, "file_name")
-    return files.withColumn("outcome", outcome).selectExpr(
-        *_FILE,
+    return files.join(counts, "file_name").withColumn("outcome", outcome).selectExpr(
+        "file_name",
         "export_kind",
         "outcome",
         "records AS records_read",

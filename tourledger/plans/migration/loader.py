@@ -1,14 +1,15 @@
 """One load of one kind of export: check the records, write the results and log the outcome.
 
 Everything a load writes carries a label made from the content of its input. Given the same input
-again, it finishes whatever is missing and repeats nothing. Different input is appended, even if
-some of its records were loaded before.
+again, it finishes whatever is missing and repeats nothing. Every loaded row also remembers the file
+name and content of its record. So when files have arrived, grown or been corrected since, only the
+records that are not stored yet are loaded.
 """
 
 import logging
 import uuid
-from collections.abc import Sequence
-from dataclasses import astuple, dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import astuple, dataclass, replace
 from datetime import datetime
 from itertools import groupby
 
@@ -16,19 +17,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tourledger.errors import RejectedInput
-from tourledger.model.exports import LAYOUTS
-from tourledger.model.tables import CLIENTS, TRAVELERS
-from tourledger.operators.cells import BLANK
+from tourledger.model.exports import LAYOUTS, ExportLayout
+from tourledger.model.tables import CLIENTS, TABLES, TRAVELERS
+from tourledger.operators.cells import BLANK, has_header, with_cells
 from tourledger.operators.conform import highest_key
 from tourledger.operators.frames import concurrently, constant_table
+from tourledger.operators.lookups import missing_from
 from tourledger.operators.staging import (
-    ACCEPTED,
+    ORIGIN,
     REJECTED,
     SKIPPED,
     Delivery,
+    label_prefix,
     new_rows,
     rejected_records,
     stage_records,
+    with_origin,
 )
 from tourledger.sources.files import materialize, scratch_scope
 from tourledger.sources.store import Store, Tables
@@ -42,7 +46,10 @@ HELD_BACK = "held_back_files"
 
 @dataclass(frozen=True)
 class LoadReport:
-    """A line of the load log. ``status`` is loaded, missing, failed or postponed."""
+    """A line of the load log. ``status`` is loaded, missing, failed or postponed.
+
+    ``rows_loaded`` counts the records that are stored now, whether by this run or an earlier one.
+    """
 
     export_kind: str
     load_order: int
@@ -72,52 +79,98 @@ def in_stages(delivered: Sequence[Delivery]) -> list[list[Delivery]]:
     return [list(stage) for _, stage in groupby(sorted(delivered, key=depth), key=depth)]
 
 
-def prepare(tables: Tables, delivery: Delivery) -> tuple[DataFrame, int]:
+def prepare(
+    tables: Tables, delivery: Delivery, indexes: Mapping[str, DataFrame] | None = None
+) -> tuple[DataFrame, int]:
     """The staged records, written down for repeated reading, and the target's highest key."""
     staged, last_key = concurrently(
         delivery.records.sparkSession,
         [
-            lambda: materialize(stage_records(delivery, tables)),
+            lambda: materialize(stage_records(delivery, tables, indexes)),
             lambda: highest_key(tables, delivery.layout.table),
         ],
     )
     return staged, last_key
 
 
-def load_counts(staged: DataFrame, delivery: Delivery) -> LoadReport:
-    """How many records were read, and what became of them."""
-    outcomes = (SKIPPED, BLANK, REJECTED, ACCEPTED)
-    counts = staged.agg(*(F.count_if(F.col("outcome") == name) for name in outcomes)).first()
-    return report_of(delivery, "loaded" if delivery.size else "missing", *counts)
+def loaded_rows(store: Store, layout: ExportLayout) -> DataFrame:
+    """All rows ever loaded from a kind of export, as loaded, with ``source_id`` and ``ORIGIN``."""
+    name = layout.table.name
+    schema = f"{TABLES[name].schema}, source_id bigint, source_file string, source_content binary"
+    return store.read_batches(name, label_prefix(layout), schema)
+
+
+def not_yet_loaded(store: Store, delivery: Delivery) -> Delivery:
+    """The delivery less the records that are stored already."""
+    layout = delivery.layout
+    if not store.last_label(layout.table.name, label_prefix(layout)):
+        return delivery
+    new = missing_from(with_origin(delivery.records), loaded_rows(store, layout), ORIGIN)
+    return replace(delivery, records=new.drop(*ORIGIN))
+
+
+def load_counts(staged: DataFrame, delivery: Delivery, status: str = "loaded") -> LoadReport:
+    """How many records were read, and what became of them. Those not staged were loaded before."""
+    kind, outcomes = delivery.layout.kind, (SKIPPED, BLANK, REJECTED)
+    left_out = staged.agg(*(F.count_if(F.col("outcome") == name) for name in outcomes)).first()
+    counts = (delivery.size, *left_out, delivery.size - sum(left_out))
+    return LoadReport(
+        kind, list(LAYOUTS).index(kind) + 1, status if delivery.size else "missing", *counts
+    )
+
+
+def unfinished_counts(store: Store, delivery: Delivery, status: str) -> LoadReport:
+    """The counts of a load that did not finish: what should be stored and is not, is rejected."""
+    records = not_yet_loaded(store, delivery).records
+    is_foreign = has_header(*delivery.layout.foreign_headers)
+    outcome = F.when(F.col("is_foreign"), SKIPPED).when(F.col("state") == BLANK, BLANK)
+    described = with_cells(records, (), delivery.header_lines, is_foreign=is_foreign)
+    return load_counts(
+        described.withColumn("outcome", outcome.otherwise(REJECTED)), delivery, status
+    )
 
 
-def report_of(delivery: Delivery, status: str, *counts: int, **fields) -> LoadReport:
-    """A report on a delivery; ``counts`` follow ``records_read``."""
-    kind = delivery.layout.kind
-    return LoadReport(kind, list(LAYOUTS).index(kind) + 1, status, delivery.size, *counts, **fields)
+def quarantine(store: Store, staged: DataFrame, delivery: Delivery) -> None:
+    """Add the rejected records to the quarantine, unless an earlier load has put them there."""
+    rejected = rejected_records(staged)
+    if store.last_label(QUARANTINE, label_prefix(delivery.layout)):
+        known = with_origin(store[QUARANTINE])
+        rejected = missing_from(
+            with_origin(rejected), known, [*ORIGIN, "export_kind"]
+        ).drop(*ORIGIN)
+    store.append(QUARANTINE, rejected, delivery.label)
 
 
 @scratch_scope()
-def run_load(store: Store, delivery: Delivery, strict: bool, now: datetime) -> LoadReport:
+def run_load(
+    store: Store,
+    delivery: Delivery,
+    strict: bool,
+    now: datetime,
+    indexes: Mapping[str, DataFrame] | None = None,
+) -> LoadReport:
     """Load a delivery into the store, unless that has been done, and report on it."""
     layout, label = delivery.layout, delivery.label
     if store.has_batch(LOAD_LOG, label):
         return LoadReport(*store.read_batch(LOAD_LOG, label).drop("logged_at").first())
 
-    staged, last_key = prepare(store.without(label), delivery)
+    before = store.without(label)
+    staged, last_key = prepare(before, not_yet_loaded(before, delivery), indexes)
     if strict and (rejected := load_counts(staged, delivery).records_rejected):
         raise RejectedInput(f"{rejected} of {delivery.size} {layout.kind} records break a rule")
     actions = [
         lambda: load_counts(staged, delivery),
-        lambda: store.append(layout.table.name, new_rows(staged, delivery, last_key, now), label),
-        lambda: store.append(QUARANTINE, rejected_records(staged), label),
+        lambda: new_rows(staged, delivery, last_key, now),
+        lambda: quarantine(store, staged, delivery),
     ]
     if layout.foreign_headers:
         held_back = staged.where(F.col("outcome") == SKIPPED).groupBy("file_name", "export_kind")
         actions.append(
             lambda: store.append(HELD_BACK, held_back.agg(F.count("*").alias("records")), label)
         )
-    report = concurrently(store.spark, actions)[0]
+    report, rows, *_ = concurrently(store.spark, actions)
+    # Rows become visible only once every record that is left out has been accounted for.
+    store.append(layout.table.name, rows, label)
     write_log(store, report, now, label)
     return report
 

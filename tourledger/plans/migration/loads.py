@@ -38,11 +38,11 @@ def load_export(
     folder of just the files that were held back.
     """
     store = open_store(spark, source, output)
-    records = export_records(spark, store, exports)
+    records = export_records(spark, store, exports, [kind])
     (delivery,) = deliveries(records, layouts_of([kind]))
     if trust_kind:
         trusting = replace(delivery.layout, foreign_headers=())
-        delivery = replace(delivery, layout=trusting, label=f"trusted-{delivery.label}")
+        delivery = replace(delivery, layout=trusting, label=f"{delivery.label}-trusted")
     run_load(store, delivery, strict, now)
     table = delivery.layout.table
     return apply_generated(store.read_batch(table.name, delivery.label), table)

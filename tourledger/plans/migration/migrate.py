@@ -1,8 +1,8 @@
 """The whole migration: every kind of export into one store, parents first."""
 
 import logging
-from collections.abc import Sequence
-from dataclasses import astuple
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import astuple, replace
 from datetime import date, datetime
 from functools import partial
 
@@ -13,17 +13,21 @@ from tourledger.clock import NOW, TODAY
 from tourledger.model.exports import layouts_of
 from tourledger.model.tables import AIR, CLIENTS, RIDES, STAYS, TRAVELERS
 from tourledger.operators.frames import concurrently, constant_table, union_all
-from tourledger.operators.staging import Delivery, deliveries
+from tourledger.operators.lookups import found_in
+from tourledger.operators.staging import NAME_INDEXES, ORIGIN, Delivery, deliveries, with_origin
 from tourledger.plans.migration.loader import (
+    LOAD_LOG,
     REPORT_SCHEMA,
     LoadReport,
     in_stages,
-    report_of,
+    loaded_rows,
     run_load,
+    unfinished_counts,
     write_log,
 )
 from tourledger.plans.reports.operations import upcoming_list
 from tourledger.sources.export_folder import export_records
+from tourledger.sources.files import materialize, scratch_scope
 from tourledger.sources.store import Location, Store, StoreSource, open_store, rows_of
 
 log = logging.getLogger(__name__)
@@ -43,13 +47,13 @@ def migrate_all_exports(
 
     Names also resolve to clients and travelers loaded earlier in the run. A missing export is
     skipped. After a failed load the others go on, except those that look names up in its table; a
-    load that did not finish counts all its records as rejected. The table ``load_log`` has each
-    load's status. Run again with the same ``output``, the job does only what is still missing and
-    ends as an undisturbed run would have.
+    load that did not finish counts the records that it failed to store as rejected. The table
+    ``load_log`` has each load's status. Run again with the same ``output``, also after more files
+    have arrived, the job loads only what is still missing and counts as an undisturbed run would.
     """
     store = open_store(spark, source, output)
-    records = export_records(spark, store, exports)
     layouts = layouts_of(kinds)
+    records = export_records(spark, store, exports, [layout.kind for layout in layouts])
     reports = migrate(store, deliveries(records, layouts), strict, now)
 
     rows = union_all(
@@ -77,41 +81,65 @@ def migrate_then_upcoming_bookings(
     tables, and each row has the ``source_id`` of its export record.
     """
     store = open_store(spark, source, output)
-    records = export_records(spark, store, exports)
-    layouts = layouts_of(["clients", "travelers", "air", "hotel_transient", "chauffeur"])
-    delivered = deliveries(records, layouts)
-    for stage in in_stages(delivered):
-        concurrently(spark, [partial(run_load, store, each, False, now) for each in stage])
+    kinds = ["clients", "travelers", "air", "hotel_transient", "chauffeur"]
+    delivered = deliveries(export_records(spark, store, exports, kinds), layouts_of(kinds))
+    migrate_or_stop(store, delivered, now)
 
     tables = {table.name: store[table.name] for table in (CLIENTS, TRAVELERS)}
     for delivery in delivered:
         if (table := delivery.layout.table) in (AIR, STAYS, RIDES):
-            tables[table.name] = store.read_batch(table.name, delivery.label)
+            tables[table.name] = migrated_rows(store, delivery)
     return upcoming_list(tables, today, days, "source_id")
 
 
+def migrated_rows(store: Store, delivery: Delivery) -> DataFrame:
+    """The ``loaded_rows`` that stem from a delivery's records, whichever run loaded them."""
+    return found_in(loaded_rows(store, delivery.layout), with_origin(delivery.records), ORIGIN)
+
+
+def migrate_or_stop(store: Store, delivered: Sequence[Delivery], now: datetime) -> None:
+    """Load the deliveries, and raise the first failure."""
+    _parents_first(
+        store, delivered, lambda each, indexes: run_load(store, each, False, now, indexes)
+    )
+
+
 def migrate(
     store: Store, delivered: Sequence[Delivery], strict: bool, now: datetime
 ) -> list[LoadReport]:
     """Load the deliveries, going on after a failure, and report on each."""
     incomplete = set()
 
-    def attempt(delivery: Delivery) -> LoadReport:
+    def attempt(delivery: Delivery, indexes: Mapping[str, DataFrame]) -> LoadReport:
         layout, status, message = delivery.layout, "missing", None
         if delivery.size and (awaited := layout.looks_up & incomplete):
-            # Loaded now, its records would be rejected for good over names that are merely late.
+            # Loaded now, its records would be rejected over names that are merely late.
             status, message = "postponed", f"waiting for {', '.join(sorted(awaited))}"
         elif delivery.size:
             try:
-                return run_load(store, delivery, strict, now)
+                return run_load(store, delivery, strict, now, indexes)
             except Exception as error:
                 log.exception("loading %s failed", layout.kind)
                 status, message = "failed", str(error).partition("\n\tat ")[0]
         if delivery.size:
             incomplete.add(layout.table.name)
-        report = report_of(delivery, status, records_rejected=delivery.size, message=message)
+        report = replace(unfinished_counts(store, delivery, status), message=message)
         write_log(store, report, now)
         return report
 
-    stages = ([partial(attempt, each) for each in stage] for stage in in_stages(delivered))
-    return [report for stage in stages for report in concurrently(store.spark, stage)]
+    return _parents_first(store, delivered, attempt)
+
+
+@scratch_scope()
+def _parents_first(store: Store, delivered: Sequence[Delivery], load: Callable) -> list[LoadReport]:
+    """Run the loads stage by stage. A name index that several loads need is built once for all."""
+    reports = []
+    for stage in in_stages(delivered):
+        due = [
+            each.layout for each in stage if each.size and not store.has_batch(LOAD_LOG, each.label)
+        ]
+        shared = [name for name in NAME_INDEXES if sum(name in each.looks_up for each in due) > 1]
+        builds = [partial(materialize, NAME_INDEXES[name](store)) for name in shared]
+        indexes = dict(zip(shared, concurrently(store.spark, builds), strict=True))
+        reports += concurrently(store.spark, [partial(load, each, indexes) for each in stage])
+    return reports
