@@ -195,7 +195,8 @@ def test_audit_entries_name_a_secret_column_but_do_not_show_it(spark, store_of):
 
 def test_a_table_with_children_cannot_be_merged_into(spark, store_of):
     with pytest.raises(ValueError, match="travelers"):
-        merge_requests(WriteBatch(Store(spark, store_of()), TRAVELERS, "DELETE"), NOW)
+        store = Store(spark, store_of())
+        merge_requests(WriteBatch(store, TRAVELERS, store["write_requests"], "label"), NOW)
 
 
 def test_the_update_time_moves_only_where_a_value_changed(spark, store_of, output):

@@ -15,7 +15,7 @@ from tourledger.operators.constraints import WHOLE_ROW, add_reasons, check_forei
 from tourledger.operators.frames import compute_once, constant_table
 from tourledger.sources.store import Tables
 
-INSERT, UPDATE, DELETE = "INSERT", "UPDATE", "DELETE"
+CHANGE_KINDS = INSERT, UPDATE, DELETE = "INSERT", "UPDATE", "DELETE"
 REQUEST_ORDER = ("requested_at", "request_id")
 
 

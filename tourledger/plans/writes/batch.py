@@ -1,6 +1,8 @@
 """What all jobs that apply write requests share: screening, quarantine and safe restarts."""
 
-from collections.abc import Callable
+import uuid
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
@@ -8,31 +10,75 @@ from tourledger.model.fields import Table
 from tourledger.model.tables import WRITE_REQUESTS
 from tourledger.operators.conform import highest_key
 from tourledger.operators.frames import concurrently
+from tourledger.operators.lookups import missing_from
 from tourledger.operators.requests import INSERT, refused_requests, requests_for, screen_requests
 from tourledger.sources.files import materialize
-from tourledger.sources.store import Store, checksum, rows_of
+from tourledger.sources.store import Store, rows_of
 
 QUARANTINE = "quarantined_requests"
+# The requests that some job has taken on, each batch under the label of that job's writes.
+HANDLED = "handled_requests"
 
 
+def apply_once(
+    store: Store,
+    job: str,
+    requests: DataFrame,
+    written: Sequence[str],
+    apply: Callable[[DataFrame, str], DataFrame],
+) -> DataFrame:
+    """Call ``apply`` with those of the requests that no job has handled yet, and a label.
+
+    ``apply`` has to add its requests to ``handled_requests`` under the label before it writes the
+    quarantine and the ``written`` tables under it. A run that stopped between those writes is
+    finished first, on exactly its own requests. If nothing is new, the result is the last run's.
+    """
+    if HANDLED in store:
+        requests = missing_from(requests, store[HANDLED], ["request_id"])
+    if last := store.last_label(HANDLED, f"{job}-"):
+        if requests.isEmpty():
+            return apply(store.read_batch(HANDLED, last), last)
+        if not all(store.has_batch(name, last) for name in (QUARANTINE, *written)):
+            apply(store.read_batch(HANDLED, last), last)
+    return apply(requests, f"{job}-{uuid.uuid4().hex}")
+
+
+def apply_pending(
+    store: Store,
+    table: Table,
+    change_kinds: Sequence[str],
+    apply: Callable[["WriteBatch"], DataFrame],
+    also_written: Sequence[str] = (),
+) -> DataFrame:
+    """``apply_once`` for the store's requests of some kinds for one table."""
+    return apply_once(
+        store,
+        "_".join([table.name, *change_kinds]).lower(),
+        requests_for(store[WRITE_REQUESTS.name], [table], *change_kinds),
+        [table.name, *also_written],
+        lambda requests, label: apply(WriteBatch(store, table, requests, label)),
+    )
+
+
+@dataclass(frozen=True, eq=False)
 class WriteBatch:
-    """The requests of some kinds for one table, by default those pending in the store.
+    """Requests for one table, and the label under which their effects are written.
 
-    The batch is labelled by its content and is checked against the store without its own writes. A
-    job that runs again on the same requests therefore reaches the same outcomes and applies
-    nothing twice. Any other set of requests is a new batch, so it must not repeat applied ones.
+    The batch is checked against the store without its own writes, so running it again reaches the
+    same outcomes and writes nothing twice. ``is_pending`` says that the requests are the store's
+    own, and have to be noted as handled.
     """
 
-    def __init__(
-        self, store: Store, table: Table, *change_kinds: str, requests: DataFrame | None = None
-    ):
-        requests = store[WRITE_REQUESTS.name] if requests is None else requests
-        self.store = store
-        self.table = table
-        self.requests = requests_for(requests, [table], *change_kinds)
-        content = self.requests.agg(checksum("request_id", "record_id", "payload")).first()[0]
-        self.label = "_".join([table.name, *change_kinds, str(content)]).lower()
-        self.before = store.without(self.label)
+    store: Store
+    table: Table
+    requests: DataFrame
+    label: str
+    is_pending: bool = True
+
+    @property
+    def before(self) -> Store:
+        """The store without this batch."""
+        return self.store.without(self.label)
 
     def stored_rows(self) -> DataFrame:
         """The table before this batch."""
@@ -51,6 +97,8 @@ class WriteBatch:
         self, write: Callable[[str, DataFrame, str], DataFrame], rows: DataFrame, checked: DataFrame
     ) -> DataFrame:
         """Write rows with one of the store's methods and quarantine the refused requests."""
+        if self.is_pending:
+            self.store.append(HANDLED, self.requests, self.label)
         written, _ = concurrently(
             self.store.spark,
             [

@@ -1,6 +1,7 @@
 """Insert requests: typing them, giving them keys and appending them under all constraints."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,9 +24,17 @@ from tourledger.operators.requests import (
     with_texts,
     with_values,
 )
-from tourledger.plans.writes.batch import WriteBatch
+from tourledger.plans.writes.batch import WriteBatch, apply_pending
 from tourledger.sources.files import materialize
-from tourledger.sources.store import Location, Source, Store, StoreSource, open_store, open_tables
+from tourledger.sources.store import (
+    Location,
+    Source,
+    Store,
+    StoreSource,
+    checksum,
+    open_store,
+    open_tables,
+)
 
 
 def conform_inserts_with_defaults(
@@ -110,7 +119,9 @@ def insert_rows(
     out.
     """
     requests = materialize(insert_requests(rows, table, now))
-    return checked_append(WriteBatch(store, table, INSERT, requests=requests), strict, now)
+    content = requests.agg(checksum("request_id", "record_id", "payload")).first()[0]
+    batch = WriteBatch(store, table, requests, f"rows-{table.name}-{content}", is_pending=False)
+    return checked_append(batch, strict, now)
 
 
 def checked_append_invoices(
@@ -122,9 +133,8 @@ def checked_append_invoices(
     now: datetime = NOW,
 ) -> DataFrame:
     """Append new invoices under all constraints; no key or invoice number is ever stored twice."""
-    outcomes = checked_append(
-        WriteBatch(open_store(spark, source, output), INVOICES, INSERT), strict, now
-    )
+    append = partial(checked_append, strict=strict, now=now)
+    outcomes = apply_pending(open_store(spark, source, output), INVOICES, [INSERT], append)
     return apply_generated(outcomes, INVOICES).select(
         "request_id",
         "outcome",

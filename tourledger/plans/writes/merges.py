@@ -1,6 +1,7 @@
 """Applying updates and deletes: each job writes a whole new snapshot of its table."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,9 +19,9 @@ from tourledger.operators.changes import (
 from tourledger.operators.conform import apply_defaults, apply_generated, highest_key
 from tourledger.operators.constraints import add_reasons
 from tourledger.operators.frames import concurrently
-from tourledger.operators.requests import DELETE, INSERT, UPDATE, valid_requests
+from tourledger.operators.requests import CHANGE_KINDS, UPDATE, valid_requests
 from tourledger.operators.sequences import over_large_groups, position
-from tourledger.plans.writes.batch import WriteBatch
+from tourledger.plans.writes.batch import WriteBatch, apply_pending
 from tourledger.sources.files import materialize
 from tourledger.sources.store import Location, StoreSource, open_store
 
@@ -31,30 +32,35 @@ def apply_updates(batch: WriteBatch, now: datetime) -> DataFrame:
     valid = valid_requests(screened)
     aimless = valid.join(batch.stored_rows().selectExpr(f"{key} AS record_id"), "record_id", "anti")
     findings = aimless.selectExpr("request_id", f"'{key}' AS column_name", "'no_such_row' AS rule")
-    return _write_snapshot(batch, valid, add_reasons(screened, findings, "request_id"), now)
+    checked = add_reasons(screened, findings, "request_id")
+    return batch.commit(batch.store.replace, merged_rows(batch, valid, now), checked)
 
 
 def merge_requests(batch: WriteBatch, now: datetime) -> DataFrame:
     """Apply a batch of inserts, updates and deletes in request order; return the new snapshot.
 
     This suits bookings and credits. Rows that others point to, or that have a unique column beside
-    their key, cannot be checked one key at a time.
+    their key, cannot be checked one key at a time; ``apply_write_requests`` handles those.
     """
     parents = {field.parent for each in TABLES.values() for field in each.foreign_keys}
     if batch.table.unique_fields or batch.table.name in parents:
         raise ValueError(f"merging into {batch.table.name} could break its constraints")
     screened, last_key = concurrently(batch.store.spark, [batch.screen, batch.last_key])
+    checked = with_target_reasons(batch, screened)
+    applied = with_new_keys(valid_requests(checked), last_key)
+    return batch.commit(batch.store.replace, merged_rows(batch, applied, now), checked)
+
+
+def with_target_reasons(batch: WriteBatch, screened: DataFrame) -> DataFrame:
+    """Add a reason to each valid request that finds its row in the wrong state."""
     findings = check_targets(valid_requests(screened), batch.stored_rows(), batch.table)
-    checked = add_reasons(screened, materialize(findings), "request_id")
-    return _write_snapshot(batch, with_new_keys(valid_requests(checked), last_key), checked, now)
+    return add_reasons(screened, materialize(findings), "request_id")
 
 
-def _write_snapshot(
-    batch: WriteBatch, applied: DataFrame, checked: DataFrame, now: datetime
-) -> DataFrame:
+def merged_rows(batch: WriteBatch, applied: DataFrame, now: datetime) -> DataFrame:
+    """The table as the applied requests of a batch leave it."""
     net = materialize(net_changes(applied, batch.table))
-    rows = apply_changes(batch.stored_rows(), net, batch.table, now)
-    return batch.commit(batch.store.replace, rows, checked)
+    return apply_changes(batch.stored_rows(), net, batch.table, now)
 
 
 def apply_invoice_updates(
@@ -65,8 +71,9 @@ def apply_invoice_updates(
     A column takes the value of its last setter. The update time moves only where a request changed
     something. The old snapshot stays readable while the new one is written.
     """
-    batch = WriteBatch(open_store(spark, source, output), INVOICES, UPDATE)
-    return apply_generated(apply_updates(batch, now), INVOICES).select(
+    store = open_store(spark, source, output)
+    updated = apply_pending(store, INVOICES, [UPDATE], partial(apply_updates, now=now))
+    return apply_generated(updated, INVOICES).select(
         "invoice_id",
         "status",
         "due_date",
@@ -86,12 +93,14 @@ def merge_hotel_requests(
 
     A deleted key may be inserted again. Inserts without a key are added last, under new keys.
     Requests that break a rule or find their row in the wrong state go to ``quarantined_requests``.
+    A later run applies only the requests that have arrived since.
     """
-    batch = WriteBatch(open_store(spark, source, output), STAYS, INSERT, UPDATE, DELETE)
+    store = open_store(spark, source, output)
+    merged = apply_pending(store, STAYS, CHANGE_KINDS, partial(merge_requests, now=now))
     origin = F.when(F.col("was_inserted"), "inserted").when(
         F.col("requests_applied") > 0, "updated"
     )
-    return apply_generated(merge_requests(batch, now), STAYS).select(
+    return apply_generated(merged, STAYS).select(
         "hotel_id",
         origin.otherwise("stored").alias("origin"),
         "client_id",
@@ -124,11 +133,16 @@ def audit_snapshot_changes(
     changed stay gets an entry in ``audit_log``; the result has a row per changed value.
     """
     store = open_store(spark, source, output)
-    batch = WriteBatch(store, STAYS, INSERT, UPDATE, DELETE)
-    changes = materialize(snapshot_changes(batch.stored_rows(), merge_requests(batch, now), STAYS))
-
-    entries = audit_entries(changes, STAYS, user_id)
-    numbered = over_large_groups(entries, ["table_name"], ["record_id"], log_id=position())
-    keyed = numbered.withColumn("log_id", F.col("log_id") + highest_key(batch.before, AUDIT_LOG))
-    store.append(AUDIT_LOG.name, apply_defaults(keyed, AUDIT_LOG, now), batch.label)
-    return changes.select("record_id", "change_kind", F.inline("changes"))
+
+    def merge_and_log(batch: WriteBatch) -> DataFrame:
+        before, after = batch.stored_rows(), merge_requests(batch, now)
+        changes = materialize(snapshot_changes(before, after, STAYS))
+        entries = audit_entries(changes, STAYS, user_id)
+        numbered = over_large_groups(entries, ["table_name"], ["record_id"], log_id=position())
+        keyed = numbered.withColumn(
+            "log_id", F.col("log_id") + highest_key(batch.before, AUDIT_LOG)
+        )
+        store.append(AUDIT_LOG.name, apply_defaults(keyed, AUDIT_LOG, now), batch.label)
+        return changes.select("record_id", "change_kind", F.inline("changes"))
+
+    return apply_pending(store, STAYS, CHANGE_KINDS, merge_and_log, [AUDIT_LOG.name])
