@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from tourledger.model.fields import Table
 from tourledger.operators.frames import constant_table
 
+# A nonce and an authentication tag, in base64.
+_SHORTEST_CIPHERTEXT = 40
+
 
 def secret_columns(table: Table) -> list[str]:
     """The names of the columns that must not be stored in plain text."""
@@ -18,25 +21,33 @@ def secret_columns(table: Table) -> list[str]:
 
 
 def encrypt_columns(rows: DataFrame, table: Table, key: bytes) -> DataFrame:
-    """Replace each secret value by its ciphertext; nulls stay null."""
+    """Replace each secret value by its ciphertext. Nulls stay, and so does what the key opens."""
     secret = _key_column(rows, key)
 
     def sealed(name: str) -> Column:
         encoded = F.base64(F.aes_encrypt(name, secret, aad=_place(table, name)))
-        return F.replace(encoded, F.lit("\r\n"))
+        is_sealed = _opened(table, name, secret).isNotNull()
+        return F.when(is_sealed, F.col(name)).otherwise(F.replace(encoded, F.lit("\r\n")))
 
     return rows.withColumns({name: sealed(name) for name in secret_columns(table)})
 
 
-def decrypt_columns(rows: DataFrame, table: Table, key: bytes) -> DataFrame:
-    """Undo ``encrypt_columns``. A value that the key does not open becomes null."""
+def decrypt_columns(
+    rows: DataFrame, table: Table, key: bytes, keep_plain: bool = False
+) -> DataFrame:
+    """Undo ``encrypt_columns``. A value that the key does not open becomes null, or is kept."""
     secret = _key_column(rows, key)
 
-    def opened(name: str) -> Column:
-        sealed = F.try_to_binary(name, F.lit("base64"))
-        return F.try_aes_decrypt(sealed, secret, aad=_place(table, name)).cast("string")
+    def plain(name: str) -> Column:
+        return F.coalesce(_opened(table, name, secret), name if keep_plain else F.lit(None))
+
+    return rows.withColumns({name: plain(name) for name in secret_columns(table)})
+
 
-    return rows.withColumns({name: opened(name) for name in secret_columns(table)})
+def _opened(table: Table, name: str, secret: Column) -> Column:
+    sealed = F.try_to_binary(name, F.lit("base64"))
+    plain = F.try_aes_decrypt(sealed, secret, aad=_place(table, name)).cast("string")
+    return F.when(F.length(name) >= _SHORTEST_CIPHERTEXT, plain)
 
 
 def _key_column(rows: DataFrame, key: bytes) -> Column:

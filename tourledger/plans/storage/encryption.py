@@ -18,7 +18,8 @@ def encrypt_card_columns(
 
     Each written value is decrypted again and compared with the original; the result has a row per
     value. The key appears in no file and no query plan. A trial run, without ``output``, may leave
-    the key out: it then uses a random one and forgets it.
+    the key out: it then uses a random one and forgets it. Values that the key already opens are
+    left as they are, so the job can be run again in place.
     """
     if key is None and output is not None:
         raise ValueError("give the key, or the written cards could never be read again")
@@ -28,7 +29,8 @@ def encrypt_card_columns(
     written = target.replace(CLIENTS.name, encrypt_columns(clients, CLIENTS, key))
 
     columns = secret_columns(CLIENTS)
-    originals = clients.select("cid", F.array(*columns).alias("original"))
+    readable = decrypt_columns(clients, CLIENTS, key, keep_plain=True)
+    originals = readable.select("cid", F.array(*columns).alias("original"))
     sealed = written.select("cid", *columns, F.array(*columns).alias("ciphertext"))
     opened = decrypt_columns(sealed, CLIENTS, key).select(
         "cid", F.lit(columns).alias("column_name"), "ciphertext", F.array(*columns).alias("plain")
