@@ -26,16 +26,19 @@ def check_stored_rows(spark: SparkSession, source: Source) -> DataFrame:
     """Every stored value that breaks a rule of its table, for a store that was filled unchecked.
 
     ``rule`` is required, length, value_list, orphaned or duplicate. Of the rows that share an email
-    or invoice number, all but the one with the lowest key are duplicates.
+    or invoice number, all but the one with the lowest key are duplicates. A service booking of no
+    known type is held to the rules that all four types share.
     """
     tables = open_tables(spark, source)
-    declared = [table for table in stored_tables(tables) if table is not SERVICES]
-    checks = [partial(_broken_rules, tables, table) for table in (*declared, *SERVICE_TABLES)]
-    return union_all(concurrently(spark, checks))
+    declared = (*stored_tables(tables), *SERVICE_TABLES)
+    return union_all(concurrently(spark, [partial(_broken_rules, tables, t) for t in declared]))
 
 
 def _broken_rules(tables: Tables, table: Table) -> DataFrame:
-    rows, key = rows_of(tables, table), [table.key]
+    rows, key = rows_of(tables, table), table.identity
+    if table is SERVICES:
+        is_known = F.col("booking_type").isin([each.booking_type for each in SERVICE_TABLES])
+        rows = rows.where(~is_known.eqNullSafe(True))
     reused = rows.groupBy(*key).count().where("count > 1")
     findings = [
         check_columns(rows, table, key),
@@ -47,7 +50,7 @@ def _broken_rules(tables: Tables, table: Table) -> DataFrame:
         findings.append(check_unique(rows, table.unique_fields, key))
     return materialize(union_all(findings)).select(
         F.lit(table.name).alias("table_name"),
-        F.lit(table.booking_type).cast("string").alias("booking_type"),
+        F.expr("booking_type" if "booking_type" in key else "string(NULL)").alias("booking_type"),
         F.col(table.key).alias("record_id"),
         "column_name",
         "rule",
@@ -61,6 +64,11 @@ def check_restricted_deletes(spark: SparkSession, source: Source) -> DataFrame:
     delete, child table and column; one that is not listed can go. Nothing is deleted here.
     """
     tables = open_tables(spark, source)
+    return check_deletes(rows_to_purge(tables), tables)
+
+
+def rows_to_purge(tables: Tables) -> DataFrame:
+    """``parent_table`` and ``parent_id`` of former clients, their travelers and inactive users."""
     former = tables["client_accounts"].where("status = 'Former'")
     doomed = {
         "client_accounts": former,
@@ -69,7 +77,7 @@ def check_restricted_deletes(spark: SparkSession, source: Source) -> DataFrame:
         ),
         "app_users": tables["app_users"].where("NOT is_active"),
     }
-    return check_deletes(parent_keys(doomed, doomed), tables)
+    return parent_keys(doomed, doomed)
 
 
 def check_booking_consistency(spark: SparkSession, source: Source) -> DataFrame:
@@ -82,24 +90,27 @@ def check_booking_consistency(spark: SparkSession, source: Source) -> DataFrame:
     links = ("traveler_id", "invoice_id", "additional_travelers")
     rows = bookings(tables, "client_id", "service_date", "end_date", *links)
 
-    def of_other_client(table: str, key: str) -> DataFrame:
-        owners = tables[table].selectExpr(key, "client_id AS owner_id")
-        return rows.join(owners, key).where("owner_id != client_id")
-
+    travelers = tables["travelers"].selectExpr("traveler_id", "client_id AS traveler_client")
+    invoices = tables["invoices"].selectExpr("invoice_id", "client_id AS invoice_client")
+    faults = {
+        "traveler_of_other_client": "traveler_client != client_id",
+        "invoice_of_other_client": "invoice_client != client_id",
+        "ends_before_start": "end_date < service_date",
+    }
+    found = F.array_compact(F.array(*(F.when(F.expr(test), name) for name, test in faults.items())))
+    linked = rows.join(travelers, "traveler_id", "left").join(invoices, "invoice_id", "left")
     strangers = (
         rows.withColumn("traveler_id", F.explode("additional_travelers"))
         .where("traveler_id IS NOT NULL")
         .join(tables["travelers"], "traveler_id", "left_anti")
+        .dropDuplicates(list(BOOKING_KEY))
     )
-    findings = {
-        "traveler_of_other_client": of_other_client("travelers", "traveler_id"),
-        "invoice_of_other_client": of_other_client("invoices", "invoice_id"),
-        "ends_before_start": rows.where("end_date < service_date"),
-        "unknown_additional_traveler": strangers.dropDuplicates(list(BOOKING_KEY)),
-    }
     return union_all(
-        found.select(*BOOKING_KEY, F.lit(name).alias("finding"), "client_id", "service_date")
-        for name, found in findings.items()
+        each.select(*BOOKING_KEY, finding.alias("finding"), "client_id", "service_date")
+        for each, finding in [
+            (linked, F.explode(found)),
+            (strangers, F.lit("unknown_additional_traveler")),
+        ]
     )
 
 

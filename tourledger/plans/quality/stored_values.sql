@@ -19,4 +19,6 @@ WITH stored AS (
 )
 SELECT table_name, booking_type, record_id, entry.value ->> '$' AS text, rules.*
 FROM entries
-JOIN column_rules rules ON target = coalesce(booking_type, table_name) AND column_name = entry.key
+JOIN column_rules rules ON column_name = entry.key AND target = if(
+    booking_type IN ('Group Hotel', 'Rental Car', 'Greeter', 'Other'), booking_type, table_name
+)
