@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tourledger.clock import TODAY
 from tourledger.functions.derived import currency
 from tourledger.learning.training import fit, publish, ranking_quality, score, with_track_record
+from tourledger.operators.lookups import lookup
 from tourledger.sources.files import materialize
 from tourledger.sources.store import Location, Store, StoreSource, open_store
 
@@ -47,10 +48,11 @@ def late_payment_risk(
         "months_to_pay": _months(F.coalesce("payment_terms", F.datediff(due, "invoice_date"))),
     }
     clients = store["client_accounts"].selectExpr("cid AS client_id", "client_type")
+    billed = store["invoices"].where(
+        "status IN ('Sent', 'Paid', 'Overdue') AND due_date IS NOT NULL"
+    )
     invoices = (
-        store["invoices"]
-        .where("status IN ('Sent', 'Paid', 'Overdue') AND due_date IS NOT NULL")
-        .join(clients, "client_id", "left")
+        lookup(billed, clients, ["client_id"])
         .withColumns({**features, "was_late": F.when(due < F.lit(today), is_late)})
         .withColumn("lesson", F.when(due < F.lit(cutoff), F.col("was_late")))
     )

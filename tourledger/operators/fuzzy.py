@@ -11,7 +11,8 @@ deleted from each. That makes more rows per text, yet only near-equal texts ever
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tourledger.operators.lookups import lookup
+from tourledger.operators.lookups import found_in, lookup
+from tourledger.sources.files import materialize
 
 MAX_EDITS = 2
 _PARTS = MAX_EDITS + 1
@@ -24,25 +25,35 @@ def near_matches(typed: DataFrame, stored: DataFrame, crowd: int = 64) -> DataFr
     Each input has distinct rows of a scope and a text. ``crowd`` is the number of stored texts
     sharing a third above which they take the second method; it affects speed, never the result.
     """
-    indexed = _thirds(stored.toDF("scope", "text"))
     probes = _possible_thirds(typed.toDF("scope", "text"))
-    crowded = indexed.groupBy(*_BUCKET).count().where(F.col("count") > crowd).drop("count")
+    indexed = materialize(found_in(_thirds(stored.toDF("scope", "text")), probes, _BUCKET))
+    sizes = indexed.groupBy(*_BUCKET).count()
+    crowded = materialize(sizes.where(F.col("count") > crowd).drop("count"))
 
     def in_a_crowd(thirds: DataFrame) -> DataFrame:
-        texts = lookup(thirds, crowded, _BUCKET, "left_semi").select("scope", "text")
-        return _deletion_neighbourhoods(texts)
+        return lookup(thirds, crowded, _BUCKET, "left_semi").select("scope", "text").distinct()
 
-    def meet(left: DataFrame, right: DataFrame) -> DataFrame:
-        right = right.withColumnRenamed("text", "stored")
-        return left.withColumnRenamed("text", "typed").join(right, _BUCKET)
-
-    by_third = meet(probes, lookup(indexed, crowded, _BUCKET, "left_anti"))
-    by_deletion = meet(in_a_crowd(probes), in_a_crowd(indexed))
+    sparse = lookup(indexed, crowded, _BUCKET, "left_anti").withColumnRenamed("text", "stored")
+    met = probes.withColumnRenamed("text", "typed").join(sparse, _BUCKET).drop("signature")
+    if not crowded.isEmpty():
+        met = met.unionByName(_meet_by_deletion(in_a_crowd(probes), in_a_crowd(indexed)))
     distance = F.levenshtein("typed", "stored", MAX_EDITS).alias("distance")
-    pairs = by_third.unionByName(by_deletion).select("scope", "typed", "stored", distance)
+    pairs = met.select("scope", "typed", "stored", distance)
     return pairs.where("distance >= 0").distinct().withColumnRenamed("scope", typed.columns[0])
 
 
+def _meet_by_deletion(typed: DataFrame, stored: DataFrame) -> DataFrame:
+    """The texts that share a variant. Variants carry a hash of their text instead of the text."""
+    met = _deletion_neighbourhoods(typed, "typed").join(
+        _deletion_neighbourhoods(stored, "stored"), _BUCKET
+    )
+    pairs = met.drop("signature").distinct()
+    for name, texts in (("typed", typed), ("stored", stored)):
+        hashed = texts.select("scope", F.xxhash64("text").alias(name), "text")
+        pairs = pairs.join(hashed, ["scope", name]).withColumn(name, F.col("text")).drop("text")
+    return pairs
+
+
 def _each(first: int, last: Column | int) -> Column:
     return F.explode(F.sequence(F.lit(first), F.lit(last)))
 
@@ -73,7 +84,7 @@ def _possible_thirds(texts: DataFrame) -> DataFrame:
     )
 
 
-def _deletion_neighbourhoods(texts: DataFrame) -> DataFrame:
+def _deletion_neighbourhoods(texts: DataFrame, name: str) -> DataFrame:
     """A signature for each way of deleting up to two characters; place 0 deletes nothing."""
 
     def without(text: str, place: str) -> Column:
@@ -83,10 +94,10 @@ def _deletion_neighbourhoods(texts: DataFrame) -> DataFrame:
     # Rows multiply from here on, which adaptive execution cannot foresee when it merges partitions.
     tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        texts.distinct()
-        .repartition(tasks, "text")
+        texts.repartition(tasks, "text")
+        .withColumn(name, F.xxhash64("text"))
         .withColumn("later", _each(0, F.length("text")))
         .withColumn("shorter", without("text", "later"))
         .withColumn("earlier", _each(0, F.greatest(F.col("later") - 1, F.lit(0))))
-        .select("scope", "text", F.xxhash64(without("shorter", "earlier")).alias("signature"))
+        .select("scope", name, F.xxhash64(without("shorter", "earlier")).alias("signature"))
     )

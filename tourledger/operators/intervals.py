@@ -3,27 +3,43 @@
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+_CELL_GROWTH = 8
+
 
 def overlapping_pairs(periods: DataFrame, owner: str, key: str, start: str, end: str) -> DataFrame:
     """Each pair of one owner's date periods that share a day; ``end`` is not included.
 
     The result has the owner and the two rows as structs ``earlier`` and ``later``. Two periods
-    overlap exactly if one begins on a day that the other covers, so covered days are joined to
-    first days. Every joined row is a true overlap, and the periods of a busy owner are spread over
+    overlap exactly if one begins while the other lasts. So each period covers a few cells of a
+    calendar whose cell width suits its length, and is joined to the periods that begin in those.
+    That takes at most nine rows however long it is, and the periods of a busy owner are spread over
     the calendar instead of being compared with each other.
     """
     lasting = periods.where(F.col(end) > F.col(start))
-    whole = F.struct(*periods.columns)
-    days = F.explode(F.sequence(start, F.date_sub(end, 1)))
-    covered = lasting.select(owner, days.alias("_day"), whole.alias("earlier"))
-    begun = lasting.select(owner, F.col(start).alias("_day"), whole.alias("later"))
-    once = (F.col(f"earlier.{start}") < F.col("_day")) | (
-        F.col(f"earlier.{key}") < F.col(f"later.{key}")
+    width = F.pow(_CELL_GROWTH, F.floor(F.log(float(_CELL_GROWTH), F.datediff(end, start))))
+    # Widths are powers of eight, so there are only a handful.
+    widths = [int(row[0]) for row in lasting.select(width).distinct().collect()]
+
+    def cell(day: Column | str) -> Column:
+        return F.floor(F.unix_date(day) / F.col("_width"))
+
+    whole, place = F.struct(*periods.columns), [owner, "_width", "_cell"]
+    covered = (
+        lasting.withColumn("_width", width.cast("bigint"))
+        .withColumn("_cell", F.explode(F.sequence(cell(start), cell(F.date_sub(end, 1)))))
+        .select(*place, whole.alias("earlier"))
+    )
+    begun = (
+        lasting.withColumn("_width", F.explode(F.lit(widths).cast("array<bigint>")))
+        .withColumn("_cell", cell(start))
+        .select(*place, whole.alias("later"))
     )
-    return covered.join(begun, [owner, "_day"]).where(once).drop("_day")
+    in_order = f"(earlier.{start}, earlier.{key}) < (later.{start}, later.{key})"
+    overlapping = covered.join(begun, place).where(f"{in_order} AND later.{start} < earlier.{end}")
+    return overlapping.drop("_width", "_cell")
 
 
 def merge_sessions(
