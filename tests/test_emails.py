@@ -13,14 +13,14 @@ def template(template_type, body, is_active=True, **columns):
 def test_each_occasion_gets_the_newest_active_template_of_its_type(spark, store_of):
     source = store_of(
         email_templates=[
-            template("Reminder", "outdated"),
+            template("Confirmation", "outdated"),
             template(
-                "Reminder",
-                "{{ traveler_name }}: {{details}}{{typo}} $1\\",
+                "Confirmation",
+                "{{{traveler_name}}} {{confirmation}} {{ page }}{{Page}}{{amount}} $1\\",
                 subject="{{service_date}}",
             ),
-            template("Reminder", "switched off", is_active=False),
-            template("Confirmation", "{{client_name}}/{{client_name}}"),
+            template("Confirmation", "switched off", is_active=False),
+            template("Reminder", "{{client_name}} {{page}}/{{pages}} {{due_date}}"),
             template("Invoice", "{{balance_due}} {{currency}}"),
             template("Commission", "{{commission}}"),
         ],
@@ -30,7 +30,7 @@ def test_each_occasion_gets_the_newest_active_template_of_its_type(spark, store_
             person("Bo", "Li", primary_email=""),
         ],
         hotel_transient_bookings=[
-            {"check_in_date": day(7), "hotel_name": "{{client_name}}"},
+            {"check_in_date": day(7), "confirmation_number": "{{client_name}}"},
             {"check_in_date": day(8), "traveler_id": 2},
             {"check_in_date": day(1), "status": "Cancelled"},
             {"check_in_date": day(-1)},
@@ -38,28 +38,36 @@ def test_each_occasion_gets_the_newest_active_template_of_its_type(spark, store_
         service_bookings=[
             {"booking_type": "Group Hotel", "end_date": day(-1), "commission": Decimal(9)}
         ],
-        invoices=[{"status": "Sent", "paid_amount": Decimal("0.25")}, {"status": "Draft"}],
+        invoices=[
+            {"status": "Sent", "paid_amount": Decimal("0.25"), "due_date": day()},
+            {"status": "Draft"},
+            {"status": "Sent", "due_date": day(-1)},
+        ],
     )
     messages = emails.render_email_templates(spark, source)
     found = rows(
         messages, "template_id", "record_id", "recipient", "subject", "body", "missing_fields"
     )
+    rest, unfilled = "{{ page }}{{Page}} $1\\", "Page,amount"
     assert found == [
-        (2, 1, "ana@example.test", "2025-06-08", "FAM/ANA: {{client_name}} $1\\", "typo"),
-        (4, 2, "owls@example.test", "", "Owls/Owls", ""),
-        (5, 1, "owls@example.test", "", "0.75 USD", ""),
-        (6, 1, None, "", "9.00", ""),
+        (2, 1, "ana@example.test", "2025-06-08", "{FAM/ANA} {{client_name}} " + rest, unfilled),
+        (2, 2, "owls@example.test", "2025-06-09", "{LI/BO}  " + rest, f"{unfilled},confirmation"),
+        (4, 3, "owls@example.test", None, "Owls 1/1 2025-05-31", ""),
+        (5, 1, "owls@example.test", None, "0.75 USD", ""),
+        (6, 1, None, None, "9.00", ""),
     ]
 
 
 def test_a_long_rooming_list_is_split_into_pages_and_loses_no_guest(spark, store_of):
-    guests = range(1, 2 * emails.GUESTS_PER_PAGE + 2)
+    subject = "{{page}}/{{pages}} of {{guest_count}}"
     source = store_of(
-        email_templates=[template("Rooming List", "{{guests}}", subject="{{page}}")],
-        travelers=[person(str(number), "Guest") for number in guests],
-        hotel_transient_bookings=[{"traveler_id": number} for number in guests],
+        email_templates=[template("Rooming List", "{{guests}}", subject=subject)],
+        travelers=[person(name, "Li") for name in "abcde"],
+        hotel_transient_bookings=[{"traveler_id": number} for number in range(1, 6)],
     )
-    pages = rows(emails.render_email_templates(spark, source), "subject", "body")
-    assert [page for page, _ in pages] == ["1", "2", "3"]
-    lines = [line for _, body in pages for line in body.splitlines()]
-    assert lines == [f"GUEST/{number}, until 2025-06-01" for number in guests]
+    messages = emails.render_email_templates(spark, source, guests_per_page=2)
+    assert rows(messages, "record_id", "page", "pages", "subject", "body") == [
+        (1, 1, 3, "1/3 of 5", "LI/A\nLI/B"),
+        (1, 2, 3, "2/3 of 5", "LI/C\nLI/D"),
+        (1, 3, 3, "3/3 of 5", "LI/E"),
+    ]

@@ -570,7 +570,7 @@ EMAIL_TEMPLATES = Table(
         choice("template_type", *TEMPLATE_TYPES, default="Other"),
         Field("cc_recipients", Kind.TEXT_LIST),
         _IS_ACTIVE,
-        _user("created_by"),
+        Field("created_by", Kind.BIGINT),
         _CREATED,
         _UPDATED,
     ),
@@ -617,10 +617,13 @@ STORE_TABLES = (
     AUDIT_LOG,
 )
 # A store may have these.
-OPTIONAL_TABLES = (VENDOR_WEBSITES, EMAIL_TEMPLATES)
+OPTIONAL_TABLES = (VENDOR_WEBSITES,)
+# These lie beside a store: they are neither checked nor copied with it, and block no delete.
+SIDE_TABLES = (EMAIL_TEMPLATES,)
 # Write requests may address these.
 REQUEST_TABLES = (USERS, CLIENTS, TRAVELERS, AIR, STAYS, RIDES, CREDITS, INVOICES)
 
 TABLES = {
-    table.name: table for table in (*STORE_TABLES, *OPTIONAL_TABLES, WRITE_REQUESTS, EXPORT_RECORDS)
+    table.name: table
+    for table in (*STORE_TABLES, *OPTIONAL_TABLES, *SIDE_TABLES, WRITE_REQUESTS, EXPORT_RECORDS)
 }

@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 
 from tourledger.operators.lookups import lookup
 
-_PLACEHOLDER = r"\{\{\s*(\w+)\s*\}\}"
+_PLACEHOLDER = r"\{\{(\w+)\}\}"
 
 
 def current_templates(templates: DataFrame) -> DataFrame:
     """The newest active template of each type, with its texts split at the placeholders."""
 
     def split(name: str) -> Column:
-        text = F.coalesce(name, F.lit(""))
+        text = F.col(name)
         holes = F.regexp_extract_all(text, F.lit(_PLACEHOLDER), 1)
         return F.struct(
             F.split(text, _PLACEHOLDER).alias("pieces"), holes.alias("holes")
@@ -27,23 +27,29 @@ def current_templates(templates: DataFrame) -> DataFrame:
 def render(occasions: DataFrame, templates: DataFrame) -> DataFrame:
     """Fill the current template of each occasion's ``template_type`` from its map of ``facts``.
 
-    Adds ``template_id``, ``cc_recipients``, ``subject``, ``body`` and ``missing_fields``, the
-    placeholders that had no value and were left empty. Values are inserted in one pass, so one
-    that looks like a placeholder is not expanded. Types without an active template are left out.
+    Adds ``template_id``, ``cc_recipients``, ``subject``, ``body`` and ``missing_fields``. Those are
+    the placeholders that had a null value and were left empty, and the names in braces that are no
+    fact of this type and stay as written. Values are inserted in one pass, so one that looks like a
+    placeholder is not expanded. A null text stays null. Types without an active template are left
+    out.
     """
 
     def fact(name: Column) -> Column:
         return F.try_element_at("facts", name)
 
+    def inserted(hole: Column) -> Column:
+        as_written = F.concat(F.lit("{{"), hole, F.lit("}}"))
+        return F.when(F.array_contains(F.map_keys("facts"), hole), fact(hole)).otherwise(as_written)
+
     def filled(text: str) -> Column:
         parts = F.zip_with(
             f"{text}.pieces",
             f"{text}.holes",
-            lambda piece, hole: F.concat_ws("", piece, fact(hole)),
+            lambda piece, hole: F.concat_ws("", piece, inserted(hole)),
         )
         return F.array_join(parts, "")
 
-    holes = F.array_union("subject.holes", "body.holes")
+    holes = F.array_distinct(F.flatten(F.array_compact(F.array("subject.holes", "body.holes"))))
     missing = F.array_join(F.sort_array(F.filter(holes, lambda hole: fact(hole).isNull())), ",")
     matched = lookup(occasions, current_templates(templates), ["template_type"], "inner")
     texts = {"subject": filled("subject"), "body": filled("body"), "missing_fields": missing}

@@ -1,17 +1,18 @@
 """Mail merge: the messages that the store gives occasion for, filled from the email templates.
 
-Every template may use ``{{client_name}}``. The other placeholders depend on its type:
-
-============  ==========================================================================
-Confirmation  traveler_name, booking_type, service_date, end_date, details, confirmation
-Reminder      the same
-Rooming List  hotel_name, check_in_date, page, guests
-Invoice       invoice_number, invoice_date, due_date, total_amount, balance_due, currency
-Commission    group_name, hotel_name, end_date, commission, currency
-============  ==========================================================================
+Every template may use ``{{client_name}}``, ``{{contact}}``, ``{{page}}`` and ``{{pages}}``. The
+other placeholders depend on its type:
+
+========================  ========================================================================
+Confirmation, Commission  booking_type, service_date, end_date, amount, currency, commission,
+                          confirmation, traveler_name
+Rooming List              hotel_name, service_date, guests (on this page), guest_count (on all)
+Invoice, Reminder         invoice_number, invoice_date, due_date, total_amount, balance_due,
+                          currency
+========================  ========================================================================
 """
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,12 +22,12 @@ from tourledger.functions.derived import balance_due, currency
 from tourledger.model.tables import EMAIL_TEMPLATES
 from tourledger.operators.bookings import standing_bookings
 from tourledger.operators.frames import union_all
-from tourledger.operators.lookups import traveler_names
+from tourledger.operators.lookups import lookup, traveler_names
 from tourledger.operators.sequences import over_groups, position
 from tourledger.operators.templates import render
 from tourledger.sources.store import Source, Tables, open_tables
 
-GUESTS_PER_PAGE = 100
+_BOOKING_FACTS = ("service_date", "end_date", "amount", "currency", "commission", "confirmation")
 
 
 def render_email_templates(
@@ -35,40 +36,47 @@ def render_email_templates(
     *,
     templates: DataFrame | None = None,
     today: date = TODAY,
-    reminder_days: int = 7,
+    guests_per_page: int = 100,
 ) -> DataFrame:
     """Fill the newest active template of each type for every occasion; nothing is sent.
 
-    A coming booking gets a reminder if it is near and otherwise a confirmation. A client's stays
-    that begin together at one hotel get a rooming list, an open invoice an invoice mail, and a past
-    room block with commission a commission note. That note is internal and goes to the agent. Other
+    A coming booking gets a confirmation, and a client's stays that begin together at one hotel get
+    a rooming list. An open invoice gets an invoice mail, or a reminder once it is past due. A past
+    booking with commission gets a commission note, which is internal and goes to the agent. Other
     messages go to the traveler concerned or else to the client. ``templates`` default to the stored
     ones.
+
+    A rooming list of more than ``guests_per_page`` guests becomes several messages, numbered by
+    ``page`` out of ``pages``, so that none is unbounded. Every other message is page 1 of 1.
     """
+    if guests_per_page < 1:
+        raise ValueError("a page holds at least one guest")
     tables = open_tables(spark, source)
     templates = tables[EMAIL_TEMPLATES.name] if templates is None else templates
     occasions = union_all(
         [
-            _coming_bookings(tables, today, reminder_days),
-            _rooming_lists(tables, today),
-            _open_invoices(tables),
+            _coming_bookings(tables, today),
+            _rooming_lists(tables, today, guests_per_page),
+            _open_invoices(tables, today),
             _commissions(tables, today),
         ]
-    )
+    ).fillna({"page": 1, "pages": 1})
     clients = tables["client_accounts"].selectExpr(
-        "cid AS client_id", "client_name", "primary_email"
+        "cid AS client_id", "client_name", "primary_contact AS contact", "primary_email"
     )
     client_email = F.when(F.col("template_type") != "Commission", F.col("primary_email"))
     addressed = occasions.join(clients, "client_id", "left").withColumns(
         {
             "recipient": F.coalesce(F.nullif("recipient", F.lit("")), client_email),
-            "facts": F.map_concat("facts", _facts("client_name")),
+            "facts": F.map_concat("facts", _facts("client_name", "contact", "page", "pages")),
         }
     )
     return render(addressed, templates).select(
         "template_type",
         "record_type",
         "record_id",
+        "page",
+        "pages",
         "template_id",
         "recipient",
         F.array_join("cc_recipients", ", ").alias("cc_recipients"),
@@ -92,49 +100,45 @@ def _about(template_type: Column | str, record_type: Column | str, record_id: st
     ]
 
 
-def _coming_bookings(tables: Tables, today: date, reminder_days: int) -> DataFrame:
-    facts = ("service_date", "end_date", "details", "confirmation")
-    day = F.col("service_date")
-    is_near = day <= F.lit(today + timedelta(reminder_days))
-    template_type = F.when(is_near, "Reminder").otherwise("Confirmation")
+def _booking_facts() -> Column:
+    return _facts("booking_type", "traveler_name", *_BOOKING_FACTS)
+
+
+def _coming_bookings(tables: Tables, today: date) -> DataFrame:
+    travelers = traveler_names(tables, F.col("primary_email").alias("recipient"))
+    about = _about("Confirmation", F.col("booking_type"), "booking_id")
     return (
-        standing_bookings(tables, "client_id", "traveler_id", *facts)
-        .where(day >= F.lit(today))
-        .join(
-            traveler_names(tables, F.col("primary_email").alias("recipient")), "traveler_id", "left"
-        )
-        .select(
-            *_about(template_type, F.col("booking_type"), "booking_id"),
-            "recipient",
-            _facts("traveler_name", "booking_type", *facts),
-        )
+        standing_bookings(tables, "client_id", "traveler_id", *_BOOKING_FACTS)
+        .where(F.col("service_date") >= F.lit(today))
+        .join(travelers, "traveler_id", "left")
+        .select(*about, "recipient", _booking_facts())
     )
 
 
-def _rooming_lists(tables: Tables, today: date) -> DataFrame:
-    """A long list is split into pages, each known by its first stay, so that none is unbounded."""
-    party = ["client_id", "hotel_name", "check_in_date"]
-    stays = standing_bookings(
-        tables, *party, "traveler_id", "room_type", "end_date", types=["Hotel"]
+def _rooming_lists(tables: Tables, today: date, guests_per_page: int) -> DataFrame:
+    """All pages of a list are known by its first stay."""
+    party = ["client_id", "hotel_name", "service_date"]
+    stays = standing_bookings(tables, *party, "traveler_id", types=["Hotel"])
+    coming = stays.where(F.col("service_date") >= F.lit(today))
+    lists = coming.groupBy(*party).agg(
+        F.min("booking_id").alias("first_stay"),
+        F.count("*").alias("guest_count"),
+        F.ceil(F.count("*") / guests_per_page).alias("pages"),
     )
-    coming = stays.where(F.col("check_in_date") >= F.lit(today))
-    guest = F.concat_ws(", ", "traveler_name", "room_type", F.concat(F.lit("until "), "end_date"))
-    lines = F.sort_array(F.collect_list(F.struct("booking_id", guest.alias("text"))))
-    return (
+    lines = F.sort_array(F.collect_list(F.struct("booking_id", "traveler_name")))
+    pages = (
         over_groups(coming, party, ["booking_id"], place=position())
         .join(traveler_names(tables), "traveler_id", "left")
-        .groupBy(*party, F.ceil(F.col("place") / GUESTS_PER_PAGE).alias("page"))
-        .agg(
-            F.min("booking_id").alias("first_stay"),
-            F.array_join(lines["text"], "\n").alias("guests"),
-        )
-        .select(
-            *_about("Rooming List", "Hotel", "first_stay"), _facts(*party[1:], "page", "guests")
-        )
+        .groupBy(*party, F.ceil(F.col("place") / guests_per_page).alias("page"))
+        .agg(F.array_join(lines["traveler_name"], "\n", "").alias("guests"))
     )
+    facts = _facts(*party[1:], "guests", "guest_count")
+    about = _about("Rooming List", "Hotel", "first_stay")
+    return lookup(pages, lists, party).select(*about, "page", "pages", facts)
 
 
-def _open_invoices(tables: Tables) -> DataFrame:
+def _open_invoices(tables: Tables, today: date) -> DataFrame:
+    template_type = F.when(F.col("due_date") < F.lit(today), "Reminder").otherwise("Invoice")
     facts = (
         "invoice_number",
         "invoice_date",
@@ -147,16 +151,18 @@ def _open_invoices(tables: Tables) -> DataFrame:
         tables["invoices"]
         .where("status IN ('Sent', 'Overdue')")
         .withColumns({"balance_due": balance_due(), "currency": currency()})
-        .select(*_about("Invoice", "Invoice", "invoice_id"), _facts(*facts))
+        .select(*_about(template_type, "Invoice", "invoice_id"), _facts(*facts))
     )
 
 
 def _commissions(tables: Tables, today: date) -> DataFrame:
-    facts = ("group_name", "hotel_name", "end_date", "commission", "currency")
     agents = tables["app_users"].selectExpr("user_id AS agent_id", "email AS recipient")
+    about = _about("Commission", F.col("booking_type"), "booking_id")
+    is_past = F.coalesce("end_date", "service_date") < F.lit(today)
     return (
-        standing_bookings(tables, "client_id", "agent_id", *facts, types=["Group Hotel"])
-        .where((F.col("end_date") < F.lit(today)) & (F.col("commission") > 0))
+        standing_bookings(tables, "client_id", "traveler_id", "agent_id", *_BOOKING_FACTS)
+        .where(is_past & (F.col("commission") > 0))
+        .join(traveler_names(tables), "traveler_id", "left")
         .join(agents, "agent_id", "left")
-        .select(*_about("Commission", "Group Hotel", "booking_id"), "recipient", _facts(*facts))
+        .select(*about, "recipient", _booking_facts())
     )

@@ -75,7 +75,8 @@ def register_views(
     ``client_bookings(client, first_day, last_day)``.
     """
     tables = open_tables(spark, source)
-    for name, table in ({t.name: t for t in stored_tables(tables)} | _FURTHER_VIEWS).items():
+    present = [*stored_tables(tables), *(t for t in model.SIDE_TABLES if t.name in tables)]
+    for name, table in ({t.name: t for t in present} | _FURTHER_VIEWS).items():
         aliases = (f"{column} AS {alias}" for column, alias in _SECOND_NAMES.get(table, {}).items())
         rows = rows_of(tables, table).selectExpr(*table.columns, *aliases)
         apply_generated(rows, table).createOrReplaceTempView(name)

@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tourledger.model.fields import Table
-from tourledger.model.tables import OPTIONAL_TABLES, STORE_TABLES
+from tourledger.model.tables import OPTIONAL_TABLES, SIDE_TABLES, STORE_TABLES
 from tourledger.operators.constraints import stored_tables
 from tourledger.operators.frames import concurrently, constant_table, union_all
 from tourledger.sources.files import new_folder
@@ -15,9 +15,8 @@ from tourledger.sources.store import Location, Source, Store, open_tables
 def create_store(spark: SparkSession, folder: Location) -> Store:
     """Create the tables that a folder lacks, empty and with their declared columns and types."""
     store = Store(spark, folder)
-    concurrently(
-        spark, [partial(_create, store, table) for table in STORE_TABLES + OPTIONAL_TABLES]
-    )
+    tables = STORE_TABLES + OPTIONAL_TABLES + SIDE_TABLES
+    concurrently(spark, [partial(_create, store, table) for table in tables])
     return store
 
 
