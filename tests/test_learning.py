@@ -107,6 +107,13 @@ def test_bare_rows_are_scored_even_with_next_to_nothing_to_learn_from(spark, sto
     assert scores(estimate_ticket_prices(spark, source)) == pytest.approx([80 if lessons else 1])
 
 
+def test_the_name_matcher_beats_the_nearest_name_on_held_out_reviews(spark, large, output):
+    learn_name_matcher(spark, large, output=output)
+    quality = quality_in(spark, output)
+    assert quality["accuracy"] > quality["nearest_name_accuracy"]
+    assert quality["precision"] > max(quality["nearest_name_precision"], 0.9)
+
+
 def test_the_name_matcher_accepts_the_slips_that_staff_accepted(spark, store_of, output):
     # Made-up names, too far apart to be confused, with made-up typing errors.
     surnames = ["".join("bcdfghjklm"[int(digit)] * 3 for digit in f"{n:03d}") for n in range(150)]

@@ -3,6 +3,7 @@
 Staff settle doubtful names by hand. A *decision* has ``client_id``, ``name_text`` and the chosen
 ``traveler_id``, which is null if the name meant none of the client's travelers. From these a model
 learns how much a typo, a missing middle name or a namesake matters, and takes over the clear cases.
+On held-out decisions it is measured against the plain rule of always taking the nearest name.
 """
 
 import os
@@ -16,6 +17,7 @@ from tourledger.learning.training import fit, publish, score
 from tourledger.operators.fuzzy import near_matches
 from tourledger.operators.lookups import lookup, name_index
 from tourledger.plans.exports.names import free_text_matches
+from tourledger.sources.export_folder import export_records
 from tourledger.sources.files import materialize
 from tourledger.sources.store import Location, Store, StoreSource, Tables, open_store
 
@@ -26,11 +28,17 @@ _FEATURES = [
     "edit_share",
     "has_same_letters",
     "typed_is_cut",
-    "stored_is_cut",
+    "stored_form",
     "has_namesakes",
     "lead",
     "is_best",
+    "word_before",
+    "word_after",
 ]
+# A name is looked for in runs of up to this many words of the text.
+_NAME_WORDS = 3
+# Two edits, and something left out on either side.
+_HIGHEST_COST = 4
 
 
 def learn_name_matcher(
@@ -38,6 +46,7 @@ def learn_name_matcher(
     source: StoreSource,
     *,
     decisions: DataFrame | None = None,
+    exports: Location | None = None,
     output: Location | None = None,
     model: Location | None = None,
     confidence: float = 0.9,
@@ -49,16 +58,16 @@ def learn_name_matcher(
     ``confidence``, undecided if not, and no_candidate if no traveler of the client is named alike.
     """
     store = open_store(spark, source, output)
+    stored = materialize(_stored_forms(store))
     if model:
         learned = PipelineModel.load(os.fspath(model))
     else:
-        learned = _learn(
-            store, store[NAME_DECISIONS] if decisions is None else decisions, confidence
-        )
+        decisions = store[NAME_DECISIONS] if decisions is None else decisions
+        learned = _learn(store, _settled(decisions), stored, confidence)
 
-    matches = free_text_matches(store["export_records"], store)
+    matches = free_text_matches(export_records(spark, store, exports, ["other"]), store)
     doubtful = materialize(matches.where("match_status != 'matched'").drop("traveler_id"))
-    proposals = _best(learned, _candidates(doubtful, store))
+    proposals = _best(learned, _candidates(doubtful, stored))
     is_sure = F.col("match_probability") >= confidence
     outcome = F.when(is_sure, "accepted").when(~is_sure, "undecided").otherwise("no_candidate")
     return (
@@ -68,21 +77,39 @@ def learn_name_matcher(
     )
 
 
-def _learn(store: Store, decisions: DataFrame, confidence: float) -> PipelineModel:
-    """Fit a model to four fifths of the decisions, measure it on the others and save it."""
-    settled = materialize(decisions.groupBy(*_NAME).agg(F.max("traveler_id").alias("chosen_id")))
-    candidates = materialize(_candidates(settled, store))
+def _settled(decisions: DataFrame) -> DataFrame:
+    """Each name's ``chosen_id``: what most of its reviews say, and nobody on a tie with nobody."""
+    votes = decisions.groupBy(*_NAME, "traveler_id").count()
+    strength = F.struct("count", F.isnull("traveler_id"), "traveler_id")
+    chosen = F.max(strength)["traveler_id"].alias("chosen_id")
+    return materialize(votes.groupBy(*_NAME).agg(chosen))
+
+
+def _learn(store: Store, settled: DataFrame, stored: DataFrame, confidence: float) -> PipelineModel:
+    """Fit a model to four fifths of the settled names, measure it on the others and save it."""
+    candidates = materialize(_candidates(settled, stored))
     is_held_out = F.pmod(F.xxhash64(*_NAME), F.lit(5)) == 0
     is_meant = F.expr("traveler_id <=> chosen_id")
     lessons = candidates.join(settled.where(~is_held_out), _NAME).withColumn("is_meant", is_meant)
     model = fit(lessons, _FEATURES, "is_meant")
 
     right = F.when(F.col("match_probability") >= confidence, is_meant.cast("int"))
-    tried = settled.where(is_held_out).join(_best(model, candidates), _NAME, "left")
-    quality = tried.agg(
-        F.count("*").alias("held_out_decisions"),
-        F.avg(right).alias("precision"),
-        F.try_divide(F.sum(right), F.count("chosen_id")).alias("recall"),
+    nearest = F.min_by("traveler_id", F.struct("cost", -F.col("traveler_id"))).alias("nearest_id")
+    nearest_right = F.expr("if(nearest_id IS NULL, NULL, int(nearest_id <=> chosen_id))")
+    likelier = F.when(F.col("match_probability") >= 0.5, F.col("traveler_id"))
+    quality = (
+        settled.where(is_held_out)
+        .join(_best(model, candidates), _NAME, "left")
+        .join(candidates.groupBy(*_NAME).agg(nearest), _NAME, "left")
+        .agg(
+            F.count("*").alias("held_out_decisions"),
+            F.avg(right).alias("precision"),
+            F.try_divide(F.sum(right), F.count("chosen_id")).alias("recall"),
+            F.avg(likelier.eqNullSafe(F.col("chosen_id")).cast("int")).alias("accuracy"),
+            F.avg(nearest_right).alias("nearest_name_precision"),
+            F.try_divide(F.sum(nearest_right), F.count("chosen_id")).alias("nearest_name_recall"),
+            F.avg(F.expr("int(nearest_id <=> chosen_id)")).alias("nearest_name_accuracy"),
+        )
     )
     publish(store, "match_probability", model, quality.first().asDict())
     return model
@@ -96,7 +123,7 @@ def _best(model: PipelineModel, candidates: DataFrame) -> DataFrame:
 
 
 def _spelling(name: Column) -> Column:
-    return F.array_join(name_words(fold(name)), " ")
+    return F.array_join(name_words(F.translate(fold(name), ".()", "   ")), " ")
 
 
 def _letters(text: str) -> Column:
@@ -104,45 +131,75 @@ def _letters(text: str) -> Column:
 
 
 def _typed_forms(names: DataFrame) -> DataFrame:
-    """Each name as typed and, cut to two words, as it may be stored without its middle name."""
-    whole = _spelling(F.col("name_text"))
-    outer_words = F.regexp_replace("whole", " .* ", " ")
-    forms = F.array_distinct(F.array("whole", outer_words, F.substring_index("whole", " ", 2)))
+    """Each name as typed, without its middle words, and as each run of words between remarks."""
+    words = F.col("words")
+
+    def form(typed: Column, before: Column | str = "", after: Column | str = "") -> Column:
+        # A digit stands for any, as in "+1" and "+2".
+        around = (
+            F.regexp_replace(F.concat_ws("", F.lit(word)), r"\d+", "0").alias(name)
+            for name, word in (("word_before", before), ("word_after", after))
+        )
+        return F.struct(typed.alias("typed"), *around)
+
+    def runs(size: int) -> Column:
+        def run(_: Column, at: Column) -> Column:
+            typed = F.array_join(F.slice(words, at + 1, size), " ")
+            return form(typed, F.get(words, at - 1), F.get(words, at + size))
+
+        return F.slice(F.transform(words, run), 1, F.greatest(F.size(words) - size + 1, F.lit(0)))
+
+    whole = F.array(
+        form(F.col("whole")), form(F.regexp_replace("whole", r"^(\S+) \S+ (\S+)$", "$1 $2"))
+    )
+    forms = F.concat(whole, *(runs(size) for size in range(2, _NAME_WORDS + 1)))
     return (
         names.where("client_id IS NOT NULL")
         .select(*_NAME)
         .distinct()
-        .withColumn("whole", whole)
-        .withColumn("typed", F.explode(forms))
-        .selectExpr(*_NAME, "typed", "typed != whole AS typed_is_cut")
+        .withColumn("whole", _spelling(F.col("name_text")))
+        .withColumn("words", F.split("whole", " "))
+        .select(*_NAME, "whole", F.inline(F.array_distinct(forms)))
+        .withColumn("typed_is_cut", F.col("typed") != F.col("whole"))
+        .drop("whole")
     )
 
 
 def _stored_forms(tables: Tables) -> DataFrame:
     """The ways of writing each client's travelers, with the newest traveler of each."""
     first, middle, last = "first_name", "middle_name", "last_name"
-    orders = [(first, middle, last), (last, first, middle), (first, last), (last, first)]
-    forms = F.array_distinct(F.array(*(_spelling(F.concat_ws(" ", *order)) for order in orders)))
+    initial = F.left(first, F.lit(1))
+    orders = {
+        "whole": [(first, middle, last), (last, first, middle)],
+        "no_middle": [(first, last), (last, first)],
+        "initial": [(initial, last), (last, initial)],
+    }
+    forms = (
+        F.struct(
+            F.lit(name).alias("stored_form"), _spelling(F.concat_ws(" ", *order)).alias("stored")
+        )
+        for name, both in orders.items()
+        for order in both
+    )
     written = (
         tables["travelers"]
-        .select("client_id", "traveler_id", forms.alias("forms"))
-        .withColumn("stored", F.explode_outer("forms"))
-        .withColumn("stored_is_cut", F.length("stored") < F.length(F.get("forms", 0)))
+        .select("client_id", "traveler_id", middle, F.inline(F.array_distinct(F.array(*forms))))
+        .where(f"stored_form != 'no_middle' OR trim({middle}) != ''")
     )
-    return name_index(written, ["client_id", "stored", "stored_is_cut"], "traveler_id")
+    return name_index(written, ["client_id", "stored", "stored_form"], "traveler_id")
 
 
-def _candidates(names: DataFrame, tables: Tables) -> DataFrame:
+def _candidates(names: DataFrame, stored: DataFrame) -> DataFrame:
     """Each name with the client's travelers within two edits, and the features of each pair."""
-    typed, stored = materialize(_typed_forms(names)), materialize(_stored_forms(tables))
+    typed = materialize(_typed_forms(names))
     pairs = near_matches(
         typed.select("client_id", "typed").distinct(),
         stored.select("client_id", "stored").distinct(),
     )
-    cost = F.expr("distance + int(typed_is_cut) + int(stored_is_cut)").alias("cost")
-    cuts = ("typed_is_cut", "stored_is_cut")
+    cost = F.expr("distance + int(typed_is_cut) + int(stored_form != 'whole')").alias("cost")
+    cuts = ("typed_is_cut", "stored_form", "word_before", "word_after")
     reading = F.struct(cost, "distance", *cuts, "candidates", "typed", "stored")
-    closest = (
+    closest = materialize(
         pairs.join(typed, ["client_id", "typed"])
         .join(stored, ["client_id", "stored"])
         .groupBy(*_NAME, "traveler_id")
@@ -150,7 +207,7 @@ def _candidates(names: DataFrame, tables: Tables) -> DataFrame:
         .select(*_NAME, "traveler_id", "reading.*")
     )
     # Costs are small whole numbers, so a count per cost says how the rivals of a candidate stand.
-    costs = range(5)
+    costs = range(_HIGHEST_COST + 1)
     field = closest.groupBy(*_NAME).agg(
         F.array(*(F.count_if(F.col("cost") <= each) for each in costs)).alias("within")
     )
@@ -158,6 +215,7 @@ def _candidates(names: DataFrame, tables: Tables) -> DataFrame:
     return lookup(closest, field, _NAME).select(
         *_NAME,
         "traveler_id",
+        "cost",
         F.col("distance").cast("string").alias("edits"),
         (F.col("distance") / (F.length("stored") + 1)).alias("edit_share"),
         (_letters("typed") == _letters("stored")).alias("has_same_letters"),
