@@ -3,7 +3,7 @@
 from tourledger.learning import name_matcher, prices, risks
 from tourledger.plans.audit import activity, history
 from tourledger.plans.exports import inspection, names
-from tourledger.plans.migration import files, loads, migrate, publish, reconcile, tickets
+from tourledger.plans.migration import files, links, loads, migrate, publish, reconcile, tickets
 from tourledger.plans.quality import duplicates, integrity
 from tourledger.plans.reports import (
     access,
@@ -17,7 +17,7 @@ from tourledger.plans.reports import (
     travelers,
 )
 from tourledger.plans.storage import clustering, copies, encryption
-from tourledger.plans.writes import checks, inserts, merges
+from tourledger.plans.writes import billing, checks, inserts, merges, whole_store
 from tourledger.streaming import audit, invoices, stays
 
 JOBS_BY_AREA = {
@@ -37,12 +37,14 @@ JOBS_BY_AREA = {
         loads.load_rental_cars,
         migrate.migrate_all_exports,
         migrate.migrate_then_upcoming_bookings,
+        links.write_back_resolved_links,
         publish.publish_to_sql_database,
         reconcile.reconcile_credits,
         tickets.upsert_air_exports,
     ),
     "exports": (
         inspection.export_folder_cells,
+        inspection.route_export_folder,
         inspection.classify_air_exports,
         inspection.check_export_headers,
         inspection.profile_export_columns,
@@ -67,6 +69,9 @@ JOBS_BY_AREA = {
         merges.apply_invoice_updates,
         merges.merge_hotel_requests,
         merges.audit_snapshot_changes,
+        whole_store.apply_write_requests,
+        whole_store.purge_unblocked_rows,
+        billing.draft_fee_invoices,
     ),
     "quality": (
         duplicates.find_duplicate_bookings,

@@ -11,7 +11,7 @@ from tourledger.operators.bookings import BOOKING_KEY, bookings, standing_bookin
 from tourledger.operators.lookups import lookup, with_user_name
 from tourledger.operators.sequences import over_groups, position, running_sum
 from tourledger.plans.reports.clients import rates_apply_on
-from tourledger.sources.store import Source, open_tables
+from tourledger.sources.store import Source, Tables, open_tables
 
 # The line of a client's rate card that prices each booking type. Flights carry their own fee.
 _FEE_COLUMNS = {
@@ -90,7 +90,17 @@ def unbilled_service_fees(spark: SparkSession, source: Source, *, today: date =
 
     A booking is unpriced if it has no fee, or its client's rate card was not in force on its day.
     """
-    tables = open_tables(spark, source)
+    unbilled, fee = unbilled_bookings(open_tables(spark, source), today), F.col("fee")
+    return unbilled.groupBy("client_id", "booking_type").agg(
+        F.count("*").alias("bookings"),
+        F.count_if(fee.isNull()).alias("unpriced_bookings"),
+        total(fee).alias("fee_total"),
+        F.min("service_date").alias("oldest_service_date"),
+    )
+
+
+def unbilled_bookings(tables: Tables, today: date) -> DataFrame:
+    """The past, standing bookings without an invoice, each with its service ``fee``, if any."""
     columns = ("client_id", "service_date", "invoice_id", "ticket_fee")
     unbilled = standing_bookings(tables, *columns, types=["Air", *_FEE_COLUMNS]).where(
         F.isnull("invoice_id") & (F.col("service_date") < F.lit(today))
@@ -102,16 +112,7 @@ def unbilled_service_fees(spark: SparkSession, source: Source, *, today: date =
     listed = F.coalesce(*(F.when(kind == name, F.col(fee)) for name, fee in _FEE_COLUMNS.items()))
     has_rates = rates_apply_on(F.col("service_date"))
     fee = F.when(kind == "Air", F.col("ticket_fee")).when(has_rates, listed)
-    return (
-        lookup(unbilled, rate_cards, ["client_id"])
-        .groupBy("client_id", "booking_type")
-        .agg(
-            F.count("*").alias("bookings"),
-            F.count_if(fee.isNull()).alias("unpriced_bookings"),
-            total(fee).alias("fee_total"),
-            F.min("service_date").alias("oldest_service_date"),
-        )
-    )
+    return lookup(unbilled, rate_cards, ["client_id"]).withColumn("fee", fee)
 
 
 def client_statements(spark: SparkSession, source: Source) -> DataFrame:
