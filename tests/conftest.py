@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import write_store
+from tests.support import rows, write_store
 from tourledger import Store, build_session
 
 
@@ -37,6 +37,12 @@ def store_of(tmp_path):
     return lambda **tables: write_store(tmp_path / f"store{next(numbers)}", **tables)
 
 
+@pytest.fixture
+def run(spark, store_of):
+    """A function that runs a job on a store of the given rows and returns some or all columns."""
+    return lambda job, *columns, **tables: rows(job(spark, store_of(**tables)), *columns)
+
+
 @pytest.fixture
 def output(tmp_path):
     """A folder for a job to write to."""
