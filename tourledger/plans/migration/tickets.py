@@ -72,7 +72,7 @@ def upsert_air_exports(
 
 
 def _latest_per_ticket(staged: DataFrame) -> DataFrame:
-    record = F.struct("source_id", "file_name", "outcome", *_CORRECTED)
+    record = F.struct("source_id", "file_name", "content", "outcome", *_CORRECTED)
     latest = F.max_by(record, F.struct("exported_at", "source_id")).alias("latest")
     accepted = staged.where(F.col("outcome") == ACCEPTED)
     return accepted.groupBy("ticket_number").agg(latest).select("ticket_number", "latest.*")

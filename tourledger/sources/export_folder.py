@@ -140,7 +140,8 @@ def write_export_folder(records: DataFrame, folder: Location) -> None:
 
     originals = records.select("file_name", "export_kind").distinct()
     manifest = originals.select(file, "*").toDF("file", "original_name", "original_kind")
-    manifest.write.json(f"{os.fspath(folder)}/{_MANIFEST}")
+    writer = manifest.write.option("mapreduce.output.basename", "names")
+    writer.json(f"{os.fspath(folder)}/{_MANIFEST}")
 
 
 def _from_path(pattern: str) -> Column:
