@@ -76,6 +76,7 @@ def test_the_template_finds_an_article_that_no_name_marks(spark):
     pages, expected = [], []
     for number in range(12):
         blocks = [prose(number * 10 + at, 3 if number == 5 else 40) for at in range(2 + number % 3)]
+        blocks.append("Every article ends like this.")
         offer = f"<table><tr><td>{prose(-number, 6)}</td></tr></table>" * (number % 2)
         remarks = "".join(
             f"<div><h4>u{at}</h4><p>{prose(at - 99, 9)}</div>" for at in range(number)
@@ -83,7 +84,7 @@ def test_the_template_finds_an_article_that_no_name_marks(spark):
         page = (
             f"<div><ul><li><a href=/>Top</a><li><a href=/{number}>{prose(number, 2)}</a></ul></div>"
             f"<div class=k1><p>{prose(1000, 400)}</div>{offer}"
-            f"<div class=q><h2>{blocks[0]}</h2><p>{'<p>'.join(blocks[1:])}<p>Tell a friend!</div>"
+            f"<div class=q><h2>{blocks[0]}</h2><p>{'<p>'.join(blocks[1:])}<p id=t>Pass it on</div>"
             f"<div class=z>{remarks}</div><div>All rights reserved</div>"
         )
         pages.append((number, f"https://Site.example/{number}", page))

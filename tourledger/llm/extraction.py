@@ -28,7 +28,7 @@ from tourledger.llm.wrappers import GROUP, TEXT, Term, Value, infer_wrapper
 # Only hosts with more than one page in this many are dealt out, which bounds their list.
 _MOST_LARGE_HOSTS = 100_000
 _GROUP_CHARACTERS = 8_000_000
-# A text is part of the template once all of at least this many pages have it in the same slot.
+# A slot is part of the template once all of at least this many pages fill it alike.
 _TEMPLATE_PAGES = 5
 
 # Elements, and words in a class, id or role, that mark what surrounds an article.
@@ -74,9 +74,8 @@ def _per_group(
     lanes = F.coalesce(F.ceil(F.col("count") / group_pages), F.lit(1))
     draw = F.xxhash64("page_id", "url", "html")
     dealt = hosted.join(F.broadcast(large), "host", "left").withColumn("lane", F.pmod(draw, lanes))
-    grouped = dealt.drop("count").repartition("host", "lane").sortWithinPartitions(
-        "host", "lane", draw
-    )
+    lane = ["host", "lane"]
+    grouped = dealt.drop("count").repartition(*lane).sortWithinPartitions(*lane, draw)
     return grouped.mapInArrow(partial(_wrap, result, to_arrow_schema(schema), group_pages), schema)
 
 
@@ -118,7 +117,7 @@ class _Region:
     characters: int
     linked: int
     prose: float
-    template: frozenset[str] = frozenset()
+    is_template: bool = False
 
     @property
     def appeal(self) -> float:
@@ -148,7 +147,6 @@ def _measured(term: Term) -> _Region:
         return _combined(term, [_measured(child) for child in term.children])
     pages = {value.page for value in term.values}
     spread = Counter(text for text, _ in {(value.text, value.page) for value in term.values})
-    everywhere = max(len(pages), _TEMPLATE_PAGES)
     return _Region(
         term,
         parts=[],
@@ -157,7 +155,7 @@ def _measured(term: Term) -> _Region:
         characters=sum(len(value.text) for value in term.values),
         linked=sum(value.linked for value in term.values),
         prose=sum((len(v.text) - v.linked) / spread[v.text] ** 2 for v in term.values),
-        template=frozenset(text for text, count in spread.items() if count >= everywhere),
+        is_template=min(spread.values()) >= max(len(pages), _TEMPLATE_PAGES),
     )
 
 
@@ -222,7 +220,7 @@ def _blocks(
 ) -> Iterator[tuple[Value, bool]]:
     """Each text below a region, and whether it is template. Undeclared articles lose link lists."""
     for value in region.term.values:
-        yield value, value.text in region.template and not is_heading
+        yield value, region.is_template and not is_heading
     is_block = region.term.tag in ("p", "li", *_HEADINGS)
     for part in region.parts:
         is_menu = part.term.tag not in ("p", *_HEADINGS) and part.linked > 0.7 * part.characters
