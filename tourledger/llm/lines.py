@@ -24,6 +24,8 @@ from tourledger.operators.lookups import lookup
 # A stretch is cut into this many parts at a time, until it has no more than this many characters.
 _PARTS = 8
 _SHORT_STRETCH = 32
+# Wanted documents are announced as hash buckets, of which there are this many at most.
+_DOCUMENT_BUCKETS = 1 << 22
 
 
 def deduplicate_lines(docs: DataFrame, max_edits: int = 1, report: str | None = None) -> DataFrame:
@@ -53,22 +55,25 @@ def deduplicate_lines(docs: DataFrame, max_edits: int = 1, report: str | None =
 def repeated_lines(docs: DataFrame, max_edits: int = 1) -> DataFrame:
     """The ``place`` of every line that has an earlier one within ``max_edits`` edits."""
     halves = F.transform(_cuts(F.col("line"), F.lit(0), 2), lambda cut: cut["context"])
-    occurrences = checkpoint(_lines(docs).select("place", *_digest(), halves.alias("halves")))
+    if_short = F.when(F.octet_length("line") <= _SHORT_STRETCH, F.col("line")).alias("line")
+    occurrences = _lines(docs).select("place", *_digest(), halves.alias("halves"), if_short)
+    occurrences = checkpoint(occurrences)
     digest = ["digest_high", "digest_low"]
     firsts = occurrences.groupBy(*digest).agg(
         F.min("place").alias("first"), F.count("*").alias("copies")
     )
     marked = lookup(occurrences, checkpoint(firsts.where("copies > 1")), digest)
     marked = checkpoint(
-        marked.selectExpr("place", "halves", "coalesce(place > first, false) AS is_copy")
+        marked.selectExpr("place", "halves", "line", "coalesce(place > first, false) AS is_copy")
     )
     copies = marked.where("is_copy").select("place")
     if not max_edits:
         return copies
 
     originals = marked.where("NOT is_copy")
-    suspects = _sharing_a_half(originals) if max_edits == 1 else originals
-    lines = checkpoint(_lines_at(docs, suspects))
+    suspects = checkpoint(_sharing_a_half(originals)) if max_edits == 1 else originals
+    at_hand = suspects.where("line IS NOT NULL").select("place", "line")
+    lines = checkpoint(_lines_at(docs, suspects.where("line IS NULL")).union(at_hand).distinct())
     stretches = lines.selectExpr("place", "0L AS context", "line AS stretch")
     if max_edits == 1:
         stretches = _narrowed(stretches)
@@ -105,12 +110,17 @@ def _per_document(places: DataFrame) -> DataFrame:
 
 
 def _lines_at(docs: DataFrame, places: DataFrame) -> DataFrame:
+    """The lines at some places. Documents in a bucket without any are dropped before the join."""
+    numbers = checkpoint(_per_document(places))
+    bucket = F.pmod("version", F.lit(_DOCUMENT_BUCKETS))
+    buckets = F.broadcast(numbers.select(bucket.alias("bucket")).distinct())
     keyed = docs.select(*named(document_key()), "text")
-    wanted = lookup(keyed, checkpoint(_per_document(places)), ["doc_id", "version"], "inner")
+    likely = keyed.join(buckets, bucket == F.col("bucket"), "left_semi")
+    wanted = lookup(likely, numbers, ["doc_id", "version"], "inner")
     numbered = wanted.withColumn("lines", _split()).withColumn(
         "line_number", F.explode("line_numbers")
     )
-    return numbered.select(_place(), F.get("lines", "line_number").alias("line")).distinct()
+    return numbered.select(_place(), F.get("lines", "line_number").alias("line"))
 
 
 def _without(removed: Column) -> Column:
@@ -159,8 +169,8 @@ def _in_shared_context(rows: DataFrame) -> DataFrame:
 
 def _sharing_a_half(originals: DataFrame) -> DataFrame:
     """The lines with a half in common with another. Only their texts have to be fetched."""
-    halves = originals.select("place", F.explode(F.array_distinct("halves")).alias("context"))
-    return _in_shared_context(halves)
+    halves = originals.withColumn("context", F.explode(F.array_distinct("halves")))
+    return _in_shared_context(halves).select("place", "line")
 
 
 def _narrowed(stretches: DataFrame) -> DataFrame:
@@ -187,7 +197,10 @@ def _variants(stretches: DataFrame, max_edits: int) -> DataFrame:
         # The position behind the end deletes nothing.
         rows = rows.withColumn("gap", F.explode(F.sequence("gap", F.length("stretch") + 1)))
         rows = rows.withColumns(
-            {"stretch": F.overlay("stretch", F.lit(""), "gap", 1), "gaps": F.xxhash64("gaps", "gap")}
+            {
+                "stretch": F.overlay("stretch", F.lit(""), "gap", 1),
+                "gaps": F.xxhash64("gaps", "gap"),
+            }
         )
     return rows.select("place", F.xxhash64("context", "stretch").alias("variant"), "gaps")
 
