@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tourledger.clock import NOW
-from tourledger.model.fields import Table
+from tourledger.model.fields import Kind, Table
 from tourledger.model.tables import CLIENTS, REQUEST_TABLES, TRAVELERS, USERS, WRITE_REQUESTS
 from tourledger.operators.changes import with_new_keys
 from tourledger.operators.constraints import (
@@ -47,7 +47,8 @@ def apply_write_requests(
     duplicate (an email or invoice number that is another row's), restricted (a delete of a row that
     something refers to), ignored (its row is in the wrong state at its moment) or applied. For an
     applied request, ``row_id`` is its row and ``row_kept`` says whether that exists at the end. All
-    others go to ``quarantined_requests``. A later run handles only what has arrived since.
+    others go to ``quarantined_requests``. A later run handles only what has arrived since. A list
+    of ids that cannot be read is stored as null; ``check_json_values`` finds those beforehand.
     """
     store = open_store(spark, source, output)
     written = [table.name for table in REQUEST_TABLES]
@@ -105,7 +106,7 @@ def _apply_all(store: Store, now: datetime, requests: DataFrame, label: str) ->
         WriteBatch(store, table, requests_for(requests, [table], *CHANGE_KINDS), label)
         for table in REQUEST_TABLES
     ]
-    screened = concurrently(store.spark, [batch.screen for batch in batches])
+    screened = concurrently(store.spark, [partial(_screened, batch) for batch in batches])
     by_table = {table.name: rows for table, rows in zip(REQUEST_TABLES, screened, strict=True)}
     restricted = materialize(_restricted_deletes(store.without(label), by_table))
     merges = [
@@ -123,6 +124,13 @@ def _apply_all(store: Store, now: datetime, requests: DataFrame, label: str) ->
     )
 
 
+def _screened(batch: WriteBatch) -> DataFrame:
+    """A list of ids is under no column rule, so one that cannot be read refuses no request."""
+    lists = [field.name for field in batch.table.fields if field.kind is Kind.ID_LIST]
+    counting = F.filter("reasons", lambda reason: ~reason["column_name"].isin(lists))
+    return batch.screen().withColumn("reasons", counting)
+
+
 def _with_outcome(refused: DataFrame) -> DataFrame:
     rules = F.col("reasons.rule")
     unique = [field.name for table in REQUEST_TABLES for field in table.unique_fields]
