@@ -176,10 +176,8 @@ def _descend(weights: np.ndarray, slope: np.ndarray, curvature: np.ndarray, pena
             pull = weights[index] * row[index] + slope[index]
             if index:
                 pull -= max(-penalty, min(penalty, pull))
-            change = max(
-                start[index] - 1, min(start[index] + 1, pull / row[index])
-            ) - weights[index]
-            if change:
+            moved = max(start[index] - 1, min(start[index] + 1, pull / row[index]))
+            if change := moved - weights[index]:
                 weights[index] += change
                 slope -= change * row
                 largest = max(largest, abs(change))

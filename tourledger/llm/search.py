@@ -10,7 +10,6 @@ one shard for one batch, and the lists of all shards are merged.
 """
 
 import math
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -64,8 +63,9 @@ def top_k(
     stored = candidates.withColumn("shard", dealt(block, shards))
     asked = asked.withColumn("shard", each(shards)).groupBy("shard", "batch")
     stored = stored.withColumn("batch", each(batches)).groupBy("shard", "batch")
-    search = partial(_search_shard, k=k, block_rows=block_rows)
-    found = asked.cogroup(stored).applyInArrow(lambda batch, shard: search(batch, shard), _RESULT)
+    found = asked.cogroup(stored).applyInArrow(
+        lambda batch, shard: _search_shard(batch, shard, k, block_rows), _RESULT
+    )
 
     best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = found.select(
@@ -84,7 +84,7 @@ class BlockIndex:
     """A shard's rows in blocks by rising id: a forward index each, and the range of each term."""
 
     def __init__(self, weights: np.ndarray, block_rows: int):
-        self.rows, terms = weights.shape
+        self.rows = len(weights)
         blocks = math.ceil(self.rows / block_rows)
         # The last block is filled up with its last row, which leaves its bounds as they are.
         self.positions = np.arange(blocks * block_rows).reshape(blocks, block_rows)
@@ -129,9 +129,8 @@ def _as_long(scores: np.ndarray) -> np.ndarray:
 def _weights(rows: pa.Table) -> np.ndarray:
     lengths = pc.list_value_length(rows["vector"]).to_numpy()
     weights = np.zeros((len(lengths), lengths.max()), np.int64)
-    weights[
-        np.arange(lengths.max()) < lengths[:, None]
-    ] = pc.list_flatten(rows["vector"]).to_numpy()
+    given = np.arange(lengths.max()) < lengths[:, None]
+    weights[given] = pc.list_flatten(rows["vector"]).to_numpy()
     return weights
 
 

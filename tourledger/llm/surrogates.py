@@ -81,9 +81,7 @@ def assign_surrogates(mentions: DataFrame, key: bytes | None = None) -> DataFram
             F.min(F.struct("value", "kind")).alias("winner")
         )
         # A null value stands for a surrogate that is not to be had, and sorts first.
-        won = contests.select(
-            "winner.kind", "winner.value", "surrogate"
-        ).where("value != surrogate")
+        won = contests.select("winner.*", "surrogate").where("value != surrogate")
         settled.append(checkpoint(won))
         if settled[-1].count() == drawn.count():
             return union_all(settled)

@@ -138,7 +138,7 @@ def _align(known: deque[Term], fresh: deque[Term]) -> list[Term]:
 
 
 def _group_like(terms: deque[Term], other: Term) -> None:
-    """Bracket the first terms if they are one round of the group that the other side expects."""
+    """Bracket the first terms if they are one instance of the group that the other side has."""
     if other.tag == GROUP != terms[0].tag and _all_alike(other.children, terms):
         terms.appendleft(Term(GROUP, children=_take(terms, len(other.children))))
 
