@@ -135,8 +135,8 @@ def run_sql(folder, sql):
     """The result of DuckDB SQL over the tables of a folder, as an Arrow table."""
     with duckdb.connect() as connection:
         connection.execute("SET timezone = 'UTC'")
-        for name in INPUT_TABLES:
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{folder}/{name}.parquet'")
+        for path in Path(folder).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{path}'")
         return connection.sql(sql).to_arrow_table()
 
 

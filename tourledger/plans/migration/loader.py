@@ -134,10 +134,8 @@ def quarantine(store: Store, staged: DataFrame, delivery: Delivery) -> None:
     """Add the rejected records to the quarantine, unless an earlier load has put them there."""
     rejected = rejected_records(staged)
     if store.last_label(QUARANTINE, label_prefix(delivery.layout)):
-        known = with_origin(store[QUARANTINE])
-        rejected = missing_from(
-            with_origin(rejected), known, [*ORIGIN, "export_kind"]
-        ).drop(*ORIGIN)
+        known, same = with_origin(store[QUARANTINE]), [*ORIGIN, "export_kind"]
+        rejected = missing_from(with_origin(rejected), known, same).drop(*ORIGIN)
     store.append(QUARANTINE, rejected, delivery.label)
 
 

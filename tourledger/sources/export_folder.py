@@ -46,9 +46,10 @@ class RoutedFolder(os.PathLike):
 
 
 def export_records(
-    spark: SparkSession, tables: Tables, exports: Location | None, kinds: Collection[
-        str
-    ] | None = None
+    spark: SparkSession,
+    tables: Tables,
+    exports: Location | None,
+    kinds: Collection[str] | None = None,
 ) -> DataFrame:
     """The records of the CSV folder ``exports`` or, without one, the source's own table.
 
