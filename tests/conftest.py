@@ -2,6 +2,7 @@
 
 import itertools
 import os
+import threading
 from pathlib import Path
 
 import pytest
@@ -83,3 +84,22 @@ def fail_once(monkeypatch):
         monkeypatch.setattr(Store, "_write", failing)
 
     return arm
+
+
+@pytest.fixture
+def losing_shuffles(spark):
+    """Make Spark forget all shuffle output up to twenty times, so that stages have to run again."""
+    environment = spark._jsc.sc().env()
+    host = environment.blockManager().blockManagerId().host()
+    finished = threading.Event()
+
+    def lose():
+        for _ in range(20):
+            if not finished.wait(0.4):
+                environment.mapOutputTracker().removeOutputsOnHost(host)
+
+    thread = threading.Thread(target=lose)
+    thread.start()
+    yield
+    finished.set()
+    thread.join()

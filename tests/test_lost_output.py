@@ -1,7 +1,5 @@
 """Jobs give the same rows when shuffle output is lost under them, as it is with an executor."""
 
-import threading
-
 import pytest
 
 from tests.support import assert_matches_sql
@@ -10,25 +8,6 @@ from tourledger.operators.sequences import HOT_GROUP_ROWS
 from tourledger.sqltext import load_sql
 
 
-@pytest.fixture
-def losing_shuffles(spark):
-    """Make Spark forget all shuffle output up to twenty times, so that stages have to run again."""
-    environment = spark._jsc.sc().env()
-    host = environment.blockManager().blockManagerId().host()
-    finished = threading.Event()
-
-    def lose():
-        for _ in range(20):
-            if not finished.wait(0.4):
-                environment.mapOutputTracker().removeOutputsOnHost(host)
-
-    thread = threading.Thread(target=lose)
-    thread.start()
-    yield
-    finished.set()
-    thread.join()
-
-
 @pytest.mark.parametrize(
     "name", ["assign_keys", "client_statements", "load_users", "traveler_identity_clusters"]
 )
