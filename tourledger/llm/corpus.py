@@ -93,10 +93,24 @@ def only_documents(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def bounded_sample(rows: DataFrame, limit: int) -> DataFrame:
-    """At most ``limit`` rows, chosen by a hash of their content and so the same on every run."""
+    """At most ``limit`` rows, chosen by a hash of their content and so the same on every run.
+
+    The rows are thinned out first, or the task that picks would get ``limit`` from each partition.
+    """
+    share = 2 * limit / max(rows.count(), 1)
+    return trimmed(rows.where(uniform(F.lit("sample"), *rows.columns) < share), limit)
+
+
+def trimmed(rows: DataFrame, limit: int) -> DataFrame:
+    """Like ``bounded_sample``, for rows that are already known not to be many more."""
     return rows.orderBy(F.xxhash64(*rows.columns)).limit(limit)
 
 
+def uniform(*seeds: Column | str) -> Column:
+    """A number from 0 up to 1 that depends on the seeds alone."""
+    return F.shiftrightunsigned(F.xxhash64(*seeds), 11) / float(1 << 53)
+
+
 def per_row(function: Callable, returns: str) -> Callable[..., Column]:
     """A column function that streams Arrow batches, holding one row at a time as Python values."""
     data_type = DataType.fromDDL(returns)

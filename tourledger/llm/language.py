@@ -17,7 +17,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tourledger.llm.corpus import bounded_sample, checkpoint, code_points, per_row, whole_text
+from tourledger.llm.corpus import checkpoint, code_points, per_row, trimmed, uniform, whole_text
 from tourledger.operators.lookups import lookup
 
 UNDETERMINED = "und"
@@ -163,14 +163,13 @@ def _training_passages(docs: DataFrame, max_passages: int) -> DataFrame:
     labelled = docs.where(F.col("lang") != UNDETERMINED).select("lang", whole_text().alias("text"))
     sizes = checkpoint(labelled.groupBy("lang").agg(F.count("*").alias("documents")))
     quota = max_passages / max(sizes.count(), 1)
-    draw = F.shiftrightunsigned(F.xxhash64("text"), 11) / float(1 << 53)
-    chosen = lookup(labelled, sizes, ["lang"]).where(draw * F.col("documents") < quota)
+    chosen = lookup(labelled, sizes, ["lang"]).where(uniform("text") * F.col("documents") < quota)
     passages = chosen.select(
         "lang",
         (F.pmod(F.hash("text"), _CALIBRATION_FOLDS) == 0).alias("kept_back"),
         per_row(_passages, "array<string>")("text").alias("passages"),
     ).select("lang", "kept_back", F.explode("passages").alias("passage"))
-    return bounded_sample(passages.distinct(), max_passages)
+    return trimmed(passages.distinct(), max_passages)
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:

@@ -12,7 +12,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tourledger.llm.corpus import attach, checkpoint, unused_name
+from tourledger.llm.corpus import attach, checkpoint, uniform, unused_name
 from tourledger.operators.sequences import over_large_groups, position
 
 # Adds a ``weight`` to a table that has one row per ``source``.
@@ -89,7 +89,7 @@ def _words_per_weight(sources: DataFrame, limit: Column, budget: float) -> float
 
 def draw_copies(rate: Column, seed: int = 0) -> Column:
     """How often a document is emitted. Rows that share an id share the draw; null is one id."""
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 11) / float(1 << 53)
+    draw = uniform(F.lit(seed), "doc_id")
     return (F.floor(rate) + (draw < rate - F.floor(rate)).cast("int")).cast("int")
 
 

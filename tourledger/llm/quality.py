@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tourledger.llm.corpus import bounded_sample, code_points, per_row, whole_text
+from tourledger.llm.corpus import bounded_sample, code_points, per_row, trimmed, whole_text
 from tourledger.llm.rules import RuleEnsemble, fit_rule_ensemble
 
 _SENTENCE_ENDS = tuple(".!?…。！？")
@@ -105,7 +105,7 @@ def fit_quality_model(
     chosen = bounded_sample(usable.join(docs.select("doc_id"), "doc_id", "left_semi"), max_examples)
     labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     examples = labelled.select("doc_id", "quality", _statistics().alias("statistics")).distinct()
-    sample = bounded_sample(examples, max_examples).select("quality", "statistics.*").collect()
+    sample = trimmed(examples, max_examples).select("quality", "statistics.*").collect()
     table = np.array(sample, float).reshape(-1, len(TextStatistics._fields) + 1)
     return fit_rule_ensemble(table[:, 1:], table[:, 0], TextStatistics._fields)
 
