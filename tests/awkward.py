@@ -105,6 +105,7 @@ def _stored_row(dice, table):
     return {
         field.name: makers[field.kind]() if field.kind in makers else _text(dice, field)
         for field in table.fields[1:]
+        if not field.extra
         if field.required or dice.random() < (0.15 if "ff" in field.name[:2] else 0.7)
     }
 

@@ -56,7 +56,8 @@ def write_table(path, name, rows):
     fillers = {field.name: _FILLERS[field.kind] for field in table.fields if field.required}
     complete = [{**fillers, table.key: number, **row} for number, row in enumerate(rows, 1)]
     assert all(set(row) <= set(table.columns) for row in complete)
-    schema = pa.schema((field.name, _ARROW_TYPES[field.sql_type]) for field in table.fields)
+    fields = [f for f in table.fields if not f.extra or any(f.name in row for row in complete)]
+    schema = pa.schema((field.name, _ARROW_TYPES[field.sql_type]) for field in fields)
     Path(path).parent.mkdir(parents=True, exist_ok=True)
     pq.write_table(pa.Table.from_pylist(complete, schema), path)
 

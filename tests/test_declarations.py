@@ -117,6 +117,10 @@ DECLARED = {
         "greeter_type[Meet & Greet,Fast Track,Lounge Access,VIP Service,"
         "Customs Assistance]=Meet & Greet;airport_code(10);invoice_reference(100);"
         "service_type[Disney,Cruise,Tours,Entertainment,Transportation,Other]=Other;"
+        "{rooming_list_link,cca_pdf,contract_pdf,hotel_roominglist_pdf,final_invoice}(500);"
+        "hotel_{sales,coordinator}_contact_{name,email}(255);"
+        "hotel_{sales,coordinator}_contact_phone(20);{commissionable,base,gross}_rate money;"
+        "loyalty_program(100);flight_info(255);greeter_details;invoice_total money;"
         "{service_name,vendor,service_location}(255);description;client_id->client_accounts!;"
         "{agent_id,booked_by,inputted_by}->app_users;invoice_id bigint;remarks;"
         "{created,updated}_at timestamp=now;"

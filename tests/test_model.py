@@ -19,7 +19,7 @@ from tourledger.operators.staging import loaded_fields
 
 @pytest.mark.parametrize("name", INPUT_TABLES)
 def test_declared_schema_is_that_of_the_stored_table(spark, sample, name):
-    declared = [(field.name, field.sql_type) for field in TABLES[name].fields]
+    declared = [(field.name, field.sql_type) for field in TABLES[name].fields if not field.extra]
     assert spark.read.parquet(f"{sample}/{name}.parquet").dtypes == declared
 
 

@@ -47,7 +47,8 @@ class Field:
 
     ``values`` is its value list, ``default`` the text it takes when omitted, ``parent`` the table
     whose key it must match. ``unique`` ignores case and accents. A ``secret`` column is encrypted
-    at rest, and one that ``tracks_updates`` moves whenever its row changes.
+    at rest, and one that ``tracks_updates`` moves whenever its row changes. An ``extra`` column may
+    be absent from a store's files, and is then null.
     """
 
     name: str
@@ -60,6 +61,7 @@ class Field:
     unique: bool = False
     secret: bool = False
     tracks_updates: bool = False
+    extra: bool = False
 
     @property
     def sql_type(self) -> str:
@@ -114,6 +116,10 @@ class Table:
     def foreign_keys(self) -> list[Field]:
         return [field for field in self.fields if field.parent]
 
+    @property
+    def extras(self) -> list[Field]:
+        return [field for field in self.fields if field.extra]
+
     @property
     def unique_fields(self) -> list[Field]:
         return [field for field in self.fields if field.unique]

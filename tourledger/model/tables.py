@@ -455,6 +455,35 @@ _SERVICE_DETAILS = {
     ),
 }
 
+
+def _extras(*fields: Field) -> tuple[Field, ...]:
+    return tuple(replace(field, extra=True) for field in fields)
+
+
+_SERVICE_EXTRAS = {
+    "Group Hotel": _extras(
+        text("rooming_list_link", 500),
+        money("commissionable_rate"),
+        *(
+            text(f"hotel_{desk}_contact_{detail}", length)
+            for desk in ("sales", "coordinator")
+            for detail, length in (("name", 255), ("email", 255), ("phone", 20))
+        ),
+        text("cca_pdf", 500),
+        text("contract_pdf", 500),
+        text("hotel_roominglist_pdf", 500),
+        text("final_invoice", 500),
+    ),
+    "Rental Car": _extras(
+        text("loyalty_program", 100),
+        money("base_rate"),
+        money("gross_rate"),
+        text("final_invoice", 500),
+    ),
+    "Greeter": _extras(text("flight_info", 255), text("greeter_details"), money("invoice_total")),
+    "Other": _extras(text("final_invoice", 500)),
+}
+
 # As stored, with the columns of all four types. Defaults belong to the types, not to this table.
 SERVICES = Table(
     "service_bookings",
@@ -462,6 +491,7 @@ SERVICES = Table(
         *_SERVICE_COMMON,
         *(replace(field, default=None) for own in _SERVICE_DETAILS.values() for field in own),
         *_BOOKING_ADMIN,
+        *dict.fromkeys(field for own in _SERVICE_EXTRAS.values() for field in own),
     ),
 )
 
@@ -470,6 +500,7 @@ def _service(booking_type: str, *required: str) -> Table:
     booking_id, kind, *common = _SERVICE_COMMON
     kind = replace(kind, values=(booking_type,), default=booking_type)
     fields = (booking_id, kind, *common, *_SERVICE_DETAILS[booking_type], *_BOOKING_ADMIN)
+    fields += _SERVICE_EXTRAS[booking_type]
     return Table(SERVICES.name, fields, booking_type).requiring(*required)
 
 

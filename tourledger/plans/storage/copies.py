@@ -3,13 +3,14 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tourledger.model.fields import Table
 from tourledger.model.tables import OPTIONAL_TABLES, SIDE_TABLES, STORE_TABLES
 from tourledger.operators.constraints import stored_tables
 from tourledger.operators.frames import concurrently, constant_table, union_all
 from tourledger.sources.files import new_folder
-from tourledger.sources.store import Location, Source, Store, open_tables
+from tourledger.sources.store import Location, Source, Store, open_tables, rows_of
 
 
 def create_store(spark: SparkSession, folder: Location) -> Store:
@@ -36,14 +37,17 @@ def copy_store(spark: SparkSession, source: Source, *, output: Location | None =
 
     def copied(table: Table) -> DataFrame:
         _create(copy, table)
-        copy.append(table.name, tables[table.name].selectExpr(*table.columns), "copy")
+        copy.append(table.name, rows_of(tables, table).selectExpr(*table.columns), "copy")
         return column_profile(copy[table.name], table)
 
     return union_all(concurrently(spark, [partial(copied, t) for t in stored_tables(tables)]))
 
 
 def column_profile(rows: DataFrame, table: Table) -> DataFrame:
-    """For each column of a table: the number of rows and nulls, and the range of the key."""
+    """For each column of a table: the number of rows and nulls, and the range of the key.
+
+    An extra column is listed only if some row fills it.
+    """
     filled = ", ".join(f"'{name}', count({name})" for name in table.columns)
     totals = rows.selectExpr(
         f"map({filled}) AS filled",
@@ -51,7 +55,9 @@ def column_profile(rows: DataFrame, table: Table) -> DataFrame:
         f"min({table.key}) AS min_key",
         f"max({table.key}) AS max_key",
     )
-    return totals.selectExpr("*", "explode(filled) AS (column_name, non_null)").selectExpr(
+    columns = totals.selectExpr("*", "explode(filled) AS (column_name, non_null)")
+    is_extra = F.col("column_name").isin([field.name for field in table.extras])
+    return columns.where(~is_extra | (F.col("non_null") > 0)).selectExpr(
         f"'{table.name}' AS table_name",
         "column_name",
         "row_count",

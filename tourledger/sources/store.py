@@ -281,8 +281,10 @@ def open_store(spark: SparkSession, source: StoreSource, output: Location | None
 
 
 def rows_of(tables: Tables, table: Table) -> DataFrame:
-    """The stored rows that a table definition covers."""
+    """The stored rows that a table definition covers, with nulls for extra columns they lack."""
     rows = tables[table.name]
+    if absent := [field for field in table.extras if field.name not in rows.columns]:
+        rows = rows.withColumns({field.name: F.lit(None).cast(field.sql_type) for field in absent})
     return rows.where(F.col("booking_type") == table.booking_type) if table.booking_type else rows
 
 
