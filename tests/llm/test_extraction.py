@@ -139,3 +139,19 @@ def test_odd_rows_copies_and_a_host_in_many_groups(spark):
         *((n, str(n)) for n in range(10, 70)),
     ]
     assert not records(extract_main_text(pages_of(spark, [])))
+
+
+def test_a_block_that_only_copies_of_one_article_share_is_not_template(spark):
+    pages, expected = [], []
+    for number in range(16):
+        is_copy = number < 8
+        blocks = [f"Title {number}", prose(0 if is_copy else number, 60)]
+        quote = ["Words that this article quotes."] * is_copy
+        page = (
+            f"<article><h1>{blocks[0]}</h1><p>{blocks[1]}</p>"
+            f"{''.join(f'<blockquote>{text}</blockquote>' for text in quote)}"
+            "<div class=k>Tell a friend</div></article>"
+        )
+        pages.append((number, f"https://site.example/{number}", page))
+        expected.append((number, "\n\n".join(blocks + quote)))
+    assert rows(extract_main_text(pages_of(spark, pages)), "page_id", "text") == expected

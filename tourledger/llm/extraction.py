@@ -8,7 +8,7 @@ Pages are shuffled once, by host. A large host is dealt into groups of bounded s
 a wrapper from all their pages, so every page is matched and no task holds a whole site.
 """
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -28,7 +28,7 @@ from tourledger.llm.wrappers import GROUP, TEXT, Term, Value, infer_wrapper
 # Only hosts with more than one page in this many are dealt out, which bounds their list.
 _MOST_LARGE_HOSTS = 100_000
 _GROUP_CHARACTERS = 8_000_000
-# A slot is part of the template once all of at least this many pages fill it alike.
+# A slot is part of the template once all of at least this many different articles fill it alike.
 _TEMPLATE_PAGES = 5
 
 # Elements, and words in a class, id or role, that mark what surrounds an article.
@@ -117,7 +117,7 @@ class _Region:
     characters: int
     linked: int
     prose: float
-    is_template: bool = False
+    is_constant: bool = False
 
     @property
     def appeal(self) -> float:
@@ -136,10 +136,11 @@ def _main_texts(wrapper: Term, group: list[dict]) -> list[dict]:
             readers.setdefault(id(region), (region, set()))[1].add(page)
     blocks: list[list[tuple[Value, bool]]] = [[] for _ in group]
     for region, pages in readers.values():
-        for value, is_template in _blocks(region, region.term.tag == "article"):
+        for value, is_constant in _blocks(region, region.term.tag == "article"):
             if value.page in pages:
-                blocks[value.page].append((value, is_template))
-    return [{**page, "text": _joined(found)} for page, found in zip(group, blocks, strict=True)]
+                blocks[value.page].append((value, is_constant))
+    texts = map(partial(_joined, _template_texts(blocks)), blocks)
+    return [{**page, "text": text} for page, text in zip(group, texts, strict=True)]
 
 
 def _measured(term: Term) -> _Region:
@@ -155,7 +156,7 @@ def _measured(term: Term) -> _Region:
         characters=sum(len(value.text) for value in term.values),
         linked=sum(value.linked for value in term.values),
         prose=sum((len(v.text) - v.linked) / spread[v.text] ** 2 for v in term.values),
-        is_template=min(spread.values()) >= max(len(pages), _TEMPLATE_PAGES),
+        is_constant=min(spread.values()) >= max(len(pages), _TEMPLATE_PAGES),
     )
 
 
@@ -218,9 +219,9 @@ def _article(region: _Region, page: int) -> list[_Region]:
 def _blocks(
     region: _Region, is_declared: bool, is_heading: bool = False
 ) -> Iterator[tuple[Value, bool]]:
-    """Each text below a region, and whether it is template. Undeclared articles lose link lists."""
+    """Each text below a region, and whether it is constant. Undeclared articles lose link lists."""
     for value in region.term.values:
-        yield value, region.is_template and not is_heading
+        yield value, region.is_constant and not is_heading
     is_block = region.term.tag in ("p", "li", *_HEADINGS)
     for part in region.parts:
         is_menu = part.term.tag not in ("p", *_HEADINGS) and part.linked > 0.7 * part.characters
@@ -228,9 +229,22 @@ def _blocks(
             yield from _blocks(part, is_declared, region.term.tag in _HEADINGS)
 
 
-def _joined(blocks: list[tuple[Value, bool]]) -> str:
-    """Where little but template would be lost, the pages are copies of one article, which stays."""
-    template = sum(len(value.text) for value, is_template in blocks if is_template)
-    are_copies = template > 0.6 * sum(len(value.text) for value, _ in blocks)
-    kept = (value.text for value, is_template in sorted(blocks) if are_copies or not is_template)
-    return "\n\n".join(kept)
+def _template_texts(pages: list[list[tuple[Value, bool]]]) -> set[str]:
+    """The constant texts of enough articles. Pages whose longest varying block agrees are one."""
+    articles = defaultdict(set)
+    for blocks in pages:
+        varying = (value.text for value, is_constant in blocks if not is_constant)
+        longest = max(varying, key=len, default="")
+        for value, is_constant in blocks:
+            if is_constant:
+                articles[value.text].add(longest)
+    return {text for text, found in articles.items() if len(found) >= _TEMPLATE_PAGES}
+
+
+def _joined(template: set[str], blocks: list[tuple[Value, bool]]) -> str:
+    """Where little but template would be left, the pages are copies of one article, which stays."""
+    ordered = sorted(blocks)
+    whole = [value.text for value, _ in ordered]
+    own = [v.text for v, is_constant in ordered if not (is_constant and v.text in template)]
+    are_copies = sum(map(len, own)) < 0.4 * sum(map(len, whole))
+    return "\n\n".join(whole if are_copies else own)
