@@ -6,7 +6,7 @@ import pytest
 
 from tests.llm.support import assert_extras_untouched, odd_documents, odd_rows, prose, texts_of
 from tests.support import records, rows
-from tourledger.llm.entities import GIVEN_NAMES, find_mentions, iban_remainder
+from tourledger.llm.entities import GIVEN_NAMES, find_mentions, iban_remainder, name_kinds
 from tourledger.llm.lookalikes import luhn_remainder, propose, restyle
 from tourledger.llm.surrogates import assign_surrogates, replace_personal_data
 from tourledger.operators.frames import constant_table
@@ -95,3 +95,18 @@ def test_odd_rows_and_an_empty_table(spark):
     first, second = (row["text"] for row in found if row["surrogates"])
     assert first == second and first.startswith(long) and not first.endswith("203.0.113.42")
     assert not records(replace_personal_data(odd_documents(spark, [])))
+
+
+def test_a_list_of_further_given_names_finds_people_without_a_title(spark):
+    text = "Philippa Quill met Tadeusz and Robin. Quill left."
+    known = name_kinds(female=["Philippa", "Robin"], male=["TADEUSZ", "robin"])
+    assert not find_mentions(text)
+    replaced = replace_personal_data(texts_of(spark, [text]), KEY, known)
+    [(new, spans)] = rows(replaced, "text", "surrogates")
+    kinds = ["female_name", "surname", "male_name", "given_name", "surname"]
+    assert [span["kind"] for span in spans] == kinds
+    first, surname, second, third, _ = (new[span["start"] : span["end"]] for span in spans)
+    assert new == f"{first} {surname} met {second} and {third}. {surname} left."
+    assert set(first.lower().split("-")) <= set(GIVEN_NAMES["female_name", "LATIN"])
+    assert set(second.lower().split("-")) <= set(GIVEN_NAMES["male_name", "LATIN"])
+    assert not re.search("Philippa|Quill|Tadeusz|Robin", new)

@@ -3,7 +3,7 @@
 import ipaddress
 import re
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from typing import NamedTuple
 
 # Common given names, by kind and script.
@@ -29,7 +29,7 @@ _TITLES = {
     "male_name": "Mr Sir Herr Monsieur Señor Sr Господин Κύριος".split(),
     "given_name": "Dr Prof Mx".split(),
 }
-_KIND_OF_NAME = {name: kind for (kind, _), names in GIVEN_NAMES.items() for name in names}
+COMMON_NAMES = {name: kind for (kind, _), names in GIVEN_NAMES.items() for name in names}
 _KIND_OF_TITLE = {title.lower(): kind for kind, titles in _TITLES.items() for title in titles}
 
 _CAPITAL = "A-ZÀ-ÖØ-ÞĀ-ŽΆ-ΫЀ-Я"
@@ -66,8 +66,15 @@ class Mention(NamedTuple):
     value: str
 
 
-def find_mentions(text: str) -> list[Mention]:
-    """All mentions in a text, in order and without overlaps."""
+def name_kinds(female: Iterable[str] = (), male: Iterable[str] = ()) -> dict[str, str]:
+    """The kind of the common given names and of further ones. One on both lists has no gender."""
+    hers, his = ({name.lower() for name in names} for names in (female, male))
+    listed = (("female_name", hers), ("male_name", his), ("given_name", hers & his))
+    return {name: kind for kind, names in listed for name in names} | COMMON_NAMES
+
+
+def find_mentions(text: str, known: Mapping[str, str] = COMMON_NAMES) -> list[Mention]:
+    """All mentions in a text, in order and without overlaps. ``known`` is from ``name_kinds``."""
     mentions, offset, rest = [], 0, []
     for line in text.split("\n"):
         if _DIGIT_OR_AT.search(line):
@@ -75,7 +82,7 @@ def find_mentions(text: str) -> list[Mention]:
                 line = _take(line, offset, kind, pattern, mentions)
         rest.append(line)
         offset += len(line) + 1
-    return sorted([*mentions, *_names("\n".join(rest))])
+    return sorted([*mentions, *_names("\n".join(rest), known)])
 
 
 def script_of(character: str) -> str:
@@ -119,27 +126,27 @@ def _normalized(kind: str, written: str) -> str | None:
     return None if kind == "iban" and iban_remainder(value) != 1 else value
 
 
-def _names(text: str) -> Iterator[Mention]:
+def _names(text: str, known: Mapping[str, str]) -> Iterator[Mention]:
     """Known given names, the names after them or after a title, and those names wherever else."""
     capitalized = set(map(str.lower, _CAPITALIZED.findall(text)))
-    if not any(word in _KIND_OF_NAME or word in _KIND_OF_TITLE for word in capitalized):
+    if not any(word in known or word in _KIND_OF_TITLE for word in capitalized):
         return
     words = [word for word in _CAPITALIZED.finditer(text) if word[0][0].isupper() and word[0][1:]]
-    introduced = _introduced_names(text, words)
+    introduced = _introduced_names(text, words, known)
     for word in words:
         lowered = word[0].lower()
         if introduced.get(family := family_name(lowered)) == "surname":
             yield Mention(*word.span(), "surname", family)
-        elif kind := _KIND_OF_NAME.get(lowered) or introduced.get(lowered):
+        elif kind := known.get(lowered) or introduced.get(lowered):
             yield Mention(*word.span(), kind, lowered)
 
 
-def _introduced_names(text: str, words: list[re.Match]) -> dict[str, str]:
+def _introduced_names(text: str, words: list[re.Match], known: Mapping[str, str]) -> dict[str, str]:
     """The kind of each word that follows a title or a known given name; the last is a surname."""
     kinds: dict[str, str] = {}
     for index, first in enumerate(words):
         title = _KIND_OF_TITLE.get(first[0].lower())
-        if not (kind := title or _KIND_OF_NAME.get(first[0].lower())):
+        if not (kind := title or known.get(first[0].lower())):
             continue
         parts, end, gap = [], first.end(), _TITLE_GAP if title else _NAME_GAP
         for word in words[index + 1 : index + 3]:
@@ -147,7 +154,7 @@ def _introduced_names(text: str, words: list[re.Match]) -> dict[str, str]:
                 break
             parts.append(word[0].lower())
             end, gap = word.end(), _NAME_GAP
-        if parts and parts[-1] not in _KIND_OF_NAME:
+        if parts and parts[-1] not in known:
             kinds[family_name(parts[-1])] = "surname"
         for part in parts[:-1]:
             kinds.setdefault(part, kind)

@@ -9,6 +9,7 @@ Only the documents that have personal data are written down and shuffled. The ot
 are recognized by a second scan and pass straight through.
 """
 
+from collections.abc import Mapping
 from functools import partial
 from itertools import count
 
@@ -24,7 +25,7 @@ from tourledger.llm.corpus import (
     unused_name,
     whole_text,
 )
-from tourledger.llm.entities import find_mentions
+from tourledger.llm.entities import COMMON_NAMES, find_mentions
 from tourledger.llm.lookalikes import propose, restyle
 from tourledger.operators.frames import union_all
 from tourledger.operators.lookups import lookup, missing_from
@@ -33,17 +34,23 @@ _SPANS = "array<struct<start: int, end: int, kind: string>>"
 _MENTIONS = "array<struct<start: int, end: int, kind: string, value: string>>"
 
 
-def replace_personal_data(docs: DataFrame, key: bytes | None = None) -> DataFrame:
+def replace_personal_data(
+    docs: DataFrame, key: bytes | None = None, given_names: Mapping[str, str] = COMMON_NAMES
+) -> DataFrame:
     """Every row with surrogates in its ``text``, and their spans in ``surrogates``.
 
     A span has a ``kind`` and its ``start`` and ``end`` in the new text, in characters from 0. All
     else in a text stays as it is; null stays null, and repeated rows get the same result.
 
+    A person is recognized by a title or by one of the ``given_names``; ``name_kinds`` adds a list
+    of your own to the common ones.
+
     Pass a secret ``key`` to get the same surrogates in other corpora, collisions aside. Without
     one, it is a digest of all entities found, so that only a rerun on the same data agrees.
     Intermediate tables in the checkpoint folder hold real values until the application ends.
     """
-    detected, found = per_row(find_mentions, _MENTIONS)(whole_text()), unused_name(docs, "mentions")
+    detected = per_row(partial(find_mentions, known=given_names), _MENTIONS)(whole_text())
+    found = unused_name(docs, "mentions")
     affected = checkpoint(docs.withColumn(found, detected).where(F.size(found) > 0))
     mentions = affected.select(*named(document_key()), found).select(
         *document_key(), F.inline(found)
