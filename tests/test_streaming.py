@@ -22,6 +22,7 @@ from tests.support import (
 )
 from tourledger import Store
 from tourledger.jobs import JOBS_BY_AREA
+from tourledger.operators.staging import NAME_INDEXES
 from tourledger.plans.migration.loader import QUARANTINE
 from tourledger.plans.migration.loads import load_hotel_transient
 from tourledger.plans.writes.merges import audit_snapshot_changes
@@ -239,3 +240,25 @@ def test_stays_without_a_confirmation_are_recognized_too(spark, store_of):
 def test_a_job_that_finds_nothing_has_an_empty_result(spark, store_of, tmp_path, job):
     (tmp_path / "landing").mkdir()
     assert job(spark, store_of(), arrivals=tmp_path / "landing").isEmpty()
+
+
+def test_a_name_index_is_built_again_only_after_its_table_has_changed(
+    spark, store_of, output, tmp_path, monkeypatch
+):
+    source = store_of(client_accounts=[{"client_name": "Owls"}], travelers=[person("Ana", "Fam")])
+    namesake = Store(spark, store_of(travelers=[{**person("Ana", "Fam"), "traveler_id": 2}]))
+    for number in range(3):
+        line = f"Owls,FAM/ANA,Inn {number},6/1/2025,6/1/2025"
+        file = export("hotel_transient", "Client,Traveler,Hotel Name,C/I Date,C/O Date", line)
+        write_table(tmp_path / "landing" / f"{number}.parquet", "export_records", file)
+    built = []
+    for name, build in NAME_INDEXES.items():
+        monkeypatch.setitem(NAME_INDEXES, name, lambda t, n=name, b=build: built.append(n) or b(t))
+    # Tables are tidied between two micro-batches, which is when the namesake is to arrive.
+    monkeypatch.setattr(
+        Store, "tidy", lambda store, *_: store.append("travelers", namesake["travelers"], "late")
+    )
+    options = {"output": output, "arrivals": tmp_path / "landing", "files_per_batch": 1}
+    loaded = stays.stream_load_hotel_exports(spark, source, **options)
+    assert values(loaded, "traveler_id") == [1, 2, 2]
+    assert sorted(built) == ["client_accounts", "travelers", "travelers"]

@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Hashable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
@@ -80,11 +80,41 @@ def materialize(rows: DataFrame) -> DataFrame:
 def scratch_scope() -> Iterator[None]:
     """On leaving, remove what ``materialize`` wrote inside, so that it does not pile up."""
     made = []
+    try:
+        with _noting_scratch(made):
+            yield
+    finally:
+        _remove_scratch(made)
+
+
+class Reused:
+    """A result that is materialized once per version of its input, and outlives any scope."""
+
+    def __init__(self, build: Callable[[], DataFrame]):
+        self._build = build
+        self._version, self._rows, self._made = None, None, []
+
+    def at(self, version: Hashable) -> DataFrame:
+        """The result for this version. That for an earlier one is removed."""
+        if self._rows is None or version != self._version:
+            outdated, self._made = self._made, []
+            with _noting_scratch(self._made):
+                self._version, self._rows = version, materialize(self._build())
+            _remove_scratch(outdated)
+        return self._rows
+
+
+@contextmanager
+def _noting_scratch(made: list) -> Iterator[None]:
     token = _scratch_in_scope.set(made)
     try:
         yield
     finally:
         _scratch_in_scope.reset(token)
-        for file_system, path in made:
-            file_system.delete(path, True)
-            file_system.cancelDeleteOnExit(path)
+
+
+def _remove_scratch(made: list) -> None:
+    """Remove folders that ``materialize`` has made."""
+    for file_system, path in made:
+        file_system.delete(path, True)
+        file_system.cancelDeleteOnExit(path)

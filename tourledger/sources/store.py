@@ -121,6 +121,10 @@ class Store:
         batches = list(filter(self._is_complete, listed))
         return self._scan(batches, schema) if batches else constant_table(self.spark, [], schema)
 
+    def version(self, name: str) -> tuple[str, ...]:
+        """A value that changes whenever a write to the table completes."""
+        return tuple(batch.path for batch in self._current(name))
+
     def snapshot_number(self, name: str) -> int:
         """The number of a table's newest snapshot; 0 for the starting one, or if it has none."""
         return next((batch.number for batch in self._current(name) if batch.mode == "replace"), 0)

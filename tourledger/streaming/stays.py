@@ -1,6 +1,7 @@
 """Hotel exports loaded as they arrive."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,13 +14,14 @@ from tourledger.operators.frames import concurrently
 from tourledger.operators.lookups import found_in, in_range_of, missing_from
 from tourledger.operators.staging import (
     ACCEPTED,
+    NAME_INDEXES,
     deliveries,
     new_rows,
     rejected_records,
     stage_records,
 )
 from tourledger.plans.migration.loader import QUARANTINE
-from tourledger.sources.files import materialize
+from tourledger.sources.files import Reused, materialize
 from tourledger.sources.store import StoreSource
 from tourledger.streaming.runner import Feed
 
@@ -42,17 +44,21 @@ def stream_load_hotel_exports(
 
     A stay is the same if client, traveler, hotel, dates and confirmation are. The table itself is
     the memory of what has been seen, so a stay resent months later is still recognized. Rejected
-    records are quarantined. Takes the options of ``Feed``.
+    records are quarantined. The index of client or traveler names is built again only once its
+    table has been written to. Takes the options of ``Feed``.
     """
     feed = Feed(spark, source, EXPORT_RECORDS, **options)
     store = feed.store
     last_key = highest_key(store, STAYS)
+    indexes = {name: Reused(partial(build, store)) for name, build in NAME_INDEXES.items()}
 
     def write(batch: DataFrame, label: str) -> None:
         nonlocal last_key
         before = store.without(label)
-        (delivery,) = deliveries(batch, [_LAYOUT])
-        staged = materialize(stage_records(delivery, before))
+        current = [partial(index.at, store.version(name)) for name, index in indexes.items()]
+        (delivery,), *built = concurrently(spark, [partial(deliveries, batch, [_LAYOUT]), *current])
+        staged = stage_records(delivery, before, dict(zip(indexes, built, strict=True)))
+        staged = materialize(staged)
         rows = new_rows(_unseen(staged, before[STAYS.name]), delivery, last_key, now)
         written, _ = concurrently(
             spark,
