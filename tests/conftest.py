@@ -2,12 +2,14 @@
 
 import itertools
 import os
+import re
 import threading
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from tests.support import rows, write_store
+from tests.support import plan_of, rows, write_store
 from tourledger import Store, build_session
 
 
@@ -68,6 +70,23 @@ def configure(spark):
             spark.conf.set(name, value)
 
 
+@pytest.fixture
+def broadcast_keys(monkeypatch):
+    """A function that names the keys of the broadcast joins in a frame and all writes before it."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def noting(writer, *arguments, **options):
+        plans.append(plan_of(writer._df))
+        return write(writer, *arguments, **options)
+
+    def keys(frame):
+        joins = re.findall(r"Broadcast\w+Join .*", "\n".join([*plans, plan_of(frame)]))
+        return set(re.findall(r"(\w+)#\d", " ".join(joins)))
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting)
+    return keys
+
+
 @pytest.fixture
 def fail_once(monkeypatch):
     """A function that makes the next write to a table stop the job, as a crash would."""

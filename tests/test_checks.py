@@ -3,7 +3,7 @@
 from datetime import date
 from decimal import Decimal
 
-from tests.support import day, person, request
+from tests.support import day, person, request, rows
 from tourledger.plans.quality import duplicates, integrity
 from tourledger.plans.writes import checks, inserts
 
@@ -105,6 +105,19 @@ def test_a_stored_booking_of_an_unlisted_type_is_checked_too(run):
     ]
 
 
+def test_stored_keys_and_unique_values_are_never_broadcast(spark, store_of, broadcast_keys):
+    source = store_of(
+        client_accounts=[{}],
+        invoices=[{"invoice_number": "A"}, {"invoice_number": "a", "client_id": 9}],
+    )
+    found = integrity.check_stored_rows(spark, source)
+    assert broadcast_keys(found) == set()
+    assert rows(found) == [
+        ("invoices", None, 2, "client_id", "orphaned"),
+        ("invoices", None, 2, "invoice_number", "duplicate"),
+    ]
+
+
 def test_deletes_are_blocked_per_column_even_by_rows_that_would_go_too(run):
     assert run(
         integrity.check_restricted_deletes,

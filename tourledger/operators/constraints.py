@@ -12,7 +12,7 @@ from tourledger.functions.rules import broken_rule
 from tourledger.functions.text import fold, string_array
 from tourledger.model.fields import Field, Kind, Table
 from tourledger.model.tables import OPTIONAL_TABLES, STORE_TABLES, TABLES
-from tourledger.operators.frames import union_all
+from tourledger.operators.frames import shuffled, union_all
 from tourledger.operators.lookups import found_in, lookup
 from tourledger.sources.store import Tables
 
@@ -62,7 +62,8 @@ def check_foreign_keys(
     """One row per foreign key that matches no stored row: one join, however many keys there are."""
     stored = parent_keys(tables, (field.parent for field in table.foreign_keys))
     values = foreign_key_values(rows, table, *row_key)
-    orphans = values.join(stored, ["parent_table", "parent_id"], "left_anti")
+    # The id comes first, as sorting is fastest where the first key tells most rows apart.
+    orphans = values.join(shuffled(stored), ["parent_id", "parent_table"], "left_anti")
     return orphans.selectExpr(*row_key, "column_name", "'orphaned' AS rule")
 
 
@@ -93,7 +94,7 @@ def check_unique(
     owners = holders.groupBy(*slot).agg(
         F.when(~F.max("is_stored"), F.min("claimant")).alias("owner"), F.count("*").alias("holders")
     )
-    contested = lookup(claims, owners.where("holders > 1"), slot, "inner")
+    contested = lookup(claims, shuffled(owners.where("holders > 1")), slot, "inner")
     losers = contested.where("claimant IS DISTINCT FROM owner")
     return losers.selectExpr("claimant.*", "column_name", "'duplicate' AS rule")
 

@@ -32,6 +32,16 @@ def compute_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     return rows.select("*", F.inline(F.filter(F.array(values), lambda _: F.lit(True))))
 
 
+def shuffled(rows: DataFrame) -> DataFrame:
+    """Have the next join of these rows sort and merge, so that neither side is broadcast.
+
+    Spark guesses a side's size from its compressed files and the share of their columns that is
+    read, and ignores what generators add. Millions of keys or names so pass for a few megabytes.
+    A merge join spills instead of filling one process's memory, and its hot keys are still split.
+    """
+    return rows.hint("merge")
+
+
 def constant_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """Rows declared in code as a frame. They are part of the plan, so they can be broadcast."""
     struct = StructType.fromDDL(schema)
