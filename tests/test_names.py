@@ -45,6 +45,20 @@ def test_suggestions_are_the_nearest_stored_names(spark, store_of):
     assert rows(suggest_name_corrections(spark, source)) == expected
 
 
+def test_suggestions_never_broadcast_names(spark, store_of, broadcast_keys):
+    source = store_of(
+        client_accounts=[{"client_name": "Owls"}],
+        travelers=[person("Ana", "Fam")],
+        export_records=export("air", "Client,Traveler", "Owl,FAN/ANNA"),
+    )
+    suggested = suggest_name_corrections(spark, source)
+    assert broadcast_keys(suggested) <= {"header_line", "signature"}
+    assert rows(suggested) == [
+        ("client", "Owl", 1, "Owls", 1, 1),
+        ("traveler", "FAN/ANNA", 1, "FAM/ANA", 2, 1),
+    ]
+
+
 def test_doubtful_free_text_names_are_written_down_for_staff(spark, store_of, output):
     typed = ['Owls,"fam,  ana"', "Owls,Bo Li", "Owls,Ána Fam", "Nobody,Ana Fam"]
     source = store_of(

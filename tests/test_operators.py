@@ -10,7 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.support import edit_distance, moment, plan_of, rows, values
-from tourledger.operators import graphs, sequences
+from tourledger.operators import fuzzy, graphs, sequences
 from tourledger.operators.filters import filter_by
 from tourledger.operators.frames import compute_once, constant_table
 from tourledger.operators.fuzzy import near_matches
@@ -131,6 +131,24 @@ def test_near_matches_misses_no_pair(spark, crowd):
     assert rows(near_matches(*frames, crowd=crowd)) == expected
 
 
+def test_names_with_a_common_word_are_matched_without_listing_their_deletions(spark, monkeypatch):
+    dice = random.Random(7)
+
+    def names(count):
+        words = ("".join(dice.choices("abcé", k=dice.randrange(5, 8))) for _ in range(count))
+        return sorted({(1, f"{word} TRIO") for word in words})
+
+    typed, stored = names(40), names(900)
+    expected = [
+        (1, a, b, distance)
+        for (_, a), (_, b) in product(typed, stored)
+        if (distance := edit_distance(a, b)) <= 2
+    ]
+    monkeypatch.setattr(fuzzy, "_meet_by_deletion", lambda *_: pytest.fail("listed deletions"))
+    frames = (constant_table(spark, side, "scope int, text string") for side in (typed, stored))
+    assert rows(near_matches(*frames)) == expected
+
+
 def test_components_of_a_long_chain_a_hub_and_random_edges_take_few_passes(spark, passes):
     dice = random.Random(5)
     chain = dice.sample(range(1000), 1000)

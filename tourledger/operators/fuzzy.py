@@ -1,89 +1,127 @@
 """An exact join on edit distance that never compares all pairs.
 
-Two edits cannot touch all three thirds of a stored text, so one third stands unchanged in the typed
-text, at most two places from where it was (Li et al., "Pass-Join", 2011). Joining on thirds finds
-most pairs cheaply. But many names share a third, such as ``MANAGEMENT``, and pairing all of them
-would be quadratic. Texts that meet in such a crowded third are joined on their deletion
-neighbourhoods instead: two texts within two edits become equal once at most two characters are
-deleted from each. That makes more rows per text, yet only near-equal texts ever meet.
+Texts are dealt into buckets so that any two within two edits share one, and are compared only
+there. The first buckets go by scope and by the length of the stored text. A crowded bucket is
+split: two edits cannot touch all three thirds of a stored text, so one third stands unchanged in
+the typed text, at most two places from where it was (Li et al., "Pass-Join", 2011). Many names
+share a third, such as ``MANAGEMENT``. But what is left of two texts without that third is still
+within two edits, so such a bucket is split again by the thirds of the rest.
+
+Texts that several splits leave in a crowd are joined on their deletion neighbourhoods: two texts
+within two edits become equal once at most two characters are deleted from each. That makes
+hundreds of rows per text, yet only near-equal texts ever meet.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tourledger.operators.lookups import found_in, lookup
+from tourledger.operators.frames import shuffled, union_all
 from tourledger.sources.files import materialize
 
 MAX_EDITS = 2
 _PARTS = MAX_EDITS + 1
-_BUCKET = ["scope", "signature"]
+_BUCKET = ["signature", "scope"]
+# Each split can triple a text's rows; after five there may be as many as a name has deletions.
+_MOST_SPLITS = 5
 
 
 def near_matches(typed: DataFrame, stored: DataFrame, crowd: int = 64) -> DataFrame:
     """All pairs of one scope within two edits: the scope, ``typed``, ``stored`` and ``distance``.
 
     Each input has distinct rows of a scope and a text. ``crowd`` is the number of stored texts
-    sharing a third above which they take the second method; it affects speed, never the result.
+    in a bucket above which it is split; it affects speed, never the result.
     """
-    probes = _possible_thirds(typed.toDF("scope", "text"))
-    indexed = materialize(found_in(_thirds(stored.toDF("scope", "text")), probes, _BUCKET))
-    sizes = indexed.groupBy(*_BUCKET).count()
-    crowded = materialize(sizes.where(F.col("count") > crowd).drop("count"))
-
-    def in_a_crowd(thirds: DataFrame) -> DataFrame:
-        return lookup(thirds, crowded, _BUCKET, "left_semi").select("scope", "text").distinct()
-
-    sparse = lookup(indexed, crowded, _BUCKET, "left_anti").withColumnRenamed("text", "stored")
-    met = probes.withColumnRenamed("text", "typed").join(sparse, _BUCKET).drop("signature")
-    if not crowded.isEmpty():
-        met = met.unionByName(_meet_by_deletion(in_a_crowd(probes), in_a_crowd(indexed)))
+    entries, met = _by_length(typed, stored), []
+    for _ in range(_MOST_SPLITS + 1):
+        crowded = materialize(_crowded_buckets(entries, crowd))
+        met.append(_meet_in_buckets(entries.join(crowded, "signature", "left_anti")))
+        searched = crowded.where("is_searched")
+        if searched.isEmpty():
+            break
+        in_a_crowd = materialize(entries.join(searched, "signature", "left_semi"))
+        entries = _by_thirds(in_a_crowd)
+    else:
+        texts = (side.select("scope", "text").distinct() for side in _sides(in_a_crowd))
+        met.append(_meet_by_deletion(*texts))
     distance = F.levenshtein("typed", "stored", MAX_EDITS).alias("distance")
-    pairs = met.select("scope", "typed", "stored", distance)
+    pairs = union_all(met).select("scope", "typed", "stored", distance)
     return pairs.where("distance >= 0").distinct().withColumnRenamed("scope", typed.columns[0])
 
 
+def _by_length(typed: DataFrame, stored: DataFrame) -> DataFrame:
+    """Enter each stored text under its length, and each typed one under every length in reach.
+
+    ``signature`` names the bucket, ``rest`` is the part of the text that it leaves open, and
+    ``growth`` is how much longer the text is than the bucket's stored ones.
+    """
+    texts = union_all(
+        side.toDF("scope", "text")
+        .dropna()
+        .withColumn("is_typed", F.lit(is_typed))
+        .withColumn("growth", _each(-reach, reach))
+        for side, is_typed, reach in ((typed, True, MAX_EDITS), (stored, False, 0))
+    )
+    signature = F.xxhash64("scope", F.length("text") - F.col("growth"))
+    return texts.withColumns({"signature": signature, "rest": F.col("text")})
+
+
+def _by_thirds(entries: DataFrame) -> DataFrame:
+    """Enter each stored rest under its thirds, and each typed one under all it could have kept."""
+    part, length = F.col("part"), F.length("rest") - F.col("growth")
+    start, end = (F.floor(length * at / _PARTS).cast("int") for at in (part, part + 1))
+    # Some third is unchanged with at most ``part`` edits before it and the others after it.
+    before, after = (F.when(F.col("is_typed"), n).otherwise(0) for n in (part, MAX_EDITS - part))
+    first = start + F.greatest(-before, F.col("growth") - after)
+    last = start + F.least(before, F.col("growth") + after)
+    return (
+        entries.withColumn("part", _each(0, _PARTS - 1))
+        .withColumn("width", end - start)
+        .withColumn("place", _each(first + 1, last + 1))
+        .where("place >= 1 AND place + width - 1 <= length(rest)")
+        .withColumn("third", F.substring("rest", F.col("place"), F.col("width")))
+        .withColumn("signature", F.xxhash64("signature", "part", "third"))
+        .withColumn("rest", F.overlay("rest", F.lit(""), "place", "width"))
+        .select(*entries.columns)
+    )
+
+
+def _crowded_buckets(entries: DataFrame, crowd: int) -> DataFrame:
+    """The buckets with too many stored texts; ``is_searched`` if they also have a typed one."""
+    sizes = entries.groupBy("signature").agg(
+        F.count_if(~F.col("is_typed")).alias("stored"), F.max("is_typed").alias("is_searched")
+    )
+    return sizes.where(F.col("stored") > crowd).drop("stored")
+
+
+def _sides(entries: DataFrame) -> tuple[DataFrame, DataFrame]:
+    return entries.where("is_typed"), entries.where("NOT is_typed")
+
+
+def _meet_in_buckets(entries: DataFrame) -> DataFrame:
+    """The typed and stored texts that share a bucket."""
+    typed, stored = (
+        side.select(*_BUCKET, F.col("text").alias(name))
+        for side, name in zip(_sides(entries), ("typed", "stored"), strict=True)
+    )
+    return typed.join(shuffled(stored), _BUCKET).drop("signature")
+
+
 def _meet_by_deletion(typed: DataFrame, stored: DataFrame) -> DataFrame:
     """The texts that share a variant. Variants carry a hash of their text instead of the text."""
     met = _deletion_neighbourhoods(typed, "typed").join(
-        _deletion_neighbourhoods(stored, "stored"), _BUCKET
+        shuffled(_deletion_neighbourhoods(stored, "stored")), _BUCKET
     )
     pairs = met.drop("signature").distinct()
     for name, texts in (("typed", typed), ("stored", stored)):
-        hashed = texts.select("scope", F.xxhash64("text").alias(name), "text")
+        hashed = shuffled(texts.select("scope", F.xxhash64("text").alias(name), "text"))
         pairs = pairs.join(hashed, ["scope", name]).withColumn(name, F.col("text")).drop("text")
     return pairs
 
 
-def _each(first: int, last: Column | int) -> Column:
+def _each(first: Column | int, last: Column | int) -> Column:
     return F.explode(F.sequence(F.lit(first), F.lit(last)))
 
 
-def _third(length: Column, shift: Column | int) -> Column:
-    """The signature of third number ``part`` of a text of ``length``, read ``shift`` places on."""
-    part = F.col("part")
-    start, end = (F.floor(length * at / _PARTS).cast("int") for at in (part, part + 1))
-    third = F.substring("text", start + shift + 1, end - start)
-    return F.xxhash64(length, part, third).alias("signature")
-
-
-def _thirds(texts: DataFrame) -> DataFrame:
-    parts = texts.withColumn("part", _each(0, _PARTS - 1))
-    return parts.select("scope", "text", _third(F.length("text"), 0))
-
-
-def _possible_thirds(texts: DataFrame) -> DataFrame:
-    """The signature of every third that a stored text could have left unchanged in a typed one."""
-    # Some third is unchanged with at most ``part`` edits before it and the rest after it.
-    is_reachable = f"abs(shift) <= part AND abs(growth - shift) <= {MAX_EDITS} - part"
-    return (
-        texts.withColumn("part", _each(0, _PARTS - 1))
-        .withColumn("growth", _each(-MAX_EDITS, MAX_EDITS))
-        .withColumn("shift", _each(-MAX_EDITS, MAX_EDITS))
-        .where(is_reachable)
-        .select("scope", "text", _third(F.length("text") - F.col("growth"), F.col("shift")))
-    )
-
-
 def _deletion_neighbourhoods(texts: DataFrame, name: str) -> DataFrame:
     """A signature for each way of deleting up to two characters; place 0 deletes nothing."""
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tourledger.functions.text import clean_name, fold, string_array, strip
 from tourledger.model.exports import NAME_HEADERS
 from tourledger.operators.cells import filled_records, map_columns
-from tourledger.operators.frames import union_all
+from tourledger.operators.frames import shuffled, union_all
 from tourledger.operators.fuzzy import near_matches
 from tourledger.operators.lookups import (
     client_names,
@@ -83,7 +83,7 @@ def suggest_name_corrections(
     stored = _stored_names(tables)
     cleaned = clean_name("name_text").alias("text")
     exported = _exported_names(export_records(spark, tables, exports))
-    unknown = missing_from(exported, stored, _NAME)
+    unknown = missing_from(exported, shuffled(stored), _NAME)
     typed = materialize(unknown.select(*_NAME, cleaned))
     known = materialize(
         name_index(stored.select("*", cleaned), ["entity", "text"], "id", "name_text")
@@ -91,7 +91,7 @@ def suggest_name_corrections(
 
     pairs = near_matches(typed.select("entity", "text").distinct(), known.select("entity", "text"))
     per_distance = (
-        pairs.join(known.withColumnRenamed("text", "stored"), ["entity", "stored"])
+        pairs.join(shuffled(known.withColumnRenamed("text", "stored")), ["entity", "stored"])
         .groupBy("entity", "typed", "distance")
         .agg(
             F.max("id").alias("suggested_id"),
@@ -103,7 +103,7 @@ def suggest_name_corrections(
     best = per_distance.groupBy("entity", F.col("typed").alias("text")).agg(
         nearest.alias("nearest")
     )
-    return typed.join(best, ["entity", "text"]).select(*_NAME, "nearest.*")
+    return typed.join(shuffled(best), ["entity", "text"]).select(*_NAME, "nearest.*")
 
 
 def free_text_matches(records: DataFrame, tables: Tables) -> DataFrame:
