@@ -143,3 +143,19 @@ def test_the_name_matcher_accepts_the_slips_that_staff_accepted(spark, store_of,
     assert quality["held_out_decisions"] > 30 and quality["precision"] == quality["recall"] == 1
     saved = values(Store(spark, output)[MODEL_QUALITY], "path")[0]
     assert rows(learn_name_matcher(spark, source, model=saved)) == rows(proposals)
+
+
+def test_the_name_matcher_never_broadcasts_names(spark, store_of, broadcast_keys):
+    # Made-up names with made-up typing errors.
+    source = store_of(
+        client_accounts=[{"client_name": "Owls"}],
+        travelers=[person("Mariana", "Fam")],
+        export_records=export("other", "Clients,NAME", "Owls,Marianna Fam", "Owls,2 guests"),
+    )
+    settled = [(1, "Mariama Fam", 1), (1, "Doriana Fam", None)]
+    decisions = constant_table(
+        spark, settled, "client_id bigint, name_text string, traveler_id bigint"
+    )
+    proposals = learn_name_matcher(spark, source, decisions=decisions)
+    assert broadcast_keys(proposals) <= {"header_line", "signature"}
+    assert rows(proposals, "source_id", "traveler_id") == [(1, 1), (2, None)]

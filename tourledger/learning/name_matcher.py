@@ -7,6 +7,7 @@ On held-out decisions it is measured against the plain rule of always taking the
 """
 
 import os
+from typing import NamedTuple
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tourledger.functions.text import fold, name_words
 from tourledger.learning.training import fit, publish, score
+from tourledger.operators.frames import shuffled
 from tourledger.operators.fuzzy import near_matches
 from tourledger.operators.lookups import lookup, name_index
 from tourledger.plans.exports.names import free_text_matches
@@ -41,6 +43,13 @@ _NAME_WORDS = 3
 _HIGHEST_COST = 4
 
 
+class _StoredNames(NamedTuple):
+    """The forms of the travelers' names, and each client's distinct texts among them."""
+
+    forms: DataFrame
+    texts: DataFrame
+
+
 def learn_name_matcher(
     spark: SparkSession,
     source: StoreSource,
@@ -58,7 +67,8 @@ def learn_name_matcher(
     ``confidence``, undecided if not, and no_candidate if no traveler of the client is named alike.
     """
     store = open_store(spark, source, output)
-    stored = materialize(_stored_forms(store))
+    forms = materialize(_stored_forms(store))
+    stored = _StoredNames(forms, materialize(forms.select("client_id", "stored").distinct()))
     if model:
         learned = PipelineModel.load(os.fspath(model))
     else:
@@ -71,7 +81,7 @@ def learn_name_matcher(
     is_sure = F.col("match_probability") >= confidence
     outcome = F.when(is_sure, "accepted").when(~is_sure, "undecided").otherwise("no_candidate")
     return (
-        lookup(doubtful, proposals, _NAME)
+        lookup(doubtful, shuffled(proposals), _NAME)
         .select("source_id", *_NAME, "match_status", "traveler_id", "match_probability")
         .withColumn("outcome", outcome)
     )
@@ -85,13 +95,15 @@ def _settled(decisions: DataFrame) -> DataFrame:
     return materialize(votes.groupBy(*_NAME).agg(chosen))
 
 
-def _learn(store: Store, settled: DataFrame, stored: DataFrame, confidence: float) -> PipelineModel:
+def _learn(
+    store: Store, settled: DataFrame, stored: _StoredNames, confidence: float
+) -> PipelineModel:
     """Fit a model to four fifths of the settled names, measure it on the others and save it."""
     candidates = materialize(_candidates(settled, stored))
     is_held_out = F.pmod(F.xxhash64(*_NAME), F.lit(5)) == 0
     is_meant = F.expr("traveler_id <=> chosen_id")
-    lessons = candidates.join(settled.where(~is_held_out), _NAME).withColumn("is_meant", is_meant)
-    model = fit(lessons, _FEATURES, "is_meant")
+    lessons = candidates.join(shuffled(settled.where(~is_held_out)), _NAME)
+    model = fit(lessons.withColumn("is_meant", is_meant), _FEATURES, "is_meant")
 
     right = F.when(F.col("match_probability") >= confidence, is_meant.cast("int"))
     nearest = F.min_by("traveler_id", F.struct("cost", -F.col("traveler_id"))).alias("nearest_id")
@@ -99,8 +111,8 @@ def _learn(store: Store, settled: DataFrame, stored: DataFrame, confidence: floa
     likelier = F.when(F.col("match_probability") >= 0.5, F.col("traveler_id"))
     quality = (
         settled.where(is_held_out)
-        .join(_best(model, candidates), _NAME, "left")
-        .join(candidates.groupBy(*_NAME).agg(nearest), _NAME, "left")
+        .join(shuffled(_best(model, candidates)), _NAME, "left")
+        .join(shuffled(candidates.groupBy(*_NAME).agg(nearest)), _NAME, "left")
         .agg(
             F.count("*").alias("held_out_decisions"),
             F.avg(right).alias("precision"),
@@ -189,19 +201,16 @@ def _stored_forms(tables: Tables) -> DataFrame:
     return name_index(written, ["client_id", "stored", "stored_form"], "traveler_id")
 
 
-def _candidates(names: DataFrame, stored: DataFrame) -> DataFrame:
+def _candidates(names: DataFrame, stored: _StoredNames) -> DataFrame:
     """Each name with the client's travelers within two edits, and the features of each pair."""
     typed = materialize(_typed_forms(names))
-    pairs = near_matches(
-        typed.select("client_id", "typed").distinct(),
-        stored.select("client_id", "stored").distinct(),
-    )
+    pairs = near_matches(typed.select("client_id", "typed").distinct(), stored.texts)
     cost = F.expr("distance + int(typed_is_cut) + int(stored_form != 'whole')").alias("cost")
     cuts = ("typed_is_cut", "stored_form", "word_before", "word_after")
     reading = F.struct(cost, "distance", *cuts, "candidates", "typed", "stored")
     closest = materialize(
-        pairs.join(typed, ["client_id", "typed"])
-        .join(stored, ["client_id", "stored"])
+        pairs.join(shuffled(typed), ["client_id", "typed"])
+        .join(shuffled(stored.forms), ["client_id", "stored"])
         .groupBy(*_NAME, "traveler_id")
         .agg(F.min(reading).alias("reading"))
         .select(*_NAME, "traveler_id", "reading.*")
@@ -212,7 +221,7 @@ def _candidates(names: DataFrame, stored: DataFrame) -> DataFrame:
         F.array(*(F.count_if(F.col("cost") <= each) for each in costs)).alias("within")
     )
     next_rival = F.size(F.filter("within", lambda count: count <= 1))
-    return lookup(closest, field, _NAME).select(
+    return lookup(closest, shuffled(field), _NAME).select(
         *_NAME,
         "traveler_id",
         "cost",

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tourledger.functions.derived import traveler_full_name, user_display_name
 from tourledger.functions.text import clean_email, name_tokens
+from tourledger.operators.frames import shuffled
 from tourledger.sources.store import Tables
 
 
@@ -128,7 +129,7 @@ def match_traveler_name(rows: DataFrame, tables: Tables, name: str) -> DataFrame
         return F.array_join(name_tokens(column), " ")
 
     travelers = traveler_names(tables, "client_id").withColumn("_words", words("traveler_name"))
-    index = name_index(travelers, ["client_id", "_words"], "traveler_id")
+    index = shuffled(name_index(travelers, ["client_id", "_words"], "traveler_id"))
     found = lookup(rows.withColumn("_words", words(name)), index, ["client_id", "_words"])
     candidates = F.coalesce(F.when(F.col("_words") != "", F.col("candidates")), F.lit(0))
     status = F.when(candidates == 1, "matched").when(candidates > 1, "ambiguous")

@@ -110,7 +110,7 @@ def free_text_matches(records: DataFrame, tables: Tables) -> DataFrame:
     """The free-text names of other bookings, each matched to the travelers of its client."""
     headers = {"name_text": "NAME", "client": "Clients"}
     named = map_columns(records.where("export_kind = 'other'"), headers, "source_id")
-    with_client = resolve_client(named.where("name_text IS NOT NULL"), tables, "client")
+    with_client = resolve_client(shuffled(named.where("name_text IS NOT NULL")), tables, "client")
     return match_traveler_name(with_client, tables, "name_text").select(
         "source_id", "name_text", "client_id", "candidates", "match_status", "traveler_id"
     )
