@@ -87,6 +87,19 @@ def broadcast_keys(monkeypatch):
     return keys
 
 
+@pytest.fixture
+def written_plans(monkeypatch):
+    """A list that receives the plan of every Parquet write."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def noting(writer, *arguments, **options):
+        plans.append(plan_of(writer._df))
+        return write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting)
+    return plans
+
+
 @pytest.fixture
 def fail_once(monkeypatch):
     """A function that makes the next write to a table stop the job, as a crash would."""

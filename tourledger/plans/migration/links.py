Read only the migrated part of each table when writing links back

Symptom: write_back_resolved_links read every linked table whole to update its migrated rows, then whole again for its result, and service_bookings three times over in each of the two steps.
Evidence: At sf0.01 a run read 115,275 rows in 171 planned scans, 59 exchanges and 180 stages; the updates and the result alone read 44,751 rows for 1,755 links.
Fix: Both steps now read each table once, from each kind's first migrated key on, so Parquet skips the earlier rows; the three service types share one join.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1547 -> 1292 s, shuffle 3.24 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 3.76 -> 1.78 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 581 -> 581 MB; at 6 GB of input CPU 4568 -> 3761 s, shuffle 25.18 -> 13.71 GB, spill 0.00 -> 0.00 GB, read 22.05 -> 10.15 GB, longest task 18 -> 33 s, peak JVM execution memory of a task 1040 -> 1040 MB; with hot keys, at 1 GB of input CPU 1630 -> 1368 s, shuffle 2.68 -> 1.20 GB, spill 0.00 -> 0.00 GB, read 3.73 -> 1.77 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 581 -> 581 MB.

@@ -1,9 +1,10 @@
 """Finishing a migration: the links that the loads leave null or get wrong."""
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
-from functools import partial
+from functools import partial, reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +32,11 @@ from tourledger.sources.store import Location, Store, StoreSource, open_store, r
 
 LINKS_TO_REVIEW = "links_to_review"
 _LINKED = [layout for layout in LAYOUTS.values() if layout.table not in (USERS, CLIENTS)]
+# The kinds of export that fill each table; several share that of the service bookings.
+_TARGETS = {
+    TABLES[name]: [layout.kind for layout in _LINKED if layout.table.name == name]
+    for name in dict.fromkeys(layout.table.name for layout in _LINKED)
+}
 _ROW = ["export_kind", "record_id"]
 
 
@@ -56,10 +62,10 @@ def write_back_resolved_links(
     migrate_or_stop(store, deliveries(records, layouts_of(None)), now)
 
     links = materialize(_resolved_links(store, records))
-    targets = dict.fromkeys(TABLES[layout.table.name] for layout in _LINKED)
-    writes = [partial(_write_links, store, table, links, now) for table in targets]
+    first_keys = dict(links.groupBy("export_kind").agg(F.min("record_id")).collect())
+    writes = [partial(_write_links, store, table, links, first_keys, now) for table in _TARGETS]
     concurrently(spark, [*writes, lambda: store.replace(LINKS_TO_REVIEW, _to_review(links))])
-    return _written_links(store, links)
+    return _written_links(store, links, first_keys)
 
 
 def _link_columns(table: Table) -> dict[str, str]:
@@ -70,16 +76,34 @@ def _link_columns(table: Table) -> dict[str, str]:
     return {"agent_id": "agent_id", "traveler_id": traveler}
 
 
-def _links_of(rows: DataFrame, layout: ExportLayout, kept: Sequence[str] = ()) -> DataFrame:
-    links = (f"{own} AS {name}" for name, own in _link_columns(layout.table).items())
-    row = (f"'{layout.kind}' AS export_kind", f"{layout.table.key} AS record_id")
-    return rows.selectExpr(*row, *links, *kept)
+def _links_of(rows: DataFrame, table: Table, kept: Sequence[str] = ()) -> DataFrame:
+    links = (f"{own} AS {name}" for name, own in _link_columns(table).items())
+    return rows.selectExpr("export_kind", f"{table.key} AS record_id", *links, *kept)
+
+
+def _rows_from(store: Store, table: Table, first_keys: Mapping[str, int]) -> DataFrame:
+    """A table's current rows from each kind's first key on, with their ``export_kind``.
+
+    A load numbers its rows above all stored ones, so this filter skips the files of earlier rows.
+    """
+    kinds, is_wanted = [], F.lit(False)
+    for kind in _TARGETS[table]:
+        booking_type = LAYOUTS[kind].table.booking_type
+        is_own = F.col("booking_type") == booking_type if booking_type else F.lit(True)
+        kinds.append(F.when(is_own, kind))
+        if kind in first_keys:
+            is_wanted |= is_own & (F.col(table.key) >= first_keys[kind])
+    return rows_of(store, table).where(is_wanted).withColumn("export_kind", F.coalesce(*kinds))
 
 
 def _resolved_links(store: Store, records: DataFrame) -> DataFrame:
     """Each migrated row with its links as loaded, and ``new_agent_id`` and ``new_traveler_id``."""
-    kept = ["client_id", "source_id", *ORIGIN]
-    loaded = union_all(_links_of(loaded_rows(store, each), each, kept) for each in _LINKED)
+
+    def loaded_links(layout: ExportLayout) -> DataFrame:
+        rows = loaded_rows(store, layout).withColumn("export_kind", F.lit(layout.kind))
+        return _links_of(rows, layout.table, ["client_id", "source_id", *ORIGIN])
+
+    loaded = union_all(map(loaded_links, _LINKED))
     headers = {"agent_email": "Agent Email", "name_text": "NAME"}
     cells = map_columns(with_origin(records), headers, *ORIGIN).distinct()
     is_other = F.col("export_kind") == "other"
@@ -107,23 +131,23 @@ def _resolved_links(store: Store, records: DataFrame) -> DataFrame:
     )
 
 
-def _write_links(store: Store, table: Table, links: DataFrame, now: datetime) -> None:
+def _write_links(
+    store: Store, table: Table, links: DataFrame, first_keys: Mapping[str, int], now: datetime
+) -> None:
     columns = _link_columns(table)
 
     def is_due(name: str) -> Column:
         return F.expr(f"{columns[name]} <=> link.{name} AND NOT link.{name} <=> link.new_{name}")
 
-    def relinked(layout: ExportLayout) -> DataFrame:
-        own = links.where(F.col("export_kind") == layout.kind)
-        keyed = own.select(F.col("record_id").alias(table.key), F.struct("*").alias("link"))
-        return rows_of(store, layout.table).join(keyed, table.key)
-
-    rows = union_all(relinked(layout) for layout in _LINKED if layout.table.name == table.name)
+    keyed = links.where(F.col("export_kind").isin(_TARGETS[table])).select(
+        F.col("record_id").alias(table.key), "export_kind", F.struct("*").alias("link")
+    )
+    rows = _rows_from(store, table, first_keys).join(keyed, [table.key, "export_kind"])
     values = {
         own: F.when(is_due(name), F.col(f"link.new_{name}")).otherwise(F.col(own))
         for name, own in columns.items()
     }
-    changed = rows.where(F.array_contains(F.array(*map(is_due, columns)), True))
+    changed = rows.where(reduce(or_, map(is_due, columns))).drop("export_kind")
     updated = changed.withColumns({**values, **touch(table, F.lit(True), now)}).drop("link")
     store.upsert(table.name, updated, f"links-{uuid.uuid4().hex}")
 
@@ -136,8 +160,8 @@ def _to_review(links: DataFrame) -> DataFrame:
     return links.selectExpr(*_ROW, "source_id", doubts).where("cell_text IS NOT NULL")
 
 
-def _written_links(store: Store, links: DataFrame) -> DataFrame:
-    written = union_all(_links_of(rows_of(store, each.table), each) for each in _LINKED)
+def _written_links(store: Store, links: DataFrame, first_keys: Mapping[str, int]) -> DataFrame:
+    written = union_all(_links_of(_rows_from(store, each, first_keys), each) for each in _TARGETS)
     migrated = links.selectExpr(*_ROW, "source_id", "traveler_id AS loaded_id")
     emails = store[USERS.name].selectExpr("user_id AS agent_id", "email AS agent_email")
     newcomers = links.where("export_kind = 'travelers'").selectExpr(
