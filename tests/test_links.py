@@ -27,7 +27,8 @@ SERVICES = [
 
 
 def scans_of(table, plans):
-    return re.findall(rf"FileScan .*/{table}\.parquet.*", "\n".join(plans))
+    """A table's distinct scans; a plan prints one again where it could prune the other side."""
+    return set(re.findall(rf"FileScan .*/{table}\.parquet.*", "\n".join(plans)))
 
 
 def test_each_table_is_read_once_from_its_first_migrated_key_on(spark, store_of, written_plans):
@@ -40,6 +41,15 @@ def test_each_table_is_read_once_from_its_first_migrated_key_on(spark, store_of,
         assert "GreaterThanOrEqual(booking_id,1)" in services
 
 
+def test_the_exports_are_read_once_and_then_only_by_kind(spark, store_of, written_plans):
+    source = store_of(**STORED, export_records=[*export("air", AIR, FLIGHT), *SERVICES])
+    write_back_resolved_links(spark, source)
+    assert len(scans_of("export_records", written_plans)) == 1
+    own_folder = r"PartitionFilters: \[[^]]*export_kind#\d+ = air\)"
+    load, update = (plan for plan in written_plans if re.search(own_folder, plan))
+    assert "record_text" in load and "new_agent_id" in update
+
+
 def test_odd_records_and_service_types_that_share_a_key(spark, store_of, output):
     source = store_of(
         **STORED,

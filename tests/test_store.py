@@ -11,7 +11,7 @@ from tests.support import rows, values, write_table
 from tourledger import Store
 from tourledger.model.tables import INVOICES
 from tourledger.operators.frames import concurrently, constant_table
-from tourledger.sources.files import glob, materialize, scratch_scope, shared_folder
+from tourledger.sources.files import glob, materialize, materialize_by, scratch_scope, shared_folder
 from tourledger.sources.store import IS_REMOVED, checksum
 
 
@@ -133,3 +133,13 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
     named = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///shared/"}, sparkContext=context)
     assert shared_folder(named) == "hdfs:///shared"
+
+
+def test_rows_kept_by_a_column_come_back_whole_with_unlisted_values_null(spark):
+    given = [("air", 1), ("air", 1), ("rail", None), ("AIR", 2), ("", 3), (None, 4)]
+    frame = spark.createDataFrame(given, "kind string, id bigint")
+    settings = spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")
+    kept = materialize_by(frame, "kind", ["air", "rail"])
+    assert rows(kept) == [(None, 2), (None, 3), (None, 4), *given[:3]]
+    assert not rows(materialize_by(frame.limit(0), "kind", ["air"]))
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == settings

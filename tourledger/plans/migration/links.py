Split export records and links by kind before they are reread

Symptom: write_back_resolved_links read the whole export table 13 times, and the whole list of links once for every table that it updates.
Evidence: On the 0.01 GB tables, 311,402 of 934,928 rows read were export records, of which there are 23,954; each of the ten loads scanned them all to keep one kind.
Fix: Records and links are written to scratch once with a folder per kind, without a sort, so each load and each update opens only its own files.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1547 -> 1292 s, shuffle 3.24 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 3.76 -> 1.78 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 581 -> 581 MB; at 6 GB of input CPU 4568 -> 3761 s, shuffle 25.18 -> 13.71 GB, spill 0.00 -> 0.00 GB, read 22.05 -> 10.15 GB, longest task 18 -> 33 s, peak JVM execution memory of a task 1040 -> 1040 MB; with hot keys, at 1 GB of input CPU 1630 -> 1368 s, shuffle 2.68 -> 1.20 GB, spill 0.00 -> 0.00 GB, read 3.73 -> 1.77 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 581 -> 581 MB.

@@ -27,7 +27,7 @@ from tourledger.operators.staging import ORIGIN, deliveries, with_origin
 from tourledger.plans.migration.loader import loaded_rows
 from tourledger.plans.migration.migrate import migrate_or_stop
 from tourledger.sources.export_folder import export_records
-from tourledger.sources.files import materialize
+from tourledger.sources.files import materialize_by
 from tourledger.sources.store import Location, Store, StoreSource, open_store, rows_of
 
 LINKS_TO_REVIEW = "links_to_review"
@@ -59,9 +59,10 @@ def write_back_resolved_links(
     """
     store = open_store(spark, source, output)
     records = export_records(spark, store, exports, list(LAYOUTS))
+    records = materialize_by(records, "export_kind", LAYOUTS)
     migrate_or_stop(store, deliveries(records, layouts_of(None)), now)
 
-    links = materialize(_resolved_links(store, records))
+    links = materialize_by(_resolved_links(store, records), "export_kind", LAYOUTS)
     first_keys = dict(links.groupBy("export_kind").agg(F.min("record_id")).collect())
     writes = [partial(_write_links, store, table, links, first_keys, now) for table in _TARGETS]
     concurrently(spark, [*writes, lambda: store.replace(LINKS_TO_REVIEW, _to_review(links))])

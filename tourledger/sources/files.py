@@ -2,13 +2,15 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Hashable, Iterator
+from collections.abc import Callable, Collection, Hashable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+_OPEN_WRITERS = "spark.sql.maxConcurrentOutputFileWriters"
 _scratch_in_scope: ContextVar[list] = ContextVar("scratch_in_scope")
 
 
@@ -76,6 +78,27 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def materialize_by(rows: DataFrame, column: str, values: Collection[str]) -> DataFrame:
+    """Like ``materialize``, with a folder for each of a column's few values; others become null.
+
+    A reader that filters on the column then opens only the files that it needs.
+    """
+    spark = rows.sparkSession
+    folder = new_folder(spark, "scratch")
+    listed = rows.withColumn(column, F.when(F.col(column).isin(*values), F.col(column)))
+    before = spark.conf.get(_OPEN_WRITERS)
+    # Unless it has a writer for every value, one for null and one to spare, a task sorts its rows.
+    spark.conf.set(_OPEN_WRITERS, len(values) + 2)
+    try:
+        listed.write.partitionBy(column).parquet(folder)
+    finally:
+        spark.conf.set(_OPEN_WRITERS, before)
+    file_system, path = _located(spark, folder)
+    file_system.deleteOnExit(path)
+    _scratch_in_scope.get([]).append((file_system, path))
+    return spark.read.schema(rows.schema).parquet(folder).select(rows.columns)
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """On leaving, remove what ``materialize`` wrote inside, so that it does not pile up."""
