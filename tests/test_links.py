@@ -2,7 +2,7 @@
 
 import re
 
-from tests.support import export, person, plan_of, rows
+from tests.support import export, person, plan_of, rows, values
 from tourledger import Store
 from tourledger.plans.migration.links import LINKS_TO_REVIEW, write_back_resolved_links
 
@@ -50,6 +50,14 @@ def test_the_exports_are_read_once_and_then_only_by_kind(spark, store_of, writte
     assert "record_text" in load and "new_agent_id" in update
 
 
+def test_one_index_of_client_names_serves_all_loads(spark, store_of, written_plans):
+    newcomer = [*export("clients", "name", "Larks"), *export("air", AIR, "Larks,FAM/ANA,6/2/2025")]
+    source = store_of(**STORED, export_records=[*newcomer, *SERVICES])
+    result = write_back_resolved_links(spark, source)
+    assert len(scans_of("client_accounts", written_plans)) == 1
+    assert values(result, "export_kind") == ["air", "hotel_group", "other"]
+
+
 def test_odd_records_and_service_types_that_share_a_key(spark, store_of, output):
     source = store_of(
         **STORED,

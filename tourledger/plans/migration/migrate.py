Build the index of client names once per migration

Symptom: write_back_resolved_links, like every whole migration, built the same index of client names for two stages of loads, although no client is added between them.
Evidence: Two executions each read the 300 stored and 87 new clients at sf0.01, and shuffled and wrote the same index.
Fix: An index is kept for the later stages of the run; its table is complete before the first stage that needs it.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1547 -> 1292 s, shuffle 3.24 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 3.76 -> 1.78 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 581 -> 581 MB; at 6 GB of input CPU 4568 -> 3761 s, shuffle 25.18 -> 13.71 GB, spill 0.00 -> 0.00 GB, read 22.05 -> 10.15 GB, longest task 18 -> 33 s, peak JVM execution memory of a task 1040 -> 1040 MB; with hot keys, at 1 GB of input CPU 1630 -> 1368 s, shuffle 2.68 -> 1.20 GB, spill 0.00 -> 0.00 GB, read 3.73 -> 1.77 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 581 -> 581 MB.

@@ -132,14 +132,18 @@ def migrate(
 
 @scratch_scope()
 def _parents_first(store: Store, delivered: Sequence[Delivery], load: Callable) -> list[LoadReport]:
-    """Run the loads stage by stage. A name index that several loads need is built once for all."""
-    reports = []
+    """Run the loads stage by stage. A name index that several loads need is built once for all.
+
+    A table is loaded before the first stage that looks names up in it, so its index stays valid.
+    """
+    reports, indexes = [], {}
     for stage in in_stages(delivered):
         due = [
             each.layout for each in stage if each.size and not store.has_batch(LOAD_LOG, each.label)
         ]
-        shared = [name for name in NAME_INDEXES if sum(name in each.looks_up for each in due) > 1]
+        unbuilt = [name for name in NAME_INDEXES if name not in indexes]
+        shared = [name for name in unbuilt if sum(name in each.looks_up for each in due) > 1]
         builds = [partial(materialize, NAME_INDEXES[name](store)) for name in shared]
-        indexes = dict(zip(shared, concurrently(store.spark, builds), strict=True))
+        indexes.update(zip(shared, concurrently(store.spark, builds), strict=True))
         reports += concurrently(store.spark, [partial(load, each, indexes) for each in stage])
     return reports
