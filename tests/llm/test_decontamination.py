@@ -42,6 +42,11 @@ def test_it_finds_exactly_the_pairs_that_reach_the_threshold(spark, threshold):
     assert rows(found, "doc_id", "item_id", "containment") == expected != []
 
 
+def test_signing_probing_and_verifying_each_run_once(spark, written_plans):
+    mark_contamination(odd_documents(spark), items_of(spark, [prose(1, 20)]))
+    assert [plan.count("ArrowEvalPython") for plan in written_plans] == [1, 1, 1]
+
+
 def test_odd_documents_and_items(spark):
     far_inside = " ".join(prose(5, 60_000).split()[-30:-10])
     odd_items = [(1, None), (2, ""), (3, "?!"), (4, prose(1, 20)), (4, prose(1, 20))]

@@ -14,7 +14,7 @@ that have some signature's hash, and all joins work on those.
 """
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -61,7 +61,9 @@ def find_contamination(
     widths = sorted(row.width for row in items.select("width").distinct().collect())
     sieve = docs.sparkSession.sparkContext.broadcast(_bit_filter(entries))
 
-    probe = per_row(partial(_probe, sieve, widths), "struct<size: bigint, hits: array<bigint>>")
+    probe = _once_per_row(
+        partial(_probe, sieve, widths), "struct<size: bigint, hits: array<bigint>>"
+    )
     probed = docs.select(*named(document_key()), "text", probe(whole_text()).alias("probe"))
     suspects = checkpoint(probed.where(F.size("probe.hits") > 0).distinct())
 
@@ -72,7 +74,7 @@ def find_contamination(
 
     pairs = lookup(candidates, items.select("item", "item_text"), ["item"], "inner")
     pairs = lookup(pairs, suspects.drop("probe"), document, "inner")
-    exact = per_row(partial(containment, shingle_words=shingle_words), "double")
+    exact = _once_per_row(partial(containment, shingle_words=shingle_words), "double")
     verified = pairs.select(
         *document, "item.item_id", exact("item_text", whole_text()).alias("containment")
     )
@@ -143,9 +145,14 @@ def _ordered_hashes(shingle_words: int, text: str) -> tuple[int, np.ndarray]:
     return width, np.unique(_shingle_hashes(words, [width]).view(np.int64))
 
 
+def _once_per_row(function: Callable, returns: str) -> Callable[..., Column]:
+    """``per_row`` for a result that is filtered on; Spark would compute it again for the filter."""
+    return per_row(function, returns).asNondeterministic()
+
+
 def _signed_items(items: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
     """Each item's ``signature``, how much of it is ``needed``, and a document's ``least_size``."""
-    ordered = per_row(
+    ordered = _once_per_row(
         partial(_ordered_hashes, shingle_words), "struct<width: int, hashes: array<bigint>>"
     )
     identity = F.struct("item_id", F.xxhash64("text").alias("version"))
