@@ -2,12 +2,18 @@
 
 import random
 import re
+import sys
 
 import pytest
 
 from tests.llm.support import assert_extras_untouched, odd_documents, prose, texts_of
 from tests.support import records, rows
-from tourledger.llm.decontamination import decontaminate, find_contamination, mark_contamination
+from tourledger.llm.decontamination import (
+    _words,
+    decontaminate,
+    find_contamination,
+    mark_contamination,
+)
 
 
 def items_of(spark, texts):
@@ -63,6 +69,22 @@ def test_odd_documents_and_items(spark):
     assert_extras_untouched(kept)
 
 
+@pytest.mark.parametrize("characters", [128, sys.maxunicode + 1])
+def test_every_character_joins_or_separates_words_as_in_a_pattern(characters):
+    text = "a".join(map(chr, range(characters)))
+    assert _words(text) == [word.encode() for word in re.findall(r"\w+", text.casefold())]
+
+
+def test_other_scripts_and_broken_bytes(spark):
+    # The last two texts are made up to be invalid UTF-8.
+    texts = ["«GRÜSSE»—ИЗ\N{NO-BREAK SPACE}東京。", "grüße из 東京都"]
+    texts = [*map(str.encode, texts), "grüße из 東京".encode().replace(b" ", b"\xff"), b"\xe6\x9d"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text binary")
+    docs = docs.selectExpr("doc_id", "CAST(text AS string) AS text")
+    found = find_contamination(docs, items_of(spark, ["Grüße из 東京"]))
+    assert rows(found, "doc_id", "containment") == [(0, 1.0), (2, 1.0)]
+
+
 def test_empty_tables(spark):
     assert decontaminate(odd_documents(spark), items_of(spark, [])).count() == 9
     assert not records(mark_contamination(odd_documents(spark, []), items_of(spark, ["a b"])))

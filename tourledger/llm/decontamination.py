@@ -34,7 +34,10 @@ from tourledger.llm.corpus import (
 )
 from tourledger.operators.lookups import lookup
 
-_WORD = re.compile(r"\w+")
+# What separates words. Within ASCII a table blanks it, which is much faster than a pattern.
+_ASCII_SEPARATORS = re.sub(rb"\w", b"", bytes(range(128)))
+_BLANKED = bytes.maketrans(_ASCII_SEPARATORS, b" " * len(_ASCII_SEPARATORS))
+_OTHER_SEPARATOR = re.compile(r"[^\x00-\x7f\w]")
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 # A candidate has to agree with a signature in at least this many hashes, if the item has as many.
 _AGREEING_HASHES = 3
@@ -120,15 +123,19 @@ def containment(item: str, text: str, shingle_words: int) -> float:
     return len(wanted.intersection(_shingles(_words(text), width))) / len(wanted)
 
 
-def _words(text: str) -> list[str]:
-    return _WORD.findall(text.casefold())
+def _words(text: str) -> list[bytes]:
+    """The runs of letters, digits and underscores in a text, case-folded and in UTF-8."""
+    folded = text.casefold()
+    if not folded.isascii():
+        folded = _OTHER_SEPARATOR.sub(" ", folded)
+    return folded.encode().translate(_BLANKED).split()
 
 
-def _shingles(words: list[str], width: int) -> Iterator[tuple[str, ...]]:
+def _shingles(words: list[bytes], width: int) -> Iterator[tuple[bytes, ...]]:
     return zip(*(words[offset:] for offset in range(width)), strict=False)
 
 
-def _shingle_hashes(words: list[str], widths: Sequence[int]) -> np.ndarray:
+def _shingle_hashes(words: list[bytes], widths: Sequence[int]) -> np.ndarray:
     """A hash of every run of words that has one of the widths."""
     singles = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
     runs, wanted = singles, [singles[:0]]
